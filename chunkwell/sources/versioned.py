@@ -1,0 +1,144 @@
+"""Replace and upsert on plain Parquet, without ever writing over what readers see.
+
+Every write goes to a new folder, called a layer. A numbered JSON file, published only after the
+write succeeded, lists the layers that make up the table. So a failed job leaves the last version
+whole, and an upsert costs as much as its own rows, however large the table is. One writer at a
+time is assumed. Nothing is deleted; folders outside ``layer_paths`` are left to a retention policy.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from chunkwell.runtime import Limit, measure_bytes
+from chunkwell.sources.files import Location, literal_path
+
+# Upserted layers are folded into one when there are more than this, to keep read plans small.
+MOST_UPDATE_LAYERS = 12
+
+# Vector elements hardly ever repeat, so trying to build a dictionary of them only costs time.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+
+
+class VersionedTable:
+    """A Parquet table in which the rows of a later layer replace all earlier rows with their key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), schema: str | None = None) -> None:
+        """Without a DDL ``schema`` the table takes the columns of the rows that it is created from."""
+        self.spark = spark
+        self.keys = list(keys)
+        self._declared = T.StructType.fromDDL(schema) if schema else None
+        self._versions = Location(spark, f"{path}/_versions")
+        self.path = self._versions.path.removesuffix("/_versions")
+
+    def exists(self) -> bool:
+        return self._versions.last_child("*.json") is not None
+
+    def properties(self) -> dict:
+        return self._current()["properties"]
+
+    def layer_paths(self) -> list[str]:
+        """The Parquet folders of the current version, oldest first."""
+        return [self._resolve(layer) for layer in self._current()["layers"]]
+
+    def read(self) -> DataFrame:
+        """The current version. The result stays valid whatever is written afterwards."""
+        version = self._current()
+        if version["layers"]:
+            return self._overlay(version["layers"], T.StructType.fromJson(version["schema"]))
+        if self._declared is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._declared))
+
+    def adopt(self, parquet_path: str, **properties: object) -> None:
+        """Start a new table from existing Parquet files, which are neither copied nor ever changed."""
+        version = self._current()
+        if version["layers"]:
+            raise FileExistsError(f"{self.path} already holds a table")
+        layer = {"adopted": Location(self.spark, parquet_path).path}
+        schema = self._declared or self.spark.read.parquet(literal_path(parquet_path)).schema
+        self._publish(version, [layer], schema, properties)
+
+    def replace(self, rows: DataFrame, **properties: object) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written.
+
+        Columns beyond the table's schema come back in the result but are not part of the table.
+        """
+        version = self._current()
+        layer, written = self._write(rows)
+        self._publish(version, [layer], self._declared or rows.schema, properties)
+        return written
+
+    def upsert(self, rows: DataFrame, **properties: object) -> DataFrame:
+        """Add ``rows`` in place of all stored rows with the same keys, and return them as written."""
+        version = self._current()
+        if not version["layers"]:
+            return self.replace(rows, **properties)
+        schema = T.StructType.fromJson(version["schema"])
+        layer, written = self._write_update(rows)
+        base, *updates = [*version["layers"], layer]
+        if len(updates) > MOST_UPDATE_LAYERS:
+            updates = [self._write_update(self._overlay(updates, schema).hint("rebalance"))[0]]
+        self._publish(version, [base, *updates], schema, properties)
+        return written
+
+    def compact(self, cluster_by: Sequence[str] = ()) -> None:
+        """Rewrite the table as one layer, sorted so that filters on ``cluster_by`` skip most of it."""
+        columns = list(cluster_by) or self.keys
+        self.replace(self.read().hint("rebalance", *columns).sortWithinPartitions(*columns))
+
+    def _overlay(self, layers: list[dict], schema: T.StructType) -> DataFrame:
+        """All layers, less the rows whose key a later layer holds. Only keys are joined."""
+        frames = [self._read_layer(layer, schema).withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)]
+        *older, newest = frames
+        if not older:
+            return newest.drop("_layer")
+        rewritten = (
+            reduce(DataFrame.union, frames[1:])
+            .groupBy(*(F.col(key).alias(f"_new_{key}") for key in self.keys))
+            .agg(F.max("_layer").alias("_new_layer"))
+        )
+        small = sum(layer["key_bytes"] for layer in layers[1:]) <= Limit.BROADCAST_BYTES.of(self.spark)
+        replaced = [F.col(key) == F.col(f"_new_{key}") for key in self.keys] + [F.col("_layer") < F.col("_new_layer")]
+        kept = reduce(DataFrame.union, older).join(rewritten.hint("broadcast" if small else "merge"), replaced, "anti")
+        return kept.union(newest).drop("_layer")
+
+    def _write(self, rows: DataFrame) -> tuple[dict, DataFrame]:
+        layer = {"folder": f"layer-{uuid.uuid4().hex}"}
+        rows.write.options(**PARQUET_OPTIONS).parquet(self._resolve(layer))
+        return layer, self._read_layer(layer, rows.schema)
+
+    def _write_update(self, rows: DataFrame) -> tuple[dict, DataFrame]:
+        if not self.keys:
+            raise ValueError(f"{self.path} was opened without keys to upsert by")
+        layer, written = self._write(rows)
+        return {**layer, "key_bytes": measure_bytes(written.select(*self.keys))}, written
+
+    def _read_layer(self, layer: dict, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(literal_path(self._resolve(layer)))
+
+    def _resolve(self, layer: dict) -> str:
+        return layer.get("adopted") or f"{self.path}/{layer['folder']}"
+
+    def _current(self) -> dict:
+        name = self._versions.last_child("*.json")
+        if name is None:
+            return {"number": 0, "layers": [], "properties": {}}
+        return json.loads(self._versions.child(name).read())
+
+    def _publish(self, previous: dict, layers: list[dict], schema: T.StructType, properties: dict) -> None:
+        number = previous["number"] + 1
+        version = {
+            "number": number,
+            "layers": layers,
+            "schema": schema.jsonValue(),
+            "properties": previous["properties"] | properties,
+        }
+        self._versions.child(f"{number:012d}.json").publish(json.dumps(version).encode())
