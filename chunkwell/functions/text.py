@@ -38,11 +38,6 @@ def is_blank(text: Column | str) -> Column:
     return strip(or_empty(text)) == ""
 
 
-def words(text: Column | str) -> Column:
-    """The non-empty pieces between runs of white space. Null text has none."""
-    return F.array_remove(F.split(or_empty(text), WHITE_SPACE_RUN), "")
-
-
 def tokens(text: Column | str) -> Column:
     """The runs of letters in the lower-cased text, which a vocabulary model looks up."""
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)

@@ -8,13 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.functions.text import words
+from chunkwell.functions.text import normalize, word_count
 from chunkwell.settings import CHUNK_OVERLAP, CHUNK_SIZE
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """Windows of up to ``size`` words, each sharing ``overlap`` words with the one before."""
+    """Windows of up to ``size`` words, each sharing ``overlap`` words with the one before.
+
+    They stop with the first window that reaches the end of the text.
+    """
 
     size: int = CHUNK_SIZE
     overlap: int = CHUNK_OVERLAP
@@ -23,9 +26,24 @@ class Chunking:
         if not 0 <= self.overlap < self.size:
             raise ValueError(f"overlap must be at least 0 and below the size {self.size}, got {self.overlap}")
 
+    @property
+    def step(self) -> int:
+        return self.size - self.overlap
+
     def columns(self) -> list[Column]:
         return [F.lit(self.size).cast("long").alias("chunk_size"), F.lit(self.overlap).cast("long").alias("overlap")]
 
+    def windows(self, normalized: Column) -> Column:
+        """The windows of a normalized text, as an array.
+
+        One pattern walks the text, so time and memory grow only linearly with its length. Slicing an
+        array of words would not do: Spark may copy the whole array into the row of every window.
+        """
+        brings_new_words = rf"(?:\A|(?=(?:[^ ]+ ){{{self.overlap}}}+[^ ]))"
+        capture_window = rf"(?=((?:[^ ]+ ){{0,{self.size - 1}}}+[^ ]+))"
+        advance = rf"(?:[^ ]+ ?){{1,{self.step}}}+"
+        return F.regexp_extract_all(normalized, F.lit(rf"\G{brings_new_words}{capture_window}{advance}"), 1)
+
 
 STANDARD_CHUNKING = Chunking()
 
@@ -33,70 +51,66 @@ STANDARD_CHUNKING = Chunking()
 def chunk_texts(
     documents: DataFrame, text: str, chunking: Chunking = STANDARD_CHUNKING, *, keep_wordless: bool = False
 ) -> DataFrame:
-    """Replace the ``text`` column by one row per window, stopping at the first that reaches the end.
+    """Replace the ``text`` column by one row per window, its words joined by single spaces.
 
     Adds ``chunk_id`` and ``first_word`` (both from 1), ``word_count`` and ``text_chunk``. A document
     without words disappears, or with ``keep_wordless`` stays as one row with a null ``chunk_id``.
     """
-    split = documents.withColumn("_words", words(text)).drop(text)
-    return _windows(split, F.lit(chunking.size), F.lit(chunking.overlap), keep_wordless)
+    cut = documents.withColumn("_windows", chunking.windows(normalize(text))).drop(text)
+    return _one_row_per_window(cut, F.lit(chunking.step), keep_wordless)
 
 
 def chunk_texts_each_way(documents: DataFrame, text: str, chunkings: Sequence[Chunking]) -> DataFrame:
     """Like ``chunk_texts`` under several settings, told apart by ``chunk_size`` and ``overlap``.
 
-    Each text is read and split into words only once.
+    Each text is read and normalized only once.
     """
-    split = for_each_chunking(documents.withColumn("_words", words(text)).drop(text), chunkings)
-    return _windows(split, F.col("chunk_size").cast("int"), F.col("overlap").cast("int"), keep_wordless=False)
+    ways = [F.struct(*way.columns(), way.windows(F.col(text)).alias("_windows")) for way in chunkings]
+    cut = documents.withColumn(text, normalize(text)).select("*", F.inline(F.array(*ways))).drop(text)
+    return _one_row_per_window(cut, F.col("chunk_size") - F.col("overlap"), keep_wordless=False)
 
 
 def for_each_chunking(frame: DataFrame, chunkings: Sequence[Chunking]) -> DataFrame:
     return frame.select("*", F.inline(F.array(*(F.struct(*chunking.columns()) for chunking in chunkings))))
 
 
-def chunk_count(word_count: Column, chunking: Chunking = STANDARD_CHUNKING) -> Column:
-    """How many windows a text of ``word_count`` words gives."""
-    further = F.floor(_last_start(word_count, F.lit(chunking.overlap)) / (chunking.size - chunking.overlap))
-    return F.when(word_count > 0, further + 1).otherwise(0)
+def chunk_count(words: Column, size: Column | int, overlap: Column | int) -> Column:
+    """How many windows a text of that many ``words`` gives."""
+    further = F.floor(F.greatest(words - overlap - 1, F.lit(0)) / (size - overlap))
+    return F.when(words > 0, further + 1).otherwise(0)
 
 
 def chunking_costs(documents: DataFrame, text: str, chunkings: Sequence[Chunking]) -> DataFrame:
     """One row per setting with the chunks and words it would store, worked out from word counts alone."""
-    length = F.col("word_count")
-
-    def costs(chunking: Chunking) -> Column:
-        chunks = chunk_count(length, chunking)
-        last_chunk = length - (chunks - 1) * (chunking.size - chunking.overlap)
-        return F.struct(
-            *chunking.columns(),
-            F.count(length).alias("paper_count"),
-            F.coalesce(F.sum(chunks), F.lit(0)).alias("chunk_count"),
-            F.coalesce(F.sum(length + (chunks - 1) * chunking.overlap), F.lit(0)).alias("stored_words"),
-            F.count_if(last_chunk * 2 < chunking.size).alias("short_chunks"),
-            F.coalesce(F.max(chunks), F.lit(0)).alias("most_chunks"),
+    # A wordless paper adds nothing, but gives every setting its row even if there is no document.
+    wordless = documents.sparkSession.range(1, numPartitions=1).select(F.lit(""))
+    lengths = documents.select(normalize(text).alias(text)).union(wordless).select(word_count(text).alias("words"))
+    words, chunks, size, overlap = map(F.col, ["words", "chunks", "chunk_size", "overlap"])
+    seams = F.greatest(chunks - 1, F.lit(0))
+    last_chunk = words - seams * (size - overlap)
+    return (
+        for_each_chunking(lengths, chunkings)
+        .withColumn("chunks", chunk_count(words, size, overlap))
+        .groupBy("chunk_size", "overlap")
+        .agg(
+            F.count_if(words > 0).alias("paper_count"),
+            F.sum(chunks).alias("chunk_count"),
+            F.sum(words + seams * overlap).alias("stored_words"),
+            F.count_if((words > 0) & (last_chunk * 2 < size)).alias("short_chunks"),
+            F.max(chunks).alias("most_chunks"),
         )
-
-    lengths = documents.select(F.size(words(text)).alias("word_count"))
-    totals = lengths.select(F.nullif(length, F.lit(0)).alias("word_count"))
-    return totals.agg(F.array(*map(costs, chunkings)).alias("costs")).select(F.inline("costs"))
-
-
-def _last_start(word_count: Column, overlap: Column) -> Column:
-    """A window that began later than this would hold no word that the one before it lacks."""
-    return F.greatest(word_count - overlap - 1, F.lit(0))
-
-
-def _windows(split: DataFrame, size: Column, overlap: Column, keep_wordless: bool) -> DataFrame:
-    count, start = F.size("_words"), F.col("_start")
-    starts = F.when(count > 0, F.sequence(F.lit(0), _last_start(count, overlap), size - overlap))
-    explode = F.posexplode_outer if keep_wordless else F.posexplode
-    # Slicing after the explode stays in generated code, which copies only each window's own words.
-    window = {
-        "chunk_id": F.col("_window").cast("long") + 1,
-        "first_word": start.cast("long") + 1,
-        "word_count": F.least(size, count - F.coalesce(start, F.lit(0))).cast("long"),
-        "text_chunk": F.array_join(F.slice("_words", start + 1, size), " "),
-    }
-    exploded = split.select("*", explode(starts).alias("_window", "_start"))
-    return exploded.withColumns(window).drop("_words", "_window", "_start")
+    )
+
+
+def _one_row_per_window(cut: DataFrame, step: Column, keep_wordless: bool) -> DataFrame:
+    # An inner explode would make Spark work out the windows again, to filter empty arrays early.
+    others = [name for name in cut.columns if name != "_windows"]
+    rows = cut.select(*others, F.posexplode_outer("_windows").alias("_place", "text_chunk"))
+    place = F.col("_place").cast("long")
+    return (rows if keep_wordless else rows.where(place.isNotNull())).select(
+        *others,
+        (place + 1).alias("chunk_id"),
+        (place * step + 1).alias("first_word"),
+        word_count("text_chunk").alias("word_count"),
+        "text_chunk",
+    )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.functions.text import words
+from chunkwell.functions.text import normalize, word_count
 from chunkwell.operators.chunking import STANDARD_CHUNKING, Chunking, chunk_count, chunk_texts
 from chunkwell.sources.pdf_folder import is_ingested
 from chunkwell.sources.pdf_pages import PageReader, installed_readers
@@ -41,7 +41,7 @@ def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None)
 
     @F.arrow_udf("raw_text string, page_count bigint, reader string, extract_error string")
     def read_files(contents: pa.Array) -> pa.Array:
-        fields = {"raw_text": pa.string(), "page_count": pa.int64(), "reader": pa.string(), "extract_error": pa.string()}
+        fields = dict(raw_text=pa.string(), page_count=pa.int64(), reader=pa.string(), extract_error=pa.string())
         return pa.array([read_file(content.as_py()) for content in contents], pa.struct(fields))
 
     others = [name for name in files.columns if name != "content"]
@@ -78,13 +78,14 @@ def file_outcomes(
     )
     return (
         extract_text(files, readers)
-        .withColumn("word_count", F.size(words("raw_text")))
+        .withColumn("text", normalize("raw_text"))
+        .withColumn("word_count", word_count("text"))
         .select(
             "path",
             outcome.alias("outcome"),
             F.when(F.col("taken"), F.col("extract_error")).alias("extract_error"),
             "size_bytes",
             F.coalesce("page_count", F.lit(0)).alias("page_count"),
-            chunk_count(F.col("word_count"), chunking).alias("chunk_count"),
+            chunk_count(F.col("word_count"), chunking.size, chunking.overlap).alias("chunk_count"),
         )
     )

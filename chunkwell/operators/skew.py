@@ -12,6 +12,9 @@ from chunkwell.runtime import Limit, fits_broadcast
 # A slice covers 2 ** 14 consecutive positions, so it never holds more rows than that.
 SLICE_BITS = 14
 
+# A histogram has about 2 ** 10 buckets.
+HISTOGRAM_BITS = 10
+
 # Only this many keys are split. Any further key holds less than a ten-thousandth of the rows.
 HOTTEST_KEYS = 10_000
 
@@ -53,11 +56,31 @@ def running_total(
     )
 
 
-def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str] = ()) -> DataFrame:
+def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str]) -> DataFrame:
     """Number the rows of each key from 1 in the order of a unique integer ``position``."""
     return running_total(frame, name, F.lit(1), keys=keys, order=[position], slices=slice_of(position))
 
 
+def nth_smallest(frame: DataFrame, position: str, n: int) -> int | None:
+    """The ``n``-th smallest value of a unique integer column, or its greatest if it has fewer.
+
+    While ``n`` is too large for a top-n sort, a histogram of the values finds the range that holds
+    the answer. Each one narrows the range about a thousandfold, however the values are spread.
+    """
+    values = frame.select(position)
+    while n > Limit.TASK_ROWS.of(frame.sparkSession):
+        count, low, high = values.agg(F.count("*"), F.min(position), F.max(position)).first()
+        if n >= count:
+            return high
+        bits = max((high - low).bit_length() - HISTOGRAM_BITS, 0)
+        for bucket, size in sorted(values.groupBy(slice_of(position, bits)).count().collect()):
+            if n <= size:
+                break
+            n -= size
+        values = values.where(F.col(position).between(bucket << bits, ((bucket + 1) << bits) - 1))
+    return values.orderBy(position).limit(n).agg(F.max(position)).first()[0]
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:

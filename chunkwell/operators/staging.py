@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.functions.ids import derive_doc_id, parse_chunk_number, record_id
 from chunkwell.functions.text import or_empty, strip
-from chunkwell.operators.skew import lookup, number_rows, slice_of
+from chunkwell.operators.skew import lookup, nth_smallest, number_rows, slice_of
 from chunkwell.runtime import cut_lineage
 
 PROBLEMS = {
@@ -124,9 +124,7 @@ def first_rows(chunks: DataFrame, position: str, limit: int) -> DataFrame:
     """
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    ranked = number_rows(chunks.select(position), "_rank", position)
-    last = ranked.where(F.col("_rank") <= limit).agg(F.max(position)).first()[0]
-    return chunks.where(F.col(position) <= F.lit(last))
+    return chunks.where(F.col(position) <= F.lit(nth_smallest(chunks, position, limit)))
 
 
 def as_records(staged: DataFrame, *kept: Column | str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chunkwell.sources.files import Location, literal_path
 
 METADATA = "struct<doc_id: string, chunk_id: bigint, source_path: string>"
 RECORD_COLUMNS = f"collection_name string, id string, embedding array<float>, text_chunk string, metadata {METADATA}"
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 SCHEMAS = {
     "pdf_files": "path string, modified_at timestamp, content binary",
     "pdf_arrivals": "arrival_id bigint, path string, modified_at timestamp, arrived_at timestamp, content binary",
@@ -38,9 +41,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, those that are there and those added later."""
+    """A table as a stream of its files, those that are there and those added later.
+
+    A backlog is taken in batches whose size suits the cluster, unless ``files_per_batch`` is given.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
@@ -50,9 +58,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores before heavy per-row work, unless it has enough splits already.
+    """Deal a file scan out to all cores before heavy per-row work, unless it would keep them busy anyway.
 
-    A few files with few row groups would keep most cores idle. A large input is left as it is.
+    So a large input is never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if splits == cores:
+        # Spark cuts a modest input evenly, but a split is empty unless a row group begins in it.
+        mostly_idle = scan.select(F.spark_partition_id()).distinct().count() * 2 <= cores
+    else:
+        mostly_idle = splits < cores
+    return scan.repartition(cores) if mostly_idle else scan

@@ -56,30 +56,43 @@ def start_progress(
     There is no watermark, as a row counts once and on its own day however late it is. The state
     holds a short key per row, so give a long-running query the RocksDB state store.
     """
-    table = _progress(rows.sparkSession, output_dir)
-    # Streams have no distinct count. So each row makes two sightings, of itself and of its load,
-    # and one deduplication leaves each row and each load to be counted once.
-    sightings = rows.select(
+    by_day = _progress(rows.sparkSession, output_dir)
+    by_load = VersionedTable(rows.sparkSession, f"{output_dir}/loads", [*by_day.keys, "load_id"])
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY).cast("int"))
+    facts = rows.select(
+        "row_no",
         "collection_name",
-        F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY).cast("int")).alias("load_day"),
-        F.stack(F.lit(2), F.lit(True), "row_no", F.lit(False), "load_id").alias("is_row", "number"),
+        "load_id",
+        "loaded_at",
+        utc_day.alias("load_day"),
         row_problem(rows.columns).isNotNull().alias("is_bad"),
         (or_empty("text_chunk") == "").alias("is_empty"),
-        "loaded_at",
     )
-    is_row = F.col("is_row")
-    counts = (
-        sightings.dropDuplicates([*table.keys, "is_row", "number"])
-        .groupBy(*table.keys)
+    # Streams have no distinct count. So the state counts per load, and each batch rolls up its days.
+    totals = (
+        facts.dropDuplicates(["row_no"])
+        .groupBy(*by_load.keys)
         .agg(
-            F.count_if(is_row).alias("row_count"),
-            F.count_if(~is_row).alias("load_count"),
-            F.count_if(is_row & F.col("is_bad")).alias("bad_rows"),
-            F.count_if(is_row & F.col("is_empty")).alias("empty_texts"),
+            F.count("*").alias("row_count"),
+            F.count_if("is_bad").alias("bad_rows"),
+            F.count_if("is_empty").alias("empty_texts"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    return for_each_batch(counts, table.upsert, checkpoint_dir, every, output_mode="update")
+
+    def roll_up(changed_loads: DataFrame) -> None:
+        changed = by_load.upsert(changed_loads)
+        recent = by_load.read().where(F.col("load_day") >= changed.agg(F.min("load_day")).first()[0])
+        days = recent.groupBy(*by_day.keys).agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("load_count"),
+            F.sum("bad_rows").alias("bad_rows"),
+            F.sum("empty_texts").alias("empty_texts"),
+            F.max("last_loaded_at").alias("last_loaded_at"),
+        )
+        by_day.upsert(days.join(changed.select(*by_day.keys).distinct(), by_day.keys, "semi"))
+
+    return for_each_batch(totals, roll_up, checkpoint_dir, every, output_mode="update")
 
 
 def read_progress(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -92,4 +105,4 @@ def _quarantine(store: CollectionStore) -> VersionedTable:
 
 
 def _progress(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, output_dir, ["collection_name", "load_day"], PROGRESS_COLUMNS)
+    return VersionedTable(spark, f"{output_dir}/days", ["collection_name", "load_day"], PROGRESS_COLUMNS)

@@ -13,7 +13,7 @@ from chunkwell.operators.search import distinct_searches, envelopes, find_hits
 from chunkwell.settings import TOP_K
 from chunkwell.sources.store import CollectionStore
 from chunkwell.sources.versioned import VersionedTable
-from chunkwell.streaming.batches import for_each_batch
+from chunkwell.streaming.batches import for_each_batch, newer_than_stored
 
 ANSWER_COLUMNS = (
     "query_id bigint, asked_at timestamp, collection_name string, hit_ids array<string>, best_distance double"
@@ -33,23 +33,24 @@ def start_answering(
 ) -> StreamingQuery:
     """Answer each ``query_id`` once, from the collections as they are when it first arrives.
 
-    The ids seen so far are the query's state, without a watermark, as a copy may come at any time.
+    The written answers tell which questions are copies, however late they come, so the query keeps
+    no state of its own.
     """
     store.check_encoder(encoder.name)
     table = _answers(store.spark, output_dir)
 
     def answer_batch(batch: DataFrame) -> None:
-        searches = distinct_searches(batch)
+        unanswered = newer_than_stored(batch.distinct(), table.read(), table.keys, ["asked_at"])
+        searches = distinct_searches(unanswered)
         answers = envelopes(searches, find_hits(searches, store.records(), encoder, k), ["id", "distance"], k).select(
             "query_id",
             "collection_name",
             F.col("results.id").alias("hit_ids"),
             F.array_min("results.distance").alias("best_distance"),
         )
-        table.upsert(batch.select("query_id", "asked_at").join(answers, "query_id"))
+        table.upsert(unanswered.select("query_id", "asked_at").join(answers, "query_id"))
 
-    first_seen = prepare_questions(questions).dropDuplicates(["query_id"])
-    return for_each_batch(first_seen, answer_batch, checkpoint_dir, every)
+    return for_each_batch(prepare_questions(questions), answer_batch, checkpoint_dir, every)
 
 
 def read_streamed_answers(spark: SparkSession, output_dir: str) -> DataFrame:
