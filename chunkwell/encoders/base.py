@@ -41,17 +41,13 @@ def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
     return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), pieces.offsets.to_numpy()
 
 
-def expand_pieces(features: list[list[int]], occurrences: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+def expand_pieces(features: pa.ListArray, occurrences: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """Replace every occurrence of a piece by that piece's feature numbers, giving one list per text."""
-    found = pa.array(features, pa.list_(pa.int32())).take(occurrences)
+    found = features.take(occurrences)
     return pa.ListArray.from_arrays(found.offsets.take(offsets), found.flatten())
 
 
-def count_features(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that a few texts use, and a matrix of how often each text uses each."""
-    encoded = lists.flatten().dictionary_encode()
-    used = encoded.dictionary.to_numpy()
-    cells = np.repeat(np.arange(len(lists)) * len(used), lists.value_lengths().to_numpy())
-    cells += encoded.indices.to_numpy()
-    counts = np.bincount(cells, minlength=len(lists) * len(used))
-    return used, counts.reshape(len(lists), len(used)).astype(np.float64)
+def count_features(lists: pa.ListArray, features: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` counts for each of the lists, given the feature numbers of all their elements."""
+    cells = np.repeat(np.arange(len(lists)) * width, lists.value_lengths().to_numpy()) + features
+    return np.bincount(cells, minlength=len(lists) * width).reshape(len(lists), width)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.encoders.base import check_batch_size, distinct_pieces, expand_pieces
+from chunkwell.encoders.base import check_batch_size, count_features, distinct_pieces, expand_pieces
 from chunkwell.functions.matrices import to_lists, unit_rows
 from chunkwell.settings import BATCH_SIZE, DIMENSION
 
@@ -28,22 +28,30 @@ class HashingEncoder:
         check_batch_size(batch_size)
         dimension = self.dimension
 
-        def slot(word: str) -> int:
-            """The first four bytes choose the position. The next bit moves it to the subtracting half."""
-            digest = hashlib.md5(word.encode(), usedforsecurity=False).digest()
-            return int.from_bytes(digest[:4], "big") % dimension + dimension * (digest[4] >> 7)
-
         @F.arrow_udf("array<float>")
         def hash_words(texts: pa.Array) -> pa.Array:
             pieces, occurrences, offsets = distinct_pieces(texts)
-            slots = expand_pieces([list(map(slot, piece.lower().split())) for piece in pieces], occurrences, offsets)
+            slots = expand_pieces(_slots(pieces, dimension), occurrences, offsets)
             vectors = np.empty((len(texts), dimension), dtype=np.float32)
             for first in range(0, len(texts), batch_size):
                 batch = slots.slice(first, batch_size)
-                cells = np.repeat(np.arange(len(batch)) * 2 * dimension, batch.value_lengths().to_numpy())
-                counts = np.bincount(cells + batch.flatten().to_numpy(), minlength=len(batch) * 2 * dimension)
-                added, subtracted = counts.reshape(len(batch), 2, dimension).swapaxes(0, 1)
-                vectors[first : first + batch_size] = unit_rows(added - subtracted)
+                counts = count_features(batch, batch.flatten().to_numpy(), 2 * dimension)
+                vectors[first : first + batch_size] = unit_rows(counts[:, :dimension] - counts[:, dimension:])
             return to_lists(vectors)
 
         return frame.withColumn("embedding", hash_words(text))
+
+
+def _slots(pieces: list[str], dimension: int) -> pa.ListArray:
+    """The slots of each piece's words: the first ``dimension`` add to a position, the others subtract.
+
+    A digest's first four bytes choose the position, and the bit after them the sign.
+    """
+    digests, ends = [], [0]
+    for piece in pieces:
+        for word in piece.lower().split():
+            digests.append(hashlib.md5(word.encode(), usedforsecurity=False).digest())
+        ends.append(len(digests))
+    numbers = np.frombuffer(b"".join(digests), dtype=">u4").reshape(-1, 4)
+    slots = numbers[:, 0] % dimension + (numbers[:, 1] >> 31) * dimension
+    return pa.ListArray.from_arrays(ends, slots.astype(np.int32))

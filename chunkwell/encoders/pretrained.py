@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.encoders.base import check_batch_size
 from chunkwell.functions.matrices import to_lists, unit_rows
 from chunkwell.settings import BATCH_SIZE, DIMENSION
+from chunkwell.sources.files import literal_path
 
 Model = Callable[[list[str]], np.ndarray]
 
 # Token windows in one forward pass of an ONNX model.
 WINDOWS_PER_PASS = 32
 
+# A larger model is not broadcast. Install it on the executors and load it through ``ModelEncoder``.
+LARGEST_MODEL_BYTES = 512 << 20
+
 
 class ModelEncoder:
     """Runs any function from a list of texts to a matrix. ``load`` builds it, once per task."""
@@ -52,25 +56,28 @@ class ModelEncoder:
 def onnx_encoder(spark: SparkSession, folder: str, dimension: int = DIMENSION, window: int = 256) -> ModelEncoder:
     """A transformer exported as ``model.onnx`` and ``tokenizer.json``, with mean pooling.
 
-    Spark ships the ``folder`` to the executors. A text longer than ``window`` tokens is read window
-    by window and pooled over all of them, so that its end counts as much as its beginning.
+    The two files are read from ``folder`` and broadcast. A text longer than ``window`` tokens is read
+    window by window and pooled over all of them, so that its end counts as much as its beginning.
     """
-    spark.sparkContext.addFile(folder, recursive=True)
-    name = os.path.basename(folder.rstrip("/"))
+    files = spark.read.format("binaryFile").load(f"{literal_path(folder)}/{{model.onnx,tokenizer.json}}")
+    contents = files.where(F.col("length") <= LARGEST_MODEL_BYTES).toArrow().sort_by("path")["content"].to_pylist()
+    if len(contents) != 2:
+        raise ValueError(f"{folder} must hold model.onnx and tokenizer.json, of at most {LARGEST_MODEL_BYTES} bytes")
+    shared = spark.sparkContext.broadcast(contents)
 
     def load() -> Model:
         import onnxruntime
         import tokenizers
 
-        home = SparkFiles.get(name)
-        tokenizer = tokenizers.Tokenizer.from_file(os.path.join(home, "tokenizer.json"))
+        graph, tokenizer_json = shared.value
+        tokenizer = tokenizers.Tokenizer.from_buffer(tokenizer_json)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         room = window - tokenizer.num_special_tokens_to_add(False)
         options = onnxruntime.SessionOptions()
         # Spark sets this variable to the number of cores that a task owns.
         options.intra_op_num_threads = int(os.environ.get("OMP_NUM_THREADS", "1"))
-        session = onnxruntime.InferenceSession(os.path.join(home, "model.onnx"), options, ["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(graph, options, ["CPUExecutionProvider"])
 
         def sum_states(windows: list[list[int]]) -> np.ndarray:
             lengths = np.array([len(ids) for ids in windows])
@@ -98,7 +105,7 @@ def onnx_encoder(spark: SparkSession, folder: str, dimension: int = DIMENSION, w
 
         return encode
 
-    return ModelEncoder(f"onnx-{name}", load, dimension)
+    return ModelEncoder(f"onnx-{hashlib.sha256(b''.join(contents)).hexdigest()[:16]}", load, dimension)
 
 
 def sentence_transformer_encoder(model: str, dimension: int = DIMENSION) -> ModelEncoder:

@@ -67,10 +67,10 @@ class VocabularyEncoder:
             rows, weights = model.value
             pieces, occurrences, offsets = distinct_pieces(texts)
             features = [[rows[token] for token in _letter_runs(piece.lower()) if token in rows] for piece in pieces]
-            known = expand_pieces(features, occurrences, offsets)
+            known = expand_pieces(pa.array(features, pa.list_(pa.int32())), occurrences, offsets)
             vectors = np.empty((len(texts), weights.shape[1]), dtype=np.float32)
             for first in range(0, len(texts), batch_size):
-                used, counts = count_features(known.slice(first, batch_size))
+                used, counts = _count_tokens(known.slice(first, batch_size))
                 vectors[first : first + batch_size] = unit_rows(counts @ weights[used].astype(np.float64))
             columns = [known.value_lengths().cast(pa.int64()), to_lists(vectors)]
             return pa.StructArray.from_arrays(columns, ["known_tokens", "embedding"])
@@ -101,6 +101,13 @@ class VocabularyEncoder:
         )
 
 
+def _count_tokens(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that a few texts use, and a matrix of how often each text uses each."""
+    encoded = lists.flatten().dictionary_encode()
+    used = encoded.dictionary.to_numpy()
+    return used, count_features(lists, encoded.indices.to_numpy(), len(used)).astype(np.float64)
+
+
 def _letter_runs(piece: str) -> list[str]:
     if piece.isalpha():
         return [piece]

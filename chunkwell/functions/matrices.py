@@ -11,8 +11,8 @@ import pyarrow as pa
 TICKS_PER_UNIT = 1_000_000
 
 # Scores are computed in slabs of about this many pairs, which keeps them in the processor's cache.
-SLAB_PAIRS = 1 << 18
-SLAB_ROWS = (64, 2_048)
+SLAB_PAIRS = 1 << 19
+SLAB_ROWS = (128, 2_048)
 
 
 def as_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:

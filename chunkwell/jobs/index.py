@@ -10,10 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.functions.matrices import to_lists, unit_rows
-from chunkwell.operators.cells import assign_cells, describe_cells, route_queries, single_cells, train_centres
+from chunkwell.functions.vectors import is_usable
+from chunkwell.operators.cells import (
+    assign_cells,
+    describe_cells,
+    route_queries,
+    single_cells,
+    train_centres,
+    without_surplus_copies,
+)
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.operators.nearest import nearest
-from chunkwell.runtime import cut_lineage
+from chunkwell.runtime import Limit, cut_lineage
 from chunkwell.settings import DIMENSION, RECORD_KEY, TOP_K
 from chunkwell.sources.versioned import VersionedTable
 
@@ -50,11 +58,10 @@ class VectorIndex:
         Returns each record's ``cell`` and its ``distance`` to that cell's centre.
         """
         placed, sums = settled_cells(_vectors(records, []), self.dimension)
-        placed = cut_lineage(placed)
         rows = pa.table({"cell": np.arange(len(sums)), "embedding": to_lists(unit_rows(sums))})
-        entries = self._entries.replace(_in_cell_order(placed.drop("distance"), []))
+        entries = self._entries.replace(_in_cell_order(placed, []))
         self._cells.replace(describe_cells(entries, self.spark.createDataFrame(rows).coalesce(1)), scope=[], keep=[])
-        return placed.select(*RECORD_KEY, "cell", "distance")
+        return entries.select(*RECORD_KEY, "cell", "distance")
 
     def upsert(self, records: DataFrame) -> None:
         """File new and replaced records under the existing centres. Their former entries vanish.
@@ -67,7 +74,10 @@ class VectorIndex:
         if scope:
             unseen = vectors.select(*scope).distinct().join(centres, scope, "anti")
             centres = centres.unionByName(single_cells(unseen, self.dimension))
-        self._entries.upsert(_in_cell_order(assign_cells(vectors, centres, scope, self.dimension), scope))
+        # A record whose new vector is unusable gets an entry without a cell, which hides its old one.
+        withdrawn = vectors.where(~is_usable("embedding", self.dimension)).drop("embedding")
+        filed = assign_cells(vectors, centres, scope, self.dimension)
+        self._entries.upsert(_in_cell_order(filed.unionByName(withdrawn, allowMissingColumns=True), scope))
         self._cells.replace(describe_cells(self.entries(), centres, scope))
 
     def search(
@@ -86,18 +96,25 @@ class VectorIndex:
         """
         if margin is not None:
             queries = queries.withColumn("margin", F.lit(float(margin)))
-        return self._score(self._route(queries, k), query_key, k, details=details)
+        return self._score(self._route(queries, k), self.entries(), query_key, k, details=details)
 
     def neighbours(self, k: int = TOP_K) -> DataFrame:
         """For every entry about the ``k`` nearest entries of other papers in its collection."""
         if not self.per_collection():
             raise ValueError("neighbours are found within a collection, which takes an index built per collection")
-        chunks = self.entries().select(
+        entries = self.entries()
+        chunks = entries.select(
             "collection_name", F.col("id").alias("own_id"), F.col("doc_id").alias("own_paper"), "embedding"
         )
-        routed = self._route(chunks, k, own_paper="own_paper")
-        own_key = ["collection_name", "own_id"]
-        hits = self._score(routed, own_key, k, unlike=("own_paper", "doc_id"), may_broadcast=False)
+        crowded = not self.cells().where(F.col("cell_size") > Limit.TILE_VECTORS.of(self.spark)).isEmpty()
+        hits = self._score(
+            self._route(chunks, k, own_paper="own_paper"),
+            without_surplus_copies(entries, k) if crowded else entries,
+            ["collection_name", "own_id"],
+            k,
+            unlike=("own_paper", "doc_id"),
+            may_broadcast=False,
+        )
         return hits.select(
             "collection_name", F.col("own_id").alias("id"), "rank", F.col("id").alias("neighbour_id"), "distance"
         )
@@ -116,7 +133,7 @@ class VectorIndex:
         exact = nearest(queries, everything, query_key=query_key, record_key=RECORD_KEY, k=k, dimension=self.dimension)
         reach = exact.groupBy(*query_key).agg(F.max("distance").alias("reach"))
         found = (
-            self._score(routed, trial, k)
+            self._score(routed, self.entries(), trial, k)
             .join(reach, list(query_key))
             .groupBy(*trial)
             .agg(F.avg((F.col("distance") <= F.col("reach")).cast("int")).alias("recall"))
@@ -139,7 +156,7 @@ class VectorIndex:
         return self._cells.read()
 
     def entries(self) -> DataFrame:
-        return self._entries.read()
+        return self._entries.read().where(F.col("cell").isNotNull()).drop("distance")
 
     def per_collection(self) -> bool:
         return bool(self._scope())
@@ -150,11 +167,13 @@ class VectorIndex:
     def _route(self, queries: DataFrame, k: int, own_paper: str | None = None) -> DataFrame:
         return route_queries(queries, self.cells(), self._scope(), k, self.dimension, own_paper)
 
-    def _score(self, routed: DataFrame, query_key: Sequence[str], k: int, **options: object) -> DataFrame:
+    def _score(
+        self, routed: DataFrame, entries: DataFrame, query_key: Sequence[str], k: int, **options: object
+    ) -> DataFrame:
         scope = self._scope()
         hits = nearest(
             routed.drop("cell_size"),
-            self.entries(),
+            entries,
             query_key=query_key,
             record_key=[name for name in RECORD_KEY if name not in scope],
             scope=[*scope, "cell"],

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.functions.matrices import (
@@ -37,10 +37,11 @@ SAMPLE_PER_CELL = 32
 SAMPLE_PASSES = 12
 SEED_TRIALS = 4
 
-# A query takes the nearest cells until they hold this many records per hit wanted, and then every
-# cell whose centre is at most the margin farther than the last of those.
-CANDIDATES_PER_HIT = 10
-PROBE_MARGIN = 0.12
+# A query's hits are expected in its nearest cells, up to the one where they hold two records per
+# hit. It visits every cell whose centre is at most the margin farther than that one's, and in any
+# case enough cells to have this many candidates per hit.
+PROBE_MARGIN = 0.15
+CANDIDATES_PER_HIT = 20
 
 
 def train_centres(
@@ -135,7 +136,7 @@ def route_queries(
             if own_paper:
                 # Where its own paper is not the main one, it makes up half of the cell at most.
                 offered = offered - (own[span, None] == main) * directory.rows["main_size"].to_numpy()
-            query, cell = _cells_to_visit(similarity, offered, k * CANDIDATES_PER_HIT, margins[span])
+            query, cell = _cells_to_visit(similarity, offered, k, margins[span])
             query += span.start
             yield Pairs(cell, query, (to_lists(asking.vectors[query]),))
 
@@ -143,14 +144,30 @@ def route_queries(
     return routed.drop("main_paper", "main_size")
 
 
+def without_surplus_copies(entries: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Drop the copies of a vector that can never be among ``k`` neighbours from other papers.
+
+    Equal vectors tie, and ties go to the lesser id. So only a paper's first ``k`` copies can win,
+    and of those only the first ``2 * k``, as a query rules out one paper at most. No cell can
+    split a group of copies; this keeps a huge one from being compared with itself.
+    """
+
+    def first(rows: DataFrame, count: int, *group: str) -> DataFrame:
+        by_id = Window.partitionBy("collection_name", "cell", "_vector", *group).orderBy("id")
+        return rows.withColumn("_copy", F.row_number().over(by_id)).where(F.col("_copy") <= count).drop("_copy")
+
+    return first(first(entries.withColumn("_vector", F.xxhash64("embedding")), k, "doc_id"), 2 * k).drop("_vector")
+
+
 def _cells_to_visit(
-    similarity: np.ndarray, offered: np.ndarray, needed: int, margins: np.ndarray
+    similarity: np.ndarray, offered: np.ndarray, k: int, margins: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-similarity, axis=1, kind="stable")
     similarity, offered = np.take_along_axis(similarity, order, 1), np.take_along_axis(offered, order, 1)
-    required = np.cumsum(offered, axis=1) - offered < needed
-    floor = np.where(required, similarity, np.inf).min(axis=1) - margins
-    query, place = np.nonzero((required | (similarity >= floor[:, None])) & (offered > 0))
+    in_nearer_cells = np.cumsum(offered, axis=1) - offered
+    floor = np.where(in_nearer_cells < 2 * k, similarity, np.inf).min(axis=1) - margins
+    wanted = (similarity >= floor[:, None]) | (in_nearer_cells < k * CANDIDATES_PER_HIT)
+    query, place = np.nonzero(wanted & (offered > 0))
     return query, order[query, place]
 
 

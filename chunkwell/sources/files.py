@@ -18,7 +18,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._path_type(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._target = self._files.makeQualified(given)

@@ -21,7 +21,7 @@ from chunkwell.runtime import Limit, measure_bytes
 from chunkwell.sources.files import Location, literal_path
 
 # Upserted layers are folded into one when there are more than this, to keep read plans small.
-MOST_UPDATE_LAYERS = 12
+MOST_UPDATE_LAYERS = 8
 
 # Vector elements hardly ever repeat, so trying to build a dictionary of them only costs time.
 PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
@@ -96,19 +96,14 @@ class VersionedTable:
 
     def _overlay(self, layers: list[dict], schema: T.StructType) -> DataFrame:
         """All layers, less the rows whose key a later layer holds. Only keys are joined."""
-        frames = [self._read_layer(layer, schema).withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)]
-        *older, newest = frames
-        if not older:
-            return newest.drop("_layer")
-        rewritten = (
-            reduce(DataFrame.union, frames[1:])
-            .groupBy(*(F.col(key).alias(f"_new_{key}") for key in self.keys))
-            .agg(F.max("_layer").alias("_new_layer"))
-        )
-        small = sum(layer["key_bytes"] for layer in layers[1:]) <= Limit.BROADCAST_BYTES.of(self.spark)
-        replaced = [F.col(key) == F.col(f"_new_{key}") for key in self.keys] + [F.col("_layer") < F.col("_new_layer")]
-        kept = reduce(DataFrame.union, older).join(rewritten.hint("broadcast" if small else "merge"), replaced, "anti")
-        return kept.union(newest).drop("_layer")
+        frames = [self._read_layer(layer, schema) for layer in layers]
+        current = frames[-1]
+        for later, frame in enumerate(frames[:-1], start=1):
+            rewritten = reduce(DataFrame.union, (newer.select(*self.keys) for newer in frames[later:]))
+            small = sum(layer["key_bytes"] for layer in layers[later:]) <= Limit.BROADCAST_BYTES.of(self.spark)
+            kept = frame.join(rewritten.hint("broadcast" if small else "merge"), self.keys, "anti")
+            current = current.unionByName(kept)
+        return current
 
     def _write(self, rows: DataFrame) -> tuple[dict, DataFrame]:
         layer = {"folder": f"layer-{uuid.uuid4().hex}"}

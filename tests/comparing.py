@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from chunkwell.sources.tables import SCHEMAS, table_path
 
@@ -19,6 +21,16 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    return sorted(tuple(row) for row in frame.select(*(columns or frame.columns)).collect())
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list | pa.Array) -> list:
+    """A column function's result for each of the values."""
+    frame = spark.createDataFrame(pa.table({"value": values})).coalesce(1)
+    return frame.select(expression(frame["value"])).toArrow().column(0).to_pylist()
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

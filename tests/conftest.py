@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 from chunkwell.runtime import Limit, session_builder
 from tests import samples
 
+# A heap that grows and shrinks stalls the tests on virtual machines.
+STEADY_HEAP = "-Xms3g -XX:+AlwaysPreTouch -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,7 +24,7 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "Pacific/Kiritimati")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-Xms3g -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", STEADY_HEAP)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

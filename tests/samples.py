@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell.plans.inputs import PDF_FOLDER
 from chunkwell.settings import DEFAULT_COLLECTION, DIMENSION, SEARCH_TOOL
@@ -109,6 +110,10 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(COLUMNS[name], row, strict=True)) for row in rows], pa.schema(COLUMNS[name]))
 
 
+def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows)).coalesce(2)
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write every table, empty where none is given. Those with rows become folders of two files."""
     for name in COLUMNS:
