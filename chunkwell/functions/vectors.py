@@ -1,10 +1,9 @@
-"""Vector expressions. Vectors are stored as floats and computed on in double precision.
-
-Spark interprets array lambdas one element at a time, so the arithmetic runs on Arrow batches.
-"""
+"""Vector expressions. Vectors are stored as floats and computed on in double precision."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,32 +31,24 @@ def zero_vector(dimension: int = DIMENSION) -> Column:
 
 def norm(vector: Column | str) -> Column:
     """Euclidean length of a vector of any size. Null if it or an element is null or not finite."""
-
-    @F.arrow_udf("double")
-    def vector_norm(lists: pa.Array) -> pa.Array:
-        lengths = _ragged(lists)[2]
-        return pa.array(lengths, mask=np.isnan(lengths))
-
-    return vector_norm(vector)
+    return _from_length(vector, lambda length: length)
 
 
 def l2_normalize(vector: Column | str) -> Column:
-    """A struct of the vector's ``norm`` and its ``unit`` length copy. Zero vectors stay zero."""
+    """A struct of the vector's ``norm`` and its ``unit`` length copy, or null. Zero vectors stay zero."""
 
-    @F.arrow_udf("norm double, unit array<float>")
-    def unit_vector(lists: pa.Array) -> pa.Array:
-        offsets, values, lengths = _ragged(lists)
-        broken = np.isnan(lengths)
-        values /= np.repeat(np.where(lengths > 0, lengths, 1.0), np.diff(offsets))
-        unit = pa.ListArray.from_arrays(offsets, values.astype(np.float32), mask=pa.array(broken))
-        return pa.StructArray.from_arrays([pa.array(lengths, mask=broken), unit], ["norm", "unit"])
+    def scaled(length: Column) -> Column:
+        divisors = F.array_repeat(F.when(length > 0, length).otherwise(1.0), F.size(vector))
+        unit = F.zip_with(vector, divisors, lambda element, divisor: (element / divisor).cast("float"))
+        return F.struct(length.alias("norm"), unit.alias("unit"))
 
-    return unit_vector(vector)
+    return _from_length(vector, scaled)
 
 
 def cosine_distance(left: Column | str, right: Column | str, dimension: int = DIMENSION) -> Column:
     """One minus cosine similarity, to 6 decimals: 1 if either vector is zero, null if either is unusable."""
 
+    # Spark interprets array lambdas one element at a time, and this would take four of them.
     @F.arrow_udf("double")
     def pair_distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         left_rows, a = usable_rows(lefts, dimension)
@@ -76,12 +67,11 @@ def _row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", a, b, dtype=np.float64)
 
 
-def _ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Offsets, values and lengths of vectors of mixed sizes. A broken vector's length is NaN."""
-    sizes = lists.value_lengths().fill_null(0).to_numpy()
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    lengths = np.zeros(len(lists))
-    lengths[sizes > 0] = np.sqrt(np.add.reduceat(values * values, offsets[:-1][sizes > 0]))
-    lengths[np.isinf(lengths) | lists.is_null().to_numpy(zero_copy_only=False)] = np.nan
-    return offsets, values, lengths
+def _from_length(vector: Column | str, result: Callable[[Column], Column]) -> Column:
+    """Sum the squares once, and make ``result`` of the length if it is finite."""
+    return F.aggregate(
+        vector,
+        F.lit(0.0),
+        lambda total, element: total + element.cast("double") * element,
+        lambda total: F.when(total < float("inf"), result(F.sqrt(total))),
+    )

@@ -10,7 +10,14 @@ from chunkwell.jobs.index import VectorIndex
 from chunkwell.operators.diversity import CANDIDATES, diversify
 from chunkwell.operators.passages import passages_around
 from chunkwell.operators.questions import one_question, parse_tool_calls, prepare_questions
-from chunkwell.operators.search import distinct_searches, embed_searches, envelopes, find_hits, for_each_question
+from chunkwell.operators.search import (
+    display_values,
+    distinct_searches,
+    embed_searches,
+    envelopes,
+    find_hits,
+    for_each_question,
+)
 from chunkwell.operators.skew import salted_join
 from chunkwell.runtime import cut_lineage
 from chunkwell.settings import DEFAULT_COLLECTION, RECORD_KEY, TOP_K
@@ -46,6 +53,19 @@ def search(
     return for_each_question(shown, searches)
 
 
+def search_for_display(
+    records: DataFrame,
+    questions: str | DataFrame,
+    encoder: Encoder,
+    *,
+    collection_name: str = DEFAULT_COLLECTION,
+    k: int = TOP_K,
+) -> DataFrame:
+    """The hits of ``search`` as a reader sees them, with a snippet in place of the text."""
+    searches = _searches(records, questions, collection_name)
+    return for_each_question(display_values(find_hits(searches, records, encoder, k, fetch=PAYLOAD)), searches)
+
+
 def search_papers(
     records: DataFrame,
     questions: str | DataFrame,

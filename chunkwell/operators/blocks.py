@@ -25,9 +25,13 @@ from chunkwell.settings import DIMENSION
 
 VECTOR = "embedding"
 
-# Every strip of one side is copied once per strip of the other. Past this many strips they are
-# widened by up to the same factor, before any more are added.
-STRIP_GROWTH = 16
+# A row is copied into every tile of its strip, so wide tiles shuffle less. Once a scope has this
+# many tiles per core they are widened instead, up to a multiple of their least side.
+TILES_PER_CORE = 16
+TILE_GROWTH = 8
+
+# A side whose rows are copied more often than this is first spread over the whole cluster.
+FEW_COPIES = 16
 
 
 class Block(NamedTuple):
@@ -128,28 +132,6 @@ class BlockJoin:
 
     def _in_tiles(self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader) -> DataFrame:
         scope, read_left = self.scope, self._read
-        tile = Limit.TILE_VECTORS.of(right.sparkSession)
-
-        def tagged(side: DataFrame, is_left: bool) -> DataFrame:
-            return side.withColumns({"_is_left": F.lit(is_left), "_hash": F.xxhash64(*_plain_columns(side))})
-
-        both = tagged(self.left, True).withColumnRenamed(VECTOR, "_left_vector")
-        both = both.unionByName(tagged(right, False), allowMissingColumns=True)
-        is_left = F.col("_is_left")
-        left_count = F.count_if(is_left)
-        grid = both.groupBy(*scope).agg(
-            (_strips(left_count, tile) if self._may_split else F.least(left_count, F.lit(1))).alias("_lefts"),
-            _strips(F.count_if(~is_left), tile).alias("_rights"),
-        )
-        lefts, rights = F.col("_lefts"), F.col("_rights")
-        own, other = F.pmod("_hash", F.when(is_left, lefts).otherwise(rights)), F.col("_other")
-        tiles = (
-            lookup(both, cut_lineage(grid), scope, spread_by=["_hash"])
-            .where(lefts * rights > 0)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.when(is_left, rights).otherwise(lefts) - 1)))
-            .withColumn("_tile", F.when(is_left, own * rights + other).otherwise(other * rights + own))
-            .drop("_hash", "_lefts", "_rights", "_other")
-        )
 
         def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(list(batches))
@@ -158,6 +140,7 @@ class BlockJoin:
             if len(left_block.vectors) and len(right_block.vectors):
                 yield from meet(left_block, right_block)
 
+        tiles = _deal_into_tiles(self.left, right, scope, self._may_split)
         return tiles.groupBy(*scope, "_tile").applyInArrow(score_tile, schema)
 
 
@@ -165,9 +148,41 @@ def _plain_columns(frame: DataFrame) -> list[str]:
     return [name for name in frame.columns if name != VECTOR]
 
 
-def _strips(rows: Column, tile: int) -> Column:
-    """Into how many strips one side of a scope is cut."""
-    return F.greatest(F.least(F.ceil(rows / tile), F.lit(STRIP_GROWTH)), F.ceil(rows / (tile * STRIP_GROWTH)))
+def _deal_into_tiles(left: DataFrame, right: DataFrame, scope: list[str], split_left: bool) -> DataFrame:
+    """Hash each row to a strip of its side, and copy it to every ``_tile`` where that strip meets the other side."""
+
+    def tagged(side: DataFrame, is_left: bool) -> DataFrame:
+        return side.withColumns({"_is_left": F.lit(is_left), "_hash": F.xxhash64(*_plain_columns(side))})
+
+    left, right = tagged(left, True).withColumnRenamed(VECTOR, "_left_vector"), tagged(right, False)
+    grid = cut_lineage(_plan_grid(left.unionByName(right, allowMissingColumns=True), scope, split_left))
+    left_copies, right_copies = grid.agg(F.max("_rights"), F.max("_lefts")).first()
+    tasks = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(tasks, "_hash") if (left_copies or 0) > FEW_COPIES else left
+    right = right.repartition(tasks, "_hash") if (right_copies or 0) > FEW_COPIES else right
+
+    is_left, lefts, rights, other = map(F.col, ["_is_left", "_lefts", "_rights", "_other"])
+    own = F.pmod("_hash", F.when(is_left, lefts).otherwise(rights))
+    return (
+        lookup(left.unionByName(right, allowMissingColumns=True), grid, scope, spread_by=["_hash"])
+        .where(lefts * rights > 0)
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.when(is_left, rights).otherwise(lefts) - 1)))
+        .withColumn("_tile", F.when(is_left, own * rights + other).otherwise(other * rights + own))
+        .drop("_is_left", "_hash", "_lefts", "_rights", "_other")
+    )
+
+
+def _plan_grid(both: DataFrame, scope: list[str], split_left: bool) -> DataFrame:
+    """Per scope, into how many strips its left and its right side are cut: ``_lefts`` and ``_rights``."""
+    least_side = Limit.TILE_VECTORS.of(both.sparkSession)
+    enough_tiles = both.sparkSession.sparkContext.defaultParallelism * TILES_PER_CORE
+    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
+    even_side = F.sqrt(lefts / enough_tiles * rights)
+    side = F.least(F.greatest(even_side, F.lit(least_side)), F.lit(least_side * TILE_GROWTH))
+    return both.groupBy(*scope).agg(
+        (F.ceil(lefts / side) if split_left else F.least(lefts, F.lit(1))).alias("_lefts"),
+        F.ceil(rights / side).alias("_rights"),
+    )
 
 
 def _prune(right: DataFrame, scope: list[str], wanted: list[tuple], most_values: int = 1_000) -> DataFrame:

@@ -19,8 +19,17 @@ def paper_vectors(records: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return cut_lineage(sum_directions(chunks, PAPER_KEY, dimension).withColumnRenamed("total", "embedding"))
 
 
+def papers_as_records(papers: DataFrame) -> DataFrame:
+    """Each paper as a record of its own, so that an index can be built over papers."""
+    return papers.withColumns({"id": F.col("doc_id"), "metadata": F.struct("doc_id")}).drop("doc_id")
+
+
 def nearest_papers(papers: DataFrame, k: int = TOP_K, dimension: int = DIMENSION) -> DataFrame:
-    """For every paper the ``k`` nearest other papers of its collection, copies of it included."""
+    """For every paper the ``k`` nearest other papers of its collection, copies of it included.
+
+    Being exact, the work grows with the square of a collection, though it is spread over bounded
+    tiles. For a huge one, take the ``neighbours`` of an index over ``papers_as_records``.
+    """
     hits = nearest(
         papers,
         papers.withColumnRenamed("doc_id", "related_doc_id"),

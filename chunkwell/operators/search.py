@@ -89,7 +89,7 @@ def envelopes(searches: DataFrame, hits: DataFrame, fields: Sequence[str], k: in
 def display_values(hits: DataFrame) -> DataFrame:
     """What a reader is shown of each hit: a short distance, ids with a fallback, path and snippet."""
     return hits.select(
-        "query_id",
+        "search_id",
         "rank",
         "id",
         F.round("raw_distance", SHOWN_DECIMALS).alias("distance"),

@@ -11,7 +11,7 @@ from chunkwell.jobs.load import load_supplied
 from chunkwell.operators import evaluation
 from chunkwell.operators.chunking import Chunking
 from chunkwell.operators.questions import stripped_or_default, stripped_or_null
-from chunkwell.operators.search import display_values, distinct_searches, envelopes, find_hits
+from chunkwell.operators.search import distinct_searches, envelopes, find_hits
 from chunkwell.plans.inputs import (
     folder_encoder,
     prepared_questions,
@@ -48,7 +48,7 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same hits as a reader sees them."""
-    return display_values(jobs.search(*search_inputs(spark, data_dir)))
+    return jobs.search_for_display(*search_inputs(spark, data_dir))
 
 
 def result_envelope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,16 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._target)
 
-    def last_child(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a file pattern."""
+    def url_path(self) -> str:
+        """The path as it is spelled within a URL, without scheme and host."""
+        return self._target.toUri().getRawPath()
+
+    def last_match(self, pattern: str) -> Location | None:
+        """The greatest path below this folder that matches a file pattern."""
+        if self.is_file():
+            return None
         found = self._files.globStatus(self._path_type(f"{literal_path(self.path)}/{pattern}"))
-        return found[len(found) - 1].getPath().getName() if found else None
+        return Location(self._spark, found[len(found) - 1].getPath().toString()) if found else None
 
     def read(self) -> bytes:
         stream = self._files.open(self._target)

@@ -31,9 +31,13 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     """The ``path`` and ``content`` of the visible files under ``folder``, read on the executors."""
     # The recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition.
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(literal_path(folder)).select("path", "content")
+    return reader.load(literal_path(folder))
 
 
 def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Each PDF file of ``folder`` as one row. Paths are fully qualified and not escaped."""
-    return select_pdfs(list_folder(spark, folder, "*.pdf"), Location(spark, folder).path)
+    home = Location(spark, folder)
+    # A filter on file metadata prunes the listing, so that the files of subfolders are never opened.
+    in_folder = F.concat(F.lit(home.url_path().rstrip("/") + "/"), F.col("_metadata.file_name"))
+    files = list_folder(spark, folder, "*.pdf").where(F.col("_metadata.file_path").endswith(in_folder))
+    return select_pdfs(files, home.path)

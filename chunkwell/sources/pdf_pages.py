@@ -22,6 +22,7 @@ _LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 _STREAM_END = re.compile(rb"\s*endstream")
 _ANY_STREAM = re.compile(rb">>\s*stream\r?\n(.*?)(?:endstream|\Z)", re.S)
 _SHOWN_LINE = re.compile(rb"\(((?:[^\\()]++|\\.)*+)\)\s*Tj", re.S)
+_OTHER_TEXT = re.compile(rb"\]\s*TJ|[>)]\s*Tj")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.S)
 
 # What follows a backslash in a PDF string, and what it stands for. A line break continues the line.
@@ -75,7 +76,7 @@ def salvage_plain_pdf(content: bytes) -> list[str]:
     for data in _ANY_STREAM.findall(content):
         try:
             pages.append(_shown_text(zlib.decompressobj().decompress(data) if data[:1] == b"x" else data))
-        except (zlib.error, UnicodeDecodeError):
+        except (zlib.error, ValueError):
             pages.append("")
     if not any(pages):
         raise UnreadablePdf("nothing to salvage")
@@ -134,4 +135,7 @@ def _shown_text(page: bytes) -> str:
     def unescape(escape: re.Match) -> bytes:
         return bytes([int(escape[1], 8) & 0xFF]) if escape[1] else _ESCAPED.get(escape[2], escape[2])
 
-    return _ESCAPE.sub(unescape, b"\n".join(_SHOWN_LINE.findall(page))).decode("cp1252")
+    pieces = _SHOWN_LINE.split(page)
+    if _OTHER_TEXT.search(b" ".join(pieces[::2])):
+        raise UnreadablePdf("a page needs a full reader")
+    return _ESCAPE.sub(unescape, b"\n".join(pieces[1::2])).decode("cp1252")

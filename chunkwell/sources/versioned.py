@@ -35,11 +35,11 @@ class VersionedTable:
         self.spark = spark
         self.keys = list(keys)
         self._declared = T.StructType.fromDDL(schema) if schema else None
-        self._versions = Location(spark, f"{path}/_versions")
-        self.path = self._versions.path.removesuffix("/_versions")
+        self._folder = Location(spark, path)
+        self.path = self._folder.path
 
     def exists(self) -> bool:
-        return self._versions.last_child("*.json") is not None
+        return bool(self._current()["layers"])
 
     def properties(self) -> dict:
         return self._current()["properties"]
@@ -123,10 +123,8 @@ class VersionedTable:
         return layer.get("adopted") or f"{self.path}/{layer['folder']}"
 
     def _current(self) -> dict:
-        name = self._versions.last_child("*.json")
-        if name is None:
-            return {"number": 0, "layers": [], "properties": {}}
-        return json.loads(self._versions.child(name).read())
+        newest = self._folder.last_match("_versions/*.json")
+        return json.loads(newest.read()) if newest else {"number": 0, "layers": [], "properties": {}}
 
     def _publish(self, previous: dict, layers: list[dict], schema: T.StructType, properties: dict) -> None:
         number = previous["number"] + 1
@@ -136,4 +134,4 @@ class VersionedTable:
             "schema": schema.jsonValue(),
             "properties": previous["properties"] | properties,
         }
-        self._versions.child(f"{number:012d}.json").publish(json.dumps(version).encode())
+        self._folder.child(f"_versions/{number:012d}.json").publish(json.dumps(version).encode())

@@ -263,7 +263,9 @@ def assert_mostly(outcomes: list[bool], share: float = 0.9) -> None:
 def check_index_search(rows: Rows, data_dir: str, records: Rows | None = None) -> None:
     queries, hits = usable(table(data_dir, "query_vectors")), grouped(rows, "vector_id")
     rankings = nearest_first(queries, usable(table(data_dir, "stored_records") if records is None else records))
-    outcomes = [ok for query, ranking in zip(queries, rankings) for ok in correct_hits(hits[query["vector_id"],], ranking)]
+    outcomes = []
+    for query, ranking in zip(queries, rankings):
+        outcomes += correct_hits(hits[query["vector_id"],], ranking)
     assert len(outcomes) == len(rows)
     assert_mostly(outcomes)
 
@@ -292,11 +294,29 @@ def check_indexed_questions(rows: Rows, data_dir: str) -> None:
     assert not hits
 
 
+def records_in_papers(data_dir: str) -> Rows:
+    records = usable(table(data_dir, "stored_records"))
+    named = [record | {"doc_id": (record["metadata"] or {}).get("doc_id")} for record in records]
+    return [record for record in named if record["doc_id"] is not None]
+
+
+def check_indexed_relatives(rows: Rows, data_dir: str) -> None:
+    papers = [
+        dict(collection_name=name, id=doc, doc_id=doc, embedding=units([r["embedding"] for r in records]).sum(axis=0))
+        for (name, doc), records in grouped(records_in_papers(data_dir), "collection_name", "doc_id").items()
+    ]
+    indexed = [paper | {"embedding": paper["embedding"].astype(np.float32)} for paper in papers]
+    check_neighbours([row | dict(id=row["doc_id"], neighbour_id=row["related_doc_id"]) for row in rows], indexed)
+
+
 def check_neighbour_graph(rows: Rows, data_dir: str) -> None:
-    in_papers = [r for r in usable(table(data_dir, "stored_records")) if (r["metadata"] or {}).get("doc_id") is not None]
+    check_neighbours(rows, records_in_papers(data_dir))
+
+
+def check_neighbours(rows: Rows, in_papers: Rows) -> None:
     hits, outcomes = grouped(rows, "collection_name", "id"), []
     for (name,), records in grouped(in_papers, "collection_name").items():
-        paper = {record["id"]: record["metadata"]["doc_id"] for record in records}
+        paper = {record["id"]: record["doc_id"] for record in records}
         for record, ranking in zip(records, nearest_first(records, records)):
             others = [(distance, key) for distance, key in ranking if paper[key[1]] != paper[record["id"]]]
             outcomes += correct_hits([hit | {"id": hit["neighbour_id"]} for hit in hits[name, record["id"]]], others)
@@ -381,7 +401,8 @@ def check_relevance_scores(rows: Rows, data_dir: str) -> None:
         if pair["distance"] is not None and (pair["query_id"], pair["record_id"]) in graded
     ]
     assert_same_rows([pick(row, "query_id", "record_id", "distance", "relevant") for row in rows], expected)
-    distance, relevant, chance = (np.array([row[name] for row in rows]) for name in ("distance", "relevant", "probability"))
+    names = ["distance", "relevant", "probability"]
+    distance, relevant, chance = (np.array([row[name] for row in rows]) for name in names)
     assert ((0 <= chance) & (chance <= 1)).all()
     if len(rows) >= 200:
         assert area_under_roc(chance, relevant) >= area_under_roc(-distance, relevant) - 0.05

@@ -25,10 +25,12 @@ def protobuf(*fields):
     def varint(number):
         return bytes([number] if number < 128 else [number % 128 + 128, number // 128])
 
-    return b"".join(
-        varint(field * 8) + varint(value) if isinstance(value, int) else varint(field * 8 + 2) + varint(len(value)) + value
-        for field, value in fields
-    )
+    def encode(field, value):
+        if isinstance(value, int):
+            return varint(field * 8) + varint(value)
+        return varint(field * 8 + 2) + varint(len(value)) + value
+
+    return b"".join(encode(*field) for field in fields)
 
 
 def write_lookup_model(folder, tokens):
@@ -54,13 +56,13 @@ def test_hashing_places_each_lower_cased_word_by_its_digest(spark):
     for word in ["état,", "état,", "b", "οδος"]:
         digest = hashlib.md5(word.encode()).hexdigest()
         expected[int(digest[:8], 16) % 384] += 1 if digest[8] < "8" else -1
-    vectors = embed(spark, HashingEncoder(), ["ÉTAT, état, B\x1cΟΔΟΣ", " ", None])
+    vectors = embed(spark, HashingEncoder(), ["ÉTAT,\u00a0état, B\x1cΟΔΟΣ", " ", None])
     assert np.allclose(vectors, units([expected, np.zeros(384), np.zeros(384)]))
 
 
 def test_a_joined_vocabulary_gives_the_same_vectors_as_a_broadcast_one(spark, cramped):
     model = pa.table({"token": ["οδος", "i", "é", "x"], "weights": pa.array(np.eye(4).tolist(), samples.VECTOR)})
-    texts = ["ΟΔΟΣ.", "İ x²x", "É é", "x_x-x", "unknown", "", None, "x_x-x"]
+    texts = ["ΟΔΟΣ.", "İ x²x", "É e\u0301", "x_x-x", "unknown", "", None, "x_x-x"]
     sums = [[1, 0, 0, 0], [0, 1, 0, 2], [0, 0, 1, 0], [0, 0, 0, 3], [0] * 4, [0] * 4, [0] * 4, [0, 0, 0, 3]]
     for session in (spark, cramped):
         assert np.allclose(embed(session, VocabularyEncoder(session.createDataFrame(model), 4), texts), units(sums))

@@ -11,13 +11,13 @@ from tests import samples
 from tests.comparing import tuples_of
 from tests.samples import make_pdf
 
-PAGES = [["one (1) \\ é", "“two”"], [], ["three %%EOF"]]
+PAGES = [["one (1) \\ é", "“two”"], [], ["three\u00a0%%EOF"]]
 PAGE_TEXTS = ["\n".join(lines) for lines in PAGES]
 
 
 @pytest.fixture
 def pdf_dir(tmp_path):
-    folder = tmp_path / "my [pdfs]"
+    folder = tmp_path / "my [pdfs] 100% é+#"
     taken = ["a.pdf", "b c.pdf", "é#1.pdf", "b%20c.pdf"]
     passed_over = ["U.PDF", "n.txt", "_h.pdf", "_a=b.pdf", ".d.pdf", "sub/s.pdf", "year=2024/p.pdf"]
     files = dict.fromkeys(taken + passed_over, make_pdf([["one"], ["two"]]))
@@ -44,6 +44,7 @@ def test_pages_are_read_in_tree_order(deflate):
         (make_pdf(PAGES).replace(b"[9 0 R", b"[2 0 R"), "not a page"),
         (make_pdf(PAGES).replace(b"/Length 18", b"/Length 11"), "length"),
         (make_pdf(PAGES, deflate=True).replace(b"FlateDecode", b"OtherDecode"), "unknown filter"),
+        (make_pdf([["abc"]]).replace(b"(abc) Tj", b"[(a)] TJ"), "full reader"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -63,6 +64,13 @@ def test_a_real_folder_is_read_by_the_name_rule(spark, pdf_dir):
     assert tuples_of(read_pdf_folder(spark, str(pdf_dir))) == expected
 
 
+def test_files_in_subfolders_are_not_opened(spark, pdf_dir):
+    (pdf_dir / "sub" / "large.pdf").write_bytes(bytes(10_000))
+    small_files_only = spark.newSession()
+    small_files_only.conf.set("spark.sql.sources.binaryFile.maxLength", "5000")
+    assert len(read_pdf_folder(small_files_only, str(pdf_dir)).collect()) == 6
+
+
 def test_a_second_ingest_replaces_the_first(spark, pdf_dir, tmp_path):
     output = str(tmp_path / "chunks")
     assert tuples_of(ingest(spark, str(pdf_dir), output), "chunk_id", "text_chunk") == [(1, "one two")] * 4

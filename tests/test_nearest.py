@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.functions.vectors import cosine_distance, is_usable
 from chunkwell.jobs.search import search
-from chunkwell.operators.blocks import STRIP_GROWTH, BlockJoin, Pairs
+from chunkwell.operators.blocks import TILE_GROWTH, BlockJoin, Pairs
 from chunkwell.operators.nearest import nearest, within_distance
 from chunkwell.operators.quantization import decode_vectors, encode_vectors
 from chunkwell.plans.inputs import folder_encoder, stored_records
@@ -53,7 +53,7 @@ def test_tiles_are_bounded_and_show_every_pair_once(cramped):
     shown = BlockJoin(left, ["scope"], dimension=2).apply(right, all_pairs, "side bigint").toArrow()
     pairs = sorted(zip(shown["left"].to_pylist(), shown["right"].to_pylist()))
     assert pairs == tuples_of(left.join(right, "scope"), "left", "right")
-    assert max(shown["side"].to_pylist()) < 1.5 * Limit.TILE_VECTORS.of(cramped) * STRIP_GROWTH
+    assert max(shown["side"].to_pylist()) < 1.5 * Limit.TILE_VECTORS.of(cramped) * TILE_GROWTH
 
 
 def test_one_question_searches_the_named_collection(spark, awkward_dir):

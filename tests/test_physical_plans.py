@@ -30,7 +30,7 @@ def test_chunking_needs_no_python_and_cuts_each_text_once(spark, awkward_dir, ex
     assert plan.count("regexp_extract_all(") == plan.count("regexp_replace(") == 1
 
 
-@pytest.mark.parametrize("plan", [ingest.pdf_extract, ingest.chunk_explode, vectors.embed_text, vectors.l2_normalize])
+@pytest.mark.parametrize("plan", [ingest.pdf_extract, ingest.chunk_explode, vectors.embed_text])
 def test_rows_cross_to_python_once(spark, awkward_dir, explain, plan):
     assert nodes(explain(plan(spark, awkward_dir))).count("ArrowEvalPython") == 1
 
@@ -42,6 +42,11 @@ def test_a_chunk_does_not_carry_its_whole_paper_to_the_encoder(spark, awkward_di
     assert "text_chunk" in names and not names & {"text", "raw_text", "_windows"}
 
 
+def test_scaling_needs_no_python_and_sums_each_vector_once(spark, awkward_dir, explain):
+    plan = explain(vectors.l2_normalize(spark, awkward_dir))
+    assert "Python" not in plan and plan.count("aggregate(") == 1
+
+
 def test_few_searches_leave_the_records_unshuffled_and_read_each_column_once(spark, awkward_dir, explain):
     plan = explain(vectors.similarity_join(spark, awkward_dir))
     assert re.findall(r"hashpartitioning\((\w+)", plan) == ["vector_id"]

@@ -16,7 +16,7 @@ def chunks(spark, **columns):
 def test_document_ids_follow_the_path(spark):
     cases = {
         "file:/corpus/alpha.pdf": "alpha-b8379310",
-        " file:/corpus/alpha.pdf\n": "alpha-b8379310",
+        "\u2003file:/corpus/alpha.pdf\n": "alpha-b8379310",
         "file:/other/alpha.pdf": "alpha-f375e10c",
         "file:/corpus/b c.pdf": "b c-44ecb5f6",
         "file:/corpus/b%20c.pdf": "b%20c-a997a54e",

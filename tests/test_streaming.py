@@ -64,7 +64,7 @@ def test_collections_hold_the_newest_rows_and_the_quarantine_the_bad_ones(spark,
     deliver("chunk_loads", lambda rows, checkpoint: load.start_loading(rows, store, encoder, checkpoint))
     records = store.records().select(*RECORD_KEY, "row_no", "text_chunk", "metadata.source_path", "embedding")
     assert_same_rows(rows_of(records), run_sql(streams_sql.RECORDS_AFTER_STREAM, awkward_dir))
-    assert dict(tuples_of(load.read_quarantine(store).groupBy("reason").count())) == dict(bad_chunk_id=15, null_doc_id=2)
+    assert tuples_of(load.read_quarantine(store), "reason") == [("bad_chunk_id",)] * 15 + [("null_doc_id",)] * 2
 
 
 def test_progress_counts_every_row_once_on_its_own_day(spark, deliver, output, awkward_dir):
