@@ -43,7 +43,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         batch_size=options.batch_size,
         order_by=options.order_by,
         limit=options.limit,
-        load_id=options.load_id,
+        rows_per_commit=options.rows_per_commit,
         question=options.question,
     )
     print(f"{report.rows_staged} rows staged, {report.records_stored} records stored")
@@ -113,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="texts encoded at a time")
     command.add_argument("--order-by", metavar="COLUMN", help="unique integer column with the input order")
     command.add_argument("--limit", type=int, help="load only the first rows")
-    command.add_argument("--load-id", type=int, help="number under which a limited load can be resumed")
+    command.add_argument("--rows-per-commit", type=int, help="store in parts, so that a stopped load can resume")
     command.add_argument("--question", help="ask this once the load is done")
     command.set_defaults(run=_load)
 

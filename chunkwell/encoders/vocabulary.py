@@ -17,7 +17,7 @@ from chunkwell.functions.text import or_empty, tokens
 from chunkwell.functions.vectors import is_usable, l2_normalize, zero_vector
 from chunkwell.operators.skew import salted_join
 from chunkwell.operators.vector_sums import add_up
-from chunkwell.runtime import collect_if_few, cut_lineage
+from chunkwell.runtime import collect_if_small, cut_lineage
 from chunkwell.settings import BATCH_SIZE, DIMENSION
 
 
@@ -52,7 +52,7 @@ class VocabularyEncoder:
 
     @cached_property
     def _shared_model(self) -> Broadcast | None:
-        entries = collect_if_few(self._vocabulary)
+        entries = collect_if_small(self._vocabulary, self.dimension)
         if entries is None:
             return None
         positions, weights = usable_rows(entries["weights"], self.dimension)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -35,6 +36,7 @@ class VectorIndex:
 
     def __init__(self, spark: SparkSession, path: str, dimension: int = DIMENSION) -> None:
         self.spark = spark
+        self.path = path
         self.dimension = dimension
         self._cells = VersionedTable(spark, f"{path}/cells")
         self._entries = VersionedTable(spark, f"{path}/entries", RECORD_KEY)
@@ -48,8 +50,7 @@ class VectorIndex:
         scope = ["collection_name"] if per_collection else []
         vectors = _vectors(records, keep)
         centres = cut_lineage(train_centres(vectors, scope, self.dimension))
-        entries = self._entries.replace(_in_cell_order(assign_cells(vectors, centres, scope, self.dimension), scope))
-        self._cells.replace(describe_cells(entries, centres, scope), scope=scope, keep=list(keep))
+        self._replace(assign_cells(vectors, centres, scope, self.dimension), centres, scope, keep)
         return self
 
     def build_settled(self, records: DataFrame) -> DataFrame:
@@ -59,8 +60,7 @@ class VectorIndex:
         """
         placed, sums = settled_cells(_vectors(records, []), self.dimension)
         rows = pa.table({"cell": np.arange(len(sums)), "embedding": to_lists(unit_rows(sums))})
-        entries = self._entries.replace(_in_cell_order(placed, []))
-        self._cells.replace(describe_cells(entries, self.spark.createDataFrame(rows).coalesce(1)), scope=[], keep=[])
+        entries = self._replace(placed, self.spark.createDataFrame(rows).coalesce(1), scope=[], keep=[])
         return entries.select(*RECORD_KEY, "cell", "distance")
 
     def upsert(self, records: DataFrame) -> None:
@@ -69,7 +69,7 @@ class VectorIndex:
         No other vector is read or written. A collection that is new to the index gets a single cell.
         """
         scope = self._scope()
-        vectors = _vectors(records, self._cells.properties()["keep"])
+        vectors = _vectors(records, self._settings()["keep"])
         centres = self.cells().select(*scope, "cell", "embedding")
         if scope:
             unseen = vectors.select(*scope).distinct().join(centres, scope, "anti")
@@ -161,8 +161,21 @@ class VectorIndex:
     def per_collection(self) -> bool:
         return bool(self._scope())
 
+    def _replace(self, entries: DataFrame, centres: DataFrame, scope: list[str], keep: Sequence[str]) -> DataFrame:
+        settings = {"build": uuid.uuid4().hex, "scope": scope, "keep": list(keep)}
+        written = self._entries.replace(_in_cell_order(entries, scope), **settings)
+        self._cells.replace(describe_cells(written, centres, scope), **settings)
+        return written
+
+    def _settings(self) -> dict:
+        """How the index was built. Cells and entries from different builds would give wrong hits."""
+        settings = self._cells.properties()
+        if not settings or settings != self._entries.properties():
+            raise FileNotFoundError(f"no build of the index has been completed at {self.path}")
+        return settings
+
     def _scope(self) -> list[str]:
-        return self._cells.properties().get("scope", [])
+        return self._settings()["scope"]
 
     def _route(self, queries: DataFrame, k: int, own_paper: str | None = None) -> DataFrame:
         return route_queries(queries, self.cells(), self._scope(), k, self.dimension, own_paper)

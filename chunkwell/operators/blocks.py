@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from chunkwell.functions.matrices import group_order, usable_rows
 from chunkwell.operators.skew import lookup
-from chunkwell.runtime import Limit, collect_if_few, cut_lineage
+from chunkwell.runtime import Limit, collect_if_small, cut_lineage
 from chunkwell.settings import DIMENSION
 
 VECTOR = "embedding"
@@ -76,7 +76,7 @@ class BlockJoin:
         self.scope = list(scope)
         self._read = partial(usable_rows, dimension=dimension)
         self._may_split = may_split
-        held = collect_if_few(left) if may_broadcast else None
+        held = collect_if_small(left, dimension) if may_broadcast else None
         self.broadcast_rows = None if held is None else held.num_rows
         self.left = left
         if held is not None:

@@ -32,12 +32,20 @@ def slice_of(position: Column | str, bits: int = SLICE_BITS) -> Column:
 
 
 def running_total(
-    frame: DataFrame, name: str, value: Column, *, keys: Sequence[str], order: Sequence[str], slices: Column
+    frame: DataFrame,
+    name: str,
+    value: Column,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slices: Column,
+    from_slice: int | None = None,
 ) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order``, without sorting a whole key in one task.
 
     ``slices`` cuts the order into consecutive ranges. Each range is summed on its own, and starts
     from the total of the ranges before it, which takes just one pre-aggregated row per range.
+    The ranges before ``from_slice`` count towards the totals, but their rows are left out.
     """
     sliced = frame.withColumn("_slice", slices)
     place = [*keys, "_slice"]
@@ -49,16 +57,23 @@ def running_total(
         .where(F.col("_offset").isNotNull())
     )
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    wanted = sliced if from_slice is None else sliced.where(F.col("_slice") >= from_slice)
     return (
-        sliced.join(offsets.hint("merge"), place, "left")
+        wanted.join(offsets.hint("merge"), place, "left")
         .withColumn(name, F.sum(value).over(so_far) + F.coalesce("_offset", F.lit(0)))
         .drop("_slice", "_offset")
     )
 
 
-def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str]) -> DataFrame:
-    """Number the rows of each key from 1 in the order of a unique integer ``position``."""
-    return running_total(frame, name, F.lit(1), keys=keys, order=[position], slices=slice_of(position))
+def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str], after: int | None = None) -> DataFrame:
+    """Number the rows of each key from 1 in the order of a unique integer ``position``.
+
+    With ``after``, only the rows beyond that position are returned; earlier ones are merely counted.
+    """
+    first = None if after is None else after >> SLICE_BITS
+    slices = slice_of(position)
+    numbered = running_total(frame, name, F.lit(1), keys=keys, order=[position], slices=slices, from_slice=first)
+    return numbered if after is None else numbered.where(F.col(position) > after)
 
 
 def nth_smallest(frame: DataFrame, position: str, n: int) -> int | None:

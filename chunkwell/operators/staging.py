@@ -74,12 +74,16 @@ def validate(chunks: DataFrame) -> int:
     return row_count
 
 
-def assign_ids(chunks: DataFrame, position: str | None = None, within: Sequence[str] = ()) -> DataFrame:
+def assign_ids(
+    chunks: DataFrame, position: str | None = None, within: Sequence[str] = (), skip: int = 0
+) -> DataFrame:
     """The staging view: the same rows with ``id``, ``doc_id``, ``chunk_id`` and non-null ``text_chunk``.
 
     Missing chunk numbers count a document's rows from 1 in the order of ``position``, a unique
-    integer column, afresh for each value of the ``within`` columns.
+    integer column, afresh for each value of the ``within`` columns. The first ``skip`` rows in that
+    order keep their numbers but are left out.
     """
+    after = nth_smallest(chunks, position, skip) if skip else None
     supplied = set(chunks.columns)
     path = (F.col("source_path") if "source_path" in supplied else F.lit(None)).cast("string")
     staged = chunks.withColumns(
@@ -90,11 +94,12 @@ def assign_ids(chunks: DataFrame, position: str | None = None, within: Sequence[
         }
     )
     if "chunk_id" in supplied:
+        staged = staged if after is None else staged.where(F.col(position) > after)
         staged = staged.withColumn("chunk_id", parse_chunk_number(F.col("chunk_id")))
     elif position is None:
         raise ValueError("rows without a chunk_id need a position column to be numbered by")
     else:
-        staged = number_rows(staged, "chunk_id", position, [*within, "doc_id"])
+        staged = number_rows(staged, "chunk_id", position, [*within, "doc_id"], after)
     return staged.withColumn("id", record_id(F.col("doc_id"), F.col("chunk_id")))
 
 

@@ -43,12 +43,12 @@ def index_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks, encoder = table_path(data_dir, "raw_chunks"), folder_encoder(spark, data_dir)
     stopped = seeded_store(spark, data_dir)
     half = read_table(spark, data_dir, "raw_chunks").count() // 2
-    load_chunk_table(chunks, stopped, encoder, order_by="row_no", load_id=1, limit=half)
-    state = F.when(F.col("load_id").isNotNull(), "loaded").otherwise("stored")
+    load_chunk_table(chunks, stopped, encoder, order_by="row_no", limit=half)
+    state = F.when(F.col("row_no").isNotNull(), "loaded").otherwise("stored")
     at_stop = stopped.records(DEFAULT_COLLECTION).select("id", state.alias("at_stop"))
 
     resumed = CollectionStore(spark, stopped.path)
-    load_chunk_table(chunks, resumed, encoder, order_by="row_no", load_id=1)
+    load_chunk_table(chunks, resumed, encoder, order_by="row_no")
     finished = resumed.records(DEFAULT_COLLECTION).select("id", "text_chunk", "embedding")
     return finished.join(at_stop, "id", "left").fillna({"at_stop": "absent"})
 

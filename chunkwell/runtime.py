@@ -23,7 +23,6 @@ class Limit(Enum):
     """Sizes at which operators change strategy. Each is a session setting; none alters a result."""
 
     BROADCAST_BYTES = ("spark.chunkwell.broadcastBytes", 64 << 20)
-    BROADCAST_VECTORS = ("spark.chunkwell.broadcastVectors", 40_000)
     BROADCAST_HITS = ("spark.chunkwell.broadcastHits", 500_000)
     TILE_VECTORS = ("spark.chunkwell.tileVectors", 4_096)
     TASK_ROWS = ("spark.chunkwell.taskRows", 100_000)
@@ -91,11 +90,12 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
-def collect_if_few(vectors: DataFrame) -> pa.Table | None:
-    """All rows of a table of vectors if they are few enough to broadcast, else None."""
-    most = Limit.BROADCAST_VECTORS.of(vectors.sparkSession)
-    rows = vectors.limit(most + 1).toArrow()
-    return rows if rows.num_rows <= most else None
+def collect_if_small(vectors: DataFrame, dimension: int) -> pa.Table | None:
+    """All rows of a table of vectors if they fit a broadcast, else None. No more than fit are fetched."""
+    most_bytes = Limit.BROADCAST_BYTES.of(vectors.sparkSession)
+    most_rows = most_bytes // (4 * dimension + _ROW_OVERHEAD_BYTES)
+    rows = vectors.limit(most_rows + 1).toArrow()
+    return rows if rows.num_rows <= most_rows and rows.nbytes <= most_bytes else None
 
 
 def _struct_bytes(parent: DataFrame | Column, fields: T.StructType) -> Column:

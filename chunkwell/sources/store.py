@@ -79,19 +79,27 @@ class CollectionStore:
         if stored not in (None, encoder_name):
             raise EncoderMismatch(f"{self.path} holds vectors of encoder {stored}, not {encoder_name}")
 
-    def upsert(self, records: DataFrame, encoder_name: str | None = None) -> DataFrame:
+    def upsert(
+        self, records: DataFrame, encoder_name: str | None = None, unfinished_load: dict | None = None
+    ) -> DataFrame:
         """Add records, or wholly replace those with the same collection and id; return them as written.
 
         ``records`` must hold each id once per collection. Missing collections are created by the write.
+        A note on an ``unfinished_load`` is committed together with the records.
         """
-        if encoder_name is None:
-            return self._records.upsert(records, metric=METRIC)
-        self.check_encoder(encoder_name)
-        return self._records.upsert(records, metric=METRIC, encoder=encoder_name)
+        properties = {"metric": METRIC, "unfinished_load": unfinished_load}
+        if encoder_name is not None:
+            self.check_encoder(encoder_name)
+            properties["encoder"] = encoder_name
+        return self._records.upsert(records, **properties)
+
+    def unfinished_load(self) -> dict | None:
+        """The note that the last write left. Any other write clears it, as it may have undone that load."""
+        return self._records.properties().get("unfinished_load")
 
     def switch_encoder(self, records: DataFrame, encoder_name: str) -> DataFrame:
         """Replace all records by their copies from another encoder, in one step."""
-        return self._records.replace(records, metric=METRIC, encoder=encoder_name)
+        return self._records.replace(records, metric=METRIC, encoder=encoder_name, unfinished_load=None)
 
     def compact(self) -> None:
         """Fold all upserts into one layer in which each collection's records lie together."""

@@ -3,7 +3,7 @@
 Every write goes to a new folder, called a layer. A numbered JSON file, published only after the
 write succeeded, lists the layers that make up the table. So a failed job leaves the last version
 whole, and an upsert costs as much as its own rows, however large the table is. One writer at a
-time is assumed. Nothing is deleted; folders outside ``layer_paths`` are left to a retention policy.
+time is assumed. Nothing is deleted; folders outside ``paths_in_use`` are left to a retention policy.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from chunkwell.runtime import Limit, measure_bytes
 from chunkwell.sources.files import Location, literal_path
 
-# Upserted layers are folded into one when there are more than this, to keep read plans small.
+# The newest layers are folded into one when more than this many were upserted, to keep read plans small.
 MOST_UPDATE_LAYERS = 8
 
 # Vector elements hardly ever repeat, so trying to build a dictionary of them only costs time.
@@ -44,9 +44,10 @@ class VersionedTable:
     def properties(self) -> dict:
         return self._current()["properties"]
 
-    def layer_paths(self) -> list[str]:
-        """The Parquet folders of the current version, oldest first."""
-        return [self._resolve(layer) for layer in self._current()["layers"]]
+    def paths_in_use(self) -> set[str]:
+        """The Parquet folders that the current version needs."""
+        layers = self._current()["layers"]
+        return set(map(self._resolve, [*layers, *(layer["hides"] for layer in layers[1:])]))
 
     def read(self) -> DataFrame:
         """The current version. The result stays valid whatever is written afterwards."""
@@ -82,11 +83,12 @@ class VersionedTable:
         if not version["layers"]:
             return self.replace(rows, **properties)
         schema = T.StructType.fromJson(version["schema"])
-        layer, written = self._write_update(rows)
-        base, *updates = [*version["layers"], layer]
-        if len(updates) > MOST_UPDATE_LAYERS:
-            updates = [self._write_update(self._overlay(updates, schema).hint("rebalance"))[0]]
-        self._publish(version, [base, *updates], schema, properties)
+        layer, written = self._write_update(rows, version["layers"], schema)
+        layers = [*version["layers"], layer]
+        if len(layers) - 1 > MOST_UPDATE_LAYERS:
+            start = _fold_start(layers)
+            layers[start:] = [self._write_update(self._overlay(layers[start:], schema), layers[:start], schema)[0]]
+        self._publish(version, layers, schema, properties)
         return written
 
     def compact(self, cluster_by: Sequence[str] = ()) -> None:
@@ -96,13 +98,12 @@ class VersionedTable:
 
     def _overlay(self, layers: list[dict], schema: T.StructType) -> DataFrame:
         """All layers, less the rows whose key a later layer holds. Only keys are joined."""
-        frames = [self._read_layer(layer, schema) for layer in layers]
-        current = frames[-1]
-        for later, frame in enumerate(frames[:-1], start=1):
-            rewritten = reduce(DataFrame.union, (newer.select(*self.keys) for newer in frames[later:]))
-            small = sum(layer["key_bytes"] for layer in layers[later:]) <= Limit.BROADCAST_BYTES.of(self.spark)
-            kept = frame.join(rewritten.hint("broadcast" if small else "merge"), self.keys, "anti")
-            current = current.unionByName(kept)
+        current = self._read_layer(layers[-1], schema)
+        for later, layer in enumerate(layers[:-1], start=1):
+            hiding = [newer["hides"] for newer in layers[later:]]
+            small = sum(keys["bytes"] for keys in hiding) <= Limit.BROADCAST_BYTES.of(self.spark)
+            hidden = self._read_keys(hiding, schema).hint("broadcast" if small else "merge")
+            current = current.unionByName(self._read_layer(layer, schema).join(hidden, self.keys, "anti"))
         return current
 
     def _write(self, rows: DataFrame) -> tuple[dict, DataFrame]:
@@ -110,11 +111,25 @@ class VersionedTable:
         rows.write.options(**PARQUET_OPTIONS).parquet(self._resolve(layer))
         return layer, self._read_layer(layer, rows.schema)
 
-    def _write_update(self, rows: DataFrame) -> tuple[dict, DataFrame]:
+    def _write_update(self, rows: DataFrame, earlier: list[dict], schema: T.StructType) -> tuple[dict, DataFrame]:
+        """Write a layer, and note where readers find the keys that it hides in the ``earlier`` ones.
+
+        Those are simply its own keys, unless they are many. Then the ones that really replace a row
+        are listed apart, so that a huge load of new keys still leaves readers little to broadcast.
+        """
         if not self.keys:
             raise ValueError(f"{self.path} was opened without keys to upsert by")
         layer, written = self._write(rows)
-        return {**layer, "key_bytes": measure_bytes(written.select(*self.keys))}, written
+        keys = written.select(*self.keys)
+        size = measure_bytes(keys)
+        hides = {**layer, "bytes": size}
+        if size > Limit.BROADCAST_BYTES.of(self.spark) / 4:
+            listing, replacing = self._write(keys.distinct().join(self._read_keys(earlier, schema), self.keys, "semi"))
+            hides = {**listing, "bytes": measure_bytes(replacing)}
+        return {**layer, "size": size, "hides": hides}, written
+
+    def _read_keys(self, layers: list[dict], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*map(literal_path, map(self._resolve, layers))).select(*self.keys)
 
     def _read_layer(self, layer: dict, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(literal_path(self._resolve(layer)))
@@ -135,3 +150,11 @@ class VersionedTable:
             "properties": previous["properties"] | properties,
         }
         self._folder.child(f"_versions/{number:012d}.json").publish(json.dumps(version).encode())
+
+
+def _fold_start(layers: list[dict]) -> int:
+    """The oldest upserted layer that the later ones outweigh. So a large layer is seldom rewritten."""
+    for start in range(1, len(layers) - 2):
+        if layers[start]["size"] <= sum(layer["size"] for layer in layers[start + 1 :]):
+            return start
+    return len(layers) - 2

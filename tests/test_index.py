@@ -93,6 +93,19 @@ def test_an_upsert_moves_entries_without_touching_the_others(spark, records, tmp
     assert len(hits[3,]) == 5
 
 
+def test_an_index_whose_rebuild_broke_off_is_not_searched(spark, records, queries, tmp_path, monkeypatch):
+    def crash(*arguments):
+        raise RuntimeError("crash made up for the test")
+
+    tiny = records.where("collection_name = 'tiny'")
+    index = VectorIndex(spark, str(tmp_path), WIDTH).build(tiny)
+    monkeypatch.setattr("chunkwell.jobs.index.describe_cells", crash)
+    with pytest.raises(RuntimeError, match="crash"):
+        index.build(tiny)
+    with pytest.raises(FileNotFoundError, match="no build"):
+        index.search(queries, ["vector_id"])
+
+
 @pytest.mark.parametrize("directions", [1, 4])
 def test_rare_directions_among_many_copies_get_cells_of_their_own(spark, directions):
     rows = [record("c", "copy", n, (SUBJECTS[0] * 2 ** (n % 3)).tolist()) for n in range(5000)]

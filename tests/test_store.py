@@ -11,6 +11,7 @@ from chunkwell.jobs.load import load_changed_only, load_chunk_table, load_suppli
 from chunkwell.jobs.maintenance import merge_collections, reembed_collections
 from chunkwell.operators.staging import StagingError
 from chunkwell.plans.inputs import seeded_store, stored_records
+from chunkwell.runtime import Limit
 from chunkwell.settings import DEFAULT_COLLECTION
 from chunkwell.sources import versioned
 from chunkwell.sources.store import CollectionStore, EncoderMismatch
@@ -42,16 +43,40 @@ def store(spark, tmp_path):
     return CollectionStore(spark, str(tmp_path / "store"))
 
 
-def test_upserts_replace_by_key_through_folding_and_compaction(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_upserts_replace_by_key_through_folding_and_compaction(session, request, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MOST_UPDATE_LAYERS", 2)
+    spark = request.getfixturevalue(session)
     table, expected = VersionedTable(spark, str(tmp_path / "a [table]"), ["id"]), {}
-    for write, keys in enumerate([range(6), range(4, 8), range(2, 5), range(7, 9), range(3, 4)]):
+    for write, keys in enumerate([range(6), range(4, 8), range(2, 5), range(7, 9), range(3, 4), range(4)]):
         table.upsert(spark.range(keys.start, keys.stop, numPartitions=1).withColumn("write", F.lit(write)))
         expected |= dict.fromkeys(keys, write)
         assert tuples_of(table.read()) == sorted(expected.items())
-        assert len(table.layer_paths()) <= 3
     table.compact()
-    assert (tuples_of(table.read()), len(table.layer_paths())) == (sorted(expected.items()), 1)
+    assert (tuples_of(table.read()), len(table.paths_in_use())) == (sorted(expected.items()), 1)
+
+
+def test_small_upserts_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_UPDATE_LAYERS", 3)
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(10))
+    table.upsert(spark.range(1000))
+    large = table.paths_in_use()
+    for key in range(6):
+        table.upsert(spark.range(998 + key, 999 + key, numPartitions=1))
+        assert large < table.paths_in_use() and len(table.paths_in_use()) <= 4
+    assert table.read().count() == 1004
+
+
+def test_a_huge_upsert_of_new_keys_leaves_reads_without_a_shuffle(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set(Limit.BROADCAST_BYTES.setting, "1000")
+    table = VersionedTable(session, str(tmp_path), ["id"])
+    table.upsert(session.range(100))
+    table.upsert(session.range(95, 5000))
+    table.read().explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert table.read().count() == 5000
 
 
 def test_readers_keep_their_version_and_failed_writes_leave_no_trace(spark, tmp_path):
@@ -101,14 +126,27 @@ def test_a_limit_of_zero_still_creates_the_collection(store, tmp_path):
     assert json.loads(report.answer.first()[0]) == dict(query=" ¿qué? ", top_k=10, collection_name="fresh", results=[])
 
 
-def test_a_resumed_load_skips_what_it_stored_and_continues_the_numbers(spark, store, tmp_path):
-    path = chunk_file(tmp_path / "chunks", doc_id=list("abaa"), text_chunk=list("wxyz"))
-    load_chunk_table(path, store, ENCODER, load_id=7, limit=2, question="")
+@pytest.mark.parametrize("numbers", [{}, {"chunk_id": [1, 1, 2, 3, 2]}], ids=["derived", "supplied"])
+def test_a_crashed_load_resumes_after_its_last_commit(spark, store, tmp_path, numbers):
+    places = [5, 20_000, 20_001, 90_000, 90_001]
+    path = chunk_file(tmp_path / "chunks", place=places, doc_id=list("abaab"), text_chunk=list("vwxyz"), **numbers)
     with pytest.raises(PythonException):
-        load_chunk_table(path, store, refusing("z"), load_id=7)
-    assert store.records().count() == 2
-    load_chunk_table(path, CollectionStore(spark, store.path), refusing("w", "x"), load_id=7)
-    assert tuples_of(store.records(), "id", "text_chunk") == [("a:1", "w"), ("a:2", "y"), ("a:3", "z"), ("b:1", "x")]
+        load_chunk_table(path, store, refusing("y"), order_by="place", rows_per_commit=2)
+    assert tuples_of(store.records(), "id") == [("a:1",), ("b:1",)]
+    report = load_chunk_table(path, CollectionStore(spark, store.path), refusing("v", "w"), order_by="place")
+    assert (report.rows_staged, report.records_stored, store.unfinished_load()) == (5, 5, None)
+    assert tuples_of(store.records(), "id", "text_chunk") == list(zip(["a:1", "a:2", "a:3", "b:1", "b:2"], "vxywz"))
+
+
+def test_a_load_starts_over_if_its_input_or_the_store_has_changed(store, tmp_path):
+    path = chunk_file(tmp_path / "chunks", doc_id=list("aa"), text_chunk=["one", "two"])
+    load_chunk_table(path, store, ENCODER, limit=1, question="")
+    chunk_file(path, doc_id=list("aaa"), text_chunk=["edited", "two", "three"])
+    load_chunk_table(path, store, ENCODER, limit=2)
+    assert tuples_of(store.records(), "text_chunk") == [("edited",), ("two",)]
+    store.upsert(store.records().withColumn("text_chunk", F.lit("overwritten")))
+    load_chunk_table(path, store, ENCODER)
+    assert tuples_of(store.records(), "text_chunk") == [("edited",), ("three",), ("two",)]
 
 
 def test_rejected_loads_are_reported_and_a_second_incremental_run_embeds_nothing(spark, awkward_dir):
