@@ -21,6 +21,12 @@ def as_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
 
+def with_plain_strings(table: pa.Table) -> pa.Table:
+    """A session may hand ``applyInArrow`` large strings, but accepts only plain ones back from it."""
+    fields = [field.with_type(pa.string()) if field.type == pa.large_string() else field for field in table.schema]
+    return table if fields == list(table.schema) else table.cast(pa.schema(fields))
+
+
 def usable_rows(column: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the vectors that are ``dimension`` finite numbers, and those vectors as a matrix."""
     lists = as_array(column)

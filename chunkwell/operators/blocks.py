@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwell.functions.matrices import group_order, usable_rows
+from chunkwell.functions.matrices import group_order, usable_rows, with_plain_strings
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import Limit, collect_if_small, cut_lineage
 from chunkwell.settings import DIMENSION
@@ -114,7 +114,7 @@ class BlockJoin:
             for pairs in kernel(left_block, right_block):
                 columns = [left_block.rows[name].take(pairs.left) for name in left_names]
                 columns += [right_block.rows[name].take(pairs.right) for name in right_names]
-                yield from pa.table([*columns, *pairs.values], names=names).to_batches()
+                yield from with_plain_strings(pa.table([*columns, *pairs.values], names=names)).to_batches()
 
         strategy = self._in_tiles if self.broadcast_rows is None else self._by_broadcast
         return strategy(right, meet, schema, read)

@@ -20,6 +20,7 @@ from chunkwell.functions.matrices import (
     to_lists,
     unit_rows,
     usable_rows,
+    with_plain_strings,
 )
 from chunkwell.functions.vectors import is_usable, zero_vector
 from chunkwell.operators.blocks import Block, BlockJoin, Pairs
@@ -63,7 +64,7 @@ def train_centres(
         vectors = usable_rows(rows["embedding"], dimension)[1][np.argsort(rows["_hash"].to_numpy())]
         centres = _fit_sample(vectors, rows["_cells"][0].as_py())
         keys = {name: pa.repeat(rows[name][0], len(centres)) for name in scope}
-        return pa.table({**keys, "cell": np.arange(len(centres)), "embedding": to_lists(centres)})
+        return with_plain_strings(pa.table({**keys, "cell": np.arange(len(centres)), "embedding": to_lists(centres)}))
 
     undivided = single_cells(plan.where(F.col("_cells") == 1).select(*scope), dimension)
     return sample.groupBy(*scope, "_cells").applyInArrow(fit, undivided.schema.toNullable()).union(undivided)

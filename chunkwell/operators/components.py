@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import as_array
+from chunkwell.functions.matrices import as_array, with_plain_strings
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import Limit, cut_lineage
 
@@ -64,7 +64,7 @@ def _label_in_memory(edges: DataFrame, scope: list[str]) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         keys = graph.select(scope).take(np.zeros(len(nodes), dtype=np.int64))
-        return keys.append_column("node", nodes).append_column("component", nodes.take(root))
+        return with_plain_strings(keys.append_column("node", nodes).append_column("component", nodes.take(root)))
 
     schema = edges.select(*scope, F.col("a").alias("node"), F.col("a").alias("component")).schema
     return edges.select(*scope, "a", "b").groupBy(*scope).applyInArrow(label, schema)

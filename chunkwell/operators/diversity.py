@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chunkwell.functions.matrices import TICKS_PER_UNIT, distance_ticks, unit_rows, usable_rows
+from chunkwell.functions.matrices import TICKS_PER_UNIT, distance_ticks, unit_rows, usable_rows, with_plain_strings
 from chunkwell.settings import DIMENSION, TOP_K
 
 CANDIDATES = 50
@@ -31,7 +31,7 @@ def diversify(candidates: DataFrame, k: int = TOP_K, dimension: int = DIMENSION)
             gain = apart[picks].min(axis=0) - to_question
             gain[picks] = -np.inf
             picks.append(int(gain.argmax()))
-        chosen = group.drop_columns("embedding").take(by_id[picks])
+        chosen = with_plain_strings(group.drop_columns("embedding").take(by_id[picks]))
         return chosen.append_column("rank", pa.array(range(1, len(picks) + 1), pa.int64()))
 
     groups = candidates.select("search_id", "id", "distance", "embedding").groupBy("search_id")

@@ -13,6 +13,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def file_name_encoding(spark: SparkSession) -> str:
+    """How the JVM decodes the names of local files. It follows the locale that the JVM was started in."""
+    return spark._jvm.System.getProperty("sun.jnu.encoding")
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 

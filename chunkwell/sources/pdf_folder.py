@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.sources.files import Location, literal_path
+from chunkwell.sources.files import Location, file_name_encoding, literal_path
 
 # A lower-case .pdf ending, no subfolder, and no leading underscore or dot.
 PDF_NAME = r"\A[^_./][^/]*\.pdf\z"
@@ -29,6 +31,7 @@ def select_pdfs(listing: DataFrame, folder: str) -> DataFrame:
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The ``path`` and ``content`` of the visible files under ``folder``, read on the executors."""
+    _refuse_unseen_names(spark, folder)
     # The recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition.
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return reader.load(literal_path(folder))
@@ -41,3 +44,13 @@ def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
     in_folder = F.concat(F.lit(home.url_path().rstrip("/") + "/"), F.col("_metadata.file_name"))
     files = list_folder(spark, folder, "*.pdf").where(F.col("_metadata.file_path").endswith(in_folder))
     return select_pdfs(files, home.path)
+
+
+def _refuse_unseen_names(spark: SparkSession, folder: str) -> None:
+    """A JVM started without a UTF-8 locale leaves local files with accents out of a listing, silently."""
+    path = Location(spark, folder).path
+    if not path.startswith("file:") or file_name_encoding(spark) == "UTF-8":
+        return
+    local = path.removeprefix("file:")
+    if os.path.isdir(local) and not all(name.isascii() for name in os.listdir(local)):
+        raise ValueError(f"{folder} has file names that Spark cannot see in this locale; start it with LC_ALL=C.UTF-8")

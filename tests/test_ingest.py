@@ -71,6 +71,13 @@ def test_files_in_subfolders_are_not_opened(spark, pdf_dir):
     assert len(read_pdf_folder(small_files_only, str(pdf_dir)).collect()) == 6
 
 
+def test_a_locale_that_would_hide_files_is_refused(spark, pdf_dir, monkeypatch):
+    monkeypatch.setattr("chunkwell.sources.pdf_folder.file_name_encoding", lambda session: "ANSI_X3.4-1968")
+    with pytest.raises(ValueError, match="locale"):
+        read_pdf_folder(spark, str(pdf_dir))
+    read_pdf_folder(spark, str(pdf_dir / "sub"))
+
+
 def test_a_second_ingest_replaces_the_first(spark, pdf_dir, tmp_path):
     output = str(tmp_path / "chunks")
     assert tuples_of(ingest(spark, str(pdf_dir), output), "chunk_id", "text_chunk") == [(1, "one two")] * 4
