@@ -6,17 +6,15 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from chunkwell.encoders import Encoder, HashingEncoder, VocabularyEncoder, onnx_encoder, sentence_transformer_encoder
 from chunkwell.jobs.ingest import ingest
 from chunkwell.jobs.load import load_chunk_table
-from chunkwell.jobs.search import export_answers, full_envelopes, search_for_display
+from chunkwell.jobs.search import answers_as_json, export_answers, search_for_display
 from chunkwell.operators.chunking import Chunking
 from chunkwell.operators.questions import one_question, prepare_questions
 from chunkwell.runtime import session_builder
 from chunkwell.settings import BATCH_SIZE, CHUNK_OVERLAP, CHUNK_SIZE, DEFAULT_COLLECTION, TOP_K
-from chunkwell.sources.answers import answer_document
 from chunkwell.sources.store import CollectionStore
 
 
@@ -55,8 +53,7 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     store, encoder = _searchable(spark, options)
     question = prepare_questions(one_question(spark, options.question, options.collection))
     if options.json:
-        envelope = full_envelopes(store.records(), question, encoder, options.k)
-        print(envelope.select(F.to_json(answer_document())).first()[0])
+        print(answers_as_json(store.records(), question, encoder, options.k).first().result_json)
     else:
         hits = search_for_display(store.records(), question, encoder, k=options.k)
         hits.drop("query_id").orderBy("rank").show(options.k, truncate=False, vertical=True)

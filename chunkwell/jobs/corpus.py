@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chunkwell.encoders import Encoder
@@ -9,6 +11,7 @@ from chunkwell.jobs.ingest import ingest
 from chunkwell.jobs.load import LoadReport, load_chunk_table
 from chunkwell.jobs.search import search
 from chunkwell.settings import DEFAULT_COLLECTION, TOP_K
+from chunkwell.sources.pdf_pages import PageReader
 from chunkwell.sources.store import CollectionStore
 
 
@@ -18,6 +21,7 @@ def refresh_corpus(
     store: CollectionStore,
     encoder: Encoder,
     *,
+    readers: Sequence[PageReader] | None = None,
     collection_name: str = DEFAULT_COLLECTION,
     load_id: int | None = None,
 ) -> LoadReport:
@@ -26,7 +30,7 @@ def refresh_corpus(
     The chunk table is replaced, but the collection is only upserted: the old chunks of a file that
     shrank or broke stay searchable. A new ``load_id`` for each run tells them apart.
     """
-    ingest(store.spark, pdfs, chunk_dir)
+    ingest(store.spark, pdfs, chunk_dir, readers=readers)
     return load_chunk_table(chunk_dir, store, encoder, collection_name=collection_name, load_id=load_id)
 
 
@@ -37,9 +41,10 @@ def answer_from_pdfs(
     store: CollectionStore,
     encoder: Encoder,
     *,
+    readers: Sequence[PageReader] | None = None,
     collection_name: str = DEFAULT_COLLECTION,
     k: int = TOP_K,
 ) -> DataFrame:
     """Ingest, load, and then search the written collection."""
-    refresh_corpus(pdfs, chunk_dir, store, encoder, collection_name=collection_name)
+    refresh_corpus(pdfs, chunk_dir, store, encoder, readers=readers, collection_name=collection_name)
     return search(store.records(collection_name), questions, encoder, collection_name=collection_name, k=k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.encoders import Encoder
@@ -83,6 +83,10 @@ def merge_collections(
     return MergeReport(target.upsert(merged), report.replace(left_out.hint("rebalance")))
 
 
-def write_compact_vectors(records: DataFrame, path: str, dimension: int = DIMENSION) -> DataFrame:
+def write_compact_vectors(records: DataFrame, path: str, dimension: int = DIMENSION) -> None:
     """Keep a quarter-size copy of the vectors for ``operators.quantization.nearest_quantized``."""
-    return VersionedTable(records.sparkSession, path, RECORD_KEY).replace(quantize(records, dimension))
+    VersionedTable(records.sparkSession, path, RECORD_KEY).replace(quantize(records, dimension))
+
+
+def read_compact_vectors(spark: SparkSession, path: str) -> DataFrame:
+    return VersionedTable(spark, path, RECORD_KEY).read()

@@ -21,7 +21,7 @@ from chunkwell.operators.search import (
 from chunkwell.operators.skew import salted_join
 from chunkwell.runtime import cut_lineage
 from chunkwell.settings import DEFAULT_COLLECTION, RECORD_KEY, TOP_K
-from chunkwell.sources.answers import write_answers
+from chunkwell.sources.answers import answer_document, write_answers
 
 PAYLOAD = ["text_chunk", "metadata"]
 
@@ -114,10 +114,10 @@ def search_diverse(
     return for_each_question(picks.select("search_id", "rank", "id", "distance"), searches)
 
 
-def full_envelopes(records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
-    """One envelope per prepared question, whose hits carry their text and metadata."""
-    searches = distinct_searches(prepared)
-    return envelopes(searches, find_hits(searches, records, encoder, k, fetch=PAYLOAD), ["id", "distance", *PAYLOAD], k)
+def answers_as_json(records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
+    """Each prepared question's whole answer as ``result_json``. The texts are asked as they stand."""
+    answers = _full_envelopes(records, prepared, encoder, k)
+    return answers.select("query_id", F.to_json(answer_document()).alias("result_json"))
 
 
 def export_answers(
@@ -130,7 +130,7 @@ def export_answers(
     k: int = TOP_K,
 ) -> None:
     """Write one JSON document per question to a new ``folder``, also for questions without hits."""
-    write_answers(full_envelopes(records, prepare_questions(questions, collection_name), encoder, k), folder)
+    write_answers(_full_envelopes(records, prepare_questions(questions, collection_name), encoder, k), folder)
 
 
 def serve_tool_calls(
@@ -153,6 +153,11 @@ def serve_tool_calls(
     return parsed.where(failed).unionByName(answered, allowMissingColumns=True)
 
 
+def _full_envelopes(records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int) -> DataFrame:
+    searches = distinct_searches(prepared)
+    return envelopes(searches, find_hits(searches, records, encoder, k, fetch=PAYLOAD), ["id", "distance", *PAYLOAD], k)
+
+
 def _searches(records: DataFrame, questions: str | DataFrame, collection_name: str) -> DataFrame:
     if isinstance(questions, str):
         questions = one_question(records.sparkSession, questions, collection_name)

@@ -33,6 +33,9 @@ TILE_GROWTH = 8
 # A side whose rows are copied more often than this is first spread over the whole cluster.
 FEW_COPIES = 16
 
+# A longer list of wanted scopes would let the scan skip little, and is slow to plan.
+MOST_PRUNING_VALUES = 256
+
 
 class Block(NamedTuple):
     """Rows of one scope with their usable vectors, as stored."""
@@ -185,11 +188,11 @@ def _plan_grid(both: DataFrame, scope: list[str], split_left: bool) -> DataFrame
     )
 
 
-def _prune(right: DataFrame, scope: list[str], wanted: list[tuple], most_values: int = 1_000) -> DataFrame:
+def _prune(right: DataFrame, scope: list[str], wanted: list[tuple]) -> DataFrame:
     """Let the scan skip scopes that the left side lacks, where a short list of values says so."""
     for position, name in enumerate(scope):
         values = sorted({key[position] for key in wanted})
-        if len(values) <= most_values:
+        if len(values) <= MOST_PRUNING_VALUES:
             right = right.where(F.col(name).isin(values))
     return right
 

@@ -9,10 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import rounded_distance, similarity_slabs, unit_rows, usable_rows
+from chunkwell.functions.matrices import (
+    distance_ticks,
+    rounded_distance,
+    similarity_slabs,
+    to_lists,
+    unit_rows,
+    usable_rows,
+)
 from chunkwell.functions.vectors import is_usable, is_zero
 from chunkwell.operators.cells import nearest_centres, train_centres
-from chunkwell.operators.vector_sums import add_up, sum_by_key
+from chunkwell.operators.vector_sums import add_up
 from chunkwell.settings import DIMENSION, RECORD_KEY
 
 FEWEST_CELLS = 16
@@ -54,17 +61,20 @@ def _refine(
 
     def sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old, new = shared.value
+        # Per cell: the sum of its members, then how many of them gained, then how many there are.
+        totals = np.zeros((len(new), dimension + 2))
         for batch in batches:
             vectors = usable_rows(batch["embedding"], dimension)[1]
-            cells = nearest_centres(vectors, new)
-            gained = np.zeros(len(vectors))
-            if old is not None:
-                former = nearest_centres(vectors, old)
-                for span, similarity in similarity_slabs(vectors, new):
-                    own = similarity[np.arange(len(similarity)), former[span]]
-                    gained[span] = similarity.max(axis=1) - own > TOLERANCE
-            tallies = np.column_stack([unit_rows(vectors), gained, np.ones(len(vectors))])
-            yield from sum_by_key(pa.table({"cell": cells}), tallies).to_batches()
+            former = None if old is None else nearest_centres(vectors, old)
+            for span, similarity in similarity_slabs(vectors, new):
+                cells = distance_ticks(similarity).argmin(axis=1)
+                rows = np.arange(len(cells))
+                gain = similarity[rows, cells] - similarity[rows, cells if former is None else former[span]]
+                tallies = np.column_stack([unit_rows(vectors[span]), gain > TOLERANCE, np.ones(len(cells))])
+                for cell in np.unique(cells):
+                    totals[cell] += tallies[cells == cell].sum(axis=0)
+        filled = np.flatnonzero(totals[:, -1])
+        yield pa.record_batch({"cell": filled, "total": to_lists(totals[filled], np.float64)})
 
     partial_sums = records.select("embedding").mapInArrow(sum_members, "cell bigint, total array<double>")
     merged = add_up(partial_sums, ["cell"]).toArrow().sort_by("cell")

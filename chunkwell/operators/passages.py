@@ -35,8 +35,15 @@ def passages_around(targets: DataFrame, records: DataFrame, overlap: int = CHUNK
         .groupBy(*place)
         .agg(neighbour(-1).alias("previous"), neighbour(1).alias("next"))
     )
+    # Records that lack a paper or a number have no neighbours. Their ids keep them from crowding one task.
+    placed = F.col("doc_id").isNotNull() & F.col("chunk_id").isNotNull()
+    scattered = {
+        "doc_id": F.when(placed, F.col("doc_id")).otherwise(F.col("id")),
+        "chunk_id": F.when(placed, F.col("chunk_id")),
+    }
     texts = (
         chunks.join(wanted, RECORD_KEY, "semi")
+        .withColumns(scattered)
         .join(around.hint("merge"), place, "left")
         .select(
             *RECORD_KEY,

@@ -22,6 +22,7 @@ PROBLEMS = {
     "null_path": "a row has no source_path to derive its doc_id from",
     "null_doc_id": "a row's doc_id is null",
     "bad_chunk_id": "a row's chunk_id is not a number",
+    "null_position": "a row has no value in the column that gives the input order",
 }
 
 
@@ -61,16 +62,17 @@ def gravest_problem(columns: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(F.bool_or(failed), problem) for problem, failed in row_checks(columns).items()))
 
 
-def validate(chunks: DataFrame) -> int:
+def validate(chunks: DataFrame, position: str | None = None) -> int:
     """Raise ``StagingError`` unless every row can be identified; return the number of rows.
 
-    The pass reads the id columns only.
+    The pass reads only the id columns and the ``position`` column, if the order is given by one.
     """
     if problem := schema_problem(chunks.columns):
         raise StagingError(problem)
-    row_count, problem = chunks.agg(F.count("*"), gravest_problem(chunks.columns)).first()
-    if problem:
-        raise StagingError(problem)
+    totals = chunks.agg(F.count("*"), F.count(position or "*"), gravest_problem(chunks.columns))
+    row_count, placed, problem = totals.first()
+    if problem or placed < row_count:
+        raise StagingError(problem or "null_position")
     return row_count
 
 

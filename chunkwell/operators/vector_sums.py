@@ -23,7 +23,7 @@ def sum_directions(vectors: DataFrame, keys: Sequence[str], dimension: int = DIM
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             positions, matrix = usable_rows(batch["embedding"], dimension)
-            yield from sum_by_key(pa.table(batch.select(keys).take(positions)), unit_rows(matrix)).to_batches()
+            yield from _sum_by_key(pa.table(batch.select(keys).take(positions)), unit_rows(matrix)).to_batches()
 
     schema = T.StructType([*(vectors.schema[key] for key in keys), T.StructField("total", T.ArrayType(T.DoubleType()))])
     return add_up(vectors.select(*keys, "embedding").mapInArrow(sum_batches, schema), keys)
@@ -41,7 +41,7 @@ def add_up(partial_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
         for batch in batches:
             rows = pa.Table.from_batches([*(part.cast(batch.schema) for part in unfinished), batch])
             totals = as_array(rows["total"]).flatten().to_numpy().reshape(rows.num_rows, -1)
-            merged = sum_by_key(rows.select(keys), totals)
+            merged = _sum_by_key(rows.select(keys), totals)
             yield from merged.slice(0, merged.num_rows - 1).to_batches()
             unfinished = merged.slice(merged.num_rows - 1).to_batches()
         yield from unfinished
@@ -50,7 +50,7 @@ def add_up(partial_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ordered.mapInArrow(merge_sorted, ordered.schema)
 
 
-def sum_by_key(keys: pa.Table, matrix: np.ndarray) -> pa.Table:
+def _sum_by_key(keys: pa.Table, matrix: np.ndarray) -> pa.Table:
     """The distinct rows of ``keys`` in order of appearance, each with the ``total`` of its matrix rows."""
     order, starts = group_order(keys, keys.column_names)
     groups = sorted(np.split(order, starts)[1:], key=lambda members: members[0])

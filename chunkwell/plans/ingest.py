@@ -9,12 +9,12 @@ from chunkwell.functions.text import clean, normalize, word_count
 from chunkwell.jobs.ingest import ingest, report_losses
 from chunkwell.operators.chunking import Chunking, chunk_texts, chunking_costs
 from chunkwell.operators.extraction import chunk_pdfs, extract_text
-from chunkwell.plans.inputs import PDF_FOLDER, listed_pdfs, stored_records
+from chunkwell.plans.inputs import PDF_FOLDER, PDF_READERS, listed_pdfs, stored_records
 from chunkwell.runtime import work_folder
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.chunk_folder import ChunkFolder
 from chunkwell.sources.pdf_folder import select_pdfs
-from chunkwell.sources.pdf_pages import installed_readers, read_plain_pdf, salvage_plain_pdf
+from chunkwell.sources.pdf_pages import installed_readers, salvage_plain_pdf
 from chunkwell.sources.tables import read_table, spread
 
 SWEPT_CHUNKINGS = [Chunking(125, 0), Chunking(250, 25), Chunking(500, 50), Chunking(500, 100), Chunking(1000, 100)]
@@ -29,7 +29,7 @@ def pdf_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pdf_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and cleaned text of every file by the built-in reader, empty for unreadable files."""
-    return extract_text(_all_files(spark, data_dir), [read_plain_pdf]).select(
+    return extract_text(_all_files(spark, data_dir), PDF_READERS).select(
         "path",
         F.col("extract_error").isNull().alias("readable"),
         "page_count",
@@ -66,7 +66,7 @@ def chunk_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per chunk of the input folder's PDFs without storing anything: a preview of ingest."""
-    return chunk_pdfs(listed_pdfs(spark, data_dir))
+    return chunk_pdfs(listed_pdfs(spark, data_dir), PDF_READERS)
 
 
 def chunk_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +85,12 @@ def chunk_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_pdf_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest job: the chunk table that it writes for the input folder."""
-    return ingest(spark, listed_pdfs(spark, data_dir), work_folder(spark, "chunks"))
+    return ingest(spark, listed_pdfs(spark, data_dir), work_folder(spark, "chunks"), readers=PDF_READERS)
 
 
 def ingest_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, pages and chunks by outcome, so that no paper is lost silently at ingest."""
-    return report_losses(_all_files(spark, data_dir), PDF_FOLDER, work_folder(spark, "lost-files"))
+    return report_losses(_all_files(spark, data_dir), PDF_FOLDER, work_folder(spark, "lost"), readers=PDF_READERS)
 
 
 def chunk_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

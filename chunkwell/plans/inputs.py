@@ -9,12 +9,16 @@ from chunkwell.operators.questions import prepare_questions
 from chunkwell.runtime import work_folder
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.pdf_folder import select_pdfs
+from chunkwell.sources.pdf_pages import read_plain_pdf
 from chunkwell.sources.store import CollectionStore
 from chunkwell.sources.tables import read_table, spread, table_path
 
 # The folder whose files the tables pdf_files and pdf_arrivals list.
 PDF_FOLDER = "file:/corpus/pdfs/"
 
+# These files are plain PDFs. Naming their reader keeps results the same whatever else is installed.
+PDF_READERS = [read_plain_pdf]
+
 
 def listed_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(select_pdfs(read_table(spark, data_dir, "pdf_files"), PDF_FOLDER))

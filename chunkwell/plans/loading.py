@@ -11,6 +11,7 @@ from chunkwell.jobs.load import load_changed_only, load_chunk_table, load_suppli
 from chunkwell.operators.versions import apply_arrivals
 from chunkwell.plans.inputs import (
     PDF_FOLDER,
+    PDF_READERS,
     empty_store,
     folder_encoder,
     listed_pdfs,
@@ -98,6 +99,7 @@ def pdfs_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "chunks"),
         empty_store(spark),
         folder_encoder(spark, data_dir),
+        readers=PDF_READERS,
     )
     preview = shorten(F.col("text_chunk")).alias("snippet")
     return hits.select("query_id", "rank", "id", "metadata.source_path", "distance", preview)
@@ -110,12 +112,12 @@ def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, encoder, chunk_dir = empty_store(spark), folder_encoder(spark, data_dir), work_folder(spark, "chunks")
     digest = F.sha2("text_chunk", 256)
-    refresh_corpus(listed_pdfs(spark, data_dir), chunk_dir, store, encoder, load_id=1)
+    refresh_corpus(listed_pdfs(spark, data_dir), chunk_dir, store, encoder, readers=PDF_READERS, load_id=1)
     first = store.records().select("id", digest.alias("first_digest"))
 
     listing = spread(read_table(spark, data_dir, "pdf_files"))
     changed = apply_arrivals(listing, read_table(spark, data_dir, "pdf_arrivals"))
-    refresh_corpus(select_pdfs(changed, PDF_FOLDER), chunk_dir, store, encoder, load_id=2)
+    refresh_corpus(select_pdfs(changed, PDF_FOLDER), chunk_dir, store, encoder, readers=PDF_READERS, load_id=2)
     state = (
         F.when(F.col("load_id") == 1, "stale")
         .when(F.col("first_digest").isNull(), "added")

@@ -22,7 +22,7 @@ from chunkwell.plans.inputs import (
 )
 from chunkwell.runtime import work_folder
 from chunkwell.settings import RECORD_KEY
-from chunkwell.sources.answers import answer_document, read_answers
+from chunkwell.sources.answers import read_answers
 from chunkwell.sources.tables import read_table, spread
 
 COMPARED_CHUNKINGS = [Chunking(250, 25), Chunking(500, 50), Chunking(1000, 100)]
@@ -61,8 +61,7 @@ def result_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's answer as one JSON value, ready to be handed to a message queue or a service."""
     questions = prepared_questions(spark, data_dir)
-    answers = jobs.full_envelopes(stored_records(spark, data_dir), questions, folder_encoder(spark, data_dir))
-    return answers.select("query_id", F.to_json(answer_document()).alias("result_json"))
+    return jobs.answers_as_json(stored_records(spark, data_dir), questions, folder_encoder(spark, data_dir))
 
 
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chunkwell.plans.inputs import PDF_FOLDER, folder_encoder, saved_searches, seeded_store
+from chunkwell.plans.inputs import PDF_FOLDER, PDF_READERS, folder_encoder, saved_searches, seeded_store
 from chunkwell.runtime import work_folder
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.tables import stream_table
@@ -15,7 +15,7 @@ def stream_ingest_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk table that follows the arriving PDFs: the chunks of each path's newest version."""
     output, checkpoint = _new_folders(spark)
     arrivals = stream_table(spark, data_dir, "pdf_arrivals")
-    ingest.start_ingest(arrivals, PDF_FOLDER, output, checkpoint).awaitTermination()
+    ingest.start_ingest(arrivals, PDF_FOLDER, output, checkpoint, readers=PDF_READERS).awaitTermination()
     return ingest.read_current_chunks(spark, output)
 
 

@@ -86,7 +86,7 @@ def salvage_plain_pdf(content: bytes) -> list[str]:
 def read_with_pymupdf(content: bytes) -> list[str]:
     import pymupdf
 
-    with pymupdf.open(stream=content) as pdf:
+    with pymupdf.open("pdf", content) as pdf:
         return [pdf.get_page_text(number) for number in range(pdf.page_count)]
 
 

@@ -13,19 +13,23 @@ RECORD_COLUMNS = f"collection_name string, id string, embedding array<float>, te
 BATCH_BYTES_PER_CORE = 256 << 20
 
 SCHEMAS = {
+    # The files of the input folder, later versions of them, and papers whose text is already extracted.
     "pdf_files": "path string, modified_at timestamp, content binary",
     "pdf_arrivals": "arrival_id bigint, path string, modified_at timestamp, arrived_at timestamp, content binary",
     "paper_texts": "path string, raw_text string",
+    # Chunks to be loaded, without ids and with them, and the collections before those loads.
     "raw_chunks": "row_no bigint, source_path string, text_chunk string",
     "chunk_loads": (
         "row_no bigint, load_id bigint, loaded_at timestamp, collection_name string, "
         "doc_id string, chunk_id string, text_chunk string, source_path string"
     ),
     "stored_records": RECORD_COLUMNS,
+    # What people and agents asked, how readers graded the answers, and searches saved as vectors.
     "questions": "query_id bigint, asked_at timestamp, collection_name string, query_text string",
     "tool_calls": "call_id bigint, called_at timestamp, tool_name string, arguments string",
     "relevance_labels": "query_id bigint, record_id string, grade int",
     "query_vectors": "vector_id bigint, embedding array<float>",
+    # The vocabulary model, and a plain text corpus with passages to search it for.
     "encoder_vocab": "token string, weights array<float>",
     "documents": "doc_id bigint, text string, source string",
     "benchmark": "item_id bigint, text string",

@@ -12,6 +12,7 @@ from chunkwell.operators.blocks import TILE_GROWTH, BlockJoin, Pairs
 from chunkwell.operators.nearest import nearest, within_distance
 from chunkwell.operators.quantization import decode_vectors, encode_vectors
 from chunkwell.plans.inputs import folder_encoder, stored_records
+from chunkwell.plans.vectors import search_documents_hashed
 from chunkwell.runtime import Limit
 from tests import samples
 from tests.brute_force import units
@@ -40,6 +41,17 @@ def test_distances_in_the_plane(spark):
     assert tuples_of(paired) == [*ranking, ("long", None), ("null", None)]
 
 
+def test_known_hits_in_the_sample_tables(spark, sample_dir):
+    by_text = search_documents_hashed(spark, sample_dir).where("item_id = 0 AND rank <= 3")
+    known = [(0.533978, "325-ad9c70da:3"), (0.546077, "335-67c21c03:2"), (0.556171, "778-53972539:1")]
+    assert tuples_of(by_text, "distance", "id") == known
+
+    short = spark.read.parquet(f"{sample_dir}/embeddings.parquet").select("vec_id", "embedding")
+    queries = short.withColumnRenamed("vec_id", "query")
+    by_vector = nearest(queries, short, query_key=["query"], record_key=["vec_id"], dimension=64).where("query = 0")
+    assert tuples_of(by_vector, "rank", "vec_id") == list(enumerate([0, 365, 334, 387, 423, 73, 7, 320, 190, 464], 1))
+
+
 def test_tiles_are_bounded_and_show_every_pair_once(cramped):
     def all_pairs(left, right):
         rows, columns = np.indices((len(left.vectors), len(right.vectors))).reshape(2, -1)

@@ -114,6 +114,9 @@ def test_bad_input_is_refused_before_any_write(store, tmp_path):
     path = chunk_file(tmp_path / "chunks", source_path=["a.pdf", None], text_chunk=["a", "b"])
     with pytest.raises(StagingError, match="null_path"):
         load_chunk_table(path, store, ENCODER, limit=1)
+    unordered = chunk_file(tmp_path / "unordered", place=[1, None], doc_id=["a", "a"], text_chunk=["a", "b"])
+    with pytest.raises(StagingError, match="null_position"):
+        load_chunk_table(unordered, store, ENCODER, order_by="place")
     with pytest.raises(ValueError, match="batch size"):
         load_chunk_table(path, store, ENCODER, batch_size=0)
     assert not (tmp_path / "store").exists()
@@ -123,7 +126,8 @@ def test_a_limit_of_zero_still_creates_the_collection(store, tmp_path):
     path = chunk_file(tmp_path / "chunks", source_path=["a.pdf"], text_chunk=["a"])
     report = load_chunk_table(path, store, ENCODER, collection_name="fresh", limit=0, question=" ¿qué? ")
     assert tuples_of(store.collections()) == [("fresh", "cosine", 0)]
-    assert json.loads(report.answer.first()[0]) == dict(query=" ¿qué? ", top_k=10, collection_name="fresh", results=[])
+    answer = json.loads(report.answer.first().result_json)
+    assert answer == dict(query=" ¿qué? ", top_k=10, collection_name="fresh", results=[])
 
 
 @pytest.mark.parametrize("numbers", [{}, {"chunk_id": [1, 1, 2, 3, 2]}], ids=["derived", "supplied"])
