@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Distances are compared in whole millionths, so that rounding noise cannot reorder hits.
 TICKS_PER_UNIT = 1_000_000
@@ -14,6 +15,8 @@ TICKS_PER_UNIT = 1_000_000
 SLAB_PAIRS = 1 << 19
 SLAB_ROWS = (128, 2_048)
 
+PACKED_FLOAT = np.dtype("<f4")
+
 
 def as_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     if isinstance(column, pa.Array):
@@ -28,10 +31,11 @@ def with_plain_strings(table: pa.Table) -> pa.Table:
 
 
 def usable_rows(column: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the vectors that are ``dimension`` finite numbers, and those vectors as a matrix."""
-    lists = as_array(column)
-    sizes = lists.value_lengths().fill_null(0).to_numpy()
-    values = lists.flatten().to_numpy(zero_copy_only=False)
+    """The positions of the vectors that are ``dimension`` finite numbers, and those vectors as a matrix.
+
+    The column holds lists of numbers, or vectors in the form of ``to_packed``.
+    """
+    sizes, values = _elements(as_array(column))
     sized = sizes == dimension
     matrix = (values if sized.all() else values[np.repeat(sized, sizes)]).reshape(-1, dimension)
     positions = np.flatnonzero(sized)
@@ -53,6 +57,14 @@ def to_lists(matrix: np.ndarray, dtype: type = np.float32) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(matrix, dtype=dtype).ravel())
 
 
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row as the bytes of its floats. Spark moves those in one copy, but an array element by element."""
+    count, width = matrix.shape
+    offsets = np.arange(count + 1, dtype=np.int32) * (width * PACKED_FLOAT.itemsize)
+    data = np.ascontiguousarray(matrix, dtype=PACKED_FLOAT)
+    return pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def similarity_slabs(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Cosine similarities of all ``columns`` to a few ``rows`` at a time, with the span of those rows."""
     right = unit_rows(columns).T
@@ -96,3 +108,11 @@ def group_order(table: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.nd
         codes = np.unique(codes * table.num_rows + value_codes(table[key]), return_inverse=True)[1]
     order = np.argsort(codes, kind="stable")
     return order, run_starts(codes[order])
+
+
+def _elements(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each vector, and the elements of all in a row. A null element becomes NaN."""
+    if pa.types.is_list(vectors.type):
+        return vectors.value_lengths().fill_null(0).to_numpy(), vectors.flatten().to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(vectors).fill_null(0).to_numpy() // PACKED_FLOAT.itemsize
+    return sizes, np.frombuffer(b"".join(vectors.drop_null().to_pylist()), dtype=PACKED_FLOAT)

@@ -138,7 +138,7 @@ class VectorIndex:
             .groupBy(*trial)
             .agg(F.avg((F.col("distance") <= F.col("reach")).cast("int")).alias("recall"))
         )
-        effort = routed.groupBy(*trial).agg(F.count("*").alias("cells"), F.sum("cell_size").alias("scored"))
+        effort = routed.select(*trial, F.size("cell").alias("cells"), "candidates")
         record_count = self.cells().agg(F.sum("cell_size")).first()[0]
         return (
             found.join(effort, trial)
@@ -146,7 +146,7 @@ class VectorIndex:
             .agg(
                 F.count("*").alias("search_count"),
                 F.avg("cells").alias("mean_cells"),
-                F.try_divide(F.avg("scored"), F.lit(record_count)).alias("scored_share"),
+                F.try_divide(F.avg("candidates"), F.lit(record_count)).alias("scored_share"),
                 F.avg("recall").alias("recall"),
                 F.min("recall").alias("worst_recall"),
             )
@@ -185,7 +185,7 @@ class VectorIndex:
     ) -> DataFrame:
         scope = self._scope()
         hits = nearest(
-            routed.drop("cell_size"),
+            routed.drop("candidates"),
             entries,
             query_key=query_key,
             record_key=[name for name in RECORD_KEY if name not in scope],

@@ -13,12 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwell.functions.matrices import group_order, usable_rows, with_plain_strings
+from chunkwell.functions.matrices import as_array, group_order, usable_rows, with_plain_strings
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import Limit, collect_if_small, cut_lineage
 from chunkwell.settings import DIMENSION
@@ -46,6 +45,13 @@ class Block(NamedTuple):
     def take(self, positions: np.ndarray) -> Block:
         return Block(self.rows.take(positions), self.vectors[positions])
 
+    def part(self, ascending: np.ndarray) -> Block:
+        """Like ``take`` for ascending positions, without a copy where they follow one another."""
+        first, count = int(ascending[0]), len(ascending)
+        if ascending[-1] - first >= count:
+            return self.take(ascending)
+        return Block(self.rows.slice(first, count), self.vectors[first : first + count])
+
 
 class Pairs(NamedTuple):
     """What a kernel keeps: positions in the left and right block, and the values it computed for them."""
@@ -63,7 +69,8 @@ class BlockJoin:
     """The left side of a block join, ready to meet any number of right sides.
 
     Both sides have an ``embedding`` column, the ``scope`` columns, and further columns of their
-    own that tell their rows apart. Rows whose vector is unusable take no part.
+    own that tell their rows apart. Rows whose vector is unusable take no part. On the left, the
+    last scope column may be an array, which puts a row into several scopes but broadcasts it once.
     """
 
     def __init__(
@@ -81,11 +88,13 @@ class BlockJoin:
         self._may_split = may_split
         held = collect_if_small(left, dimension) if may_broadcast else None
         self.broadcast_rows = None if held is None else held.num_rows
-        self.left = left
+        lists_scopes = bool(scope) and isinstance(left.schema[scope[-1]].dataType, T.ArrayType)
+        self.left = left.withColumn(scope[-1], F.explode(scope[-1])) if lists_scopes else left
         if held is not None:
-            blocks = {key: tuple(block) for key, block in _blocks_by_scope(held, self.scope, self._read)}
-            self._scopes = list(blocks)
-            self._blocks = left.sparkSession.sparkContext.broadcast(blocks)
+            rows, vectors = _block(held, VECTOR, self._read)
+            members = dict((_listed_members if lists_scopes else _members)(rows.select(self.scope)))
+            self._scopes = list(members)
+            self._shared = left.sparkSession.sparkContext.broadcast((rows.drop_columns(self.scope), vectors, members))
 
     def apply(
         self, right: DataFrame, kernel: Kernel, values: str, read_right: VectorReader | None = None
@@ -105,17 +114,20 @@ class BlockJoin:
     def _run(
         self, right: DataFrame, right_names: list[str], kernel: Kernel, values: str, read: VectorReader
     ) -> DataFrame:
-        left_names = _plain_columns(self.left)
-        if clash := (set(left_names) & set(right.columns)) - set(self.scope):
+        scope = self.scope
+        left_names = [name for name in _plain_columns(self.left) if name not in scope]
+        if clash := set(left_names) & set(right.columns):
             raise ValueError(f"both sides of a block join have columns named {sorted(clash)}")
-        fields = [self.left.schema[name] for name in left_names] + [right.schema[name] for name in right_names]
+        fields = [right.schema[name] for name in scope] + [self.left.schema[name] for name in left_names]
+        fields += [right.schema[name] for name in right_names]
         fields += T.StructType.fromDDL(values).fields
         schema = T.StructType([T.StructField(field.name, field.dataType) for field in fields])
         names = schema.names
 
         def meet(left_block: Block, right_block: Block) -> Iterator[pa.RecordBatch]:
             for pairs in kernel(left_block, right_block):
-                columns = [left_block.rows[name].take(pairs.left) for name in left_names]
+                columns = [right_block.rows[name].take(np.zeros_like(pairs.left)) for name in scope]
+                columns += [left_block.rows[name].take(pairs.left) for name in left_names]
                 columns += [right_block.rows[name].take(pairs.right) for name in right_names]
                 yield from with_plain_strings(pa.table([*columns, *pairs.values], names=names)).to_batches()
 
@@ -123,13 +135,15 @@ class BlockJoin:
         return strategy(right, meet, schema, read)
 
     def _by_broadcast(self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader) -> DataFrame:
-        scope, shared = self.scope, self._blocks
+        scope, shared = self.scope, self._shared
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, vectors, wanted = shared.value
             for batch in batches:
-                for key, block in _blocks_by_scope(pa.table(batch), scope, read):
-                    if key in shared.value:
-                        yield from meet(Block(*shared.value[key]), block)
+                block = _block(pa.table(batch), VECTOR, read)
+                for key, members in _members(block.rows.select(scope)):
+                    if key in wanted:
+                        yield from meet(Block(rows, vectors).part(wanted[key]), block.part(members))
 
         return _prune(right, scope, self._scopes).mapInArrow(score_partition, schema)
 
@@ -202,13 +216,19 @@ def _block(table: pa.Table, vector: str, read: VectorReader) -> Block:
     return Block(table.drop_columns(vector).take(positions), vectors)
 
 
-def _blocks_by_scope(table: pa.Table, scope: list[str], read: VectorReader) -> Iterator[tuple[tuple, Block]]:
-    """Split rows by their scope values. As in any join, a null scope matches nothing."""
-    for name in scope:
-        if table[name].null_count:
-            table = table.filter(pc.is_valid(table[name]))
-    block = _block(table, VECTOR, read)
-    order, starts = group_order(block.rows, scope)
+def _members(scopes: pa.Table) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each distinct scope with the positions of its rows. As in any join, a null matches nothing."""
+    order, starts = group_order(scopes, scopes.column_names)
     for members in np.split(order, starts)[1:]:
-        part = block if len(starts) == 1 else block.take(members)
-        yield tuple(part.rows[name][0].as_py() for name in scope), part
+        key = tuple(column[members[0]].as_py() for column in scopes.columns)
+        if None not in key:
+            yield key, members
+
+
+def _listed_members(scopes: pa.Table) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Like ``_members``, where the last column lists several values for each row."""
+    *plain, lists = map(as_array, scopes.columns)
+    owners = lists.value_parent_indices().to_numpy()
+    exploded = pa.table([*(column.take(owners) for column in plain), lists.flatten()], names=scopes.column_names)
+    for key, members in _members(exploded):
+        yield key, np.unique(owners[members])

@@ -18,6 +18,7 @@ from chunkwell.functions.matrices import (
     shared_codes,
     similarity_slabs,
     to_lists,
+    to_packed,
     unit_rows,
     usable_rows,
     with_plain_strings,
@@ -50,15 +51,14 @@ def train_centres(
 ) -> DataFrame:
     """Rows of ``cell`` and its centre ``embedding`` for each scope, by spherical k-means on a bounded sample."""
     scope = list(scope)
-    usable = records.where(is_usable("embedding", dimension))
+    usable = is_usable("embedding", dimension)
     size = F.count("*")
     wanted = F.when(size > SINGLE_CELL_RECORDS, F.least(F.floor(F.sqrt(size) / 2), F.lit(MOST_CELLS)))
-    plan = usable.groupBy(*scope).agg(size.alias("_size"), F.greatest(wanted, F.lit(fewest)).alias("_cells"))
-    plan = cut_lineage(plan)
-    hashed = usable.select(*scope, F.xxhash64(*RECORD_KEY).alias("_hash"), "embedding")
-    sample = lookup(hashed, plan, scope, spread_by=["_hash"]).where(
-        (F.col("_cells") > 1) & (F.pmod("_hash", "_size") < F.col("_cells") * SAMPLE_PER_CELL)
-    )
+    cells = F.greatest(wanted, F.lit(fewest))
+    plan = cut_lineage(records.where(usable).groupBy(*scope).agg(size.alias("_size"), cells.alias("_cells")))
+    hashed = records.select(*scope, F.shiftrightunsigned(F.xxhash64(*RECORD_KEY), 1).alias("_hash"), "embedding")
+    drawn = (F.col("_cells") > 1) & (F.try_mod("_hash", "_size") < F.col("_cells") * SAMPLE_PER_CELL)
+    sample = lookup(hashed, plan, scope, spread_by=["_hash"]).where(F.when(drawn, usable))
 
     def fit(rows: pa.Table) -> pa.Table:
         vectors = usable_rows(rows["embedding"], dimension)[1][np.argsort(rows["_hash"].to_numpy())]
@@ -83,14 +83,14 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def assign_cells(
     records: DataFrame, centres: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION
 ) -> DataFrame:
-    """The usable records, each with the ``cell`` whose centre is nearest."""
+    """The usable records, each with the ``cell`` whose centre is nearest, and with its vector packed."""
 
     def kernel(cells: Block, members: Block) -> Iterator[Pairs]:
         chosen = nearest_centres(members.vectors, cells.vectors)
-        yield Pairs(chosen, np.arange(len(chosen)), (to_lists(members.vectors),))
+        yield Pairs(chosen, np.arange(len(chosen)), (to_packed(members.vectors),))
 
     join = BlockJoin(centres.select(*scope, "cell", "embedding"), scope, dimension, may_split=False)
-    return join.apply(records, kernel, "embedding array<float>")
+    return join.apply(records, kernel, "embedding binary")
 
 
 def describe_cells(entries: DataFrame, centres: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +117,7 @@ def route_queries(
     dimension: int = DIMENSION,
     own_paper: str | None = None,
 ) -> DataFrame:
-    """Repeat each query for every ``cell`` that it should search, with that cell's ``cell_size``.
+    """Give each query the array of every ``cell`` that it should search, and the ``candidates`` in them.
 
     The effort follows the query: one with a clear subject visits few cells, a vague one many. A
     ``margin`` column overrides ``PROBE_MARGIN``; at 2 every cell is visited. The cells always hold
@@ -138,11 +138,16 @@ def route_queries(
                 # Where its own paper is not the main one, it makes up half of the cell at most.
                 offered = offered - (own[span, None] == main) * directory.rows["main_size"].to_numpy()
             query, cell = _cells_to_visit(similarity, offered, k, margins[span])
-            query += span.start
-            yield Pairs(cell, query, (to_lists(asking.vectors[query]),))
-
-    routed = BlockJoin(cells, scope, dimension, may_split=False).apply(queries, kernel, "embedding array<float>")
-    return routed.drop("main_paper", "main_size")
+            asked = np.arange(len(similarity))
+            visits = pa.ListArray.from_arrays(
+                np.searchsorted(query, np.arange(len(asked) + 1)), directory.rows["cell"].to_numpy()[cell]
+            )
+            candidates = np.bincount(query, sizes[cell], len(asked)).astype(np.int64)
+            yield Pairs(np.zeros_like(asked), span.start + asked, (visits, candidates, to_packed(asking.vectors[span])))
+
+    join = BlockJoin(cells, scope, dimension, may_split=False)
+    routed = join.apply(queries, kernel, "visits array<bigint>, candidates bigint, embedding binary")
+    return routed.select(*queries.columns, F.col("visits").alias("cell"), "candidates")
 
 
 def without_surplus_copies(entries: DataFrame, k: int = TOP_K) -> DataFrame:

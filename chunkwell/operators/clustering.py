@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.functions.matrices import (
+    PACKED_FLOAT,
     distance_ticks,
     rounded_distance,
     similarity_slabs,
     to_lists,
+    to_packed,
     unit_rows,
     usable_rows,
 )
@@ -87,18 +89,18 @@ def _refine(
 def _farthest(records: DataFrame, routers: np.ndarray) -> np.ndarray | None:
     """The vector that the routers serve worst, or None if each direction has a router of its own."""
     apart = _place(records, routers, routers).orderBy(F.desc("distance"), *RECORD_KEY).first()
-    return np.array(apart["embedding"]) if apart["distance"] > 0 else None
+    return np.frombuffer(apart["embedding"], PACKED_FLOAT) if apart["distance"] > 0 else None
 
 
 def _place(records: DataFrame, routers: np.ndarray, centres: np.ndarray) -> DataFrame:
     shared = records.sparkSession.sparkContext.broadcast((routers, unit_rows(centres)))
 
-    @F.arrow_udf("cell bigint, distance double")
+    @F.arrow_udf("cell bigint, distance double, embedding binary")
     def place(column: pa.Array) -> pa.Array:
         choose_by, measure_to = shared.value
         vectors = usable_rows(column, measure_to.shape[1])[1]
         cells = nearest_centres(vectors, choose_by)
         distance = rounded_distance(np.einsum("ij,ij->i", unit_rows(vectors), measure_to[cells]))
-        return pa.StructArray.from_arrays([cells, distance], ["cell", "distance"])
+        return pa.StructArray.from_arrays([cells, distance, to_packed(vectors)], ["cell", "distance", "embedding"])
 
-    return records.withColumn("_place", place("embedding")).select(*records.columns, "_place.*")
+    return records.withColumn("_place", place("embedding")).select(*records.drop("embedding").columns, "_place.*")
