@@ -86,7 +86,8 @@ def assign_cells(
     """The usable records, each with the ``cell`` whose centre is nearest, and with its vector packed."""
 
     def kernel(cells: Block, members: Block) -> Iterator[Pairs]:
-        chosen = nearest_centres(members.vectors, cells.vectors)
+        order = _by_number(cells)
+        chosen = order[nearest_centres(members.vectors, cells.vectors[order])]
         yield Pairs(chosen, np.arange(len(chosen)), (to_packed(members.vectors),))
 
     join = BlockJoin(centres.select(*scope, "cell", "embedding"), scope, dimension, may_split=False)
@@ -126,6 +127,7 @@ def route_queries(
     tuned = "margin" in queries.columns
 
     def kernel(directory: Block, asking: Block) -> Iterator[Pairs]:
+        directory = directory.take(_by_number(directory))
         sizes = directory.rows["cell_size"].to_numpy()
         margins = asking.rows["margin"].to_numpy() if tuned else PROBE_MARGIN
         # A zero vector is equally far from everything, so that any records will do.
@@ -165,6 +167,11 @@ def without_surplus_copies(entries: DataFrame, k: int = TOP_K) -> DataFrame:
     return first(first(entries.withColumn("_vector", F.xxhash64("embedding")), k, "doc_id"), 2 * k).drop("_vector")
 
 
+def _by_number(cells: Block) -> np.ndarray:
+    """The order in which cells win ties. It must not depend on the order in which their rows arrived."""
+    return np.argsort(cells.rows["cell"].to_numpy())
+
+
 def _cells_to_visit(
     similarity: np.ndarray, offered: np.ndarray, k: int, margins: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chunkwell.jobs.index import VectorIndex
-from chunkwell.operators.cells import PROBE_MARGIN, without_surplus_copies
+from chunkwell.operators.cells import PROBE_MARGIN, assign_cells, route_queries, without_surplus_copies
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.operators.nearest import nearest
 from chunkwell.runtime import Limit
@@ -53,6 +53,16 @@ def test_a_reopened_index_finds_most_hits_by_scoring_a_part(spark, records, quer
     assert_same_rows(rows_of(exhaustive), rows_of(exact), tolerance=1e-12)
 
 
+def test_ties_between_cells_do_not_depend_on_row_order(spark):
+    origin = samples.frame(spark, "query_vectors", [(1, [0.0] * WIDTH)])
+    for numbers in ([0, 1, 2], [2, 1, 0]):
+        described = {"cell": numbers, "cell_size": [500] * 3, "main_paper": ["a"] * 3, "main_size": [1] * 3}
+        centres = pa.array(SUBJECTS[numbers].tolist(), samples.VECTOR)
+        cells = spark.createDataFrame(pa.table(described | {"embedding": centres}))
+        assert assign_cells(origin, cells, dimension=WIDTH).first().cell == 0
+        assert route_queries(origin, cells, dimension=WIDTH).first().cell == [0]
+
+
 def test_neighbours_reach_past_a_huge_paper_and_its_copies(spark, records, tmp_path):
     index = VectorIndex(spark, str(tmp_path), WIDTH).build(records, per_collection=True)
     assert dict(tuples_of(index.cells().groupBy("collection_name").count())) == {"large": 24, "tiny": 1}
