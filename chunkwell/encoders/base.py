@@ -45,9 +45,3 @@ def expand_pieces(features: pa.ListArray, occurrences: np.ndarray, offsets: np.n
     """Replace every occurrence of a piece by that piece's feature numbers, giving one list per text."""
     found = features.take(occurrences)
     return pa.ListArray.from_arrays(found.offsets.take(offsets), found.flatten())
-
-
-def count_features(lists: pa.ListArray, features: np.ndarray, width: int) -> np.ndarray:
-    """A row of ``width`` counts for each of the lists, given the feature numbers of all their elements."""
-    cells = np.repeat(np.arange(len(lists)) * width, lists.value_lengths().to_numpy()) + features
-    return np.bincount(cells, minlength=len(lists) * width).reshape(len(lists), width)

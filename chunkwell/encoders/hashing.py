@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.encoders.base import check_batch_size, count_features, distinct_pieces, expand_pieces
+from chunkwell.encoders.base import check_batch_size, distinct_pieces, expand_pieces
 from chunkwell.functions.matrices import to_lists, unit_rows
 from chunkwell.settings import BATCH_SIZE, DIMENSION
 
@@ -34,8 +34,7 @@ class HashingEncoder:
             slots = expand_pieces(_slots(pieces, dimension), occurrences, offsets)
             vectors = np.empty((len(texts), dimension), dtype=np.float32)
             for first in range(0, len(texts), batch_size):
-                batch = slots.slice(first, batch_size)
-                counts = count_features(batch, batch.flatten().to_numpy(), 2 * dimension)
+                counts = _count_slots(slots.slice(first, batch_size), 2 * dimension)
                 vectors[first : first + batch_size] = unit_rows(counts[:, :dimension] - counts[:, dimension:])
             return to_lists(vectors)
 
@@ -55,3 +54,9 @@ def _slots(pieces: list[str], dimension: int) -> pa.ListArray:
     numbers = np.frombuffer(b"".join(digests), dtype=">u4").reshape(-1, 4)
     slots = numbers[:, 0] % dimension + (numbers[:, 1] >> 31) * dimension
     return pa.ListArray.from_arrays(ends, slots.astype(np.int32))
+
+
+def _count_slots(texts: pa.ListArray, width: int) -> np.ndarray:
+    """For each text, how often it uses each of the ``width`` slots."""
+    cells = texts.flatten().to_numpy() + np.repeat(np.arange(len(texts)) * width, texts.value_lengths().to_numpy())
+    return np.bincount(cells, minlength=len(texts) * width).reshape(len(texts), width)

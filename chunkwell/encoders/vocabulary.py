@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.encoders.base import check_batch_size, count_features, distinct_pieces, expand_pieces
+from chunkwell.encoders.base import check_batch_size, distinct_pieces, expand_pieces
 from chunkwell.functions.matrices import to_lists, unit_rows, usable_rows
 from chunkwell.functions.text import or_empty, tokens
 from chunkwell.functions.vectors import is_usable, l2_normalize, zero_vector
@@ -68,10 +68,11 @@ class VocabularyEncoder:
             pieces, occurrences, offsets = distinct_pieces(texts)
             features = [[rows[token] for token in _letter_runs(piece.lower()) if token in rows] for piece in pieces]
             known = expand_pieces(pa.array(features, pa.list_(pa.int32())), occurrences, offsets)
+            by_text = np.split(known.flatten().to_numpy(), known.offsets.to_numpy()[1:-1])
             vectors = np.empty((len(texts), weights.shape[1]), dtype=np.float32)
             for first in range(0, len(texts), batch_size):
-                used, counts = _count_tokens(known.slice(first, batch_size))
-                vectors[first : first + batch_size] = unit_rows(counts @ weights[used].astype(np.float64))
+                batch = slice(first, first + batch_size)
+                vectors[batch] = unit_rows([_sum_rows(weights, used) for used in by_text[batch]])
             columns = [known.value_lengths().cast(pa.int64()), to_lists(vectors)]
             return pa.StructArray.from_arrays(columns, ["known_tokens", "embedding"])
 
@@ -101,11 +102,10 @@ class VocabularyEncoder:
         )
 
 
-def _count_tokens(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that a few texts use, and a matrix of how often each text uses each."""
-    encoded = lists.flatten().dictionary_encode()
-    used = encoded.dictionary.to_numpy()
-    return used, count_features(lists, encoded.indices.to_numpy(), len(used)).astype(np.float64)
+def _sum_rows(weights: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Add up rows of the model in its own order, so that not even rounding depends on word order or batch."""
+    rows, uses = np.unique(used, return_counts=True)
+    return uses.astype(np.float64) @ weights.take(rows, axis=0).astype(np.float64)
 
 
 def _letter_runs(piece: str) -> list[str]:

@@ -43,7 +43,7 @@ def usable_rows(column: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.
     return (positions, matrix) if finite.all() else (positions[finite], matrix[finite])
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
+def unit_rows(matrix: np.ndarray | Sequence[np.ndarray]) -> np.ndarray:
     """A double precision copy with every row scaled to length 1. Zero rows stay zero."""
     rows = np.array(matrix, dtype=np.float64)
     lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
