@@ -23,7 +23,7 @@ from chunkwell.functions.matrices import (
 )
 from chunkwell.operators.blocks import Block, BlockJoin, Kernel, Pairs, VectorReader
 from chunkwell.operators.skew import salted_join
-from chunkwell.runtime import Limit, cut_lineage
+from chunkwell.runtime import Limit, cut_lineage, fits_broadcast
 from chunkwell.settings import DIMENSION, TOP_K
 
 
@@ -71,7 +71,7 @@ def nearest(
     on = [name for name in details.columns if name in (*scope, *record_key)]
     if join.broadcast_rows is not None and join.broadcast_rows * k <= Limit.BROADCAST_HITS.of(hits.sparkSession):
         return details.join(F.broadcast(hits), on)
-    return salted_join(cut_lineage(hits), details, on, spread_by=query_key)
+    return _fetch_for_many(cut_lineage(hits), details, on, query_key)
 
 
 def rank_hits(candidates: DataFrame, query_key: Sequence[str], tie_break: Sequence[str], k: int = TOP_K) -> DataFrame:
@@ -96,6 +96,14 @@ def within_distance(
     return BlockJoin(queries, scope, dimension).apply(records, kernel, "distance double")
 
 
+def _fetch_for_many(hits: DataFrame, details: DataFrame, on: list[str], query_key: Sequence[str]) -> DataFrame:
+    """Join hits too many to broadcast. If the hashes of their keys fit, only the records hit are shuffled."""
+    wanted = hits.select(F.xxhash64(*on).alias("_wanted")).distinct()
+    if fits_broadcast(wanted):
+        details = details.join(F.broadcast(wanted), F.xxhash64(*on) == F.col("_wanted"), "semi")
+    return salted_join(hits, details, on, spread_by=query_key)
+
+
 def _nearest_kernel(k: int, tie_break: list[str], one_per: str | None, unlike: tuple[str, str] | None) -> Kernel:
     def kernel(queries: Block, records: Block) -> Iterator[Pairs]:
         order = pc.sort_indices(records.rows, [(name, "ascending") for name in tie_break]).to_numpy()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.sources.files import Location, file_name_encoding, literal_path
+from chunkwell.sources.tables import file_stream
 
 # A lower-case .pdf ending, no subfolder, and no leading underscore or dot.
 PDF_NAME = r"\A[^_./][^/]*\.pdf\z"
@@ -46,6 +47,19 @@ def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
     return select_pdfs(files, home.path)
 
 
+def stream_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The PDF files dropped into ``folder``, as the arrivals that ``streaming.ingest`` takes.
+
+    Spark reports a path only once. New versions of a file need a source that lists them, such as a table.
+    """
+    _refuse_unseen_names(spark, folder)
+    reader = file_stream(spark, "path string, modificationTime timestamp, length bigint, content binary")
+    files = reader.format("binaryFile").options(pathGlobFilter="*.pdf", recursiveFileLookup=True)
+    return files.load(literal_path(folder)).select(
+        "path", "content", F.col("modificationTime").alias("modified_at"), F.lit(0).cast("long").alias("arrival_id")
+    )
+
+
 def _refuse_unseen_names(spark: SparkSession, folder: str) -> None:
     """A JVM started without a UTF-8 locale leaves local files with accents out of a listing, silently."""
     path = Location(spark, folder).path

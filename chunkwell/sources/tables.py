@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from chunkwell.sources.files import Location, literal_path
 
@@ -44,16 +45,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of its files, those that are there and those added later.
-
-    A backlog is taken in batches whose size suits the cluster, unless ``files_per_batch`` is given.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name])
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes a backlog in batches whose size suits the cluster, or ``files_per_batch`` at a time."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream of its files, those that are there and those added later."""
+    reader = file_stream(spark, SCHEMAS[name], files_per_batch)
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
         # A stream watches a folder or a pattern, so a lone file is named by a pattern of one.

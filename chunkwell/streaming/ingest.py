@@ -32,6 +32,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Replace all chunks of a path whenever a newer version of it arrives in ``folder``.
 
+    ``arrivals`` has ``path``, ``content``, ``modified_at`` and ``arrival_id``, and ``folder`` is spelled
+    as in those paths, with its scheme.
+
     A version without text leaves a marker row, so that an older one that comes late stays out.
     Only the versions that win are extracted.
     """

@@ -12,11 +12,12 @@ from chunkwell.operators.blocks import TILE_GROWTH, BlockJoin, Pairs
 from chunkwell.operators.nearest import nearest, within_distance
 from chunkwell.operators.quantization import decode_vectors, encode_vectors
 from chunkwell.plans.inputs import folder_encoder, stored_records
-from chunkwell.plans.vectors import search_documents_hashed
+from chunkwell.plans.vectors import search_documents_hashed, similarity_join
+from chunkwell.plans.vectors_sql import NEAREST_IN_STORE
 from chunkwell.runtime import Limit
 from tests import samples
 from tests.brute_force import units
-from tests.comparing import evaluate, tuples_of
+from tests.comparing import assert_same_rows, evaluate, rows_of, run_sql, tuples_of
 
 PLANE = dict(b=[2, 0], a=[1, 0], c=[3, 4], e=[0, 0], d=[0, 1], f=[-1, 0], long=[1, 0, 0], null=None)
 
@@ -68,6 +69,12 @@ def test_tiles_are_bounded_and_show_every_pair_once(cramped):
     assert max(shown["side"].to_pylist()) < 1.5 * Limit.TILE_VECTORS.of(cramped) * TILE_GROWTH
 
 
+def test_text_is_fetched_for_more_hits_than_are_broadcast(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(Limit.BROADCAST_HITS.setting, "5")
+    assert_same_rows(rows_of(similarity_join(session, awkward_dir)), run_sql(NEAREST_IN_STORE, awkward_dir))
+
+
 def test_one_question_searches_the_named_collection(spark, awkward_dir):
     records, encoder = stored_records(spark, awkward_dir), folder_encoder(spark, awkward_dir)
     hits = search(records, "  Series ", encoder, collection_name=" ", k=1)

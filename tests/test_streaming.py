@@ -11,6 +11,7 @@ from chunkwell.plans import streams_sql
 from chunkwell.plans.inputs import PDF_FOLDER, folder_encoder, saved_searches, seeded_store
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.files import Location
+from chunkwell.sources.pdf_folder import stream_pdf_folder
 from chunkwell.sources.tables import stream_table, table_path
 from chunkwell.streaming import ingest, load, search
 from tests import brute_force, samples
@@ -59,6 +60,22 @@ def test_the_chunk_table_holds_the_newest_versions(spark, deliver, output, awkwa
     brute_force.check_streamed_chunks(rows_of(ingest.read_current_chunks(spark, output)), awkward_dir)
 
 
+def test_a_running_query_picks_up_files_dropped_into_a_real_folder(spark, output, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    arrivals = stream_pdf_folder(spark, str(inbox))
+    query = ingest.start_ingest(arrivals, f"file:{inbox}", output, str(tmp_path / "checkpoint"), every="1 second")
+    try:
+        for name in ["one.pdf", "notes.txt", "two é.pdf"]:
+            (tmp_path / name).write_bytes(samples.make_pdf([[name]]))
+            (tmp_path / name).rename(inbox / name)
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples_of(ingest.read_current_chunks(spark, output), "text_chunk") == [("one.pdf",), ("two é.pdf",)]
+
+
 def test_collections_hold_the_newest_rows_and_the_quarantine_the_bad_ones(spark, deliver, awkward_dir):
     store, encoder = seeded_store(spark, awkward_dir), folder_encoder(spark, awkward_dir)
     deliver("chunk_loads", lambda rows, checkpoint: load.start_loading(rows, store, encoder, checkpoint))
