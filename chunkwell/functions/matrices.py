@@ -46,7 +46,7 @@ def usable_rows(column: pa.Array | pa.ChunkedArray, dimension: int) -> tuple[np.
 def unit_rows(matrix: np.ndarray | Sequence[np.ndarray]) -> np.ndarray:
     """A double precision copy with every row scaled to length 1. Zero rows stay zero."""
     rows = np.array(matrix, dtype=np.float64)
-    lengths = np.sqrt(np.einsum("ij,ij->i", rows, rows))
+    lengths = np.sqrt(np.vecdot(rows, rows))
     rows /= np.where(lengths > 0, lengths, 1.0)[:, None]
     return rows
 
@@ -74,6 +74,13 @@ def similarity_slabs(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[sl
         yield span, unit_rows(rows[span]) @ right
 
 
+def paired_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine similarity of each row of ``left`` to the same row of ``right``, 0 if either is zero."""
+    left, right = np.asarray(left, dtype=np.float64), np.asarray(right, dtype=np.float64)
+    scale = np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
+    return np.vecdot(left, right) / np.where(scale > 0, scale, 1.0)
+
+
 def distance_ticks(similarity: np.ndarray) -> np.ndarray:
     """Cosine distance in whole millionths, halves going up."""
     ticks = similarity * -float(TICKS_PER_UNIT)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import rounded_distance, usable_rows
+from chunkwell.functions.matrices import paired_similarity, rounded_distance, usable_rows
 from chunkwell.settings import DIMENSION
 
 
@@ -54,19 +54,13 @@ def cosine_distance(left: Column | str, right: Column | str, dimension: int = DI
         left_rows, a = usable_rows(lefts, dimension)
         right_rows, b = usable_rows(rights, dimension)
         rows, in_a, in_b = np.intersect1d(left_rows, right_rows, assume_unique=True, return_indices=True)
-        a, b = a[in_a], b[in_b]
-        scale = np.sqrt(_row_dots(a, a) * _row_dots(b, b))
         distance = np.full(len(lefts), np.nan)
-        distance[rows] = rounded_distance(_row_dots(a, b) / np.where(scale > 0, scale, 1.0))
+        distance[rows] = rounded_distance(paired_similarity(a[in_a], b[in_b]))
         return pa.array(distance, mask=np.isnan(distance))
 
     return pair_distance(left, right)
 
 
-def _row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", a, b, dtype=np.float64)
-
-
 def _from_length(vector: Column | str, result: Callable[[Column], Column]) -> Column:
     """Sum the squares once, and make ``result`` of the length if it is finite."""
     return F.aggregate(

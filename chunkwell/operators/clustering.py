@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from chunkwell.functions.matrices import (
     PACKED_FLOAT,
     distance_ticks,
+    paired_similarity,
     rounded_distance,
     similarity_slabs,
     to_lists,
@@ -93,14 +94,14 @@ def _farthest(records: DataFrame, routers: np.ndarray) -> np.ndarray | None:
 
 
 def _place(records: DataFrame, routers: np.ndarray, centres: np.ndarray) -> DataFrame:
-    shared = records.sparkSession.sparkContext.broadcast((routers, unit_rows(centres)))
+    shared = records.sparkSession.sparkContext.broadcast((routers, centres))
 
     @F.arrow_udf("cell bigint, distance double, embedding binary")
     def place(column: pa.Array) -> pa.Array:
         choose_by, measure_to = shared.value
         vectors = usable_rows(column, measure_to.shape[1])[1]
         cells = nearest_centres(vectors, choose_by)
-        distance = rounded_distance(np.einsum("ij,ij->i", unit_rows(vectors), measure_to[cells]))
+        distance = rounded_distance(paired_similarity(vectors, measure_to[cells]))
         return pa.StructArray.from_arrays([cells, distance, to_packed(vectors)], ["cell", "distance", "embedding"])
 
     return records.withColumn("_place", place("embedding")).select(*records.drop("embedding").columns, "_place.*")

@@ -58,7 +58,7 @@ class Projection:
         @F.arrow_udf("reduced array<float>, retained double")
         def project(column: pa.Array) -> pa.Array:
             reduced = unit_rows(usable_rows(column, dimension)[1]) @ directions.T
-            retained = np.einsum("ij,ij->i", reduced, reduced).clip(0, 1)
+            retained = np.vecdot(reduced, reduced).clip(0, 1)
             return pa.StructArray.from_arrays([to_lists(reduced), retained], ["reduced", "retained"])
 
         projected = vectors.where(is_usable("embedding", dimension)).withColumn("_projected", project("embedding"))

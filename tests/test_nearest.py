@@ -42,6 +42,26 @@ def test_distances_in_the_plane(spark):
     assert tuples_of(paired) == [*ranking, ("long", None), ("null", None)]
 
 
+@pytest.mark.parametrize("unlike", [None, ("own", "paper")])
+def test_no_hit_is_lost_among_near_ties_at_any_scale(spark, unlike):
+    chance = np.random.default_rng(0)
+    sizes = [1] * 800 + [4, 12, 25] * 30 + [900]
+    centres = chance.standard_normal((len(sizes), 384)).repeat(sizes, axis=0)
+    jitter = chance.choice([0, 1e-7, 1e-5, 1e-3], (len(centres), 1)) * chance.standard_normal(centres.shape)
+    stored = chance.permutation((centres + jitter) * chance.choice([1e-30, 1, 1e30], (len(centres), 1))).astype("f4")
+    asked = np.vstack([centres[::15] + chance.standard_normal(centres[::15].shape), np.zeros(384)]).astype("f4")
+    # Every other query belongs to the paper that holds all records but the first six.
+    records = vectors(spark, "id", dict(enumerate(stored))).withColumn("paper", F.col("id") > 5).coalesce(1)
+    queries = vectors(spark, "query", dict(enumerate(asked))).withColumn("own", F.col("query") % 2 == 1)
+
+    expected = []
+    for query, row in enumerate((1 - units(asked) @ units(stored).T).round(6).tolist()):
+        allowed = [(distance, key) for key, distance in enumerate(row) if not unlike or (key > 5) != query % 2]
+        expected += [(query, rank, *hit) for rank, hit in enumerate(sorted(allowed)[:10], 1)]
+    hits = nearest(queries, records, query_key=["query"], record_key=["id"], unlike=unlike)
+    assert tuples_of(hits, "query", "rank", "distance", "id") == expected
+
+
 def test_known_hits_in_the_sample_tables(spark, sample_dir):
     by_text = search_documents_hashed(spark, sample_dir).where("item_id = 0 AND rank <= 3")
     known = [(0.533978, "325-ad9c70da:3"), (0.546077, "335-67c21c03:2"), (0.556171, "778-53972539:1")]
