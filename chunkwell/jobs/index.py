@@ -162,7 +162,7 @@ class VectorIndex:
         return bool(self._scope())
 
     def _replace(self, entries: DataFrame, centres: DataFrame, scope: list[str], keep: Sequence[str]) -> DataFrame:
-        settings = {"build": uuid.uuid4().hex, "scope": scope, "keep": list(keep)}
+        settings = {"build": uuid.uuid4().hex, "scope": scope, "keep": list(keep), "dimension": self.dimension}
         written = self._entries.replace(_in_cell_order(entries, scope), **settings)
         self._cells.replace(describe_cells(written, centres, scope), **settings)
         return written
@@ -172,6 +172,8 @@ class VectorIndex:
         settings = self._cells.properties()
         if not settings or settings != self._entries.properties():
             raise FileNotFoundError(f"no build of the index has been completed at {self.path}")
+        if settings["dimension"] != self.dimension:
+            raise ValueError(f"{self.path} indexes vectors of {settings['dimension']} numbers, not {self.dimension}")
         return settings
 
     def _scope(self) -> list[str]:

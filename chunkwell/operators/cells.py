@@ -56,6 +56,7 @@ def train_centres(
     wanted = F.when(size > SINGLE_CELL_RECORDS, F.least(F.floor(F.sqrt(size) / 2), F.lit(MOST_CELLS)))
     cells = F.greatest(wanted, F.lit(fewest))
     plan = cut_lineage(records.where(usable).groupBy(*scope).agg(size.alias("_size"), cells.alias("_cells")))
+    # The sample is drawn by a hash of the key, so that a retried task draws the same rows.
     hashed = records.select(*scope, F.shiftrightunsigned(F.xxhash64(*RECORD_KEY), 1).alias("_hash"), "embedding")
     drawn = (F.col("_cells") > 1) & (F.try_mod("_hash", "_size") < F.col("_cells") * SAMPLE_PER_CELL)
     sample = lookup(hashed, plan, scope, spread_by=["_hash"]).where(F.when(drawn, usable))

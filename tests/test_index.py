@@ -103,12 +103,14 @@ def test_an_upsert_moves_entries_without_touching_the_others(spark, records, tmp
     assert len(hits[3,]) == 5
 
 
-def test_an_index_whose_rebuild_broke_off_is_not_searched(spark, records, queries, tmp_path, monkeypatch):
+def test_a_mismatched_or_half_rebuilt_index_is_not_searched(spark, records, queries, tmp_path, monkeypatch):
     def crash(*arguments):
         raise RuntimeError("crash made up for the test")
 
     tiny = records.where("collection_name = 'tiny'")
     index = VectorIndex(spark, str(tmp_path), WIDTH).build(tiny)
+    with pytest.raises(ValueError, match="48 numbers"):
+        VectorIndex(spark, str(tmp_path)).search(queries, ["vector_id"])
     monkeypatch.setattr("chunkwell.jobs.index.describe_cells", crash)
     with pytest.raises(RuntimeError, match="crash"):
         index.build(tiny)
