@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,9 @@ from chunkwell.runtime import Limit, fits_broadcast
 # A slice covers 2 ** 14 consecutive positions, so it never holds more rows than that.
 SLICE_BITS = 14
 
+# One task adds up the totals of at most 2 ** 20 slices.
+LEVEL_BITS = 20
+
 # A histogram has about 2 ** 10 buckets.
 HISTOGRAM_BITS = 10
 
@@ -40,39 +44,51 @@ def running_total(
     order: Sequence[str],
     slices: Column,
     from_slice: int | None = None,
+    levels: int = 1,
 ) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order``, without sorting a whole key in one task.
 
     ``slices`` cuts the order into consecutive ranges. Each range is summed on its own, and starts
     from the total of the ranges before it, which takes just one pre-aggregated row per range.
-    The ranges before ``from_slice`` count towards the totals, but their rows are left out.
+    The ranges before ``from_slice`` count towards the totals, but their rows are left out. With
+    more ``levels``, the totals of the ranges are themselves summed range by range.
     """
-    sliced = frame.withColumn("_slice", slices)
-    place = [*keys, "_slice"]
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*place)
-        .agg(F.sum(value).alias("_total"))
-        .select(*place, F.sum("_total").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
+    part = f"_slice{levels}"
+    sliced, place = frame.withColumn(part, slices), [*keys, part]
+    totals, total = sliced.groupBy(*place).agg(F.sum(value).alias("_total")), F.col("_total")
+    if levels > 1:
+        wider = slice_of(part, LEVEL_BITS)
+        totals = running_total(totals, "_through", total, keys=keys, order=[part], slices=wider, levels=levels - 1)
+    else:
+        totals = totals.withColumn("_through", F.sum(total).over(Window.partitionBy(*keys).orderBy(part)))
+    offsets = totals.select(*place, (F.col("_through") - total).alias("_offset")).where(F.col("_offset") != 0)
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    wanted = sliced if from_slice is None else sliced.where(F.col("_slice") >= from_slice)
+    wanted = sliced if from_slice is None else sliced.where(F.col(part) >= from_slice)
     return (
         wanted.join(offsets.hint("merge"), place, "left")
         .withColumn(name, F.sum(value).over(so_far) + F.coalesce("_offset", F.lit(0)))
-        .drop("_slice", "_offset")
+        .drop(part, "_offset")
     )
 
 
 def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str], after: int | None = None) -> DataFrame:
     """Number the rows of each key from 1 in the order of a unique integer ``position``.
 
+    No task gets more than a bounded share of a key, however wide the gaps between positions are.
     With ``after``, only the rows beyond that position are returned; earlier ones are merely counted.
     """
-    first = None if after is None else after >> SLICE_BITS
-    slices = slice_of(position)
-    numbered = running_total(frame, name, F.lit(1), keys=keys, order=[position], slices=slices, from_slice=first)
+    low, high = frame.agg(F.min(position), F.max(position)).first()
+    spanned_bits = 0 if low is None else (high - low).bit_length()
+    numbered = running_total(
+        frame,
+        name,
+        F.lit(1),
+        keys=keys,
+        order=[position],
+        slices=slice_of(position),
+        from_slice=None if after is None else after >> SLICE_BITS,
+        levels=max(math.ceil((spanned_bits - SLICE_BITS) / LEVEL_BITS), 1),
+    )
     return numbered if after is None else numbered.where(F.col(position) > after)
 
 

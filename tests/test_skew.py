@@ -40,6 +40,14 @@ def test_a_hot_key_is_numbered_by_many_tasks(shuffling):
     assert largest_task_share(numbered, "number") < 0.15
 
 
+def test_sparse_positions_are_summed_in_more_levels(shuffling, capsys):
+    sparse = skewed_rows(shuffling).withColumn("position", (F.col("id") - ROWS // 2) * 2**44)
+    numbered = number_rows(sparse, "number", "position", ["key"])
+    assert numbered.where("number = IF(key = 0, id DIV 3 + 1, id % 3)").count() == ROWS
+    numbered.explain()
+    assert "_slice3" in capsys.readouterr().out
+
+
 def test_a_hot_key_is_joined_by_many_tasks(shuffling):
     table = shuffling.range(ROWS).select(F.col("id").cast("int").alias("key"), (F.col("id") * 2).alias("twice"))
     joined = salted_join(skewed_rows(shuffling), table, ["key"], spread_by=["id"])
