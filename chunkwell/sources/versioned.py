@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, called a layer. A numbered JSON file, published only after the
 write succeeded, lists the layers that make up the table. So a failed job leaves the last version
-whole, and an upsert costs as much as its own rows, however large the table is. One writer at a
+whole, and an upsert writes only its own rows, however large the table is. One writer at a
 time is assumed. Nothing is deleted; folders outside ``paths_in_use`` are left to a retention policy.
 """
 
