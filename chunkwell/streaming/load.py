@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,7 +74,8 @@ def start_progress(
     )
     # Streams have no distinct count. So the state counts per load, and each batch rolls up its days.
     totals = (
-        facts.dropDuplicates(["row_no"])
+        facts.mapInArrow(_thin_out_copies, facts.schema)
+        .dropDuplicates(["row_no"])
         .groupBy(*by_load.keys)
         .agg(
             F.count("*").alias("row_count"),
@@ -99,6 +104,12 @@ def read_progress(spark: SparkSession, output_dir: str) -> DataFrame:
     return _progress(spark, output_dir).read()
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream deduplicates only after its shuffle, where a row resent over and over would flood one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["row_no"].to_numpy(), return_index=True)[1])
+
+
 def _quarantine(store: CollectionStore) -> VersionedTable:
     columns = f"{SCHEMAS['chunk_loads']}, reason string"
     return VersionedTable(store.spark, f"{store.path}/quarantine", ["row_no"], columns)
