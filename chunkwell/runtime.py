@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwell.sources.files import Location
+from chunkwell.sources.files import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -75,6 +75,13 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet: compact, and later reads fetch only the columns that they need."""
+    path = f"{work_folder(frame.sparkSession, label)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
+
+
 def measure_bytes(frame: DataFrame) -> int:
     """The memory that the rows of ``frame`` would take in a hash table, found with one job."""
     row_bytes = _struct_bytes(frame, frame.schema) + _ROW_OVERHEAD_BYTES
@@ -99,12 +106,18 @@ def collect_if_small(vectors: DataFrame, dimension: int) -> pa.Table | None:
 
 
 def _struct_bytes(parent: DataFrame | Column, fields: T.StructType) -> Column:
-    total = F.lit(8 * len(fields)).cast("long")
-    for field in fields:
-        if isinstance(field.dataType, T.StructType):
-            total += _struct_bytes(parent[field.name], field.dataType)
-        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            total += F.coalesce(F.octet_length(parent[field.name]), F.lit(0))
-        elif not isinstance(field.dataType, T.AtomicType):
-            raise TypeError(f"cannot measure column {field.name} of type {field.dataType.simpleString()}")
-    return total
+    return sum((_value_bytes(parent[field.name], field.dataType) for field in fields), F.lit(0).cast("long"))
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return slot + _struct_bytes(value, kind)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, slot, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, T.AtomicType):
+        return slot
+    raise TypeError(f"cannot measure a value of type {kind.simpleString()}")
