@@ -13,6 +13,7 @@ No step lists the pairs of a bucket, and no bucket is capped:
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -112,7 +113,7 @@ def _lay_out(mates: DataFrame, sets: DataFrame) -> DataFrame:
     sized = led.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
     placed = with_offsets(sized, ["family", "doc_id"], position=F.col("n_shingles") + DOCUMENT_WEIGHT)
     block = F.expr(f"position DIV {BLOCK_SHINGLES}")
-    return cut_lineage(placed.select("doc_id", "leaders", "sketch", block.alias("block")))
+    return cut_lineage(placed.select("doc_id", "leaders", "n_shingles", "sketch", block.alias("block")))
 
 
 def _confirmed_links(seats: DataFrame, visits: DataFrame, likeness: Likeness) -> DataFrame:
@@ -166,24 +167,29 @@ def _link_block(seats: Iterator[Seat], likeness: Likeness) -> Iterator[tuple[int
 def _screen_buckets(mates: DataFrame, seats: DataFrame, likeness: Likeness) -> DataFrame:
     """Which ``doc_id`` must visit which ``block``, as the sketch of a bucket mate from another group there is close.
 
-    The members of a bucket's largest group only host, so they are never compared with each other.
+    The members of a bucket's largest group only host, so they are never compared with each other, and
+    sets too unequal in size to be alike are passed over. A task names a guest once for all its blocks.
     """
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tiles in whole_groups(batches, "bucket", "row", "column"):
-            ids, labels, mains, blocks = (rows[name].to_numpy() for name in ("doc_id", "label", "main", "block"))
-            guest, sketches, visits = rows["guest"].to_numpy(zero_copy_only=False), _sketches(rows), set()
+            ids, labels, blocks, sizes, mains = (rows[name].to_numpy() for name in [*facts, "main"])
+            guest, sketches, visits = rows["guest"].to_numpy(zero_copy_only=False), _sketches(rows), defaultdict(set)
+            least_shared = np.floor(sizes * likeness.threshold)
             for first, last in pairwise(tiles.tolist()):
                 middle = last - np.count_nonzero(guest[first:last])
                 hosts, guests = slice(first, middle), (slice(middle, last), None)
                 close = odd_bits(sketches[guests], sketches[hosts]) <= likeness.most_odd_bits
-                once = (labels[hosts] == mains[first]) | (labels[hosts] < labels[guests])
-                who, whom = np.nonzero(close & once & (blocks[hosts] != blocks[guests]))
-                visits.update(zip(ids[middle + who].tolist(), blocks[first + whom].tolist()))
-            found = np.array([*visits], np.int64).reshape(-1, 2)
-            yield pa.record_batch({"doc_id": found[:, 0], "block": found[:, 1]})
-
-    members = cut_lineage(mates.drop("leader").join(seats.select("doc_id", "label", "block", "sketch"), "doc_id"))
+                close &= (sizes[hosts] >= least_shared[guests]) & (sizes[guests] >= least_shared[hosts])
+                close &= (labels[hosts] == mains[first]) | (labels[hosts] < labels[guests])
+                close &= blocks[hosts] != blocks[guests]
+                for who in np.flatnonzero(close.any(axis=1)):
+                    visits[ids[middle + who]].update(blocks[hosts][close[who]].tolist())
+            if visits:
+                yield pa.record_batch({"doc_id": list(visits), "blocks": list(map(sorted, visits.values()))})
+
+    facts = ["doc_id", "label", "block", "n_shingles"]
+    members = cut_lineage(mates.drop("leader").join(seats.select(*facts, "sketch"), "doc_id"))
     largest = F.max(F.struct("count", "label"))
     mixed = (
         members.groupBy("bucket", "label")
@@ -198,7 +204,9 @@ def _screen_buckets(mates: DataFrame, seats: DataFrame, likeness: Likeness) -> D
     tiles = F.when(F.col("label") == F.col("main"), hosting).otherwise(F.concat(hosting, visiting))
     tiled = join_totals(members, cut_lineage(mixed), "bucket").select(*members.columns, "main", F.inline(tiles))
     ordered = deal(tiled, "bucket", "row", "column").sortWithinPartitions("bucket", "row", "column", "guest")
-    return ordered.mapInArrow(screen, "doc_id long, block long")
+    wishes = ordered.mapInArrow(screen, "doc_id long, blocks array<long>")
+    wanted = wishes.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+    return wanted.select("doc_id", F.explode("blocks").alias("block"))
 
 
 def _least_reachable(links: DataFrame) -> DataFrame:
