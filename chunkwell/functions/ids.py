@@ -14,9 +14,9 @@ URL_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 URL_PATH = URL_SCHEME + r"(?://[^/?#]*)?([^?#]*)"
 SCHEME_WITH_PARAMETERS = r"^(?i:https?|ftp):"
 
-# A supplied chunk number is a plain decimal, small enough for a double to hold its integer part.
-DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-CHUNK_NUMBER_BOUND = 1e15
+# A supplied chunk number is a plain decimal: sign, whole part, fraction and exponent. It is below 10 ** 15.
+DECIMAL_NUMBER = r"\A([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?\z"
+MOST_DIGITS = 15
 
 
 def derive_doc_id(source_path: Column | str) -> Column:
@@ -38,11 +38,20 @@ def derive_doc_id(source_path: Column | str) -> Column:
 
 
 def parse_chunk_number(chunk_id: Column) -> Column:
-    """A supplied chunk number of any type, cut toward zero. Null where it is not a usable number."""
+    """A supplied chunk number of any type, cut toward zero. Null where it is not a usable number.
+
+    The whole part is read off the digits, as a floating point number could round it up.
+    """
     text = F.trim(chunk_id.cast("string"))
-    number = text.try_cast("double")
-    usable = text.rlike(rf"\A{DECIMAL_NUMBER}\z") & (F.abs(number) < CHUNK_NUMBER_BOUND)
-    return F.when(usable, number.try_cast("long"))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_NUMBER, group) for group in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    places = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return (
+        F.when(text.rlike(rf"\A[0-9]{{1,{MOST_DIGITS}}}\z"), text)
+        .when(~text.rlike(DECIMAL_NUMBER), None)
+        .when((digits == "") | (places <= 0), "0")
+        .when(places <= MOST_DIGITS, F.concat(sign, F.rpad(digits, places.try_cast("int"), "0")))
+    ).try_cast("long")
 
 
 def record_id(doc_id: Column, chunk_id: Column) -> Column:

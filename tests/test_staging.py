@@ -36,7 +36,10 @@ def test_document_ids_follow_the_path(spark):
 
 def test_chunk_numbers_are_cut_toward_zero(spark):
     good = {"3": 3, "003": 3, " 3 ": 3, "3.7": 3, "-3.7": -3, ".5": 0, "-0.5": 0, "3.": 3, "3e1": 30, "+2": 2}
-    bad = [None, "", "x", "2d", "NaN", "inf", "1,5", "1e15", "1e40", "3\n"]
+    good |= {"2.99999999999999999": 2, "999999999999999.99": 10**15 - 1, "0.00120e4": 12, "1234e-2": 12}
+    good |= {"0e99999999999": 0, "7e-99999999999": 0, "0" * 30 + "5": 5}
+    bad = [None, "", "x", ".", "-", "e1", "1e99999999999", "1" + "0" * 15]
+    bad += ["2d", "NaN", "inf", "1,5", "1e15", "1e40", "3\n"]
     assert evaluate(spark, parse_chunk_number, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
     assert evaluate(spark, parse_chunk_number, [2.9, 1e7, float("nan")]) == [2, 10**7, None]
 
