@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 from chunkwell.functions.text import normalize, word_count
 from chunkwell.operators.chunking import STANDARD_CHUNKING, Chunking, chunk_count, chunk_texts
 from chunkwell.sources.pdf_folder import is_ingested
-from chunkwell.sources.pdf_pages import PageReader, installed_readers
+from chunkwell.sources.pdf_pages import PageReader, read_plain_pdf
 
 
 def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None) -> DataFrame:
     """Replace ``content`` by ``raw_text``, the pages joined by newlines, and ``page_count``.
 
-    The ``readers`` (by default those installed) are tried in order, and ``reader`` names the one
+    The ``readers`` (by default the built-in one) are tried in order, and ``reader`` names the one
     that succeeded. If none does, the text is empty, ``page_count`` is null, and ``extract_error``
     says why the first failed. A bad file never fails the job. A missing library or exhausted
     memory does, since it would otherwise empty the corpus unnoticed.
     """
-    readers = list(readers or installed_readers())
+    readers = list(readers or [read_plain_pdf])
 
     def read_file(content: bytes | None) -> tuple:
         if content is None:
@@ -64,10 +64,11 @@ def file_outcomes(
 ) -> DataFrame:
     """What ingest makes of each listed file: 'skipped', 'unreadable', 'no_text' or 'chunked'."""
     taken = is_ingested(folder)
+    size = F.col("length") if "length" in listing.columns else F.octet_length("content")
     files = listing.select(
         "path",
         taken.alias("taken"),
-        F.coalesce(F.octet_length("content"), F.lit(0)).alias("size_bytes"),
+        F.coalesce(size, F.lit(0)).alias("size_bytes"),
         F.when(taken, F.col("content")).alias("content"),
     )
     outcome = (

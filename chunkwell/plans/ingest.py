@@ -14,7 +14,6 @@ from chunkwell.runtime import work_folder
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.chunk_folder import ChunkFolder
 from chunkwell.sources.pdf_folder import select_pdfs
-from chunkwell.sources.pdf_pages import installed_readers, salvage_plain_pdf
 from chunkwell.sources.tables import read_table, spread
 
 SWEPT_CHUNKINGS = [Chunking(125, 0), Chunking(250, 25), Chunking(500, 50), Chunking(500, 100), Chunking(1000, 100)]
@@ -38,12 +37,6 @@ def pdf_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pdf_extract_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As much text as any reader finds: full readers where installed, the built-in one, then salvage."""
-    texts = extract_text(_all_files(spark, data_dir), [*installed_readers(), salvage_plain_pdf])
-    return texts.select("path", "reader", "extract_error", "page_count", "raw_text")
-
-
 def text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paper with its white space collapsed the ASCII way and the Unicode way, and its word count."""
     texts = _papers(spark, data_dir).select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -39,13 +40,33 @@ class Location:
         """The path as it is spelled within a URL, without scheme and host."""
         return self._target.toUri().getRawPath()
 
+    def name(self) -> str:
+        return self._target.getName()
+
+    def matches(self, pattern: str) -> list[Location]:
+        """The paths below this folder that match a file pattern, in order."""
+        return [Location(self._spark, found.getPath().toString()) for found in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> Location | None:
-        """The greatest path below this folder that matches a file pattern."""
-        if self.is_file():
-            return None
-        found = self._files.globStatus(self._path_type(f"{literal_path(self.path)}/{pattern}"))
+        found = self._glob(pattern)
         return Location(self._spark, found[len(found) - 1].getPath().toString()) if found else None
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The path and size of every file below this folder."""
+        folders = [self._target]
+        while folders:
+            for entry in self._files.listStatus(folders.pop()):
+                if entry.isDirectory():
+                    folders.append(entry.getPath())
+                else:
+                    yield entry.getPath().toString(), entry.getLen()
+
+    def move_to(self, destination: Location) -> None:
+        """Give this file another path, where none may exist yet."""
+        self._files.mkdirs(destination._target.getParent())
+        if self._files.exists(destination._target) or not self._files.rename(self._target, destination._target):
+            raise FileExistsError(destination.path)
+
     def read(self) -> bytes:
         stream = self._files.open(self._target)
         try:
@@ -71,3 +92,8 @@ class Location:
             raise FileExistsError(child.path)
         self._files.deleteOnExit(child._target)
         return child
+
+    def _glob(self, pattern: str) -> Sequence:
+        if self.is_file():
+            return []
+        return self._files.globStatus(self._path_type(f"{literal_path(self.path)}/{pattern}")) or []

@@ -30,7 +30,17 @@ def select_pdfs(listing: DataFrame, folder: str) -> DataFrame:
     return listing.where(is_ingested(folder)).select("path", "content")
 
 
-def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of every file under ``folder``.
+
+    Spark's reader passes over empty and hidden files, so the file system is asked for those. Their content is empty.
+    """
+    visible = _visible_files(spark, folder).select("path", "length", "content")
+    listed = spark.createDataFrame(Location(spark, folder).files(), "path string, length bigint")
+    return visible.union(listed.join(visible.select("path"), "path", "anti").withColumn("content", F.lit(b"")))
+
+
+def _visible_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The ``path`` and ``content`` of the visible files under ``folder``, read on the executors."""
     _refuse_unseen_names(spark, folder)
     # The recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition.
@@ -43,7 +53,7 @@ def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
     home = Location(spark, folder)
     # A filter on file metadata prunes the listing, so that the files of subfolders are never opened.
     in_folder = F.concat(F.lit(home.url_path().rstrip("/") + "/"), F.col("_metadata.file_name"))
-    files = list_folder(spark, folder, "*.pdf").where(F.col("_metadata.file_path").endswith(in_folder))
+    files = _visible_files(spark, folder, "*.pdf").where(F.col("_metadata.file_path").endswith(in_folder))
     return select_pdfs(files, home.path)
 
 

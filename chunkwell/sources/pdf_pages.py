@@ -2,13 +2,11 @@
 
 The built-in reader needs no library and covers plain PDFs: a classic cross-reference table,
 uncompressed or deflated pages, and text in code page 1252. Publishers' PDFs with embedded fonts
-or object streams need a full reader, such as the adapters at the end of this module.
+or object streams need a full reader, which the caller passes to the jobs as ``readers``.
 """
 
 from __future__ import annotations
 
-import importlib.util
-import io
 import re
 import zlib
 from collections.abc import Callable
@@ -20,9 +18,8 @@ _XREF_LINE = re.compile(rb"(\d+) (\d+)(?: ([nf]))?")
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj(.*?)(?:endobj|stream\r?\n)", re.S)
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 _STREAM_END = re.compile(rb"\s*endstream")
-_ANY_STREAM = re.compile(rb">>\s*stream\r?\n(.*?)(?:endstream|\Z)", re.S)
 _SHOWN_LINE = re.compile(rb"\(((?:[^\\()]++|\\.)*+)\)\s*Tj", re.S)
-_OTHER_TEXT = re.compile(rb"\]\s*TJ|[>)]\s*Tj")
+_OTHER_TEXT = re.compile(rb"""\]\s*TJ|[>)]\s*(?:Tj|['"])|\sDo\b""")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.S)
 
 # What follows a backslash in a PDF string, and what it stands for. A line break continues the line.
@@ -68,40 +65,6 @@ def read_plain_pdf(content: bytes) -> list[str]:
     return pages
 
 
-def salvage_plain_pdf(content: bytes) -> list[str]:
-    """Whatever text survives in a cut-off or damaged plain PDF, taking its streams in file order."""
-    if not content.startswith(b"%PDF-") or b"/Encrypt" in content:
-        raise UnreadablePdf("nothing to salvage")
-    pages = []
-    for data in _ANY_STREAM.findall(content):
-        try:
-            pages.append(_shown_text(zlib.decompressobj().decompress(data) if data[:1] == b"x" else data))
-        except (zlib.error, ValueError):
-            pages.append("")
-    if not any(pages):
-        raise UnreadablePdf("nothing to salvage")
-    return pages
-
-
-def read_with_pymupdf(content: bytes) -> list[str]:
-    import pymupdf
-
-    with pymupdf.open("pdf", content) as pdf:
-        return [pdf.get_page_text(number) for number in range(pdf.page_count)]
-
-
-def read_with_pypdf(content: bytes) -> list[str]:
-    import pypdf
-
-    return [page.extract_text() for page in pypdf.PdfReader(io.BytesIO(content)).pages]
-
-
-def installed_readers() -> list[PageReader]:
-    """The full readers whose library is installed here, then the built-in one."""
-    full = {"pymupdf": read_with_pymupdf, "pypdf": read_with_pypdf}
-    return [reader for library, reader in full.items() if importlib.util.find_spec(library)] + [read_plain_pdf]
-
-
 def _object_offsets(table: bytes) -> dict[int, int]:
     if not table.lstrip().startswith(b"xref"):
         raise UnreadablePdf("no classic cross-reference table")

@@ -1,11 +1,13 @@
+import pandas as pd
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from chunkwell.jobs.ingest import ingest, report_losses
 from chunkwell.operators.extraction import extract_text
 from chunkwell.sources.chunk_folder import ChunkFolder
+from chunkwell.sources.files import Location
 from chunkwell.sources.pdf_folder import list_folder, read_pdf_folder
-from chunkwell.sources.pdf_pages import UnreadablePdf, read_plain_pdf, salvage_plain_pdf
+from chunkwell.sources.pdf_pages import UnreadablePdf, read_plain_pdf
 from chunkwell.sources.versioned import VersionedTable
 from tests import samples
 from tests.comparing import tuples_of
@@ -45,6 +47,8 @@ def test_pages_are_read_in_tree_order(deflate):
         (make_pdf(PAGES).replace(b"/Length 18", b"/Length 11"), "length"),
         (make_pdf(PAGES, deflate=True).replace(b"FlateDecode", b"OtherDecode"), "unknown filter"),
         (make_pdf([["abc"]]).replace(b"(abc) Tj", b"[(a)] TJ"), "full reader"),
+        (make_pdf([["first", "abc"]]).replace(b"(abc) Tj", b"(abcd) '"), "full reader"),
+        (make_pdf([["first", "abc"]]).replace(b"(abc) Tj", b'1 2 (a)"'), "full reader"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -53,11 +57,6 @@ def test_damaged_files_are_refused_with_the_reason(content, reason):
         read_plain_pdf(content)
 
 
-def test_salvage_keeps_the_pages_that_survive():
-    spoiled = make_pdf(PAGES, deflate=True, spoiled_page=0)
-    assert "".join(salvage_plain_pdf(spoiled[: spoiled.index(b"xref")])) == PAGE_TEXTS[2]
-
-
 def test_a_real_folder_is_read_by_the_name_rule(spark, pdf_dir):
     names = ["a.pdf", "b c.pdf", "b%20c.pdf", "bad.pdf", "blank.pdf", "é#1.pdf"]
     expected = [(f"file:{pdf_dir / name}", (pdf_dir / name).read_bytes()) for name in names]
@@ -82,15 +81,37 @@ def test_a_second_ingest_replaces_the_first(spark, pdf_dir, tmp_path):
     output = str(tmp_path / "chunks")
     assert tuples_of(ingest(spark, str(pdf_dir), output), "chunk_id", "text_chunk") == [(1, "one two")] * 4
     ingest(spark, str(pdf_dir / "sub"), output)
-    assert tuples_of(ChunkFolder(spark, output).read()) == [(f"file:{pdf_dir}/sub/s.pdf", 1, "one two")]
+    second = [(f"file:{pdf_dir}/sub/s.pdf", 1, "one two")]
+    assert tuples_of(ChunkFolder(spark, output).read()) == tuples_of(spark.read.parquet(output)) == second
+    assert list(pd.read_parquet(output).itertuples(index=False)) == second
+
+
+def test_a_failed_write_keeps_the_old_chunks_and_an_interrupted_swap_is_finished(spark, tmp_path, monkeypatch):
+    def crash(*arguments):
+        raise RuntimeError("crash made up for the test")
+
+    (tmp_path / "_notes.txt").write_text("not ours")
+    folder = ChunkFolder(spark, str(tmp_path))
+    folder.write_windows(spark.range(2))
+    with pytest.raises(SparkRuntimeException):
+        folder.write_windows(spark.range(9).where("assert_true(id < 8) IS NULL"))
+    assert tuples_of(spark.read.parquet(str(tmp_path))) == [(0,), (1,)]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+        patch.setattr(Location, "move_to", crash)
+        folder.write_windows(spark.range(5, 6))
+    assert tuples_of(folder.read()) == tuples_of(spark.read.parquet(str(tmp_path))) == [(5,)]
+    assert (tmp_path / "_notes.txt").read_text() == "not ours"
 
 
 def test_files_without_chunks_are_written_down(spark, pdf_dir, tmp_path):
-    report_losses(list_folder(spark, str(pdf_dir)), f"file:{pdf_dir}", str(tmp_path / "lost"))
+    report = report_losses(list_folder(spark, str(pdf_dir)), f"file:{pdf_dir}", str(tmp_path / "lost"))
+    sizes = [path.stat().st_size for path in pdf_dir.rglob("*") if path.is_file()]
+    assert tuple(report.selectExpr("sum(file_count)", "sum(total_bytes)").first()) == (len(sizes), sum(sizes))
     lost = tuples_of(VersionedTable(spark, str(tmp_path / "lost")).read())
     outcomes = {path.removeprefix(f"file:{pdf_dir}/"): rest for path, *rest in lost}
     assert outcomes["bad.pdf"][0] == "unreadable" and outcomes["bad.pdf"][1]
     assert (outcomes["blank.pdf"], outcomes["U.PDF"]) == (["no_text", None], ["skipped", None])
+    assert outcomes["_h.pdf"] == outcomes[".d.pdf"] == outcomes["zero.pdf"] == ["skipped", None]
     assert "a.pdf" not in outcomes
 
 
