@@ -2,14 +2,7 @@
 
 from chunkwell.encoders.base import Encoder
 from chunkwell.encoders.hashing import HashingEncoder
-from chunkwell.encoders.pretrained import ModelEncoder, onnx_encoder, sentence_transformer_encoder
+from chunkwell.encoders.pretrained import ModelEncoder, onnx_encoder
 from chunkwell.encoders.vocabulary import VocabularyEncoder
 
-__all__ = [
-    "Encoder",
-    "HashingEncoder",
-    "ModelEncoder",
-    "VocabularyEncoder",
-    "onnx_encoder",
-    "sentence_transformer_encoder",
-]
+__all__ = ["Encoder", "HashingEncoder", "ModelEncoder", "VocabularyEncoder", "onnx_encoder"]

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from typing import Protocol
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from chunkwell.settings import BATCH_SIZE
@@ -28,20 +25,3 @@ class Encoder(Protocol):
 def check_batch_size(batch_size: int) -> None:
     if batch_size < 1:
         raise ValueError(f"batch size must be at least 1, got {batch_size}")
-
-
-def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Cut texts at ASCII white space, so that Python has to look at each distinct piece only once.
-
-    Returns the distinct pieces, every occurrence as an index into them, and the offsets at which
-    each text's occurrences begin and end.
-    """
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    encoded = pieces.flatten().dictionary_encode()
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), pieces.offsets.to_numpy()
-
-
-def expand_pieces(features: pa.ListArray, occurrences: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    """Replace every occurrence of a piece by that piece's feature numbers, giving one list per text."""
-    found = features.take(occurrences)
-    return pa.ListArray.from_arrays(found.offsets.take(offsets), found.flatten())

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.encoders.base import check_batch_size, distinct_pieces, expand_pieces
+from chunkwell.encoders.base import check_batch_size
 from chunkwell.functions.matrices import to_lists, unit_rows
+from chunkwell.functions.text import distinct_pieces, expand_pieces
 from chunkwell.settings import BATCH_SIZE, DIMENSION
 
 

@@ -106,17 +106,3 @@ def onnx_encoder(spark: SparkSession, folder: str, dimension: int = DIMENSION, w
         return encode
 
     return ModelEncoder(f"onnx-{hashlib.sha256(b''.join(contents)).hexdigest()[:16]}", load, dimension)
-
-
-def sentence_transformer_encoder(model: str, dimension: int = DIMENSION) -> ModelEncoder:
-    """A sentence-transformers model that is installed, with that library, on every executor.
-
-    The library reads only as many tokens as the model's own limit. ``onnx_encoder`` reads them all.
-    """
-
-    def load() -> Model:
-        from sentence_transformers import SentenceTransformer
-
-        return SentenceTransformer(model, local_files_only=True).encode
-
-    return ModelEncoder(model, load, dimension)

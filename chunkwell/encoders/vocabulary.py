@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import cached_property
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +10,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.encoders.base import check_batch_size, distinct_pieces, expand_pieces
+from chunkwell.encoders.base import check_batch_size
 from chunkwell.functions.matrices import to_lists, unit_rows, usable_rows
-from chunkwell.functions.text import or_empty, tokens
+from chunkwell.functions.text import distinct_pieces, expand_pieces, letter_runs, or_empty, tokens
 from chunkwell.functions.vectors import is_usable, l2_normalize, zero_vector
 from chunkwell.operators.skew import salted_join
 from chunkwell.operators.vector_sums import add_up
@@ -29,11 +28,16 @@ class VocabularyEncoder:
     no shuffle. A larger one is joined to the tokens.
     """
 
-    def __init__(self, vocabulary: DataFrame, dimension: int = DIMENSION, name: str = "vocabulary") -> None:
+    def __init__(self, vocabulary: DataFrame, dimension: int = DIMENSION) -> None:
         """``vocabulary`` has a unique ``token`` and its ``weights``. Unusable weights are ignored."""
         self._vocabulary = vocabulary.select("token", "weights")
         self.dimension = dimension
-        self.name = f"{name}-{dimension}"
+
+    @cached_property
+    def name(self) -> str:
+        """Holds a digest of all tokens and weights, whatever their order, so that a store can tell models apart."""
+        digest = self.entries().agg(F.bit_xor(F.xxhash64("token", "weights"))).first()[0] or 0
+        return f"vocabulary-{self.dimension}-{digest % (1 << 64):016x}"
 
     def entries(self) -> DataFrame:
         """The tokens that the model knows, with their weights."""
@@ -66,7 +70,7 @@ class VocabularyEncoder:
         def sum_weights(texts: pa.Array) -> pa.Array:
             rows, weights = model.value
             pieces, occurrences, offsets = distinct_pieces(texts)
-            features = [[rows[token] for token in _letter_runs(piece.lower()) if token in rows] for piece in pieces]
+            features = [[rows[token] for token in letter_runs(piece) if token in rows] for piece in pieces]
             known = expand_pieces(pa.array(features, pa.list_(pa.int32())), occurrences, offsets)
             by_text = np.split(known.flatten().to_numpy(), known.offsets.to_numpy()[1:-1])
             vectors = np.empty((len(texts), weights.shape[1]), dtype=np.float32)
@@ -106,9 +110,3 @@ def _sum_rows(weights: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Add up rows of the model in its own order, so that not even rounding depends on word order or batch."""
     rows, uses = np.unique(used, return_counts=True)
     return uses.astype(np.float64) @ weights.take(rows, axis=0).astype(np.float64)
-
-
-def _letter_runs(piece: str) -> list[str]:
-    if piece.isalpha():
-        return [piece]
-    return ["".join(run) for is_letter, run in groupby(piece, str.isalpha) if is_letter]

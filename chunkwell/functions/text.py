@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,9 +43,40 @@ def is_blank(text: Column | str) -> Column:
     return strip(or_empty(text)) == ""
 
 
-def tokens(text: Column | str) -> Column:
+def letter_runs(text: str) -> list[str]:
     """The runs of letters in the lower-cased text, which a vocabulary model looks up."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0)
+    lowered = text.lower()
+    if lowered.isalpha():
+        return [lowered]
+    return ["".join(run) for is_letter, run in groupby(lowered, str.isalpha) if is_letter]
+
+
+def tokens(text: Column | str) -> Column:
+    """The ``letter_runs`` of a column. The JVM knows fewer letters than Python, so its regex would disagree."""
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        pieces, occurrences, offsets = distinct_pieces(texts)
+        return expand_pieces(pa.array(map(letter_runs, pieces), pa.list_(pa.string())), occurrences, offsets)
+
+    return split(text)
+
+
+def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Cut texts at ASCII white space, so that Python has to look at each distinct piece only once.
+
+    Returns the distinct pieces, every occurrence as an index into them, and the offsets at which
+    each text's occurrences begin and end.
+    """
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    encoded = pieces.flatten().dictionary_encode()
+    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), pieces.offsets.to_numpy()
+
+
+def expand_pieces(features: pa.ListArray, occurrences: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Replace every occurrence of a piece by that piece's features, giving one list per text."""
+    found = features.take(occurrences)
+    return pa.ListArray.from_arrays(found.offsets.take(offsets), found.flatten())
 
 
 def word_count(normalized: Column | str) -> Column:

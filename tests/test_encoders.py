@@ -7,8 +7,10 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from chunkwell.encoders import HashingEncoder, ModelEncoder, VocabularyEncoder, onnx_encoder
+from chunkwell.operators.audits import vocabulary_coverage
 from chunkwell.plans.inputs import folder_encoder
 from chunkwell.plans.vectors import embed_chunks_and_questions
+from chunkwell.sources.store import CollectionStore, EncoderMismatch
 from tests import brute_force, samples
 from tests.brute_force import units
 from tests.comparing import assert_same_rows, rows_of
@@ -68,6 +70,28 @@ def test_a_joined_vocabulary_gives_the_same_vectors_as_a_broadcast_one(spark, cr
         assert np.allclose(embed(session, VocabularyEncoder(session.createDataFrame(model), 4), texts), units(sums))
 
 
+def test_every_path_knows_the_same_letters(spark, cramped):
+    model = pa.table({"token": ["data"], "weights": pa.array([[1.0]], samples.VECTOR)})
+    texts = ["data\u9fff", "data\u0870", "data\U00031350", "data!"]
+    for session in (spark, cramped):
+        encoder = VocabularyEncoder(session.createDataFrame(model), 1)
+        assert embed(session, encoder, texts).ravel().tolist() == [0, 0, 0, 1]
+    records = spark.createDataFrame(pa.table({"collection_name": ["c"] * 4, "id": texts, "text_chunk": texts}))
+    assert vocabulary_coverage(records, spark.createDataFrame(model)).first().blind_records == 3
+
+
+def test_a_store_tells_vocabularies_apart_whatever_their_order(spark, tmp_path):
+    def name(tokens, weights):
+        model = pa.table({"token": list(tokens), "weights": pa.array(weights, samples.VECTOR)})
+        return VocabularyEncoder(spark.createDataFrame(model), 1).name
+
+    store = CollectionStore(spark, str(tmp_path))
+    store.upsert(store.records(), name("ab", [[1], [2]]))
+    store.check_encoder(name("ba", [[2], [1]]))
+    with pytest.raises(EncoderMismatch):
+        store.check_encoder(name("ab", [[2], [1]]))
+
+
 def test_the_batch_size_never_changes_a_vector(spark, awkward_dir):
     texts = [" ".join(samples.prose(seed * 9, seed)) for seed in range(30)]
     for encoder in (HashingEncoder(), folder_encoder(spark, awkward_dir)):
