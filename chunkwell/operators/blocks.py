@@ -35,6 +35,9 @@ FEW_COPIES = 16
 # A longer list of wanted scopes would let the scan skip little, and is slow to plan.
 MOST_PRUNING_VALUES = 256
 
+# A partition's pairs are thinned out whenever they have doubled, and grown by at least this many.
+THINNING_ROWS = 50_000
+
 
 class Block(NamedTuple):
     """Rows of one scope with their usable vectors, as stored."""
@@ -62,6 +65,7 @@ class Pairs(NamedTuple):
 
 
 Kernel = Callable[[Block, Block], Iterator[Pairs]]
+Thinner = Callable[[pa.Table], pa.Table]
 VectorReader = Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -81,9 +85,14 @@ class BlockJoin:
         *,
         may_broadcast: bool = True,
         may_split: bool = True,
+        for_kernel: Sequence[str] = (),
     ) -> None:
-        """``may_split=False`` shows a kernel all left rows of a scope at once; the caller bounds them."""
+        """``may_split=False`` shows a kernel all left rows of a scope at once; the caller bounds them.
+
+        The left columns that are only ``for_kernel`` are not part of any result.
+        """
         self.scope = list(scope)
+        self._for_kernel = list(for_kernel)
         self._read = partial(usable_rows, dimension=dimension)
         self._may_split = may_split
         held = collect_if_small(left, dimension) if may_broadcast else None
@@ -97,25 +106,37 @@ class BlockJoin:
             self._shared = left.sparkSession.sparkContext.broadcast((rows.drop_columns(self.scope), vectors, members))
 
     def apply(
-        self, right: DataFrame, kernel: Kernel, values: str, read_right: VectorReader | None = None
+        self,
+        right: DataFrame,
+        kernel: Kernel,
+        values: str,
+        read_right: VectorReader | None = None,
+        thin_out: Thinner | None = None,
     ) -> DataFrame:
         """Show ``kernel`` every pair of equal scope exactly once, and return the pairs that it keeps.
 
         The result has the columns of both sides without their vectors, then the kernel's own,
         which ``values`` declares in DDL. ``read_right`` decodes vectors stored in another form.
+        ``thin_out`` drops the pairs that later blocks of the same partition have made needless.
         """
         right_names = [name for name in _plain_columns(right) if name not in self.scope]
-        return self._run(right, right_names, kernel, values, read_right or self._read)
+        return self._run(right, right_names, kernel, values, read_right or self._read, thin_out)
 
     def summarize(self, right: DataFrame, kernel: Kernel, values: str) -> DataFrame:
         """Like ``apply``, for a kernel whose rows belong to a left row but to no single right one."""
-        return self._run(right, [], kernel, values, self._read)
+        return self._run(right, [], kernel, values, self._read, None)
 
     def _run(
-        self, right: DataFrame, right_names: list[str], kernel: Kernel, values: str, read: VectorReader
+        self,
+        right: DataFrame,
+        right_names: list[str],
+        kernel: Kernel,
+        values: str,
+        read: VectorReader,
+        thin_out: Thinner | None,
     ) -> DataFrame:
         scope = self.scope
-        left_names = [name for name in _plain_columns(self.left) if name not in scope]
+        left_names = [name for name in _plain_columns(self.left) if name not in scope + self._for_kernel]
         if clash := set(left_names) & set(right.columns):
             raise ValueError(f"both sides of a block join have columns named {sorted(clash)}")
         fields = [right.schema[name] for name in scope] + [self.left.schema[name] for name in left_names]
@@ -131,10 +152,13 @@ class BlockJoin:
                 columns += [right_block.rows[name].take(pairs.right) for name in right_names]
                 yield from with_plain_strings(pa.table([*columns, *pairs.values], names=names)).to_batches()
 
-        strategy = self._in_tiles if self.broadcast_rows is None else self._by_broadcast
-        return strategy(right, meet, schema, read)
+        if self.broadcast_rows is None:
+            return self._in_tiles(right, meet, schema, read)
+        return self._by_broadcast(right, meet, schema, read, thin_out)
 
-    def _by_broadcast(self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader) -> DataFrame:
+    def _by_broadcast(
+        self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader, thin_out: Thinner | None
+    ) -> DataFrame:
         scope, shared = self.scope, self._shared
 
         def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +169,17 @@ class BlockJoin:
                     if key in wanted:
                         yield from meet(Block(rows, vectors).part(wanted[key]), block.part(members))
 
-        return _prune(right, scope, self._scopes).mapInArrow(score_partition, schema)
+        def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, n_kept, n_new = [], 0, 0
+            for pairs in filter(len, score_partition(batches)):
+                held.append(pairs)
+                n_new += len(pairs)
+                if n_new > max(n_kept, THINNING_ROWS):
+                    held = thin_out(pa.Table.from_batches(held)).to_batches()
+                    n_kept, n_new = sum(map(len, held)), 0
+            yield from thin_out(pa.Table.from_batches(held)).to_batches(THINNING_ROWS) if held else []
+
+        return _prune(right, scope, self._scopes).mapInArrow(keep_best if thin_out else score_partition, schema)
 
     def _in_tiles(self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader) -> DataFrame:
         scope, read_left = self.scope, self._read

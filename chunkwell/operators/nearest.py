@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.functions.matrices import (
     distance_ticks,
+    group_order,
     rounded_distance,
     run_starts,
     shared_codes,
@@ -37,6 +39,7 @@ def nearest(
     k: int = TOP_K,
     one_per: str | None = None,
     unlike: tuple[str, str] | None = None,
+    during: tuple[str, str, str] | None = None,
     details: DataFrame | None = None,
     dimension: int = DIMENSION,
     may_broadcast: bool = True,
@@ -44,7 +47,7 @@ def nearest(
 ) -> DataFrame:
     """Pair each query with its ``k`` nearest records among those with the same ``scope`` values.
 
-    Every block of records yields at most ``k`` rows per query, and only those are shuffled.
+    Every partition or tile of records yields at most ``k`` rows per query, and only those are shuffled.
 
     Args:
         queries, records: an ``embedding`` and a few narrow columns, which the result keeps.
@@ -52,6 +55,7 @@ def nearest(
         record_key: what identifies a record within a scope, in the order that breaks ties.
         one_per: a record column of which each value counts once, through its nearest record.
         unlike: a query column and a record column; pairs in which they are equal are left out.
+        during: a query's moment, and the record columns from which and before which it can be found.
         details: wide record columns with the record's key, joined to the final hits only.
 
     Returns:
@@ -61,8 +65,13 @@ def nearest(
         raise ValueError(f"k must be at least 1, got {k}")
     tie_break = [one_per, *record_key] if one_per else list(record_key)
     join = BlockJoin(queries, scope, dimension, may_broadcast=may_broadcast)
-    kernel = _nearest_kernel(k, tie_break, one_per, unlike)
-    candidates = join.apply(records, kernel, "distance double, raw_distance double", read_records)
+    kernel = _nearest_kernel(k, tie_break, one_per, unlike, during)
+
+    def best_so_far(pairs: pa.Table) -> pa.Table:
+        pairs = pairs.combine_chunks().sort_by([(name, "ascending") for name in ["distance", *tie_break]])
+        return _first_rows(_first_rows(pairs, [*query_key, one_per], 1) if one_per else pairs, query_key, k)
+
+    candidates = join.apply(records, kernel, "distance double, raw_distance double", read_records, best_so_far)
     if one_per:
         candidates = rank_hits(candidates, [*query_key, one_per], record_key, 1).drop("rank")
     hits = rank_hits(candidates, query_key, tie_break, k)
@@ -104,7 +113,16 @@ def _fetch_for_many(hits: DataFrame, details: DataFrame, on: list[str], query_ke
     return salted_join(hits, details, on, spread_by=query_key)
 
 
-def _nearest_kernel(k: int, tie_break: list[str], one_per: str | None, unlike: tuple[str, str] | None) -> Kernel:
+def _first_rows(rows: pa.Table, keys: Sequence[str], count: int) -> pa.Table:
+    """The first ``count`` rows of each key, in their order."""
+    order, starts = group_order(rows, keys)
+    place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
+    return rows.take(np.sort(order[place < count]))
+
+
+def _nearest_kernel(
+    k: int, tie_break: list[str], one_per: str | None, unlike: tuple[str, str] | None, during: tuple[str, ...] | None
+) -> Kernel:
     def kernel(queries: Block, records: Block) -> Iterator[Pairs]:
         order = pc.sort_indices(records.rows, [(name, "ascending") for name in tie_break]).to_numpy()
         records = records.take(order)
@@ -113,6 +131,9 @@ def _nearest_kernel(k: int, tie_break: list[str], one_per: str | None, unlike: t
             groups = run_starts(value_codes(records.rows[one_per]))
         if unlike:
             own, theirs = shared_codes(queries.rows[unlike[0]], records.rows[unlike[1]])
+        if during:
+            moments = queries.rows[during[0]].to_numpy()
+            since, until = (records.rows[name].to_numpy() for name in during[1:])
         for span, similarity in similarity_slabs(queries.vectors, records.vectors):
             # One number orders by distance, then by place in the tie order, and tells that place.
             keys = distance_ticks(similarity)
@@ -120,6 +141,8 @@ def _nearest_kernel(k: int, tie_break: list[str], one_per: str | None, unlike: t
             keys += np.arange(width, dtype=np.float64)
             if unlike:
                 keys[own[span, None] == theirs] = np.inf
+            if during:
+                keys[(moments[span, None] < since) | (moments[span, None] >= until)] = np.inf
             if one_per:
                 keys = np.minimum.reduceat(keys, groups, axis=1)
             if keys.shape[1] > k:

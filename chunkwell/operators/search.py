@@ -15,6 +15,7 @@ from chunkwell.encoders import Encoder
 from chunkwell.functions.text import snippet
 from chunkwell.operators.nearest import nearest
 from chunkwell.operators.skew import slice_of
+from chunkwell.runtime import cut_lineage
 from chunkwell.settings import NOT_AVAILABLE, RECORD_KEY, SHOWN_DECIMALS, TOP_K
 
 
@@ -32,8 +33,9 @@ def distinct_searches(questions: DataFrame) -> DataFrame:
 
 
 def embed_searches(searches: DataFrame, encoder: Encoder) -> DataFrame:
+    """The searches' vectors, stored at once: sizing them up and scoring them must not each run the encoder."""
     embedded = encoder.embed(searches.select("search_id", "collection_name", "query_text"), "query_text")
-    return embedded.drop("query_text")
+    return cut_lineage(embedded.drop("query_text"))
 
 
 def find_hits(

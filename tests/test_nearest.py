@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from chunkwell.encoders import ModelEncoder
 from chunkwell.functions.vectors import cosine_distance, is_usable
 from chunkwell.jobs.search import search
 from chunkwell.operators.blocks import TILE_GROWTH, BlockJoin, Pairs
@@ -110,3 +111,29 @@ def test_compact_vectors_keep_their_direction_at_any_scale(vector):
     codes = encode_vectors(vector)
     assert codes.nbytes == 400
     assert np.linalg.norm(units(decode_vectors(codes, 384)) - units(vector)) < 0.02
+
+
+def test_scattered_records_give_k_candidates_per_query_and_partition(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    points = np.random.default_rng(0).standard_normal((400, 2)).tolist()
+    queries = vectors(session, "query", dict(enumerate(points[:5])))
+    records = vectors(session, "id", dict(enumerate(points)))
+    monkeypatch.setattr("chunkwell.operators.blocks.THINNING_ROWS", 20)
+    monkeypatch.setattr("chunkwell.operators.nearest.rank_hits", lambda candidates, *arguments: candidates)
+    candidates = nearest(queries, records, query_key=["query"], record_key=["id"], k=3, dimension=2)
+    found = tuples_of(candidates, "query", "id")
+    best = np.argsort(-units(points[:5]) @ units(points).T, axis=1)[:, :2]
+    assert len(found) == 5 * 3 * 2 and {(query, key) for query in range(5) for key in best[query]} <= set(found)
+
+
+def test_each_search_is_embedded_once_when_searches_are_tiled(cramped, awkward_dir):
+    embedded = cramped.sparkContext.accumulator(0)
+
+    def encode(texts):
+        embedded.add(len(texts))
+        return [[1.0] * 384] * len(texts)
+
+    questions = cramped.range(9).selectExpr("id AS query_id", "string(id) AS query_text")
+    assert rows_of(search(stored_records(cramped, awkward_dir), questions, ModelEncoder("counting", lambda: encode)))
+    assert embedded.value == 9
