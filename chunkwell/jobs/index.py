@@ -5,80 +5,101 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import to_lists, unit_rows
-from chunkwell.functions.vectors import is_usable
+from chunkwell.functions.vectors import is_usable, is_zero
+from chunkwell.operators.blocks import MOST_PRUNING_VALUES
 from chunkwell.operators.cells import (
     assign_cells,
-    describe_cells,
+    resize_cells,
     route_queries,
-    single_cells,
-    train_centres,
+    with_main_papers,
     without_surplus_copies,
 )
+from chunkwell.operators.centres import train_centres
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.operators.nearest import nearest
-from chunkwell.runtime import Limit, cut_lineage
+from chunkwell.runtime import Limit, broadcast_if_small, cut_lineage
 from chunkwell.settings import DIMENSION, RECORD_KEY, TOP_K
+from chunkwell.sources.files import literal_path
 from chunkwell.sources.versioned import VersionedTable
 
+FEWEST_SETTLED_CELLS = 16
+
 
 class VectorIndex:
     """Two tables: the centres of the cells, and each record's vector filed under its cell.
 
     Entries are stored in cell order, so a scan skips the cells that no query visits. Distances in
-    the results are always the true ones; only which records are found is approximate.
+    the results are always the true ones; only which records are found is approximate. Every change
+    publishes both tables in one step, so one that is cut short leaves the index as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str, dimension: int = DIMENSION) -> None:
         self.spark = spark
         self.path = path
         self.dimension = dimension
-        self._cells = VersionedTable(spark, f"{path}/cells")
         self._entries = VersionedTable(spark, f"{path}/entries", RECORD_KEY)
 
-    def build(self, records: DataFrame, *, per_collection: bool = False, keep: Sequence[str] = ()) -> VectorIndex:
-        """Index the usable ``records``, with centres fitted to a sample.
+    def build(
+        self, records: DataFrame, *, per_collection: bool = False, keep: Sequence[str] = (), revision: int = 0
+    ) -> VectorIndex:
+        """Index the usable ``records``, with centres trained on all of them.
 
         An index ``per_collection`` serves queries that name a collection; otherwise every query
         searches all. The narrow columns in ``keep`` are stored too and come back with each hit.
         """
         scope = ["collection_name"] if per_collection else []
         vectors = _vectors(records, keep)
-        centres = cut_lineage(train_centres(vectors, scope, self.dimension))
-        self._replace(assign_cells(vectors, centres, scope, self.dimension), centres, scope, keep)
+        centres = train_centres(vectors, scope, self.dimension)
+        entries = assign_cells(vectors, centres, scope, self.dimension)
+        self._replace(entries, centres, scope, keep=list(keep), revision=revision)
         return self
 
     def build_settled(self, records: DataFrame) -> DataFrame:
-        """Index all collections together, with centres refined on every record. Zero vectors are left out.
+        """Index all collections together, with centres refined until they settle. Zero vectors are left out.
 
         Returns each record's ``cell`` and its ``distance`` to that cell's centre.
         """
-        placed, sums = settled_cells(_vectors(records, []), self.dimension)
-        rows = pa.table({"cell": np.arange(len(sums)), "embedding": to_lists(unit_rows(sums))})
-        entries = self._replace(placed, self.spark.createDataFrame(rows).coalesce(1), scope=[], keep=[])
+        directed = _vectors(records, []).where(~is_zero("embedding"))
+        entries = self._replace(*settled_cells(directed, [], self.dimension, FEWEST_SETTLED_CELLS), [], keep=[])
         return entries.select(*RECORD_KEY, "cell", "distance")
 
-    def upsert(self, records: DataFrame) -> None:
+    def rebalance(self) -> DataFrame:
+        """Retrain on every entry, into settled and even cells. Returns what ``build_settled`` does."""
+        scope = self._scope()
+        entries = self._replace(*settled_cells(self.entries().drop("cell"), scope, self.dimension), scope)
+        return entries.select(*RECORD_KEY, "cell", "distance")
+
+    def upsert(self, records: DataFrame, revision: int = 0) -> None:
         """File new and replaced records under the existing centres. Their former entries vanish.
 
-        No other vector is read or written. A collection that is new to the index gets a single cell.
+        No other vector is read or written, and the cells' sizes follow from the changed rows alone.
+        A collection that is new to the index gets cells of its own, trained on these records.
         """
-        scope = self._scope()
-        vectors = _vectors(records, self._settings()["keep"])
-        centres = self.cells().select(*scope, "cell", "embedding")
+        scope, vectors = self._scope(), _vectors(records, self._settings()["keep"])
+        cells, former = self.cells(), self.entries()
+        names = vectors.select("collection_name").distinct().limit(MOST_PRUNING_VALUES + 1).collect()
+        if len(names) <= MOST_PRUNING_VALUES:
+            former = former.where(F.col("collection_name").isin([name for (name,) in names]))
         if scope:
-            unseen = vectors.select(*scope).distinct().join(centres, scope, "anti")
-            centres = centres.unionByName(single_cells(unseen, self.dimension))
+            unseen = vectors.join(broadcast_if_small(cells.select(*scope)), scope, "anti")
+            if not unseen.isEmpty():
+                cells = cells.unionByName(train_centres(unseen, scope, self.dimension), allowMissingColumns=True)
+
+        def describe(written: DataFrame) -> dict:
+            replaced = former.join(broadcast_if_small(written.select(*RECORD_KEY)), RECORD_KEY, "semi")
+            return self._write_cells(resize_cells(cells, scope, written, replaced))
+
         # A record whose new vector is unusable gets an entry without a cell, which hides its old one.
         withdrawn = vectors.where(~is_usable("embedding", self.dimension)).drop("embedding")
-        filed = assign_cells(vectors, centres, scope, self.dimension)
-        self._entries.upsert(_in_cell_order(filed.unionByName(withdrawn, allowMissingColumns=True), scope))
-        self._cells.replace(describe_cells(self.entries(), centres, scope))
+        filed = assign_cells(vectors, cells, scope, self.dimension).unionByName(withdrawn, allowMissingColumns=True)
+        self._entries.upsert(_in_cell_order(filed, scope), describe, revision=revision)
+
+    def revision(self) -> int | None:
+        """The ``revision`` that the last build or upsert was given, or None before the first."""
+        return self._entries.properties().get("revision")
 
     def search(
         self,
@@ -106,9 +127,10 @@ class VectorIndex:
         chunks = entries.select(
             "collection_name", F.col("id").alias("own_id"), F.col("doc_id").alias("own_paper"), "embedding"
         )
-        crowded = not self.cells().where(F.col("cell_size") > Limit.TILE_VECTORS.of(self.spark)).isEmpty()
+        cells = cut_lineage(with_main_papers(self.cells(), entries, self._scope()))
+        crowded = not cells.where(F.col("cell_size") > Limit.TILE_VECTORS.of(self.spark)).isEmpty()
         hits = self._score(
-            self._route(chunks, k, own_paper="own_paper"),
+            route_queries(chunks, cells, self._scope(), k, self.dimension, own_paper="own_paper"),
             without_surplus_copies(entries, k) if crowded else entries,
             ["collection_name", "own_id"],
             k,
@@ -153,7 +175,8 @@ class VectorIndex:
         )
 
     def cells(self) -> DataFrame:
-        return self._cells.read()
+        folder, columns = self._settings()["cells"]
+        return self.spark.read.schema(columns).parquet(literal_path(f"{self.path}/{folder}"))
 
     def entries(self) -> DataFrame:
         return self._entries.read().where(F.col("cell").isNotNull()).drop("distance")
@@ -161,16 +184,21 @@ class VectorIndex:
     def per_collection(self) -> bool:
         return bool(self._scope())
 
-    def _replace(self, entries: DataFrame, centres: DataFrame, scope: list[str], keep: Sequence[str]) -> DataFrame:
-        settings = {"build": uuid.uuid4().hex, "scope": scope, "keep": list(keep), "dimension": self.dimension}
-        written = self._entries.replace(_in_cell_order(entries, scope), **settings)
-        self._cells.replace(describe_cells(written, centres, scope), **settings)
-        return written
+    def _replace(self, entries: DataFrame, centres: DataFrame, scope: list[str], **settings: object) -> DataFrame:
+        def describe(written: DataFrame) -> dict:
+            return self._write_cells(resize_cells(centres.withColumn("cell_size", F.lit(0)), scope, written, None))
+
+        settings |= {"scope": scope, "dimension": self.dimension}
+        return self._entries.replace(_in_cell_order(entries, scope), describe, **settings)
+
+    def _write_cells(self, cells: DataFrame) -> dict:
+        """Store the cells in a new folder. They count once the entries are published with its name."""
+        folder = f"cells-{uuid.uuid4().hex}"
+        cells.write.parquet(f"{self.path}/{folder}")
+        return {"cells": [folder, cells.schema.toNullable().toDDL()]}
 
     def _settings(self) -> dict:
-        """How the index was built. Cells and entries from different builds would give wrong hits."""
-        settings = self._cells.properties()
-        if not settings or settings != self._entries.properties():
+        if not (settings := self._entries.properties()):
             raise FileNotFoundError(f"no build of the index has been completed at {self.path}")
         if settings["dimension"] != self.dimension:
             raise ValueError(f"{self.path} indexes vectors of {settings['dimension']} numbers, not {self.dimension}")
@@ -179,8 +207,8 @@ class VectorIndex:
     def _scope(self) -> list[str]:
         return self._settings()["scope"]
 
-    def _route(self, queries: DataFrame, k: int, own_paper: str | None = None) -> DataFrame:
-        return route_queries(queries, self.cells(), self._scope(), k, self.dimension, own_paper)
+    def _route(self, queries: DataFrame, k: int) -> DataFrame:
+        return route_queries(queries, self.cells(), self._scope(), k, self.dimension)
 
     def _score(
         self, routed: DataFrame, entries: DataFrame, query_key: Sequence[str], k: int, **options: object

@@ -1,6 +1,6 @@
-"""The steps of an inverted-file index (Jégou et al., 2011): train cells, assign records, route queries.
+"""The steps of an inverted-file index (Jégou et al., 2011): file records under cells, and route queries.
 
-Each value of the ``scope`` columns gets cells of its own, in a number that suits its size. Without
+Each value of the ``scope`` columns has cells of its own, from ``operators.centres``. Without
 scope columns, one set of cells covers all records.
 """
 
@@ -13,31 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import (
-    distance_ticks,
-    shared_codes,
-    similarity_slabs,
-    to_lists,
-    to_packed,
-    unit_rows,
-    usable_rows,
-    with_plain_strings,
-)
-from chunkwell.functions.vectors import is_usable, zero_vector
+from chunkwell.functions.matrices import distance_ticks, shared_codes, similarity_slabs, to_packed
 from chunkwell.operators.blocks import Block, BlockJoin, Pairs
-from chunkwell.operators.skew import lookup
-from chunkwell.runtime import cut_lineage
-from chunkwell.settings import DIMENSION, RECORD_KEY, TOP_K
-
-# A scope of n records gets sqrt(n) / 2 cells, within these bounds. A small one stays a single
-# cell, which makes its search exact.
-SINGLE_CELL_RECORDS = 512
-MOST_CELLS = 4_096
-
-# Centres are fitted to a sample of this many records per cell, so one task can hold it.
-SAMPLE_PER_CELL = 32
-SAMPLE_PASSES = 12
-SEED_TRIALS = 4
+from chunkwell.settings import DIMENSION, TOP_K
 
 # A query's hits are expected in its nearest cells, up to the one where they hold two records per
 # hit. It visits every cell whose centre is at most the margin farther than that one's, and in any
@@ -46,36 +24,6 @@ PROBE_MARGIN = 0.15
 CANDIDATES_PER_HIT = 20
 
 
-def train_centres(
-    records: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION, fewest: int = 1
-) -> DataFrame:
-    """Rows of ``cell`` and its centre ``embedding`` for each scope, by spherical k-means on a bounded sample."""
-    scope = list(scope)
-    usable = is_usable("embedding", dimension)
-    size = F.count("*")
-    wanted = F.when(size > SINGLE_CELL_RECORDS, F.least(F.floor(F.sqrt(size) / 2), F.lit(MOST_CELLS)))
-    cells = F.greatest(wanted, F.lit(fewest))
-    plan = cut_lineage(records.where(usable).groupBy(*scope).agg(size.alias("_size"), cells.alias("_cells")))
-    # The sample is drawn by a hash of the key, so that a retried task draws the same rows.
-    hashed = records.select(*scope, F.shiftrightunsigned(F.xxhash64(*RECORD_KEY), 1).alias("_hash"), "embedding")
-    drawn = (F.col("_cells") > 1) & (F.try_mod("_hash", "_size") < F.col("_cells") * SAMPLE_PER_CELL)
-    sample = lookup(hashed, plan, scope, spread_by=["_hash"]).where(F.when(drawn, usable))
-
-    def fit(rows: pa.Table) -> pa.Table:
-        vectors = usable_rows(rows["embedding"], dimension)[1][np.argsort(rows["_hash"].to_numpy())]
-        centres = _fit_sample(vectors, rows["_cells"][0].as_py())
-        keys = {name: pa.repeat(rows[name][0], len(centres)) for name in scope}
-        return with_plain_strings(pa.table({**keys, "cell": np.arange(len(centres)), "embedding": to_lists(centres)}))
-
-    undivided = single_cells(plan.where(F.col("_cells") == 1).select(*scope), dimension)
-    return sample.groupBy(*scope, "_cells").applyInArrow(fit, undivided.schema.toNullable()).union(undivided)
-
-
-def single_cells(scopes: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """One cell without a direction for each row of ``scopes``."""
-    return scopes.withColumns({"cell": F.lit(0).cast("long"), "embedding": zero_vector(dimension)})
-
-
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The nearest centre of each vector, ties going to the first, so that equal vectors share a cell."""
     return np.concatenate([distance_ticks(slab).argmin(axis=1) for _, slab in similarity_slabs(vectors, centres)])
@@ -87,7 +35,7 @@ def assign_cells(
     """The usable records, each with the ``cell`` whose centre is nearest, and with its vector packed."""
 
     def kernel(cells: Block, members: Block) -> Iterator[Pairs]:
-        order = _by_number(cells)
+        order = by_number(cells)
         chosen = order[nearest_centres(members.vectors, cells.vectors[order])]
         yield Pairs(chosen, np.arange(len(chosen)), (to_packed(members.vectors),))
 
@@ -95,20 +43,21 @@ def assign_cells(
     return join.apply(records, kernel, "embedding binary")
 
 
-def describe_cells(entries: DataFrame, centres: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add to each centre its ``cell_size``, and the ``main_paper`` in the cell with its ``main_size``."""
+def resize_cells(cells: DataFrame, scope: Sequence[str], added: DataFrame, removed: DataFrame | None) -> DataFrame:
+    """Bring each ``cell_size`` up to date from just the entries that came and went."""
     cell = [*scope, "cell"]
-    sizes = (
-        entries.groupBy(*cell, "doc_id")
-        .count()
-        .groupBy(*cell)
-        .agg(
-            F.sum("count").alias("cell_size"),
-            F.max(F.struct("count", "doc_id"))["doc_id"].alias("main_paper"),
-            F.max("count").alias("main_size"),
-        )
-    )
-    return centres.select(*cell, "embedding").join(sizes, cell, "left").fillna({"cell_size": 0, "main_size": 0})
+    moves = added.select(*cell, F.lit(1).alias("_change"))
+    moves = moves if removed is None else moves.union(removed.select(*cell, F.lit(-1)))
+    changed = cells.join(moves.groupBy(*cell).agg(F.sum("_change").alias("_change")), cell, "left")
+    size = F.coalesce("cell_size", F.lit(0)) + F.coalesce("_change", F.lit(0))
+    return changed.select(*cell, "embedding", size.alias("cell_size"))
+
+
+def with_main_papers(cells: DataFrame, entries: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add to each cell that has entries the ``main_paper`` among them, with its ``main_size``."""
+    cell = [*scope, "cell"]
+    main = [F.max(F.struct("count", "doc_id"))["doc_id"].alias("main_paper"), F.max("count").alias("main_size")]
+    return cells.join(entries.groupBy(*cell, "doc_id").count().groupBy(*cell).agg(*main), cell)
 
 
 def route_queries(
@@ -128,7 +77,7 @@ def route_queries(
     tuned = "margin" in queries.columns
 
     def kernel(directory: Block, asking: Block) -> Iterator[Pairs]:
-        directory = directory.take(_by_number(directory))
+        directory = directory.take(by_number(directory))
         sizes = directory.rows["cell_size"].to_numpy()
         margins = asking.rows["margin"].to_numpy() if tuned else PROBE_MARGIN
         # A zero vector is equally far from everything, so that any records will do.
@@ -168,7 +117,7 @@ def without_surplus_copies(entries: DataFrame, k: int = TOP_K) -> DataFrame:
     return first(first(entries.withColumn("_vector", F.xxhash64("embedding")), k, "doc_id"), 2 * k).drop("_vector")
 
 
-def _by_number(cells: Block) -> np.ndarray:
+def by_number(cells: Block) -> np.ndarray:
     """The order in which cells win ties. It must not depend on the order in which their rows arrived."""
     return np.argsort(cells.rows["cell"].to_numpy())
 
@@ -183,26 +132,3 @@ def _cells_to_visit(
     wanted = (similarity >= floor[:, None]) | (in_nearer_cells < k * CANDIDATES_PER_HIT)
     query, place = np.nonzero(wanted & (offered > 0))
     return query, order[query, place]
-
-
-def _fit_sample(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Up to ``cells`` centres: greedy k-means++ seeds (Arthur and Vassilvitskii, 2007), then refined."""
-    points = unit_rows(sample[sample.any(axis=1)])
-    if not len(points):
-        return np.zeros((1, sample.shape[1]))
-    random = np.random.default_rng(0)
-    seeds = [0]
-    gaps = distance_ticks(points @ points[0])
-    while len(seeds) < cells and gaps.any():
-        trials = random.choice(len(points), SEED_TRIALS, p=gaps / gaps.sum())
-        outcomes = np.minimum(gaps, distance_ticks(points[trials] @ points.T))
-        best = outcomes.sum(axis=1).argmin()
-        seeds.append(trials[best])
-        gaps = outcomes[best]
-    centres, chosen = points[seeds], None
-    for _ in range(SAMPLE_PASSES):
-        before, chosen = chosen, nearest_centres(points, centres)
-        if np.array_equal(before, chosen):
-            break
-        centres = np.array([points[chosen == cell].sum(axis=0) for cell in np.unique(chosen)])
-    return unit_rows(centres)

@@ -1,107 +1,124 @@
-"""Spherical k-means over all records, refined on the cluster until the assignment settles."""
+"""Spherical k-means over all records of each scope, refined on the cluster until the cells are settled and even.
+
+The centres are a table, and a pass is one scan of the records that shuffles only sums per cell.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.functions.matrices import (
-    PACKED_FLOAT,
-    distance_ticks,
     paired_similarity,
     rounded_distance,
-    similarity_slabs,
     to_lists,
     to_packed,
     unit_rows,
     usable_rows,
 )
-from chunkwell.functions.vectors import is_usable, is_zero
-from chunkwell.operators.cells import nearest_centres, train_centres
+from chunkwell.operators.blocks import Block, BlockJoin, Pairs
+from chunkwell.operators.cells import by_number, nearest_centres
+from chunkwell.operators.centres import number_cells, train_centres, usual_cells
+from chunkwell.operators.skew import lookup
 from chunkwell.operators.vector_sums import add_up
-from chunkwell.settings import DIMENSION, RECORD_KEY
-
-FEWEST_CELLS = 16
+from chunkwell.runtime import cut_lineage
+from chunkwell.settings import DIMENSION
 
 # The assignment is settled when at most this share of the records would gain more than the
 # tolerance by moving to another cell.
 RESTLESS_SHARE = 0.015
 TOLERANCE = 0.00009
 
+# A cell is split if it has this many times more distinct vectors than its scope's cells have records on average.
+OVERFULL = 4
+
 
-def settled_cells(records: DataFrame, dimension: int = DIMENSION) -> tuple[DataFrame, np.ndarray]:
-    """Cluster the records that have a direction. Returns them with ``cell`` and ``distance``, and the centres.
+def settled_cells(
+    records: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION, fewest: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """The usable records with their ``cell`` and their ``distance`` to its centre, and the centres.
 
-    A centre is the sum of its members' unit vectors, and ``distance`` is measured to it. Every pass
-    is one scan that brings back a single sum per cell. Each lowers the total distance, so the
-    passes come to an end.
+    A centre is the sum of its members' unit vectors. A scope of n records gets from a quarter of
+    sqrt(n) to sqrt(n) cells and at least ``fewest``, as far as it has different directions. Each pass
+    and each split lowers the total distance, so they come to an end.
     """
-    directed = records.where(is_usable("embedding", dimension) & ~is_zero("embedding"))
-    seeds = train_centres(directed, dimension=dimension, fewest=FEWEST_CELLS).toArrow()
-    centres = usable_rows(seeds["embedding"], dimension)[1]
-    # Records belong to their nearest router, and the centres are the sums of those members.
-    routers = None
-    while len(centres):
-        filled, sums, restless = _refine(directed, routers, centres)
-        if routers is not None and restless <= RESTLESS_SHARE:
-            break
-        routers, centres = centres[filled], sums
-        if len(centres) < FEWEST_CELLS and (outlier := _farthest(directed, routers)) is not None:
-            routers, centres = None, np.vstack([routers, outlier])
-    return _place(directed, centres if routers is None else routers, centres), centres
-
-
-def _refine(
-    records: DataFrame, routers: np.ndarray | None, centres: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Move every record to its nearest centre: the cells filled, their sums, and the share that gained."""
-    dimension = centres.shape[1]
-    shared = records.sparkSession.sparkContext.broadcast((routers, centres))
-
-    def sum_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        old, new = shared.value
-        # Per cell: the sum of its members, then how many of them gained, then how many there are.
-        totals = np.zeros((len(new), dimension + 2))
-        for batch in batches:
-            vectors = usable_rows(batch["embedding"], dimension)[1]
-            former = None if old is None else nearest_centres(vectors, old)
-            for span, similarity in similarity_slabs(vectors, new):
-                cells = distance_ticks(similarity).argmin(axis=1)
-                rows = np.arange(len(cells))
-                gain = similarity[rows, cells] - similarity[rows, cells if former is None else former[span]]
-                tallies = np.column_stack([unit_rows(vectors[span]), gain > TOLERANCE, np.ones(len(cells))])
-                for cell in np.unique(cells):
-                    totals[cell] += tallies[cells == cell].sum(axis=0)
-        filled = np.flatnonzero(totals[:, -1])
-        yield pa.record_batch({"cell": filled, "total": to_lists(totals[filled], np.float64)})
-
-    partial_sums = records.select("embedding").mapInArrow(sum_members, "cell bigint, total array<double>")
-    merged = add_up(partial_sums, ["cell"]).toArrow().sort_by("cell")
-    shared.unpersist()
-    totals = usable_rows(merged["total"], dimension + 2)[1]
-    gained, members = totals[:, dimension:].sum(axis=0)
-    return merged["cell"].to_numpy(), totals[:, :dimension], gained / members
-
-
-def _farthest(records: DataFrame, routers: np.ndarray) -> np.ndarray | None:
-    """The vector that the routers serve worst, or None if each direction has a router of its own."""
-    apart = _place(records, routers, routers).orderBy(F.desc("distance"), *RECORD_KEY).first()
-    return np.frombuffer(apart["embedding"], PACKED_FLOAT) if apart["distance"] > 0 else None
-
-
-def _place(records: DataFrame, routers: np.ndarray, centres: np.ndarray) -> DataFrame:
-    shared = records.sparkSession.sparkContext.broadcast((routers, centres))
-
-    @F.arrow_udf("cell bigint, distance double, embedding binary")
-    def place(column: pa.Array) -> pa.Array:
-        choose_by, measure_to = shared.value
-        vectors = usable_rows(column, measure_to.shape[1])[1]
-        cells = nearest_centres(vectors, choose_by)
-        distance = rounded_distance(paired_similarity(vectors, measure_to[cells]))
-        return pa.StructArray.from_arrays([cells, distance, to_packed(vectors)], ["cell", "distance", "embedding"])
-
-    return records.withColumn("_place", place("embedding")).select(*records.drop("embedding").columns, "_place.*")
+    scope, cell = list(scope), [*scope, "cell"]
+    centres = train_centres(records, scope, dimension, lambda size: max(usual_cells(size), fewest))
+    while True:
+        cells = _refine(records, centres.withColumn("router", F.col("embedding")), scope, dimension)
+        while _is_restless(moved := _refine(records, cells, scope, dimension)):
+            cells = moved
+        placed = cut_lineage(_place(records, cells, scope, dimension))
+        uneven = cut_lineage(_cells_to_split(placed, scope, fewest))
+        if uneven.isEmpty():
+            return placed, cells.select(*cell, "embedding")
+        crowded = lookup(placed, uneven, cell, "semi", spread_by=["id"]).withColumnRenamed("cell", "former")
+        halves = train_centres(crowded, [*scope, "former"], dimension, lambda size: 2)
+        others = cells.join(uneven, cell, "anti").withColumn("former", F.col("cell")).select(*halves.columns)
+        centres = number_cells(others.union(halves), scope, "former", "cell")
+
+
+def _refine(records: DataFrame, cells: DataFrame, scope: list[str], dimension: int) -> DataFrame:
+    """Move every record from its nearest ``router`` to its nearest centre, which becomes the new router.
+
+    Gives the cells that are still filled, with their new centres, their ``size`` and how many ``gained``.
+    """
+
+    def kernel(directory: Block, members: Block) -> Iterator[Pairs]:
+        order = by_number(directory)
+        chosen = order[nearest_centres(members.vectors, directory.vectors[order])]
+        before = paired_similarity(members.vectors, directory.vectors[_routed(directory, members)])
+        gained = paired_similarity(members.vectors, directory.vectors[chosen]) - before > TOLERANCE
+        tallies, filled = np.column_stack([unit_rows(members.vectors), gained, np.ones(len(chosen))]), np.unique(chosen)
+        totals = np.array([tallies[chosen == cell].sum(axis=0) for cell in filled])
+        yield Pairs(filled, None, (to_lists(totals, np.float64),))
+
+    cell, total = [*scope, "cell"], F.col("total")
+    sums = add_up(_directory(cells, scope, dimension).summarize(records, kernel, "total array<double>"), cell)
+    moved = sums.join(cells.select(*cell, F.col("embedding").alias("router")), cell)
+    centre = F.slice(total, 1, dimension).cast("array<float>")
+    tallied = moved.withColumns({"embedding": centre, "gained": total[dimension], "size": total[dimension + 1]})
+    return cut_lineage(tallied.drop("total"))
+
+
+def _is_restless(cells: DataFrame) -> bool:
+    return bool(cells.agg(F.sum("gained") > RESTLESS_SHARE * F.sum("size")).first()[0])
+
+
+def _place(records: DataFrame, cells: DataFrame, scope: list[str], dimension: int) -> DataFrame:
+    def kernel(directory: Block, members: Block) -> Iterator[Pairs]:
+        chosen = _routed(directory, members)
+        distance = rounded_distance(paired_similarity(members.vectors, directory.vectors[chosen]))
+        yield Pairs(chosen, np.arange(len(chosen)), (distance, to_packed(members.vectors)))
+
+    placed = _directory(cells, scope, dimension).apply(records, kernel, "distance double, embedding binary")
+    return placed.select(*records.columns, "cell", "distance")
+
+
+def _cells_to_split(placed: DataFrame, scope: list[str], fewest: int) -> DataFrame:
+    """The overfull cells, or the largest where a scope has too few, as far as they hold several directions."""
+    cells = placed.groupBy(*scope, "cell").agg(
+        F.count("*").alias("size"),
+        F.count_distinct(F.xxhash64("embedding")).alias("vectors"),
+        F.bool_or(~F.col("distance").isin(0, 1)).alias("varied"),
+    )
+    whole = Window.partitionBy(*scope)
+    records, count = F.sum("size").over(whole), F.count("*").over(whole)
+    lacking, room = (F.greatest(F.ceil(F.sqrt(records) / part), F.lit(fewest)) - count for part in (4, 1))
+    rank = F.row_number().over(whole.orderBy(F.desc("varied"), F.desc("vectors"), "cell"))
+    overfull = F.col("vectors") * count > OVERFULL * records
+    wanted = F.col("varied") & (rank <= room) & (overfull | (rank <= lacking))
+    return cells.withColumn("wanted", wanted).where("wanted").select(*scope, "cell")
+
+
+def _directory(cells: DataFrame, scope: list[str], dimension: int) -> BlockJoin:
+    routers = cells.select(*scope, "cell", "router", "embedding")
+    return BlockJoin(routers, scope, dimension, may_split=False, for_kernel=["router"])
+
+
+def _routed(directory: Block, members: Block) -> np.ndarray:
+    order, routers = by_number(directory), usable_rows(directory.rows["router"], members.vectors.shape[1])[1]
+    return order[nearest_centres(members.vectors, routers[order])]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ MOST_UPDATE_LAYERS = 8
 # Vector elements hardly ever repeat, so trying to build a dictionary of them only costs time.
 PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
 
+# Derives further properties from the written rows, which are then published together with them.
+Describer = Callable[[DataFrame], dict]
+
 
 class VersionedTable:
     """A Parquet table in which the rows of a later layer replace all earlier rows with their key."""
@@ -66,27 +69,29 @@ class VersionedTable:
         schema = self._declared or self.spark.read.parquet(literal_path(parquet_path)).schema
         self._publish(version, [layer], schema, properties)
 
-    def replace(self, rows: DataFrame, **properties: object) -> DataFrame:
+    def replace(self, rows: DataFrame, describe: Describer | None = None, **properties: object) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written.
 
         Columns beyond the table's schema come back in the result but are not part of the table.
         """
         version = self._current()
         layer, written = self._write(rows)
+        properties |= describe(written) if describe else {}
         self._publish(version, [layer], self._declared or rows.schema, properties)
         return written
 
-    def upsert(self, rows: DataFrame, **properties: object) -> DataFrame:
+    def upsert(self, rows: DataFrame, describe: Describer | None = None, **properties: object) -> DataFrame:
         """Add ``rows`` in place of all stored rows with the same keys, and return them as written."""
         version = self._current()
         if not version["layers"]:
-            return self.replace(rows, **properties)
+            return self.replace(rows, describe, **properties)
         schema = T.StructType.fromJson(version["schema"])
         layer, written = self._write_update(rows, version["layers"], schema)
         layers = [*version["layers"], layer]
         if len(layers) - 1 > MOST_UPDATE_LAYERS:
             start = _fold_start(layers)
             layers[start:] = [self._write_update(self._overlay(layers[start:], schema), layers[:start], schema)[0]]
+        properties |= describe(written) if describe else {}
         self._publish(version, layers, schema, properties)
         return written
 

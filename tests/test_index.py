@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from chunkwell.jobs.index import VectorIndex
 from chunkwell.operators.cells import PROBE_MARGIN, assign_cells, route_queries, without_surplus_copies
+from chunkwell.operators.centres import train_centres, usual_cells
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.operators.nearest import nearest
 from chunkwell.runtime import Limit
 from chunkwell.settings import RECORD_KEY
+from chunkwell.sources.files import Location
 from tests import samples
-from tests.brute_force import assert_mostly, correct_hits, grouped, nearest_first, units
+from tests.brute_force import assert_balanced, assert_mostly, correct_hits, grouped, nearest_first, units
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 
 WIDTH = 48
@@ -21,6 +23,10 @@ def near(subject, seed, noise=0.5):
     return (SUBJECTS[subject] + noise * np.random.default_rng(seed).standard_normal(WIDTH)).tolist()
 
 
+def crash(*arguments, **options):
+    raise RuntimeError("crash made up for the test")
+
+
 def record(collection, doc, number, embedding):
     return collection, f"{doc}:{number}", embedding, None, dict(doc_id=doc, chunk_id=number, source_path=None)
 
@@ -65,7 +71,7 @@ def test_ties_between_cells_do_not_depend_on_row_order(spark):
 
 def test_neighbours_reach_past_a_huge_paper_and_its_copies(spark, records, tmp_path):
     index = VectorIndex(spark, str(tmp_path), WIDTH).build(records, per_collection=True)
-    assert dict(tuples_of(index.cells().groupBy("collection_name").count())) == {"large": 24, "tiny": 1}
+    assert dict(tuples_of(index.cells().groupBy("collection_name").count())) == {"large": 25, "tiny": 2}
     hits = grouped(rows_of(index.neighbours()), "collection_name", "id")
     for (name,), members in grouped(rows_of(records), "collection_name").items():
         outcomes = {}
@@ -103,25 +109,44 @@ def test_an_upsert_moves_entries_without_touching_the_others(spark, records, tmp
     assert len(hits[3,]) == 5
 
 
-def test_a_mismatched_or_half_rebuilt_index_is_not_searched(spark, records, queries, tmp_path, monkeypatch):
-    def crash(*arguments):
-        raise RuntimeError("crash made up for the test")
-
-    tiny = records.where("collection_name = 'tiny'")
-    index = VectorIndex(spark, str(tmp_path), WIDTH).build(tiny)
-    with pytest.raises(ValueError, match="48 numbers"):
-        VectorIndex(spark, str(tmp_path)).search(queries, ["vector_id"])
-    monkeypatch.setattr("chunkwell.jobs.index.describe_cells", crash)
-    with pytest.raises(RuntimeError, match="crash"):
-        index.build(tiny)
+def test_a_missing_or_mismatched_index_is_refused_and_a_crash_leaves_the_old_one(
+    spark, records, queries, tmp_path, monkeypatch
+):
+    index = VectorIndex(spark, str(tmp_path), WIDTH)
     with pytest.raises(FileNotFoundError, match="no build"):
         index.search(queries, ["vector_id"])
+    before = tuples_of(index.build(records.where("collection_name = 'tiny'")).search(queries, ["vector_id"]))
+    with pytest.raises(ValueError, match="48 numbers"):
+        VectorIndex(spark, str(tmp_path)).search(queries, ["vector_id"])
+    monkeypatch.setattr(Location, "publish", crash)
+    for change in (lambda: index.build(records), lambda: index.upsert(records), index.rebalance):
+        with pytest.raises(RuntimeError, match="crash"):
+            change()
+    assert tuples_of(index.search(queries, ["vector_id"])) == before
+
+
+def test_training_in_several_levels_from_tiny_summaries_finds_every_subject(cramped, monkeypatch):
+    for name, value in dict(FAN_OUT=6, SUMMARY_POINTS=60, MERGED_SUMMARIES=5).items():
+        monkeypatch.setattr(f"chunkwell.operators.centres.{name}", value)
+    rows = [record("c", "paper", n, near(n % 8, n + 1, noise=0.2)) for n in range(1_024)]
+    centres = rows_of(train_centres(samples.frame(cramped, "stored_records", rows), dimension=WIDTH))
+    assert sorted(centre["cell"] for centre in centres) == list(range(usual_cells(1_024)))
+    assert (units([centre["embedding"] for centre in centres]) @ units(SUBJECTS[:8]).T).max(axis=0).min() > 0.95
+    assert [usual_cells(size) for size in (1, 512, 513, 10**12)] == [1, 12, 12, 500_000]
+
+
+def test_a_dense_clump_is_split_until_no_cell_is_overfull(spark):
+    rows = [record("c", "clump", n, near(0, n + 1, noise=0.01)) for n in range(300)]
+    rows += [record("c", "stray", n, near(n % 19 + 1, n + 1)) for n in range(100)]
+    clumped = samples.frame(spark, "stored_records", rows).select(*RECORD_KEY, "embedding")
+    assert_balanced(rows_of(settled_cells(clumped, ["collection_name"], WIDTH)[0]), rows_of(clumped))
 
 
 @pytest.mark.parametrize("directions", [1, 4])
 def test_rare_directions_among_many_copies_get_cells_of_their_own(spark, directions):
     rows = [record("c", "copy", n, (SUBJECTS[0] * 2 ** (n % 3)).tolist()) for n in range(5000)]
     rows += [record("c", "rare", n, SUBJECTS[n].tolist()) for n in range(1, directions)]
-    placed, centres = settled_cells(samples.frame(spark, "stored_records", rows), WIDTH)
+    placed, centres = settled_cells(samples.frame(spark, "stored_records", rows), [], WIDTH, fewest=16)
     assert tuple(placed.agg(F.count_distinct("cell"), F.max("distance")).first()) == (directions, 0)
+    centres = [row["embedding"] for row in rows_of(centres)]
     assert np.allclose((units(centres) @ units(SUBJECTS[:directions]).T).max(axis=0), 1)
