@@ -7,14 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from chunkwell.encoders import Encoder, HashingEncoder, VocabularyEncoder, onnx_encoder, sentence_transformer_encoder
+from chunkwell.encoders import Encoder, HashingEncoder, VocabularyEncoder, onnx_encoder
+from chunkwell.jobs.indexed_store import IndexedStore, current_index, open_store
 from chunkwell.jobs.ingest import ingest
 from chunkwell.jobs.load import load_chunk_table
 from chunkwell.jobs.search import answers_as_json, export_answers, search_for_display
 from chunkwell.operators.chunking import Chunking
 from chunkwell.operators.questions import one_question, prepare_questions
 from chunkwell.runtime import session_builder
-from chunkwell.settings import BATCH_SIZE, CHUNK_OVERLAP, CHUNK_SIZE, DEFAULT_COLLECTION, TOP_K
+from chunkwell.settings import BATCH_SIZE, CHUNK_OVERLAP, CHUNK_SIZE, DEFAULT_COLLECTION, DIMENSION, TOP_K
 from chunkwell.sources.store import CollectionStore
 
 
@@ -35,8 +36,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     report = load_chunk_table(
         options.chunks,
-        CollectionStore(spark, options.store),
-        _encoder(spark, options),
+        *_opened(spark, options),
         collection_name=options.collection,
         batch_size=options.batch_size,
         order_by=options.order_by,
@@ -50,27 +50,37 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
-    store, encoder = _searchable(spark, options)
+    store, encoder = _opened(spark, options)
+    records, index = store.open_collection(options.collection), current_index(store)
     question = prepare_questions(one_question(spark, options.question, options.collection))
     if options.json:
-        print(answers_as_json(store.records(), question, encoder, options.k).first().result_json)
+        print(answers_as_json(records, question, encoder, options.k, index).first().result_json)
     else:
-        hits = search_for_display(store.records(), question, encoder, k=options.k)
+        hits = search_for_display(records, question, encoder, k=options.k, index=index)
         hits.drop("query_id").orderBy("rank").show(options.k, truncate=False, vertical=True)
 
 
 def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
-    store, encoder = _searchable(spark, options)
-    questions = spark.read.parquet(options.questions)
-    export_answers(store.records(), questions, encoder, options.output, collection_name=options.collection, k=options.k)
+    store, encoder = _opened(spark, options)
+    questions = prepare_questions(spark.read.parquet(options.questions), options.collection)
+    store.open_collections(questions)
+    export_answers(store.records(), questions, encoder, options.output, k=options.k, index=current_index(store))
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = IndexedStore(spark, options.store, options.dimension)
+    if store.has_index():
+        store.index().rebalance()
+    print(f"{store.index().cells().count()} cells")
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     CollectionStore(spark, options.store).compact()
 
 
-def _searchable(spark: SparkSession, options: argparse.Namespace) -> tuple[CollectionStore, Encoder]:
-    store, encoder = CollectionStore(spark, options.store), _encoder(spark, options)
+def _opened(spark: SparkSession, options: argparse.Namespace) -> tuple[CollectionStore, Encoder]:
+    encoder = _encoder(spark, options)
+    store = open_store(spark, options.store, encoder.dimension)
     store.check_encoder(encoder.name)
     return store, encoder
 
@@ -80,8 +90,6 @@ def _encoder(spark: SparkSession, options: argparse.Namespace) -> Encoder:
         return VocabularyEncoder(spark.read.parquet(options.vocabulary))
     if options.onnx:
         return onnx_encoder(spark, options.onnx)
-    if options.sentence_transformer:
-        return sentence_transformer_encoder(options.sentence_transformer)
     return HashingEncoder()
 
 
@@ -93,7 +101,6 @@ def _parser() -> argparse.ArgumentParser:
     encoders = encoded.add_argument_group("encoder (feature hashing if none is named)").add_mutually_exclusive_group()
     encoders.add_argument("--vocabulary", metavar="PARQUET", help="table of token and weights")
     encoders.add_argument("--onnx", metavar="FOLDER", help="folder with model.onnx and tokenizer.json")
-    encoders.add_argument("--sentence-transformer", metavar="MODEL", help="model installed on every executor")
 
     parser = argparse.ArgumentParser(prog="chunkwell", description="Document ingestion and retrieval on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -126,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("-k", type=int, default=TOP_K, help="hits wanted")
     command.set_defaults(run=_answer)
 
+    command = commands.add_parser("index", parents=[stored], help="build or retrain the index that searches then use")
+    command.add_argument("--dimension", type=int, default=DIMENSION, help="numbers in a vector")
+    command.set_defaults(run=_index)
+
     command = commands.add_parser("compact", parents=[stored], help="fold a store's upserts into one layer")
     command.set_defaults(run=_compact)
     return parser

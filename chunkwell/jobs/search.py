@@ -1,7 +1,12 @@
-"""Search: answer questions, or agents' tool calls, with the nearest chunks of a collection."""
+"""Search: answer questions, or agents' tool calls, with the nearest chunks of a collection.
+
+The jobs that take an ``index`` score only the cells near each question. Without one they are exact.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +47,7 @@ def search(
     and an unknown collection gives no hits. With a per-collection ``index`` the search is approximate.
     """
     searches = _searches(records, questions, collection_name)
-    if index is None:
-        hits = find_hits(searches, records, encoder, k, fetch=PAYLOAD)
-    elif not index.per_collection():
-        raise ValueError("questions search their own collection, which takes an index built per collection")
-    else:
-        payload = records.select(*RECORD_KEY, *PAYLOAD)
-        hits = index.search(embed_searches(searches, encoder), ["search_id"], k, details=payload)
+    hits = hits_of(searches, records, encoder, k, index, PAYLOAD)
     shown = hits.select("search_id", "rank", *RECORD_KEY, "distance", "raw_distance", *PAYLOAD)
     return for_each_question(shown, searches)
 
@@ -60,10 +59,11 @@ def search_for_display(
     *,
     collection_name: str = DEFAULT_COLLECTION,
     k: int = TOP_K,
+    index: VectorIndex | None = None,
 ) -> DataFrame:
     """The hits of ``search`` as a reader sees them, with a snippet in place of the text."""
     searches = _searches(records, questions, collection_name)
-    return for_each_question(display_values(find_hits(searches, records, encoder, k, fetch=PAYLOAD)), searches)
+    return for_each_question(display_values(hits_of(searches, records, encoder, k, index, PAYLOAD)), searches)
 
 
 def search_papers(
@@ -114,9 +114,11 @@ def search_diverse(
     return for_each_question(picks.select("search_id", "rank", "id", "distance"), searches)
 
 
-def answers_as_json(records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
+def answers_as_json(
+    records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int = TOP_K, index: VectorIndex | None = None
+) -> DataFrame:
     """Each prepared question's whole answer as ``result_json``. The texts are asked as they stand."""
-    answers = _full_envelopes(records, prepared, encoder, k)
+    answers = _full_envelopes(records, prepared, encoder, k, index)
     return answers.select("query_id", F.to_json(answer_document()).alias("result_json"))
 
 
@@ -128,9 +130,10 @@ def export_answers(
     *,
     collection_name: str = DEFAULT_COLLECTION,
     k: int = TOP_K,
+    index: VectorIndex | None = None,
 ) -> None:
     """Write one JSON document per question to a new ``folder``, also for questions without hits."""
-    write_answers(_full_envelopes(records, prepare_questions(questions, collection_name), encoder, k), folder)
+    write_answers(_full_envelopes(records, prepare_questions(questions, collection_name), encoder, k, index), folder)
 
 
 def serve_tool_calls(
@@ -140,22 +143,47 @@ def serve_tool_calls(
     *,
     collection_name: str = DEFAULT_COLLECTION,
     k: int = TOP_K,
+    index: VectorIndex | None = None,
+    fetch: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each distinct call its ``hit_ids`` in rank order, or an ``error``. No call fails the job."""
+    """Give each distinct call its ranked ``hits``, with the record columns in ``fetch``, or an ``error``.
+
+    No call fails the job.
+    """
     parsed = cut_lineage(parse_tool_calls(calls))
     failed = F.col("error").isNotNull()
     searches = distinct_searches(
         parsed.where(~failed).withColumns({"query_id": F.col("call_id"), "collection_name": F.lit(collection_name)})
     )
-    answered = envelopes(searches, find_hits(searches, records, encoder, k), ["id"], k).select(
-        F.col("query_id").alias("call_id"), "query_text", "hit_count", F.col("results.id").alias("hit_ids")
+    hits = hits_of(searches, records, encoder, k, index, fetch)
+    answered = envelopes(searches, hits, ["id", "distance", *fetch], k).select(
+        F.col("query_id").alias("call_id"), "query_text", "hit_count", F.col("results").alias("hits")
     )
     return parsed.where(failed).unionByName(answered, allowMissingColumns=True)
 
 
-def _full_envelopes(records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int) -> DataFrame:
+def hits_of(
+    searches: DataFrame,
+    records: DataFrame,
+    encoder: Encoder,
+    k: int,
+    index: VectorIndex | None,
+    fetch: Sequence[str] = (),
+) -> DataFrame:
+    """The hits of ``distinct_searches``: through the ``index`` if there is one, or else exactly."""
+    if index is None:
+        return find_hits(searches, records, encoder, k, fetch=fetch)
+    if not index.per_collection():
+        raise ValueError("questions search their own collection, which takes an index built per collection")
+    details = records.select(*RECORD_KEY, *fetch) if fetch else None
+    return index.search(embed_searches(searches, encoder), ["search_id"], k, details=details)
+
+
+def _full_envelopes(
+    records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int, index: VectorIndex | None
+) -> DataFrame:
     searches = distinct_searches(prepared)
-    return envelopes(searches, find_hits(searches, records, encoder, k, fetch=PAYLOAD), ["id", "distance", *PAYLOAD], k)
+    return envelopes(searches, hits_of(searches, records, encoder, k, index, PAYLOAD), ["id", "distance", *PAYLOAD], k)
 
 
 def _searches(records: DataFrame, questions: str | DataFrame, collection_name: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chunkwell.functions.text import shorten
 from chunkwell.jobs.corpus import answer_from_pdfs, refresh_corpus
+from chunkwell.jobs.indexed_store import IndexedStore
 from chunkwell.jobs.load import load_changed_only, load_chunk_table, load_supplied
+from chunkwell.jobs.search import serve_tool_calls
 from chunkwell.operators.versions import apply_arrivals
 from chunkwell.plans.inputs import (
     PDF_FOLDER,
@@ -17,6 +19,7 @@ from chunkwell.plans.inputs import (
     listed_pdfs,
     prepared_questions,
     seeded_store,
+    stored_records,
 )
 from chunkwell.plans.staging import TRIAL_ROWS
 from chunkwell.runtime import work_folder
@@ -115,9 +118,7 @@ def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_corpus(listed_pdfs(spark, data_dir), chunk_dir, store, encoder, readers=PDF_READERS, load_id=1)
     first = store.records().select("id", digest.alias("first_digest"))
 
-    listing = spread(read_table(spark, data_dir, "pdf_files"))
-    changed = apply_arrivals(listing, read_table(spark, data_dir, "pdf_arrivals"))
-    refresh_corpus(select_pdfs(changed, PDF_FOLDER), chunk_dir, store, encoder, readers=PDF_READERS, load_id=2)
+    refresh_corpus(_changed_pdfs(spark, data_dir), chunk_dir, store, encoder, readers=PDF_READERS, load_id=2)
     state = (
         F.when(F.col("load_id") == 1, "stale")
         .when(F.col("first_digest").isNull(), "added")
@@ -126,3 +127,20 @@ def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     compared = store.records().join(first, "id", "left")
     return compared.select("id", "metadata.source_path", "text_chunk", "embedding", state.alias("state"))
+
+
+def refresh_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same two refreshes into the indexed default collection, and answer the tool calls through its index."""
+    encoder, chunk_dir = folder_encoder(spark, data_dir), work_folder(spark, "chunks")
+    store = IndexedStore(spark, work_folder(spark, "store"))
+    store.upsert(stored_records(spark, data_dir).where(F.col("collection_name") == DEFAULT_COLLECTION))
+    for pdfs in (listed_pdfs(spark, data_dir), _changed_pdfs(spark, data_dir)):
+        refresh_corpus(pdfs, chunk_dir, store, encoder, readers=PDF_READERS)
+    calls = read_table(spark, data_dir, "tool_calls")
+    return serve_tool_calls(store.records(), calls, encoder, index=store.index(), fetch=["text_chunk"])
+
+
+def _changed_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input folder after all arrivals."""
+    listing = spread(read_table(spark, data_dir, "pdf_files"))
+    return select_pdfs(apply_arrivals(listing, read_table(spark, data_dir, "pdf_arrivals")), PDF_FOLDER)

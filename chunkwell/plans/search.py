@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.functions.text import is_blank
 from chunkwell.jobs import search as jobs
+from chunkwell.jobs.history import search_history
 from chunkwell.jobs.load import load_supplied
 from chunkwell.operators import evaluation
 from chunkwell.operators.chunking import Chunking
@@ -80,7 +81,8 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_tool_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's call with its ten hits from the default collection, or with an error."""
     calls = read_table(spark, data_dir, "tool_calls")
-    return jobs.serve_tool_calls(stored_records(spark, data_dir), calls, folder_encoder(spark, data_dir))
+    served = jobs.serve_tool_calls(stored_records(spark, data_dir), calls, folder_encoder(spark, data_dir))
+    return served.withColumn("hit_ids", F.col("hits.id")).drop("hits")
 
 
 def search_top_papers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +128,9 @@ def chunking_strategy_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_chunkings(
         papers, saved_searches(spark, data_dir), folder_encoder(spark, data_dir), COMPARED_CHUNKINGS
     )
+
+
+def search_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages that each logged question was given, from its collection as it stood when it was asked."""
+    records, questions, encoder = search_inputs(spark, data_dir)
+    return search_history(records, read_table(spark, data_dir, "chunk_loads"), questions, encoder)

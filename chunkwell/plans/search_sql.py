@@ -1,6 +1,7 @@
 """The results of ``plans.search`` in SQL, where SQL can state them."""
 
 from chunkwell.plans.shared_sql import (
+    ASKED,
     HITS,
     LOAD_ROWS,
     SAVED_SEARCHES,
@@ -176,3 +177,23 @@ SELECT chunk_size, overlap, vector_id, arg_min(path, rank) AS best_path, min(dis
 FROM hits LEFT JOIN usual USING (vector_id, path)
 GROUP BY ALL
 """
+
+HITS_WHEN_ASKED = f"""
+WITH {ASKED}, {LOAD_ROWS}, {embedded("loaded", "accepted_rows")},
+versions AS (
+    SELECT collection_name, id, text_chunk, embedding, load_id, loaded_at, row_no FROM loaded
+    UNION ALL
+    SELECT collection_name, id, text_chunk, embedding, NULL, NULL, NULL FROM stored_records
+),
+seen AS (
+    SELECT query_id, id, text_chunk, load_id, q.embedding AS question, v.embedding AS record
+    FROM asked q JOIN versions v USING (collection_name)
+    WHERE loaded_at IS NULL OR loaded_at <= asked_at
+    QUALIFY row_number() OVER (PARTITION BY query_id, id ORDER BY loaded_at DESC NULLS LAST, row_no DESC) = 1
+),
+usable_seen AS MATERIALIZED (SELECT * FROM seen WHERE {usable("record")})
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY distance, id) AS rank,
+    id, distance, text_chunk, load_id
+FROM (SELECT *, {distance("question", "record")} AS distance FROM usable_seen)
+QUALIFY rank <= 10
+"""

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chunkwell.jobs.indexed_store import IndexedStore
+from chunkwell.operators.skew import lookup
 from chunkwell.plans.inputs import PDF_FOLDER, PDF_READERS, folder_encoder, saved_searches, seeded_store
-from chunkwell.runtime import work_folder
+from chunkwell.runtime import cut_lineage, work_folder
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.tables import stream_table
 from chunkwell.streaming import ingest, load, search
@@ -43,6 +46,19 @@ def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.read_streamed_answers(spark, output)
 
 
+def stream_load_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every collection's index current while chunks arrive, then answer the arriving questions through it."""
+    output, checkpoint = _new_folders(spark)
+    store, encoder = IndexedStore(spark, seeded_store(spark, data_dir).path), folder_encoder(spark, data_dir)
+    rows, questions = (stream_table(spark, data_dir, name) for name in ("chunk_loads", "questions"))
+    load.start_loading(rows, store, encoder, work_folder(spark, "stream")).awaitTermination()
+    search.start_answering(questions, store, encoder, output, checkpoint).awaitTermination()
+    sizes = cut_lineage(store.collections())
+    answers = lookup(search.read_streamed_hits(spark, output), sizes, ["collection_name"], spread_by=["query_id"])
+    hit_count = F.size("hits").cast("long").alias("hit_count")
+    return answers.select("query_id", "collection_name", "record_count", hit_count, "hits")
+
+
 def stream_standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every saved search among the chunks that have arrived."""
     output, checkpoint = _new_folders(spark)

@@ -9,7 +9,7 @@ from chunkwell.functions.text import normalize, or_empty, shorten
 from chunkwell.jobs.maintenance import merge_collections, reembed_collections
 from chunkwell.operators.audits import audit_chunk_sequences, audit_records, vocabulary_coverage
 from chunkwell.operators.papers import group_into_themes, nearest_papers, paper_vectors
-from chunkwell.operators.passages import rebuild_documents
+from chunkwell.operators.passages import rebuild_documents, rebuild_parts
 from chunkwell.plans.inputs import empty_store, folder_encoder, prepared_questions, seeded_store, stored_records
 from chunkwell.settings import RECORD_KEY, SNIPPET_LENGTH
 from chunkwell.sources.tables import spread
@@ -64,6 +64,11 @@ def document_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_documents(stored_records(spark, data_dir))
 
 
+def document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same texts in numbered parts of 256 chunks, so that no paper is too long for a row."""
+    return rebuild_parts(stored_records(spark, data_dir))
+
+
 def related_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every paper the ten most similar papers of its collection."""
     return nearest_papers(paper_vectors(stored_records(spark, data_dir)))

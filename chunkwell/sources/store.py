@@ -87,19 +87,24 @@ class CollectionStore:
         ``records`` must hold each id once per collection. Missing collections are created by the write.
         A note on an ``unfinished_load`` is committed together with the records.
         """
-        properties = {"metric": METRIC, "unfinished_load": unfinished_load}
+        properties = {"metric": METRIC, "unfinished_load": unfinished_load, "revision": self.revision() + 1}
         if encoder_name is not None:
             self.check_encoder(encoder_name)
             properties["encoder"] = encoder_name
         return self._records.upsert(records, **properties)
 
+    def revision(self) -> int:
+        """How many writes have changed the records."""
+        return self._records.properties().get("revision", 0)
+
     def unfinished_load(self) -> dict | None:
         """The note that the last write left. Any other write clears it, as it may have undone that load."""
         return self._records.properties().get("unfinished_load")
 
     def switch_encoder(self, records: DataFrame, encoder_name: str) -> DataFrame:
         """Replace all records by their copies from another encoder, in one step."""
-        return self._records.replace(records, metric=METRIC, encoder=encoder_name, unfinished_load=None)
+        notes = {"encoder": encoder_name, "unfinished_load": None, "revision": self.revision() + 1}
+        return self._records.replace(records, metric=METRIC, **notes)
 
     def compact(self) -> None:
         """Fold all upserts into one layer in which each collection's records lie together."""

@@ -1,11 +1,10 @@
-"""What the streams share: running a function on every micro-batch, and ignoring late versions."""
+"""What the streams share: running a function on every micro-batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -34,17 +33,3 @@ def for_each_batch(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**trigger).foreachBatch(run).start()
-
-
-def newer_than_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Drop the rows whose key is already stored in the same or a later ``version``.
-
-    The first version column is a timestamp. Only stored rows at least as recent as the oldest
-    incoming one can matter, and that filter lets the scan skip the table's older files.
-    """
-    oldest = rows.agg(F.unix_micros(F.min(version[0]))).first()[0]
-    rivals = stored.where(F.col(version[0]) >= F.timestamp_micros(F.lit(oldest).cast("long"))).select(
-        *(F.col(key).alias(f"_stored_{key}") for key in keys), F.struct(*version).alias("_stored_version")
-    )
-    same_key = [F.col(key) == F.col(f"_stored_{key}") for key in keys]
-    return rows.join(rivals, [*same_key, F.struct(*version) <= F.col("_stored_version")], "anti")

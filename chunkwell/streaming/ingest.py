@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from chunkwell.operators.chunking import STANDARD_CHUNKING, Chunking, chunk_texts
 from chunkwell.operators.extraction import extract_text
 from chunkwell.operators.skew import latest
-from chunkwell.operators.versions import FILE_VERSION
+from chunkwell.operators.versions import FILE_VERSION, newer_than_stored
 from chunkwell.sources.pdf_folder import is_pdf_in
 from chunkwell.sources.pdf_pages import PageReader
 from chunkwell.sources.versioned import VersionedTable
-from chunkwell.streaming.batches import for_each_batch, newer_than_stored
+from chunkwell.streaming.batches import for_each_batch
 
 COLUMNS = "source_path string, chunk_id bigint, text_chunk string, modified_at timestamp, arrival_id bigint"
 

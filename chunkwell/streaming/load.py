@@ -14,11 +14,12 @@ from chunkwell.encoders import Encoder
 from chunkwell.functions.text import or_empty
 from chunkwell.operators.loads import VERSION, to_records, winning_records
 from chunkwell.operators.staging import row_problem
+from chunkwell.operators.versions import newer_than_stored
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.store import CollectionStore
 from chunkwell.sources.tables import SCHEMAS
 from chunkwell.sources.versioned import VersionedTable
-from chunkwell.streaming.batches import for_each_batch, newer_than_stored
+from chunkwell.streaming.batches import for_each_batch
 
 PROGRESS_COLUMNS = (
     "collection_name string, load_day date, row_count bigint, load_count bigint, "
@@ -26,6 +27,9 @@ PROGRESS_COLUMNS = (
 )
 SECONDS_PER_DAY = 86_400
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_loading(
     rows: DataFrame, store: CollectionStore, encoder: Encoder, checkpoint_dir: str, *, every: str | None = None
@@ -58,8 +62,9 @@ def start_progress(
     """Keep counts of rows, loads and bad rows per collection and UTC day of ``loaded_at``.
 
     There is no watermark, as a row counts once and on its own day however late it is. The state
-    holds a short key per row, so give a long-running query the RocksDB state store.
+    holds a short key per row, so it is kept in RocksDB, off the heap, unless the session names another store.
     """
+    rows.sparkSession.conf.set(STATE_STORE_SETTING, rows.sparkSession.conf.get(STATE_STORE_SETTING, ROCKSDB))
     by_day = _progress(rows.sparkSession, output_dir)
     by_load = VersionedTable(rows.sparkSession, f"{output_dir}/loads", [*by_day.keys, "load_id"])
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY).cast("int"))

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chunkwell.encoders import Encoder
+from chunkwell.jobs.indexed_store import current_index
+from chunkwell.jobs.search import hits_of
 from chunkwell.operators.nearest import nearest, rank_hits
 from chunkwell.operators.questions import prepare_questions
-from chunkwell.operators.search import distinct_searches, envelopes, find_hits
+from chunkwell.operators.search import distinct_searches, envelopes
+from chunkwell.operators.versions import newer_than_stored
 from chunkwell.settings import TOP_K
 from chunkwell.sources.store import CollectionStore
 from chunkwell.sources.versioned import VersionedTable
-from chunkwell.streaming.batches import for_each_batch, newer_than_stored
+from chunkwell.streaming.batches import for_each_batch
 
 ANSWER_COLUMNS = (
-    "query_id bigint, asked_at timestamp, collection_name string, hit_ids array<string>, best_distance double"
+    "query_id bigint, asked_at timestamp, collection_name string, "
+    "hits array<struct<rank: bigint, id: string, distance: double>>"
 )
 MATCH_COLUMNS = "vector_id bigint, rank bigint, row_no bigint, source_path string, distance double"
 
@@ -34,7 +38,7 @@ def start_answering(
     """Answer each ``query_id`` once, from the collections as they are when it first arrives.
 
     The written answers tell which questions are copies, however late they come, so the query keeps
-    no state of its own.
+    no state of its own. A missing collection is created, and an ``IndexedStore`` answers through its index.
     """
     store.check_encoder(encoder.name)
     table = _answers(store.spark, output_dir)
@@ -42,21 +46,26 @@ def start_answering(
     def answer_batch(batch: DataFrame) -> None:
         unanswered = newer_than_stored(batch.distinct(), table.read(), table.keys, ["asked_at"])
         searches = distinct_searches(unanswered)
-        answers = envelopes(searches, find_hits(searches, store.records(), encoder, k), ["id", "distance"], k).select(
-            "query_id",
-            "collection_name",
-            F.col("results.id").alias("hit_ids"),
-            F.array_min("results.distance").alias("best_distance"),
-        )
+        store.open_collections(batch)
+        hits = hits_of(searches, store.records(), encoder, k, current_index(store))
+        gathered = envelopes(searches, hits, ["id", "distance"], k)
+        answers = gathered.select("query_id", "collection_name", F.col("results").alias("hits"))
         table.upsert(unanswered.select("query_id", "asked_at").join(answers, "query_id"))
 
     return for_each_batch(prepare_questions(questions), answer_batch, checkpoint_dir, every)
 
 
-def read_streamed_answers(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_streamed_hits(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each answered question with its ``hits`` in rank order."""
     return _answers(spark, output_dir).read()
 
 
+def read_streamed_answers(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The same in short: the ``hit_ids`` and the ``best_distance``."""
+    short = {"hit_ids": F.col("hits.id"), "best_distance": F.array_min("hits.distance")}
+    return read_streamed_hits(spark, output_dir).withColumns(short).drop("hits")
+
+
 def start_standing_searches(
     chunks: DataFrame,
     saved: DataFrame,

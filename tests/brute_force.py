@@ -18,9 +18,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import regex
 
-from chunkwell.plans import loading_sql, search_sql, shared_sql, vectors_sql
+from chunkwell.plans import loading_sql, search_sql, shared_sql, streams_sql, upkeep_sql, vectors_sql
 from chunkwell.plans.inputs import PDF_FOLDER
-from chunkwell.settings import DEFAULT_COLLECTION, DEFAULT_QUESTION, DIMENSION
+from chunkwell.settings import DEFAULT_COLLECTION, DEFAULT_QUESTION, DIMENSION, RECORD_KEY
 from chunkwell.sources.tables import table_path
 from tests.comparing import assert_same_rows, run_sql
 
@@ -156,16 +156,6 @@ def check_extracted_text(rows: Rows, data_dir: str) -> None:
     assert_same_rows(rows, [extracted(file) for file in table(data_dir, "pdf_files")])
 
 
-def check_text_of_any_layout(rows: Rows, data_dir: str) -> None:
-    files = {file["path"]: pdf_pages(file["content"]) for file in table(data_dir, "pdf_files")}
-    assert sorted(row["path"] for row in rows) == sorted(files)
-    for row in rows:
-        assert (row["reader"] is None) == (row["extract_error"] is not None)
-        assert row["reader"] is not None or files[row["path"]] is None
-        if row["reader"] == "read_plain_pdf":
-            assert row["raw_text"] == "\n".join(files[row["path"]])
-
-
 def check_ingested_chunks(rows: Rows, data_dir: str) -> None:
     assert_same_rows(rows, [chunk for file in table(data_dir, "pdf_files") for chunk in file_chunks(file)])
 
@@ -351,6 +341,77 @@ def check_settled_cells(rows: Rows, data_dir: str) -> None:
     assert_mostly((to_own - to_centres.min(axis=1) <= 0.0001).tolist(), 0.98)
 
 
+def assert_balanced(rows: Rows, records: Rows) -> None:
+    """Assert that each collection's cells are neither too many nor too few, even, and settled."""
+    placed, settled = grouped(rows, "collection_name", "id"), []
+    assert len(rows) == len(records)
+    for (name,), members in grouped(records, "collection_name").items():
+        own = [placed[name, member["id"]][0] for member in members]
+        vectors = units([member["embedding"] for member in members])
+        names, cells = np.unique([row["cell"] for row in own], return_inverse=True)
+        directions = len(np.unique(vectors[vectors.any(axis=1)].round(5), axis=0))
+        assert min(np.ceil(len(own) ** 0.5 / 4), directions) <= len(names) <= np.ceil(len(own) ** 0.5)
+        parts = [vectors[cells == cell] for cell in range(len(names))]
+        assert max(len(np.unique(part, axis=0)) for part in parts) <= 4 * len(own) / len(names)
+        to_centres = 1 - vectors @ units([part.sum(axis=0) for part in parts]).T
+        to_own = to_centres[np.arange(len(cells)), cells]
+        assert np.allclose([row["distance"] for row in own], to_own, rtol=0, atol=1e-6)
+        settled += (to_own - to_centres.min(axis=1) <= 0.0001).tolist()
+    assert_mostly(settled, 0.98)
+
+
+def check_rebalanced_cells(rows: Rows, data_dir: str) -> None:
+    chunks = run_sql(f"WITH {loading_sql.CHUNK_TABLE_LOAD} SELECT id, embedding FROM new_records", data_dir)
+    loaded = run_sql(loading_sql.RECORDS_AFTER_LOADS, data_dir)
+    versions = grouped(loaded + [row | {"collection_name": DEFAULT_COLLECTION} for row in chunks], *RECORD_KEY)
+    assert_balanced(rows, usable([of_one_record[-1] for of_one_record in versions.values()]))
+
+
+def check_listed_hits(answers: Rows, questions: Rows, records: Rows, name: str) -> None:
+    outcomes = []
+    for answer, ranking in zip(answers, nearest_first(questions, usable(records)), strict=True):
+        assert answer["hit_count"] == len(answer["hits"])
+        outcomes += correct_hits([hit | {"collection_name": name} for hit in answer["hits"]], ranking)
+    assert_mostly(outcomes)
+
+
+def check_served_calls(rows: Rows, data_dir: str) -> None:
+    shown, files = ["call_id", "error", "query_text"], table(data_dir, "pdf_files")
+    calls = run_sql(search_sql.TOOL_CALL_ANSWERS, data_dir)
+    assert_same_rows([pick(row, *shown) for row in rows], [pick(call, *shown) for call in calls])
+    stored = grouped(table(data_dir, "stored_records"), "collection_name")[DEFAULT_COLLECTION,]
+    records = {record["id"]: record for record in stored} | file_records(data_dir, files)
+    records |= file_records(data_dir, newest_versions(files + table(data_dir, "pdf_arrivals")))
+    served = [row for row in rows if row["error"] is None]
+    assert all(row["hits"] is None for row in rows if row["error"])
+    assert all(hit["text_chunk"] == records[hit["id"]]["text_chunk"] for row in served for hit in row["hits"])
+    check_listed_hits(served, embedded(data_dir, served, "query_text"), list(records.values()), DEFAULT_COLLECTION)
+
+
+def check_served_questions(rows: Rows, data_dir: str) -> None:
+    collections = grouped(run_sql(streams_sql.RECORDS_AFTER_STREAM, data_dir), "collection_name")
+    answers = {row["query_id"]: row for row in rows}
+    assert len(rows) == len(asked(data_dir))
+    for (name,), questions in grouped(asked(data_dir), "collection_name").items():
+        own = [answers[question["query_id"]] for question in questions]
+        assert {(row["collection_name"], row["record_count"]) for row in own} == {(name, len(collections[name,]))}
+        check_listed_hits(own, questions, collections[name,], name)
+
+
+def check_themes_of_small_collections(rows: Rows, data_dir: str) -> None:
+    """A search visits cells until it has enough candidates, so among few papers the index misses none."""
+    assert_same_rows(rows, run_sql(upkeep_sql.PAPER_THEMES, data_dir))
+
+
+def check_document_parts(rows: Rows, data_dir: str) -> None:
+    papers = grouped(sorted(rows, key=lambda row: row["part"]), "collection_name", "doc_id")
+    for paper in run_sql(upkeep_sql.REBUILT_PAPERS, data_dir):
+        parts = papers.pop((paper["collection_name"], paper["doc_id"]))
+        assert " ".join(part["text"] for part in parts if part["text"]) == paper["full_text"]
+        assert sum(part["chunk_count"] for part in parts) == paper["chunk_count"]
+    assert not papers
+
+
 def check_quantized_search(rows: Rows, data_dir: str) -> None:
     queries, hits = usable(table(data_dir, "query_vectors")), grouped(rows, "vector_id")
     for query, ranking in zip(queries, nearest_first(queries, usable(table(data_dir, "stored_records")))):

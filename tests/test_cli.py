@@ -6,6 +6,7 @@ import pytest
 
 from chunkwell import cli
 from chunkwell.sources.answers import read_answers
+from chunkwell.sources.store import CollectionStore
 from tests.comparing import tuples_of
 from tests.samples import make_pdf
 
@@ -29,6 +30,7 @@ def test_from_a_folder_of_pdfs_to_answers(spark, run, tmp_path):
 
     assert run("ingest", pdfs, chunks) == "2 chunks written\n"
     assert run("load", store, chunks, "--limit", 1) == "1 rows staged, 1 records stored\n"
+    assert run("index", store) == "1 cells\n"
     assert run("load", store, chunks) == "2 rows staged, 2 records stored\n"
     run("compact", store)
 
@@ -37,6 +39,9 @@ def test_from_a_folder_of_pdfs_to_answers(spark, run, tmp_path):
     answer = json.loads(run("search", store, "--question", " célula ", "--json"))
     assert (answer["query"], answer["results"][0]["metadata"]["source_path"]) == ("célula", f"file:{pdfs}/cells.pdf")
 
+    assert json.loads(run("search", store, "--collection", "missing", "--json"))["results"] == []
+    assert ("missing", "cosine", 0) in tuples_of(CollectionStore(spark, str(store)).collections())
+
     pq.write_table(pa.table({"query_id": [5, 6], "query_text": ["stars", "membrana"]}), tmp_path / "questions")
     run("answer", store, tmp_path / "questions", tmp_path / "answers", "-k", 1)
     answers = read_answers(spark, str(tmp_path / "answers"))

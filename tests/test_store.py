@@ -162,6 +162,19 @@ def test_rejected_loads_are_reported_and_a_second_incremental_run_embeds_nothing
     assert set(tuples_of(load_changed_only(rows, store, refusing()).records, "action")) == {("unchanged",)}
 
 
+def test_an_older_load_in_a_later_call_changes_nothing(spark, store):
+    def load(day, *texts):
+        columns = F.lit(day), F.make_timestamp(*map(F.lit, [2025, 3, day, 0, 0, 0])), F.lit("c"), F.lit("doc")
+        rows = spark.range(1).select(F.posexplode(F.lit(list(texts))), *columns).withColumn("chunk_id", F.col("pos"))
+        names = ["row_no", "text_chunk", "load_id", "loaded_at", "collection_name", "doc_id", "chunk_id"]
+        numbers = {name: F.col(name).cast("long") for name in ("row_no", "load_id")}
+        load_supplied(rows.toDF(*names).withColumns(numbers), store, refusing("late"))
+
+    load(9, "newer")
+    load(1, "late", "unseen")
+    assert tuples_of(store.records(), "id", "text_chunk") == [("doc:0", "newer"), ("doc:1", "unseen")]
+
+
 def test_reembedding_switches_the_encoder_only_if_it_succeeds(spark, awkward_dir):
     store, smaller = seeded_store(spark, awkward_dir), HashingEncoder(16)
     before = rows_of(store.records())

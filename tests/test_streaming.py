@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chunkwell.jobs.index import VectorIndex
+from chunkwell.jobs.indexed_store import IndexedStore
 from chunkwell.plans import streams_sql
 from chunkwell.plans.inputs import PDF_FOLDER, folder_encoder, saved_searches, seeded_store
 from chunkwell.settings import RECORD_KEY
@@ -84,9 +86,19 @@ def test_collections_hold_the_newest_rows_and_the_quarantine_the_bad_ones(spark,
     assert tuples_of(load.read_quarantine(store), "reason") == [("bad_chunk_id",)] * 15 + [("null_doc_id",)] * 2
 
 
-def test_progress_counts_every_row_once_on_its_own_day(spark, deliver, output, awkward_dir):
+def test_an_index_follows_the_stream_through_its_crash(spark, deliver, awkward_dir):
+    store, encoder = IndexedStore(spark, seeded_store(spark, awkward_dir).path), folder_encoder(spark, awkward_dir)
+    deliver("chunk_loads", lambda rows, checkpoint: load.start_loading(rows, store, encoder, checkpoint))
+    records = brute_force.usable(run_sql(streams_sql.RECORDS_AFTER_STREAM, awkward_dir))
+    index = VectorIndex(spark, f"{store.path}/index")
+    assert tuples_of(index.entries(), *RECORD_KEY) == sorted((row["collection_name"], row["id"]) for row in records)
+    assert sum(size for (size,) in tuples_of(index.cells(), "cell_size")) == len(records)
+
+
+def test_progress_counts_every_row_once_on_its_own_day(spark, deliver, output, awkward_dir, tmp_path):
     deliver("chunk_loads", lambda rows, checkpoint: load.start_progress(rows, output, checkpoint))
     assert_same_rows(rows_of(load.read_progress(spark, output)), run_sql(streams_sql.DAILY_PROGRESS, awkward_dir))
+    assert load.ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
 def test_every_question_is_answered_once(spark, deliver, output, awkward_dir):
