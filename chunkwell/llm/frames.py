@@ -13,6 +13,18 @@ from chunkwell.runtime import cut_lineage
 # A key with more rows than this counts as hot.
 HOT_KEY_ROWS = 128
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def limit_batch_bytes(frame: DataFrame) -> None:
+    """Have texts cross to Python in small batches, unless the session names a size of its own.
+
+    Spark's 64 MB are held several times per task, outside the heap and in the Python worker.
+    """
+    if frame.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out the rows without a ``key``, and of those that share one keep the greatest ``content``.
@@ -29,7 +41,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
 
 
 def corpus(docs: DataFrame) -> DataFrame:
-    """Just the ``doc_id`` and ``text`` of each document, neither of them null."""
+    """Just the ``doc_id`` and ``text`` of each document, neither of them null, on their way to Python."""
+    limit_batch_bytes(docs)
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
 
 
@@ -77,6 +90,7 @@ def sample_per_label(examples: DataFrame, most: int) -> DataFrame:
 
     Only hashes are shuffled to make the choice. The result has the ``label``, ``text`` and that ``draw``.
     """
+    limit_batch_bytes(examples)
     drawn = examples.where(F.col("label").isNotNull()).select("label", "text", F.xxhash64("text").alias("draw"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     lucky = drawn.select("label", "draw").distinct().withColumn("place", place).where(F.col("place") <= most)
