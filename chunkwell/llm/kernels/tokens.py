@@ -4,24 +4,25 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from chunkwell.llm.kernels.arrays import from_binary, offsets_of, ranges, to_binary
+from chunkwell.llm.kernels.words import hash_strings
 
 TOKEN = np.dtype("<u4")
 END_ID = 2
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The text that is tokenized at a time, and the memory that a task may spend on words that it has seen.
-TOKENIZER_BLOCK_BYTES = 2 << 20
-MEMO_BYTES = 96 << 20
-MEMO_ENTRY_BYTES = 120
+TOKENIZER_BLOCK_BYTES = 1 << 20
+MEMO_BYTES = 48 << 20
 WORDS_PER_CALL = 64
 
 # A byte-level pre-tokenizer always starts a new word at the last blank before a visible character,
@@ -44,6 +45,34 @@ class TokenizerFile(NamedTuple):
         return cls(definition, _splits_at_words(json.loads(definition)))
 
 
+class Memo:
+    """Words and their ids in flat arrays, which take a third of the memory of a dict."""
+
+    def __init__(self) -> None:
+        self.words, self.ids, self.offsets = pa.array([b""]), np.empty(0, TOKEN), np.zeros(2, np.int32)
+        self._hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in vars(self).values())
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Each word's entry, or -1. The hash only says where to look; the bytes decide."""
+        entries = self._entries.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(pc.equal(self.words.take(entries), words), entries, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Enter new words, whose ``ids`` stop at ``ends``, and return their entries."""
+        entries, order = np.arange(len(words)) + len(self.words), np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._entries = np.insert(self._entries, places, entries[order])
+        self.offsets = np.append(self.offsets, (ends + len(self.ids)).astype(np.int32))
+        self.ids = np.append(self.ids, ids)
+        self.words = pa.concat_arrays([self.words, words], pa.system_memory_pool())
+        return entries
+
+
 class TextEncoder:
     """Gives exactly the ids that the library gives for each whole text, without added special tokens."""
 
@@ -53,8 +82,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._splits_at_words = file.splits_at_words
         self._end_id = end_id
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = Memo()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -70,16 +98,16 @@ class TextEncoder:
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(_lengths(ids))
+        return np.fromiter(chain.from_iterable(ids), TOKEN), offsets_of(np.fromiter(map(len, ids), np.int64))
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = from_binary(texts)
         cuts = self._word_cuts(data, offsets)
         words = to_binary(data, cuts).dictionary_encode()
-        packed = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes, which = _lengths(packed) // TOKEN.itemsize, words.indices.to_numpy().astype(np.int64)
-        counts = sizes[which]
-        ids = np.frombuffer(b"".join(packed), TOKEN)[ranges(offsets_of(sizes)[which], counts)]
+        entries, which = self._recall(words.dictionary), words.indices.to_numpy().astype(np.int64)
+        starts = self._memo.offsets[entries]
+        counts = (self._memo.offsets[entries + 1] - starts)[which]
+        ids = self._memo.ids[ranges(starts[which], counts)]
         return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
 
     def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -91,34 +119,26 @@ class TextEncoder:
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of each of these distinct words."""
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        self._learn([words[place] for place in unknown])
-        for place in unknown:
-            packed[place] = self._memo[words[place]]
-        return packed
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Words that begin with a cut of their own share a call, and are told apart again by their bytes."""
-        opens, chained, lone = self._opens_word.tolist(), [], []
-        for word in words:
-            (chained if len(word) > 1 and word[0] in BLANKS and opens[word[1]] else lone).append(word)
-        calls = [b"".join(chained[first : first + WORDS_PER_CALL]) for first in range(0, len(chained), WORDS_PER_CALL)]
-        ids, _ = self._ask([text.decode() for text in calls + lone])
-        words = chained + lone
-        word_offsets = offsets_of(_lengths(words))
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets) * TOKEN.itemsize
-        packed = ids.tobytes()
-        self._memo.update(zip(words, [packed[first:last] for first, last in pairwise(bounds.tolist())]))
-        self._memo_bytes += len(packed) + word_offsets[-1] + MEMO_ENTRY_BYTES * len(words)
-
-
-def _lengths(items: list) -> np.ndarray:
-    return np.fromiter(map(len, items), np.int64, len(items))
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """The memo's entry for each of these distinct words, asking the library about those that it lacks.
+
+        Words that begin with a cut of their own share a call, and are told apart again by their bytes.
+        """
+        if self._memo.nbytes > MEMO_BYTES:
+            self._memo = Memo()
+        hashes = hash_strings(words)
+        entries = self._memo.find(words, hashes)
+        unknown = np.flatnonzero(entries < 0)
+        data, offsets = from_binary(words)
+        first, second = (data.take(offsets[unknown] + step, mode="clip") for step in (0, 1))
+        chained = np.isin(first, [*BLANKS]) & self._opens_word[second] & (np.diff(offsets)[unknown] > 1)
+        unknown, shared = unknown[np.argsort(~chained, kind="stable")], np.count_nonzero(chained)
+        data, offsets = from_binary(new := words.take(unknown))
+        calls = to_binary(data, np.append(offsets[:shared:WORDS_PER_CALL], offsets[shared:]))
+        ids, _ = self._ask(calls.cast(pa.string()).to_pylist())
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
+        entries[unknown] = self._memo.add(new, hashes[unknown], ids, ends)
+        return entries
 
 
 def _splits_at_words(definition: dict) -> bool:

@@ -73,6 +73,12 @@ def split_plain_words(texts: pa.Array) -> Words:
     return _hash_words(data, inside, offsets)
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """One hash for each of these strings, none of which is empty."""
+    data, offsets = from_binary(strings)
+    return _hash_words(data, np.ones(len(data), dtype=bool), offsets).hashes
+
+
 def _hash_words(data: np.ndarray, inside: np.ndarray, offsets: np.ndarray) -> Words:
     starts, ends = word_bounds(inside, offsets)
     sizes = ends - starts

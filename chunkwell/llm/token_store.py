@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from chunkwell.llm.frames import cores, corpus, sum_before
 from chunkwell.llm.kernels.arrays import offsets_of, text_blocks, to_binary
 from chunkwell.llm.kernels.grammar import Grammar, compress, symbol_type
-from chunkwell.llm.kernels.tokens import END_ID, TOKEN, TOKENIZER_BLOCK_BYTES, TextEncoder, TokenizerFile
+from chunkwell.llm.kernels.tokens import END_ID, TOKEN, TextEncoder, TokenizerFile
 from chunkwell.runtime import broadcast_if_small
 from chunkwell.sources.files import literal_path
 
+SHARD_TEXT_BYTES = 2 << 20
 DOCUMENTS_PER_PART = 25_000
 
 # Shards are large rows, so row groups are closed early to keep readers' memory small.
@@ -48,7 +49,7 @@ def write_token_store(
     path: str,
     tokenizer: str | None = None,
     end_id: int = END_ID,
-    shard_bytes: int = TOKENIZER_BLOCK_BYTES,
+    shard_bytes: int = SHARD_TEXT_BYTES,
 ) -> None:
     """Write each document's ids and ``end_id`` by ascending ``doc_id``, about ``shard_bytes`` of text to a shard.
 
