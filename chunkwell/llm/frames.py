@@ -93,6 +93,10 @@ def sample_per_label(examples: DataFrame, most: int) -> DataFrame:
     limit_batch_bytes(examples)
     drawn = examples.where(F.col("label").isNotNull()).select("label", "text", F.xxhash64("text").alias("draw"))
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    lucky = drawn.select("label", "draw").distinct().withColumn("place", place).where(F.col("place") <= most)
+    draws = cut_lineage(drawn.select("label", "draw").distinct())
+    counted = lookup(draws, cut_lineage(draws.groupBy("label").count()), ["label"], spread_by=["draw"])
+    # Hashes are even, so a hash tells about which place it will take. Only the promising ones meet in a task.
+    promising = counted.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * most + 50)
+    lucky = promising.drop("count").withColumn("place", place).where(F.col("place") <= most)
     chosen = lookup(drawn, cut_lineage(lucky.drop("place")), ["label", "draw"], "semi", spread_by=["draw"])
     return chosen.distinct()
