@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import string
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa

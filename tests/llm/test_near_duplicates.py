@@ -1,7 +1,6 @@
 import re
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
