@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.encoders import Encoder, HashingEncoder
+from chunkwell.encoders import HashingEncoder
 from chunkwell.functions import vectors
 from chunkwell.functions.ids import derive_doc_id, record_id
 from chunkwell.functions.text import shorten
@@ -27,13 +27,6 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder_encoder(spark, data_dir).embed_and_count(chunks).drop("text_chunk")
 
 
-def embed_chunks_and_questions(spark: SparkSession, data_dir: str, encoder: Encoder) -> DataFrame:
-    """All raw chunks and distinct questions in one ``encoder``'s space, by ``kind`` and ``text_id``."""
-    chunks = spread(read_table(spark, data_dir, "raw_chunks").select(F.lit("chunk"), "row_no", "text_chunk"))
-    questions = prepared_questions(spark, data_dir).select(F.lit("question"), "query_id", "query_text").distinct()
-    return encoder.embed(chunks.union(questions).toDF("kind", "text_id", "text"), "text").drop("text")
-
-
 def embed_text_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain text corpus, chunked and embedded by feature hashing, which needs no model file."""
     return _hashed_chunks(spark, data_dir).select("source_path", "chunk_id", "id", "embedding")

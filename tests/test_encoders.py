@@ -8,8 +8,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from chunkwell.encoders import HashingEncoder, ModelEncoder, VocabularyEncoder, onnx_encoder
 from chunkwell.operators.audits import vocabulary_coverage
-from chunkwell.plans.inputs import folder_encoder
-from chunkwell.plans.vectors import embed_chunks_and_questions
+from chunkwell.plans.inputs import folder_encoder, prepared_questions
 from chunkwell.sources.store import CollectionStore, EncoderMismatch
 from tests import brute_force, samples
 from tests.brute_force import units
@@ -99,12 +98,12 @@ def test_the_batch_size_never_changes_a_vector(spark, awkward_dir):
 
 
 def test_chunks_and_questions_are_embedded_alike(spark, awkward_dir):
-    chunks = brute_force.embedded(awkward_dir, brute_force.table(awkward_dir, "raw_chunks"), "text_chunk")
-    sources = [("chunk", "row_no", chunks), ("question", "query_id", brute_force.asked(awkward_dir))]
-    assert_same_rows(
-        rows_of(embed_chunks_and_questions(spark, awkward_dir, folder_encoder(spark, awkward_dir))),
-        [dict(kind=kind, text_id=row[key], embedding=row["embedding"]) for kind, key, rows in sources for row in rows],
-    )
+    encoder, questions = folder_encoder(spark, awkward_dir), brute_force.asked(awkward_dir)
+    as_chunks = embed(spark, encoder, [question["query_text"] for question in questions])
+    as_questions = encoder.embed(prepared_questions(spark, awkward_dir), "query_text").dropDuplicates(["query_id"])
+    expected = [brute_force.pick(question, "query_id", "embedding") for question in questions]
+    assert_same_rows(rows_of(as_questions.select("query_id", "embedding")), expected)
+    assert np.allclose(as_chunks, [question["embedding"] for question in questions], rtol=0, atol=2e-7)
 
 
 def test_an_onnx_model_pools_over_every_window_of_a_long_text(spark, tmp_path):
