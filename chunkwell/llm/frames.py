@@ -75,10 +75,12 @@ def with_offsets(frame: DataFrame, order: Sequence[str], **amounts: Column) -> D
     ranged = cut_lineage(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     bases = {f"_{name}_base": sum_before(F.col(name), Window.orderBy("_range")) for name in amounts}
-    based = lookup(ranged, cut_lineage(totals.withColumns(bases).drop(*amounts)), ["_range"], spread_by=order)
+    starts = cut_lineage(totals.withColumns(bases).drop(*amounts))
+    last_range = starts.agg(F.max("_range")).first()[0] or 0
+    based = lookup(ranged, starts, ["_range"], spread_by=order)
     within = Window.partitionBy("_range").orderBy(*order)
     offsets = {name: F.col(f"_{name}_base") + sum_before(amount, within) for name, amount in amounts.items()}
-    return based.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range").withColumns(offsets).drop(*bases)
+    return based.repartitionById(last_range + 1, "_range").withColumns(offsets).drop(*bases)
 
 
 def sum_before(amount: Column, order: WindowSpec) -> Column:

@@ -33,8 +33,11 @@ def check_shards(rows, group_of, shards):
     return sorted(loads.values())
 
 
-def test_the_sample_is_cut_optimally_without_python(spark, sample_dir):
-    texts, shards = sample_texts(sample_dir), balanced_shards(spark, sample_dir)
+def test_the_sample_is_cut_optimally_without_python(spark, sample_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        for way_out in ("rdd", "toArrow", "toPandas", "mapInArrow", "mapInPandas"):
+            patch.setattr(type(spark.range(0)), way_out, None)
+        texts, shards = sample_texts(sample_dir), balanced_shards(spark, sample_dir)
     rows = rows_of(shards)
     assert {row["doc_id"]: (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) for row in rows} == {
         doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in texts.items()
