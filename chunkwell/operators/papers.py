@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.operators.components import connected_components
@@ -27,21 +27,33 @@ def papers_as_records(papers: DataFrame) -> DataFrame:
 def nearest_papers(papers: DataFrame, k: int = TOP_K, dimension: int = DIMENSION) -> DataFrame:
     """For every paper the ``k`` nearest other papers of its collection, copies of it included.
 
-    Being exact, the work grows with the square of a collection, though it is spread over bounded
-    tiles. For a huge one, take the ``neighbours`` of an index over ``papers_as_records``.
+    Equal vectors are searched for once, and as ties go to the lesser id, only their first ``k + 1``
+    papers are candidates. So copies cost next to nothing. Being exact, the work still grows with the
+    square of a collection's distinct vectors, though it is spread over bounded tiles. For a huge one,
+    take the ``neighbours`` of an index over ``papers_as_records``.
     """
+    vector = ["collection_name", "_vector"]
+    keyed = papers.withColumn("_vector", F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
+    copy = F.row_number().over(Window.partitionBy(*vector).orderBy("doc_id"))
+    foremost = cut_lineage(keyed.withColumn("_copy", copy).where(F.col("_copy") <= k + 1))
     hits = nearest(
-        papers,
-        papers.withColumnRenamed("doc_id", "related_doc_id"),
-        query_key=PAPER_KEY,
+        foremost.where("_copy = 1").select(*vector, "embedding"),
+        foremost.select("collection_name", F.col("doc_id").alias("related_doc_id"), "embedding"),
+        query_key=vector,
         record_key=["related_doc_id"],
         scope=["collection_name"],
-        k=k,
-        unlike=("doc_id", "related_doc_id"),
+        k=k + 1,
         dimension=dimension,
         may_broadcast=False,
     )
-    return hits.select(*PAPER_KEY, "rank", "related_doc_id", "distance")
+    ranking = F.sort_array(F.collect_list(F.struct("distance", "related_doc_id"))).alias("_hits")
+    rankings = cut_lineage(hits.groupBy(*vector).agg(ranking))
+    others = F.slice(F.filter("_hits", lambda hit: hit["related_doc_id"] != F.col("doc_id")), 1, k)
+    return (
+        lookup(keyed.select(*vector, "doc_id"), rankings, vector, spread_by=["doc_id"])
+        .select(*PAPER_KEY, F.posexplode(others))
+        .select(*PAPER_KEY, (F.col("pos") + 1).cast("long").alias("rank"), "col.related_doc_id", "col.distance")
+    )
 
 
 def group_into_themes(papers: DataFrame, related: DataFrame, radius: float = CLOSE_DISTANCE) -> DataFrame:
