@@ -85,13 +85,14 @@ class CollectionStore:
         """Add records, or wholly replace those with the same collection and id; return them as written.
 
         ``records`` must hold each id once per collection. Missing collections are created by the write.
-        A note on an ``unfinished_load`` is committed together with the records.
+        A note on an ``unfinished_load`` is committed together with the records. Each file is sorted by
+        collection, so that a scan for one skips most pages, and a search meets its records side by side.
         """
         properties = {"metric": METRIC, "unfinished_load": unfinished_load, "revision": self.revision() + 1}
         if encoder_name is not None:
             self.check_encoder(encoder_name)
             properties["encoder"] = encoder_name
-        return self._records.upsert(records, **properties)
+        return self._records.upsert(records.sortWithinPartitions("collection_name"), **properties)
 
     def revision(self) -> int:
         """How many writes have changed the records."""

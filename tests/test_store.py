@@ -99,6 +99,13 @@ def test_collections_persist_under_any_name_even_when_empty(spark, store):
     assert tuples_of(later.collections()) == [(name, "cosine", 0) for name in sorted(names)]
 
 
+def test_every_written_file_is_sorted_by_collection(spark, store, tmp_path):
+    scattered = spark.range(300, numPartitions=2).selectExpr("string(id % 7) collection_name", "string(id) id")
+    store.upsert(scattered)
+    files = [pq.read_table(file)["collection_name"].to_pylist() for file in tmp_path.glob("store/records/*/*.parquet")]
+    assert [len(names) for names in files] == [150, 150] and all(names == sorted(names) for names in files)
+
+
 def test_a_load_replaces_by_id_deletes_nothing_and_can_be_repeated(store, tmp_path):
     old = chunk_file(tmp_path / "old", doc_id=list("aaab"), text_chunk=["old1", "old2", "old3", "keep"])
     new = chunk_file(tmp_path / "new", doc_id=list("aaca"), chunk_id=[1, 2, 1, 1], text_chunk=["lost", "2", "add", "1"])
