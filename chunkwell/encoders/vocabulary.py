@@ -36,7 +36,10 @@ class VocabularyEncoder:
     @cached_property
     def name(self) -> str:
         """Holds a digest of all tokens and weights, whatever their order, so that a store can tell models apart."""
-        digest = self.entries().agg(F.bit_xor(F.xxhash64("token", "weights"))).first()[0] or 0
+        if self._fetched is None:
+            digest = self.entries().agg(F.bit_xor(_entry_hash())).first()[0] or 0
+        else:
+            digest = int(np.bitwise_xor.reduce(self._fetched["hash"].to_numpy()))
         return f"vocabulary-{self.dimension}-{digest % (1 << 64):016x}"
 
     def entries(self) -> DataFrame:
@@ -54,13 +57,18 @@ class VocabularyEncoder:
             return self._embed_by_join(frame, text)
         return frame.withColumn("_encoded", self._encode(text, batch_size)).select(*frame.columns, "_encoded.*")
 
+    @cached_property
+    def _fetched(self) -> pa.Table | None:
+        """The usable entries with their hashes, if the model is small. One scan serves the name and the broadcast."""
+        entries = collect_if_small(self._vocabulary.withColumn("hash", _entry_hash()), self.dimension)
+        return None if entries is None else entries.take(usable_rows(entries["weights"], self.dimension)[0])
+
     @cached_property
     def _shared_model(self) -> Broadcast | None:
-        entries = collect_if_small(self._vocabulary, self.dimension)
-        if entries is None:
+        if self._fetched is None:
             return None
-        positions, weights = usable_rows(entries["weights"], self.dimension)
-        rows = {token: row for row, token in enumerate(entries["token"].take(positions).to_pylist())}
+        weights = usable_rows(self._fetched["weights"], self.dimension)[1]
+        rows = {token: row for row, token in enumerate(self._fetched["token"].to_pylist())}
         return self._vocabulary.sparkSession.sparkContext.broadcast((rows, weights))
 
     def _encode(self, text: str, batch_size: int) -> Column:
@@ -106,6 +114,10 @@ class VocabularyEncoder:
         )
 
 
+def _entry_hash() -> Column:
+    return F.xxhash64("token", "weights")
+
+
 def _sum_rows(weights: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Add up rows of the model in its own order, so that not even rounding depends on word order or batch."""
     rows, uses = np.unique(used, return_counts=True)

@@ -71,14 +71,18 @@ def running_total(
     )
 
 
-def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str], after: int | None = None) -> DataFrame:
+def number_rows(
+    frame: DataFrame, name: str, position: str, keys: Sequence[str], after: int | None = None, span: int | None = None
+) -> DataFrame:
     """Number the rows of each key from 1 in the order of a unique integer ``position``.
 
     No task gets more than a bounded share of a key, however wide the gaps between positions are.
     With ``after``, only the rows beyond that position are returned; earlier ones are merely counted.
+    A ``span`` that no two positions are farther apart than saves the pass that would measure it.
     """
-    low, high = frame.agg(F.min(position), F.max(position)).first()
-    spanned_bits = 0 if low is None else (high - low).bit_length()
+    if span is None:
+        low, high = frame.agg(F.min(position), F.max(position)).first()
+        span = 0 if low is None else high - low
     numbered = running_total(
         frame,
         name,
@@ -87,7 +91,7 @@ def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str],
         order=[position],
         slices=slice_of(position),
         from_slice=None if after is None else after >> SLICE_BITS,
-        levels=max(math.ceil((spanned_bits - SLICE_BITS) / LEVEL_BITS), 1),
+        levels=max(math.ceil((span.bit_length() - SLICE_BITS) / LEVEL_BITS), 1),
     )
     return numbered if after is None else numbered.where(F.col(position) > after)
 

@@ -7,6 +7,7 @@ coerced; ids that it lacks are derived. Which is which is decided from its colum
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ class StagingError(ValueError):
         self.problem = problem
 
 
+class Extent(NamedTuple):
+    """How many ``rows`` a table has, and a ``span`` that no two of their positions are farther apart than."""
+
+    rows: int
+    span: int
+
+
 def schema_problem(columns: Sequence[str]) -> str | None:
     """What rules out any table with these columns, if anything."""
     if "text_chunk" not in columns:
@@ -62,28 +70,30 @@ def gravest_problem(columns: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(F.bool_or(failed), problem) for problem, failed in row_checks(columns).items()))
 
 
-def validate(chunks: DataFrame, position: str | None = None) -> int:
-    """Raise ``StagingError`` unless every row can be identified; return the number of rows.
+def validate(chunks: DataFrame, position: str | None = None) -> Extent:
+    """Raise ``StagingError`` unless every row can be identified, and measure the table on the way.
 
     The pass reads only the id columns and the ``position`` column, if the order is given by one.
+    Without one, the rows are taken to be counted through.
     """
     if problem := schema_problem(chunks.columns):
         raise StagingError(problem)
-    totals = chunks.agg(F.count("*"), F.count(position or "*"), gravest_problem(chunks.columns))
-    row_count, placed, problem = totals.first()
+    place = F.col(position) if position else F.lit(0)
+    totals = chunks.agg(F.count("*"), F.count(place), F.min(place), F.max(place), gravest_problem(chunks.columns))
+    row_count, placed, low, high, problem = totals.first()
     if problem or placed < row_count:
         raise StagingError(problem or "null_position")
-    return row_count
+    return Extent(row_count, high - low if position and row_count else row_count)
 
 
 def assign_ids(
-    chunks: DataFrame, position: str | None = None, within: Sequence[str] = (), skip: int = 0
+    chunks: DataFrame, position: str | None = None, within: Sequence[str] = (), skip: int = 0, span: int | None = None
 ) -> DataFrame:
     """The staging view: the same rows with ``id``, ``doc_id``, ``chunk_id`` and non-null ``text_chunk``.
 
     Missing chunk numbers count a document's rows from 1 in the order of ``position``, a unique
     integer column, afresh for each value of the ``within`` columns. The first ``skip`` rows in that
-    order keep their numbers but are left out.
+    order keep their numbers but are left out. The ``span`` from ``validate`` saves a pass.
     """
     after = nth_smallest(chunks, position, skip) if skip else None
     supplied = set(chunks.columns)
@@ -101,7 +111,7 @@ def assign_ids(
     elif position is None:
         raise ValueError("rows without a chunk_id need a position column to be numbered by")
     else:
-        staged = number_rows(staged, "chunk_id", position, [*within, "doc_id"], after)
+        staged = number_rows(staged, "chunk_id", position, [*within, "doc_id"], after, span)
     return staged.withColumn("id", record_id(F.col("doc_id"), F.col("chunk_id")))
 
 

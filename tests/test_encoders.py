@@ -79,14 +79,15 @@ def test_every_path_knows_the_same_letters(spark, cramped):
     assert vocabulary_coverage(records, spark.createDataFrame(model)).first().blind_records == 3
 
 
-def test_a_store_tells_vocabularies_apart_whatever_their_order(spark, tmp_path):
-    def name(tokens, weights):
+def test_a_store_tells_vocabularies_apart_whatever_their_order_and_size(spark, cramped, tmp_path):
+    def name(tokens, weights, session=spark):
         model = pa.table({"token": list(tokens), "weights": pa.array(weights, samples.VECTOR)})
-        return VocabularyEncoder(spark.createDataFrame(model), 1).name
+        return VocabularyEncoder(session.createDataFrame(model), 1).name
 
     store = CollectionStore(spark, str(tmp_path))
     store.upsert(store.records(), name("ab", [[1], [2]]))
-    store.check_encoder(name("ba", [[2], [1]]))
+    for session in (spark, cramped):
+        store.check_encoder(name("bca", [[2], [float("nan")], [1]], session))
     with pytest.raises(EncoderMismatch):
         store.check_encoder(name("ab", [[2], [1]]))
 

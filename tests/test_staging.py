@@ -62,7 +62,8 @@ def test_tables_that_cannot_be_identified_are_refused(spark, columns, problem):
 
 def test_supplied_document_ids_become_strings_and_need_no_path(spark):
     supplied = chunks(spark, doc_id=[7, 8, 7], text_chunk=["a", None, "c"])
-    assert validate(supplied) == 3
+    assert (validate(supplied), validate(supplied, "row_no")) == ((3, 3), (3, 2))
+    assert validate(supplied.where("false"), "row_no") == (0, 0)
     assert tuples_of(assign_ids(supplied, "row_no"), "id", "doc_id", "text_chunk", "source_path") == [
         ("7:1", "7", "a", None),
         ("7:2", "7", "c", None),
