@@ -17,9 +17,10 @@ from chunkwell.operators.cells import (
     with_main_papers,
     without_surplus_copies,
 )
-from chunkwell.operators.centres import train_centres
+from chunkwell.operators.centres import crowded_cells, train_centres, with_parts
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.operators.nearest import nearest
+from chunkwell.operators.skew import lookup
 from chunkwell.runtime import Limit, broadcast_if_small, cut_lineage
 from chunkwell.settings import DIMENSION, RECORD_KEY, TOP_K
 from chunkwell.sources.files import literal_path
@@ -79,10 +80,7 @@ class VectorIndex:
         A collection that is new to the index gets cells of its own, trained on these records.
         """
         scope, vectors = self._scope(), _vectors(records, self._settings()["keep"])
-        cells, former = self.cells(), self.entries()
-        names = vectors.select("collection_name").distinct().limit(MOST_PRUNING_VALUES + 1).collect()
-        if len(names) <= MOST_PRUNING_VALUES:
-            former = former.where(F.col("collection_name").isin([name for (name,) in names]))
+        cells, former = self.cells(), _pruned(self.entries(), vectors, ["collection_name"])
         if scope:
             unseen = vectors.join(broadcast_if_small(cells.select(*scope)), scope, "anti")
             if not unseen.isEmpty():
@@ -97,6 +95,22 @@ class VectorIndex:
         filed = assign_cells(vectors, cells, scope, self.dimension).unionByName(withdrawn, allowMissingColumns=True)
         self._entries.upsert(_in_cell_order(filed, scope), describe, revision=revision)
 
+    def split_crowded_cells(self) -> None:
+        """Replace each cell that upserts have crowded by several of the usual size. Only its entries are refiled."""
+        scope, cells = self._scope(), self.cells()
+        cell, crowded = [*scope, "cell"], crowded_cells(cells, scope)
+        if crowded.isEmpty():
+            return
+        crowded = cut_lineage(crowded)
+        members = cut_lineage(lookup(_pruned(self.entries(), crowded, cell), crowded, cell, spread_by=["id"]))
+        cells = cut_lineage(with_parts(cells, members, scope, self.dimension).join(crowded, cell, "anti"))
+
+        def describe(written: DataFrame) -> dict:
+            return self._write_cells(resize_cells(cells, scope, written, None))
+
+        filed = assign_cells(members.drop("cell", "_cells"), cells, scope, self.dimension)
+        self._entries.upsert(_in_cell_order(filed, scope), describe)
+
     def revision(self) -> int | None:
         """The ``revision`` that the last build or upsert was given, or None before the first."""
         return self._entries.properties().get("revision")
@@ -231,6 +245,14 @@ def _vectors(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return records.select(*RECORD_KEY, "metadata.doc_id", *keep, "embedding")
 
 
+def _pruned(entries: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
+    """Let the scan skip what a join to ``wanted`` on these columns would drop, if they have few enough values."""
+    values = wanted.select(*columns).distinct().limit(MOST_PRUNING_VALUES + 1).collect()
+    for name in columns if len(values) <= MOST_PRUNING_VALUES else []:
+        entries = entries.where(F.col(name).isin([*{row[name] for row in values}]))
+    return entries
+
+
 def _in_cell_order(entries: DataFrame, scope: list[str]) -> DataFrame:
     """Bring each cell's entries together. Rebalancing splits a cell that is too large for one task."""
     return entries.hint("rebalance", *scope, "cell").sortWithinPartitions(*scope, "cell")

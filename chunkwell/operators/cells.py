@@ -44,13 +44,14 @@ def assign_cells(
 
 
 def resize_cells(cells: DataFrame, scope: Sequence[str], added: DataFrame, removed: DataFrame | None) -> DataFrame:
-    """Bring each ``cell_size`` up to date from just the entries that came and went."""
+    """Bring each ``cell_size`` up to date from just the entries that came and went, keeping its ``first_size``."""
     cell = [*scope, "cell"]
     moves = added.select(*cell, F.lit(1).alias("_change"))
     moves = moves if removed is None else moves.union(removed.select(*cell, F.lit(-1)))
     changed = cells.join(moves.groupBy(*cell).agg(F.sum("_change").alias("_change")), cell, "left")
     size = F.coalesce("cell_size", F.lit(0)) + F.coalesce("_change", F.lit(0))
-    return changed.select(*cell, "embedding", size.alias("cell_size"))
+    first_size = F.coalesce("first_size", size) if "first_size" in cells.columns else size
+    return changed.select(*cell, "embedding", size.alias("cell_size"), first_size.alias("first_size"))
 
 
 def with_main_papers(cells: DataFrame, entries: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -39,6 +39,9 @@ MERGED_SUMMARIES = 8
 FITTING_PASSES = 12
 SEED_TRIALS = 4
 
+# A cell is crowded once it holds as many records as this many usual cells of its scope.
+CROWDED_CELLS = 4
+
 
 def usual_cells(records: int) -> int:
     """The number of cells for a scope of any size. It balances the cost of routing against that of scoring."""
@@ -52,8 +55,40 @@ def train_centres(
 
     There are fewer only where records lack different directions.
     """
-    region, finished = [*scope, "_region"], []
     members = records.select(*scope, F.lit(0).cast("long").alias("_region"), "embedding")
+    return _divide(members, scope, dimension, cells)
+
+
+def crowded_cells(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each ``cell`` that has outgrown its scope's usual size, with the ``_cells`` that it is to become.
+
+    It must also have doubled since it was made. So a mass of copies, which nothing can split, is seldom tried.
+    """
+    size = F.col("cell_size")
+    usual_size = 2 * F.sqrt(F.sum(size).over(Window.partitionBy(*scope)))
+    sized = cells.withColumn("_cells", F.floor(F.try_divide(size, usual_size)))
+    crowded = (F.col("_cells") >= CROWDED_CELLS) & (size >= 2 * F.col("first_size"))
+    return sized.where(crowded).select(*scope, "cell", "_cells")
+
+
+def with_parts(cells: DataFrame, members: DataFrame, scope: Sequence[str], dimension: int = DIMENSION) -> DataFrame:
+    """Add, under unused numbers, the centres of the ``_cells`` parts into which each ``cell`` of ``members`` falls."""
+    regions = members.select(*scope, F.col("cell").alias("_region"), "_cells", "embedding")
+    both = cells.unionByName(_divide(regions, scope, dimension, usual_cells), allowMissingColumns=True)
+    is_new = F.col("cell_size").isNull()
+    first_unused = F.max(F.when(~is_new, F.col("cell"))).over(Window.partitionBy(*scope)) + 1
+    return both.withColumn("cell", F.col("cell") + F.when(is_new, first_unused).otherwise(0))
+
+
+def number_cells(centres: DataFrame, scope: Sequence[str], *order: str) -> DataFrame:
+    """The centres with ``cell`` counting from 0 in each scope."""
+    number = F.row_number().over(Window.partitionBy(*scope).orderBy(*order)) - 1
+    return centres.select(*scope, number.cast("long").alias("cell"), "embedding")
+
+
+def _divide(members: DataFrame, scope: Sequence[str], dimension: int, cells: Callable[[int], int]) -> DataFrame:
+    """Split each ``_region`` level by level, into its ``_cells`` if the members name them, else by its size."""
+    region, finished = [*scope, "_region"], []
     while True:
         parts = cut_lineage(_split(_summarize(members, region, dimension), region, dimension, cells))
         finished.append(parts.where("_cells = 1"))
@@ -66,12 +101,6 @@ def train_centres(
         members = cut_lineage(deeper.select(*scope, F.col("cell").alias("_region"), "_cells", "embedding"))
 
 
-def number_cells(centres: DataFrame, scope: Sequence[str], *order: str) -> DataFrame:
-    """The centres with ``cell`` counting from 0 in each scope."""
-    number = F.row_number().over(Window.partitionBy(*scope).orderBy(*order)) - 1
-    return centres.select(*scope, number.cast("long").alias("cell"), "embedding")
-
-
 def _summarize(members: DataFrame, region: list[str], dimension: int) -> DataFrame:
     """Few enough points per region for one task: each the sum of ``_weight`` unit vectors."""
     keys, size = members.drop("embedding").columns, SUMMARY_POINTS

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -109,6 +111,43 @@ def test_an_upsert_moves_entries_without_touching_the_others(spark, records, tmp
     assert len(hits[3,]) == 5
 
 
+@pytest.mark.parametrize("per_collection", [False, True])
+def test_a_crowded_cell_is_split_and_the_others_stay(spark, queries, tmp_path, monkeypatch, per_collection):
+    even = [record("c", "even", n, near(n % 20, n + 1)) for n in range(1_600)]
+    crowd = [record("c", "crowd", n, near(3, 2_000 + n)) for n in range(800)]
+    index = VectorIndex(spark, str(tmp_path), WIDTH)
+    index.build(samples.frame(spark, "stored_records", even), per_collection=per_collection)
+    index.upsert(samples.frame(spark, "stored_records", crowd))
+    before = dict(tuples_of(index.entries(), "id", "cell"))
+    if per_collection:
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
+            patch.setattr(Location, "publish", crash)
+            index.split_crowded_cells()
+        assert dict(tuples_of(index.entries(), "id", "cell")) == before
+
+    index.split_crowded_cells()
+    after = dict(tuples_of(index.entries(), "id", "cell"))
+    assert after.keys() == before.keys()
+    assert all((after[key] == cell) != (cell == before["crowd:0"]) for key, cell in before.items())
+    sizes = tuples_of(index.cells().where("cell_size > 0"), "cell", "cell_size")
+    assert sizes == sorted(Counter(after.values()).items()) and max(size for _, size in sizes) < 300
+    asked = queries.withColumn("collection_name", F.lit("c")) if per_collection else queries
+    found, exact = (tuples_of(index.search(asked, ["vector_id"], margin=wide), "vector_id", "id") for wide in (None, 2))
+    assert_mostly([hit in found for hit in exact if hit[0] % 20 == 3])
+
+
+def test_a_mass_of_copies_is_not_refiled_by_every_upsert(spark, tmp_path, monkeypatch):
+    def copies(numbers):
+        return samples.frame(spark, "stored_records", [record("c", "copy", n, near(0, 1)) for n in numbers])
+
+    index = VectorIndex(spark, str(tmp_path), WIDTH).build(copies(range(3)))
+    for numbers in (range(300), range(300, 400)):
+        index.upsert(copies(numbers))
+        index.split_crowded_cells()
+        monkeypatch.setattr("chunkwell.jobs.index.with_parts", crash)
+    assert tuples_of(index.cells(), "cell_size", "first_size") == [(400, 300)]
+
+
 def test_a_missing_or_mismatched_index_is_refused_and_a_crash_leaves_the_old_one(
     spark, records, queries, tmp_path, monkeypatch
 ):
