@@ -23,9 +23,22 @@ HISTOGRAM_BITS = 10
 HOTTEST_KEYS = 10_000
 
 
+def exact_column(name: str) -> Column:
+    """The column of this very name, whose dots and backticks are then no syntax."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, with as many underscores before it as keep it apart from all columns of the ``frames``."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def latest(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``version`` for each key, chosen before the shuffle as well."""
-    others = [name for name in frame.columns if name not in keys]
+    others = [exact_column(name) for name in frame.columns if name not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*version)).alias("_winner")
     return frame.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
 
@@ -125,23 +138,24 @@ def salted_join(
     is copied to each part. ``rows`` is read twice, so cut its lineage if it is costly.
     """
     per_task = Limit.TASK_ROWS.of(rows.sparkSession)
+    key, n_parts, salt = (unused_name(name, rows, table) for name in ("_key", "_parts", "_salt"))
     key_hash = F.xxhash64(*on)
     hot = F.broadcast(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / per_task).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), "_key")
+        rows.groupBy(key_hash.alias(key))
+        .agg(F.ceil(F.count("*") / per_task).alias(n_parts))
+        .where(F.col(n_parts) > 1)
+        .orderBy(F.desc(n_parts), key)
         .limit(HOTTEST_KEYS)
     )
-    parts = F.coalesce("_parts", F.lit(1))
+    parts = F.coalesce(n_parts, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.withColumn("_key", key_hash).join(hot, "_key", "left").withColumn("_salt", salt)
+    def salted(side: DataFrame, part: Column) -> DataFrame:
+        return side.withColumn(key, key_hash).join(hot, key, "left").withColumn(salt, part).drop(key, n_parts)
 
     key_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in on}
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), parts)).drop("_key", "_parts")
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), parts))
     copied = salted(table.withColumns(key_types), F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.join(copied.drop("_key", "_parts"), [*on, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*on, salt], how).drop(salt)
 
 
 def lookup(

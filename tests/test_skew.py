@@ -89,3 +89,13 @@ def test_components_follow_long_chains_and_stay_within_their_graph(spark, edges_
     found = labels.groupBy("graph", "component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     expected = [("g", chain), ("g", star), ("other", [chain[0], star[0]]), ("other", ["x", "y"])]
     assert tuples_of(found, "graph", "nodes") == sorted((graph, sorted(members)) for graph, members in expected)
+
+
+def test_columns_of_any_name_pass_through(cramped):
+    names = ["_key", "_Parts", "_salt", "_winner", "meta.url", "a`b"]
+    rows = cramped.range(30).select("id", F.expr("id DIV 30 AS key"), *(F.col("id").alias(name) for name in names))
+    table = cramped.range(1).select(F.col("id").alias("key"), F.lit("found").alias("__key"))
+    joined = salted_join(rows, table, ["key"], spread_by=["id"])
+    assert sorted(joined.columns) == sorted([*rows.columns, "__key"]) and joined.count() == 30
+    newest = latest(joined, ["key"], ["id"]).first().asDict()
+    assert newest == {"key": 0, "__key": "found"} | dict.fromkeys(["id", *names], 29)
