@@ -9,7 +9,7 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. All operators
 * A null text is an empty text, and texts are read whole, however long they are.
 * Operators that only add columns (language, quality, HTML) answer every row on its own.
 * The others name rows by their id. They ignore rows without one, and of the rows that share an id
-  they take one: that with the greatest text or vector.
+  they take one: that with the greatest text or vector, or if that ties the greatest hash.
 * Other columns never affect a result. One with the name of an output column is replaced.
 * An empty table gives an empty result with the usual columns.
 """

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chunkwell.operators.skew import HOTTEST_KEYS, latest, lookup
+from chunkwell.operators.skew import HOTTEST_KEYS, latest, lookup, unused_name
 from chunkwell.runtime import cut_lineage
 
 # A key with more rows than this counts as hot.
@@ -29,13 +29,17 @@ def limit_batch_bytes(frame: DataFrame) -> None:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out the rows without a ``key``, and of those that share one keep the greatest ``content``.
 
-    Only the ids are shuffled, and the rows whose id is really repeated.
+    If that ties, a hash of the whole row decides, so a retried task keeps the same one. Only the ids
+    are shuffled, and the rows whose id is really repeated.
     """
     named = rows.where(F.col(key).isNotNull())
     repeated = cut_lineage(named.groupBy(key).count().where("count > 1").select(key).repartition(cores(rows)))
     if not repeated.count():
         return named
-    contested = latest(lookup(named, repeated, [key], "semi", spread_by=[content]), [key], [content])
+    draw = unused_name("_draw", rows)
+    rivals = lookup(named, repeated, [key], "semi", spread_by=[content])
+    drawn = rivals.withColumn(draw, F.xxhash64(F.to_json(F.struct("*"))))
+    contested = latest(drawn, [key], [content, draw]).drop(draw)
     single = lookup(named, repeated, [key], "anti", spread_by=[content])
     return single.unionByName(contested).to(rows.schema.toNullable())
 

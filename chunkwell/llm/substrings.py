@@ -33,6 +33,7 @@ from chunkwell.llm.kernels.arrays import (
 )
 from chunkwell.llm.kernels.winnowing import earlier_sites, extend, winnow
 from chunkwell.llm.kernels.words import gram_hashes, is_visible, split_words, word_bounds
+from chunkwell.operators.skew import unused_name
 from chunkwell.runtime import broadcast_if_small, cut_lineage, scratch_table
 
 WINDOW_WORDS = 50
@@ -59,7 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, crowded_sites: i
 
 def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents as ``remove_repeats`` cuts them, less those that lose every word. No column is added."""
-    name = "_" * max(map(len, docs.columns)) + "outcome"
+    name = unused_name("_outcome", docs)
     outcome = F.col(name)
     emptied = (outcome["n_words"] > 0) & (outcome["n_removed"] == outcome["n_words"])
     return _with_outcome(docs, name, window, CROWDED_SITES).where(~emptied).drop(name)

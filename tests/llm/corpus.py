@@ -28,7 +28,10 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "label score start end rank shard slot group size repeats n_words margin count n_rows block _range"
+CLASHING = (
+    "label score start end rank shard slot group size repeats n_words margin count n_rows block "
+    "_range _key _parts _salt _draw _winner _outcome"
+)
 
 
 def prose(seed: int, words: int) -> list[str]:

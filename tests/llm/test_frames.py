@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from chunkwell.llm.frames import join_totals, one_row_per_id, sample_per_label, with_offsets
+from chunkwell.runtime import cut_lineage
 from tests.comparing import tuples_of
 from tests.llm.corpus import frame_of
 
@@ -10,6 +11,15 @@ def test_one_row_stands_for_each_id(cramped):
     assert tuples_of(one_row_per_id(rows.select("text", "doc_id")), "doc_id", "text") == [(1, "b"), (2, None), (3, "d")]
 
 
+def test_rows_that_differ_only_in_other_columns_have_one_winner_in_any_order(cramped):
+    others = [F.create_map(F.lit("n"), "id").alias("meta.tags"), F.col("id").alias("a`b")]
+    rows = cramped.range(9, numPartitions=1).select(F.lit(1).alias("doc_id"), F.lit("same").alias("text"), *others)
+    forward, backward = (rows.sortWithinPartitions("`a``b`", ascending=rising) for rising in (True, False))
+    kept = one_row_per_id(cut_lineage(forward))
+    assert kept.columns == rows.columns and kept.count() == 1
+    assert kept.collect() == one_row_per_id(cut_lineage(backward)).collect()
+
+
 def test_offsets_are_running_sums_even_if_one_key_leads_most_rows(cramped):
     rows = cramped.range(500).withColumn("key", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id")))
     summed = with_offsets(rows, ["key", "id"], rank=F.lit(1), before=F.col("id"))
