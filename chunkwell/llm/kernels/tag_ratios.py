@@ -1,172 +1,65 @@
 """The main text of one HTML page, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-The parser's events are cut into lines, one per block of text. Each line's ratio of text to tags is
-smoothed with a Gaussian, and two-means clustering sets the threshold for content. The content lines
-choose the element that is the main region, so that short paragraphs and headings in it stay too.
+Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering sets the
+threshold for content. The content lines choose the element that is the main region, so that short
+paragraphs and headings in it stay too.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
-# HTML elements that break a line, that have no content, that hold regions, and whose text nobody sees.
-CONTAINERS = frozenset("html body main article section div td center form header footer nav aside".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BLOCKS = CONTAINERS | HEADINGS | frozenset(
-    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr legend li menu "
-    "ol p pre summary table tbody tfoot th thead tr ul".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("title script style noscript template svg iframe object canvas button select textarea".split())
-CLOSED_BY_NEXT = frozenset("a dd dt li td th tr".split())
-
-# Elements, roles, and words in a class or id, by which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search "
-    "header masthead banner footer contentinfo copyright sidebar complementary widget related share social "
-    "notice alert cookie cookies consent modal popup dialog newsletter subscribe signup login "
-    "ad ads advert adverts advertisement promo sponsor sponsored comment comments reply replies".split()
-)
+from chunkwell.llm.kernels.html_lines import FURNITURE_CAPTION, HEADINGS, Element, Line, read_lines
 
 SMOOTHING_LINES = 1.5
 
+# A line counts as links, or as furniture, if over this share of its text is.
+MOST_OF_LINE = 0.6
+
 # A content line counts for the elements around it, each time this much less. Marked articles count more.
 OUTWARD_DECAY = 0.6
 OUTWARD_LEVELS = 4
 ARTICLE_BONUS = 8.0
 
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
-
-
-@dataclass(eq=False)
-class Element:
-    tag: str
-    kind: str = ""
-    parent: Element | None = None
-    container: Element | None = None
-    furniture: bool = False
-    unseen: bool = False
-    first_line: int = 0
-    last_line: int | None = None
-
-    @property
-    def lines(self) -> slice:
-        return slice(self.first_line, self.last_line)
-
-
-@dataclass
-class Line:
-    """A block of text, the tags since the one before, and the innermost container that it lies in."""
-
-    parts: list[str] = field(default_factory=list)
-    text: str = ""
-    tags: int = 0
-    linked_chars: int = 0
-    heading: str = ""
-    container: Element | None = None
-
-
-class LineReader(HTMLParser):
-    """Turns the stream of tags and text into lines, and notes which lines each element spans."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.lines: list[Line] = []
-        self.elements = [Element("")]
-        self._innermost = self.elements[0].container = self.elements[0]
-        self._line = Line()
-        self._open: Counter[str] = Counter()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-            if tag != "br" and self._open["p"] and not self._innermost.unseen:
-                self._close("p")
-        if tag in CLOSED_BY_NEXT and self._innermost.tag == tag:
-            self._close(tag)
-        self._line.tags += 1
-        if tag in VOID:
-            return
-        parent, given = self._innermost, {name: value or "" for name, value in attrs}
-        names = _NAME_WORDS.findall(f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}")
-        furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(map(str.lower, names))
-        furniture = furniture and tag not in ("html", "body", "main") and not self._open["pre"]
-        hidden = tag in UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
-        unseen = parent.unseen or hidden or (furniture and tag in ("span", "a"))
-        element = Element(tag, given.get("class", ""), parent, parent.container, furniture, unseen, len(self.lines))
-        if tag in CONTAINERS:
-            element.container = element
-        self.elements.append(element)
-        self._innermost = element
-        self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-        self._line.tags += 1
-        if self._open[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self._innermost.unseen:
-            self._line.parts.append(data)
-            self._line.linked_chars += len(" ".join(data.split())) if self._open["a"] else 0
-
-    def close(self) -> None:
-        super().close()
-        self._innermost.unseen = False
-        self._end_line()
-
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed, self._innermost.last_line = self._innermost.tag, len(self.lines)
-            self._open[closed] -= 1
-            self._innermost = self._innermost.parent
-
-    def _end_line(self) -> None:
-        line = self._line
-        line.text, line.parts = " ".join("".join(line.parts).split()), []
-        if line.text:
-            line.heading = min(filter(self._open.get, HEADINGS), default="")
-            line.container = self._innermost.container
-            self.lines.append(line)
-            self._line = Line()
+
+class Profile(NamedTuple):
+    """For each line, its characters outside links, and whether it is links, any heading or a top one."""
+
+    own_chars: np.ndarray
+    links: np.ndarray
+    heading: np.ndarray
+    headline: np.ndarray
 
 
 def main_text(html: str | None) -> str:
     """The blocks of the page's article in their order, one to a line."""
-    reader = LineReader()
-    # The parser raises on huge character numbers, and on marked sections, which browsers take for comments.
-    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html or "").replace("<![", "<! ["))
-    reader.close()
-    if not (lines := reader.lines):
+    lines, elements = read_lines(html or "")
+    if not lines:
         return ""
-    chars, linked, tags = np.array([(len(line.text), line.linked_chars, line.tags) for line in lines]).T
-    heading, headline = np.array([(bool(line.heading), line.heading == "h1") for line in lines]).T
-    eligible = ~_furniture_lines(reader.elements, chars - linked, heading, headline)
-    links = (linked > 0.6 * chars) & ~heading
+    counts = [(len(line.text), line.linked_chars, line.furniture_chars, line.tags) for line in lines]
+    marks = [(line.sentence, bool(line.heading), line.heading == "h1") for line in lines]
+    (chars, linked, marked, tags), (sentence, heading, headline) = np.array(counts).T, np.array(marks).T
+    links = (linked > MOST_OF_LINE * chars) & ~heading
+    eligible = ~_furniture_lines(lines, elements, Profile(chars - linked, links, heading, headline))
+    eligible &= (marked <= MOST_OF_LINE * chars) | sentence | heading
+    headline &= eligible
     own_chars = np.where(eligible & ~links, chars, 0)
     ratios = np.log1p(own_chars / np.maximum(tags, 1))
     smoothed = smooth(ratios)
-    content = (np.maximum(ratios, smoothed) >= threshold(smoothed)) & (own_chars > 0)
-    if not content.any():
+    weights = own_chars * (np.maximum(ratios, smoothed) >= threshold(smoothed))
+    if not weights.any():
         return ""
+    region = _main_region(lines, weights, headline)
+    span = _between_menus(region, lines, weights, headline, links & ~sentence)
     kept = np.zeros(len(lines), dtype=bool)
-    region = _main_region(lines, own_chars * content, headline & eligible).lines
-    kept[region] = True
-    if not (headline & eligible)[region].any():
-        kept[np.flatnonzero((headline & eligible)[: region.start])[-1:]] = True
-    # A line of links is part of the text only between lines that are not.
-    prose = np.pad(kept & eligible & ~links, 1)
+    kept[span] = True
+    if not headline[span].any():
+        kept[np.flatnonzero(headline[: span.start])[-1:]] = True
+    # A line of links is part of the text only in a sentence, or between lines that are not links.
+    prose = np.pad(kept & eligible & (~links | sentence), 1)
     return "\n".join(lines[place].text for place in np.flatnonzero(prose[1:-1] | prose[:-2] & prose[2:] & eligible))
 
 
@@ -184,24 +77,41 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
-def _furniture_lines(
-    elements: list[Element], chars: np.ndarray, heading: np.ndarray, headline: np.ndarray
-) -> np.ndarray:
-    """The lines in marked elements. One with the headline and most of the text is a wrapper, whatever its name."""
-    marked = np.zeros(len(chars), dtype=bool)
+def _furniture_lines(lines: list[Line], elements: list[Element], page: Profile) -> np.ndarray:
+    """The lines in marked elements, in boxes captioned as furniture, and in boxes of links under a heading.
+
+    An element around the page's main one, or with the headline and most of the text, is a wrapper whatever its name.
+    """
+    marked = np.zeros(len(lines), dtype=bool)
+    body_chars, all_chars = page.own_chars * ~page.heading, page.own_chars.sum()
+    listed, title = page.links | page.heading, page.headline & (page.own_chars > 0)
+    wrappers, outer = set(), next((element for element in elements if element.tag == "main"), None)
+    while outer:
+        wrappers.add(outer)
+        outer = outer.parent
     for element in elements:
+        span, is_box = element.lines, element.tag in ("div", "section")
+        if not (element.furniture or is_box) or element in wrappers or not len(listed[span]):
+            continue
+        if page.headline[span].any() and 2 * body_chars[span].sum() > all_chars:
+            continue
+        first = lines[span.start]
         if element.furniture:
-            span = element.lines
-            if headline[span].any() and 2 * (chars * ~heading)[span].sum() > chars.sum():
-                continue
             in_article = element.parent.container.tag in ("article", "main", "section")
             titles_article = in_article and "header" in f"{element.tag} {element.kind}"
-            marked[span] |= ~heading[span] if titles_article or element.tag in HEADINGS else True
+            marked[span] |= ~page.heading[span] if titles_article or element.tag in HEADINGS else True
+        elif first.container is element and FURNITURE_CAPTION.fullmatch(first.text) and not title[span].any():
+            marked[span] = True
+        elif listed[span].all() and page.links[span].sum() > 1:
+            marked[span] |= ~title[span]
     return marked
 
 
 def _main_region(lines: list[Line], weights: np.ndarray, headline: np.ndarray) -> Element:
-    """The container that the content lines lie closest in, widened to the article that it is a part of."""
+    """The container that the content lines lie closest in, widened to the article that it is a part of.
+
+    Articles that stand side by side without a headline are teasers, and get no bonus.
+    """
     votes: Counter[Element] = Counter()
     for line, weight in zip(lines, weights.tolist()):
         element = line.container
@@ -210,12 +120,15 @@ def _main_region(lines: list[Line], weights: np.ndarray, headline: np.ndarray) -
             if element.parent is None:
                 break
             element = element.parent.container
-    titled = {lines[place].container for place in np.flatnonzero(headline)}
+    titled, body = {lines[place].container for place in np.flatnonzero(headline)}, (weights > 0) & ~headline
+    articles = Counter(element.parent.container for element in votes if element.tag == "article")
 
     def standing(element: Element) -> float:
-        has_body = (weights * ~headline)[element.lines].any()
-        marks = (element.tag in ("article", "main")) + (element in titled and element.tag not in ("", "html", "body"))
-        return votes[element] * ARTICLE_BONUS ** (marks * has_body)
+        is_article = element.tag == "article"
+        is_teaser = is_article and articles[element.parent.container] > 1 and not headline[element.lines].any()
+        is_marked = element.tag == "main" or (is_article and not is_teaser)
+        marks = is_marked + (element in titled and element.tag not in ("", "html", "body"))
+        return votes[element] * ARTICLE_BONUS ** (marks and marks * body[element.lines].any())
 
     region = outer = max(votes, key=standing)
     while outer.parent and outer.tag not in ("article", "main"):
@@ -224,3 +137,16 @@ def _main_region(lines: list[Line], weights: np.ndarray, headline: np.ndarray) -
         return outer
     sections = [other for other in votes if other.parent is region.parent and other.kind == region.kind]
     return region.parent.container if len(sections) > 1 and (region.kind or region.tag == "section") else region
+
+
+def _between_menus(
+    region: Element, lines: list[Line], weights: np.ndarray, headline: np.ndarray, menus: np.ndarray
+) -> slice:
+    """The region's lines. If its content lies loose among boxes, the nearest menu to either side ends it."""
+    first, last, _ = region.lines.indices(len(lines))
+    own = np.array([line.container is region for line in lines])
+    if region.tag == "article" or 2 * weights[own].sum() <= weights[first:last].sum():
+        return slice(first, last)
+    core = first + np.flatnonzero((own & (weights > 0) | headline)[first:last])
+    before, after = np.flatnonzero(menus[first : core[0]]), np.flatnonzero(menus[core[-1] : last])
+    return slice(first + before[-1] + 1 if len(before) else first, core[-1] + after[0] if len(after) else last)

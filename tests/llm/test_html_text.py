@@ -20,7 +20,10 @@ BODY = f"<p>{FIRST}<p>Short.<h2>Part</h2><ul><li>one<li>two</ul><p>{SECOND}</p>"
 ARTICLE = f"Title\n{FIRST}\nShort.\nPart\none\ntwo\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/a'>Another page</a>" * 6 + "</ul>"
 TALK = f"<div><div><b>Reader</b></div><div><p>{REMARK}</p></div></div>" * 12
-SCRAPS = "<p> </p> <div> </div> <a> <h1> </h1> <nav> <header> <article> <br/> <![x[ <!-- < &# x".split()
+SCRAPS = [
+    *"<p> </p> <div> </div> </a> <h1> </h1> <nav> <header> <article> <main> <svg> <br/> <![x[ <!-- < &# x".split(),
+    *("<a href=x>", "<b class=menu>", "<p hidden>", "Comments"),
+]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article><h1>Title</h1>{BODY}</article>"
@@ -38,6 +41,18 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{BODY}<td>Buy now</table>",
     "cut off": f"<title>T</title><script>a='</p><p>x'</script><style>p{{}}</style><!-- <p>x -->"
     f"<h1>Title</h1>{BODY[:-4]}",
+    "classed by topic": f"<article class='post category-social tag-search'><h2>Title</h2>{BODY}</article>",
+    "classed by company": f"<div class='page with-sidebar'><div><h2>Title</h2>{BODY}</div>"
+    f"<div class=sidebar>{REMARK}</div></div>",
+    "wrapper around main": f"<div class=content-sidebar-wrap><main><h2>Title</h2>{BODY}</main></div>",
+    "loose in the body": f"<div>{REMARK} <a href=x>OK</a></div><div>{LINKS}</div><h1>Title</h1>{BODY}"
+    f"<div><a href=x>Privacy</a> | <a href=x>Terms</a></div><div>{REMARK}</div>",
+    "captioned boxes": f"<div><h1>Title</h1>{BODY}<div><h3>More stories</h3>{LINKS}</div>"
+    f"<div><h3>12 Comments</h3>{TALK}</div></div>",
+    "site name as headline": f"<div><h1><a href=/>Site</a></h1>{LINKS}</div><div><h2>Title</h2>{BODY}</div>",
+    "teasers": f"<div><h2>Title</h2>{BODY}</div><div>" + f"<article><h3>Other</h3><p>{REMARK}</article>" * 4,
+    "marked in other ways": f"<main><h1>Title</h1><div aria-label=Advertisement>{REMARK}</div><video>{REMARK}</video>"
+    f"{BODY}<small class=copyright>{REMARK}</small><ol class=commentlist><li>{REMARK}</ol></main>",
 }
 
 
@@ -61,6 +76,21 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "a&b cd \U0001f600 see this <p> �"
 
 
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        (f"<p>See <a href=x>{REMARK}</a>.</p>", f"See {REMARK}."),
+        (f"<p><a name=x>{REMARK}</a></p>", REMARK),
+        ("<p>a <a class=related href=x>b</a> <span class=search-term>c</span> <i class=ad>Buy</i> d</p>", "a b c d"),
+        ("<p>one <noscript><div>No</div></noscript>block</p>", "one block"),
+        ("<p hidden>no<p>yes", "yes"),
+        ("<pre><code><span class=comment># why</span></code></pre>", "# why"),
+    ],
+)
+def test_the_last_block_keeps_all_its_words(markup, text):
+    assert main_text(f"<article><h1>Title</h1>{BODY}{markup}</article>") == f"{ARTICLE}\n{text}"
+
+
 def test_odd_and_repeated_pages(cramped):
     long = f"<p>{FIRST}" * 3_000
     pages = [None, "", f"<nav>{LINKS}</nav>", "\U0001f600 plain", "\U0001f600 plain", long, "<div><b>" * 5_000 + "deep"]
