@@ -6,7 +6,9 @@ No step lists the pairs of a bucket, and no bucket is capped:
 2. Those that share a bucket with any other are laid out in even blocks, bucket mates side by side.
    Each block links its own documents, and the first document of each of their buckets as a guest.
    That joins even a huge family of copies in linear work.
-3. Buckets that still hold several groups are screened in full, in tiles of sketches. A document
+3. Crowded buckets shed the documents that provably have too much of their own to be alike to any
+   mate. That clears a mass of pages on one template in linear work.
+4. Buckets that still hold several groups are screened in full, in tiles of sketches. A document
    that may be alike to one in another block visits that block as a guest.
 """
 
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.llm.frames import corpus, deal, join_totals, one_row_per_id, with_offsets
-from chunkwell.llm.kernels.arrays import from_binary, text_blocks, to_binary, whole_groups
+from chunkwell.llm.kernels.arrays import from_binary, owners, text_blocks, to_binary, whole_groups
 from chunkwell.llm.kernels.sketches import SKETCH_WORDS, Likeness, min_hashes, odd_bits, odd_sketches
 from chunkwell.operators.components import connected_components
 from chunkwell.operators.skew import lookup
@@ -190,25 +192,65 @@ def _screen_buckets(mates: DataFrame, seats: DataFrame, likeness: Likeness) -> D
 
     facts = ["doc_id", "label", "block", "n_shingles"]
     members = cut_lineage(mates.drop("leader").join(seats.select(*facts, "sketch"), "doc_id"))
-    largest = F.max(F.struct("count", "label"))
-    mixed = (
-        members.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n_rows"), largest["label"].alias("main"), largest["count"].alias("n_main"))
-        .where("n_rows > n_main")
-    )
+    mixed = _mixed_buckets(members)
+    crowded = mixed.where(F.expr("n_rows - n_main") > TILE_SKETCHES**2 / F.col("n_rows")).select("bucket", "n_rows")
+    if not crowded.isEmpty():
+        members = _without_loners(members, crowded, seats, likeness)
+        mixed = _mixed_buckets(members)
     rows, columns = (F.ceil(size / TILE_SKETCHES) for size in (F.expr("n_rows - n_main"), F.col("n_rows")))
     hosting = F.transform(_numbers(rows), lambda row: _tile(row, F.pmod(F.xxhash64("doc_id"), columns), False))
     visiting = F.transform(_numbers(columns), lambda column: _tile(F.pmod(F.xxhash64("doc_id"), rows), column, True))
     tiles = F.when(F.col("label") == F.col("main"), hosting).otherwise(F.concat(hosting, visiting))
-    tiled = join_totals(members, cut_lineage(mixed), "bucket").select(*members.columns, "main", F.inline(tiles))
+    tiled = join_totals(members, mixed, "bucket").select(*members.columns, "main", F.inline(tiles))
     ordered = deal(tiled, "bucket", "row", "column").sortWithinPartitions("bucket", "row", "column", "guest")
     wishes = ordered.mapInArrow(screen, "doc_id long, blocks array<long>")
     wanted = wishes.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
     return wanted.select("doc_id", F.explode("blocks").alias("block"))
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` of several groups, with its ``n_rows`` and the ``n_main`` of them in its ``main`` group."""
+    largest = F.max(F.struct("count", "label"))
+    return cut_lineage(
+        members.groupBy("bucket", "label")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("n_rows"), largest["label"].alias("main"), largest["count"].alias("n_main"))
+        .where("n_rows > n_main")
+    )
+
+
+def _without_loners(members: DataFrame, crowded: DataFrame, seats: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members, less those of ``crowded`` buckets that cannot reach the threshold with any mate.
+
+    A shingle that just one document of these buckets has adds to its unions, but to no intersection.
+    """
+    marked = cut_lineage(join_totals(members, crowded, "bucket", "left"))
+    crowd = marked.where("n_rows IS NOT NULL").drop("n_rows")
+    texts = seats.join(broadcast_if_small(cut_lineage(crowd.select("doc_id").distinct())), "doc_id")
+    counted = cut_lineage(crowd.join(_count_own_shingles(texts, likeness), "doc_id", "left").fillna(0, ["n_own"]))
+    least = [F.min("n_own").alias("least_own"), F.min("n_shingles").alias("least_shingles"), _n_rows()]
+    bounded = join_totals(counted, cut_lineage(counted.groupBy("bucket").agg(*least)), "bucket")
+    least_union = F.expr("greatest(n_shingles + least_own, least_shingles + n_own)")
+    hopeful = bounded.where(F.expr("n_shingles - n_own") >= F.floor(least_union * likeness.threshold))
+    return cut_lineage(marked.where("n_rows IS NULL").select(*members.columns).union(hopeful.select(*members.columns)))
+
+
+def _count_own_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each ``doc_id`` that has any, the number ``n_own`` of its shingles that no other of these texts has."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            shingles, offsets = likeness.shingles(block["text"])
+            distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+            holders = block["doc_id"].take(owners(np.diff(offsets))[first])
+            yield pa.record_batch({"shingle": distinct.view(np.int64), "doc_id": holders, "count": counts})
+
+    tallies = texts.select("doc_id", "text").mapInArrow(tally, "shingle long, doc_id long, count long")
+    totals = tallies.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("count").alias("count"))
+    return totals.where("count = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
+
+
 def _least_reachable(links: DataFrame) -> DataFrame:
     """Each linked ``doc_id`` with the least id that it can reach as its ``label``.
 

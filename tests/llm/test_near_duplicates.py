@@ -53,6 +53,25 @@ def test_families_chains_and_odd_texts_across_tiny_blocks_and_tiles(cramped, mon
     assert tuples_of(group_near_duplicates(untidy(cramped, texts))) == brute_force(texts, 5)
 
 
+def test_pages_on_one_template_leave_their_buckets_and_lose_no_link(spark, monkeypatch):
+    thin_out, shed = near_duplicates._without_loners, set()
+
+    def watched(members, *others):
+        left = thin_out(members, *others)
+        shed.update(doc_id for doc_id, _ in {*tuples_of(members, *seat)} - {*tuples_of(left, *seat)})
+        return left
+
+    monkeypatch.setattr(near_duplicates, "_without_loners", watched)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1_000)
+    monkeypatch.setattr(near_duplicates, "TILE_SKETCHES", 1)
+    template, seat = prose(1, 84), ["doc_id", "bucket"]
+    # Pages with ten words of their own are exactly at the threshold to each other, and those with more below it.
+    texts = {n: " ".join([*template, *prose(10 + n, own)]) for n, own in enumerate([25] * 60 + [11] + [10] * 3)}
+    expected = brute_force(texts, 5)
+    assert tuples_of(group_near_duplicates(frame_of(spark, [*texts.items()]))) == expected
+    assert shed >= set(range(60)) and [row[2] for row in expected[60:]] == [60, 61, 61, 61]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert rows_of(group_near_duplicates(frame_of(spark, []))) == []
 
