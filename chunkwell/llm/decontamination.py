@@ -3,13 +3,15 @@
 An n-gram is rare when it is unlikely to arise by chance, judged by the counts of its words over the
 whole corpus. Its own count is not used, as that would hide the very items that leaked the most.
 Only the passages around seeds leave the scan. They are joined to the items on the seeds, so neither
-the corpus is shuffled nor need the items fit in memory.
+the corpus is shuffled nor need the items fit in memory. A seed leads to all the items that hold it,
+however many they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.llm.frames import corpus, deal, one_row_per_id
-from chunkwell.llm.kernels.alignment import MATCH, alignment_start, best_alignment
+from chunkwell.llm.kernels.alignment import MATCH, alignment_start, best_alignment, matchable_part
 from chunkwell.llm.kernels.arrays import merge_intervals, offsets_of, ranges, text_blocks, to_binary
 from chunkwell.llm.kernels.words import gram_hashes, split_plain_words
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import broadcast_if_small, cut_lineage, scratch_table
 
-# An n-gram in more items than this is part of their template, and no seed.
-MOST_ITEMS_PER_SEED = 8
-
-# Whatever their rarity, so many n-grams of each item that is long enough are seeds.
+# Whatever their rarity, so many n-grams of each item that is long enough are seeds, and as many of a passage it shares.
 FEWEST_SEEDS = 4
 
+# A passage with more suspects than this takes several rows.
+SUSPECTS_PER_ROW = 1_024
+
 # Word counts are smoothed as if the corpus had this many further words. In a small one, little arises by chance.
 UNSEEN_WORDS = 1 << 16
 
@@ -43,6 +45,10 @@ class Evidence:
     A seed has ``seed_words`` words that are at least ``rare_bits`` surprising together. The alignment
     must score the share ``least_similarity`` of a verbatim copy, but no less than ``fewest_words``
     matching words would, and ``enough_words`` always do. A shorter item counts only as a whole.
+
+    Text in more than ``template_items`` items is an item's template if it is short: under the share
+    ``least_similarity`` of the item and under ``passage_words``. A template alone is no copy, so for an
+    alignment with no other seed ``passage_words`` takes the place of ``enough_words``.
     """
 
     seed_words: int = 3
@@ -50,9 +56,12 @@ class Evidence:
     least_similarity: float = 0.4
     fewest_words: int = 8
     enough_words: int = 13
+    template_items: int = 8
+    passage_words: int = 50
 
-    def least_score(self, item_words: int) -> float:
-        words = np.clip(self.least_similarity * item_words, self.fewest_words, self.enough_words)
+    def least_score(self, item_words: int, only_template: bool = False) -> float:
+        enough = max(self.passage_words, self.enough_words) if only_template else self.enough_words
+        words = np.clip(self.least_similarity * item_words, self.fewest_words, enough)
         return MATCH * min(words, item_words)
 
 
@@ -87,14 +96,14 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, evidence: Evidence = Ev
 
 def _leaks(texts: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     tests = cut_lineage(_distinct_items(items, evidence.seed_words))
-    seeds = cut_lineage(_rare_seeds(tests, texts, evidence))
+    seeds = cut_lineage(_with_families(_rare_seeds(tests, texts, evidence)))
     passages = scratch_table(_seeded_passages(texts, seeds, evidence.seed_words), "passages")
     passage = ["doc_id", "start"]
-    hits = lookup(passages.select(*passage, F.inline("hits")), seeds, ["gram"], spread_by=passage)
-    shifts = hits.groupBy(*passage, "item").agg(F.collect_set(F.col("place") - F.col("position")).alias("shifts"))
+    shifts = _item_shifts(passages, seeds, passage)
     paired = lookup(shifts, tests.select("item", "item_id", "words"), ["item"], spread_by=passage)
-    suspects = F.collect_list(F.struct("item_id", "words", "shifts")).alias("suspects")
-    accused = deal(paired, *passage).groupBy(*passage).agg(suspects)
+    block = F.ceil(F.row_number().over(Window.partitionBy(*passage).orderBy("item")) / SUSPECTS_PER_ROW)
+    suspects = F.collect_list(F.struct("item_id", "words", "shifts", "telling_shifts")).alias("suspects")
+    accused = deal(paired, *passage).withColumn("block", block).groupBy(*passage, "block").agg(suspects)
     return _align(accused.join(passages.drop("hits").hint("merge"), passage), evidence)
 
 
@@ -124,7 +133,7 @@ def _distinct_items(items: DataFrame, seed_words: int) -> DataFrame:
 
 
 def _rare_seeds(tests: DataFrame, texts: DataFrame, evidence: Evidence) -> DataFrame:
-    """The ``gram``, ``item`` and ``position`` of each seed, and the ``n_words`` of its item."""
+    """The ``gram``, ``item`` and ``position`` of each seed, whether it is ``template``, and its item's ``n_words``."""
     listed = tests.select("item", F.size("word").alias("n_words"), F.posexplode(F.arrays_zip("word", "gram")))
     words = listed.select("item", "n_words", F.col("pos").alias("position"), "col.word", "col.gram")
     counts = cut_lineage(_count_words(texts, _membership_test(words, "word")))
@@ -132,14 +141,53 @@ def _rare_seeds(tests: DataFrame, texts: DataFrame, evidence: Evidence) -> DataF
     surprise = F.log2((total + UNSEEN_WORDS) / (F.coalesce("count", F.lit(0)) + 1))
     ahead = Window.partitionBy("item").orderBy("position").rowsBetween(0, evidence.seed_words - 1)
     sharing = words.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
-    templates = cut_lineage(sharing.where(F.col("n_items") > MOST_ITEMS_PER_SEED))
+    widespread = cut_lineage(sharing.where(F.col("n_items") > evidence.template_items))
     counted = lookup(words, counts, ["word"], "left", spread_by=["item"])
-    known = lookup(counted, templates, ["gram"], "left", spread_by=["item"])
-    grams = known.withColumn("bits", F.sum(surprise).over(ahead)).where(F.col("gram").isNotNull())
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("n_items", F.desc("bits"), "position"))
-    rare = F.col("n_items").isNull() & (F.col("bits") >= evidence.rare_bits)
-    rarest = (F.col("rank") <= FEWEST_SEEDS) & (F.col("n_words") >= evidence.fewest_words)
-    return grams.withColumn("rank", rank).where(rare | rarest).select("gram", "item", "position", "n_words")
+    known = lookup(counted, widespread, ["gram"], "left", spread_by=["item"])
+    shared = F.col("n_items").isNotNull()
+    covered = F.max(shared).over(ahead.rowsBetween(1 - evidence.seed_words, 0))
+    shared_words = F.count_if("covered").over(Window.partitionBy("item"))
+    short = shared_words < F.least(evidence.least_similarity * F.col("n_words"), F.lit(evidence.passage_words))
+    grams = (
+        known.withColumns({"bits": F.sum(surprise).over(ahead), "covered": covered})
+        .withColumn("template", shared & short)
+        .where(F.col("gram").isNotNull())
+    )
+    rank = F.row_number().over(Window.partitionBy("item", shared).orderBy("n_items", F.desc("bits"), "position"))
+    rare = F.col("bits") >= evidence.rare_bits
+    rarest = (F.col("rank") <= FEWEST_SEEDS) & (F.col("n_words") >= evidence.fewest_words) & ~F.col("template")
+    return grams.withColumn("rank", rank).where(rare | rarest).select("gram", "item", "position", "template", "n_words")
+
+
+def _with_families(seeds: DataFrame) -> DataFrame:
+    """Split each ``position`` into the gram's ``anchor`` in its least item and this item's ``lag`` behind that.
+
+    Grams that stand in the same items with the same lags, as those of a shared passage do, are one ``family``.
+    """
+    holders = Window.partitionBy("gram")
+    return (
+        seeds.withColumn("anchor", F.min(F.struct("item", "position")).over(holders)["position"])
+        .withColumn("lag", F.col("position") - F.col("anchor"))
+        .withColumn("family", F.bit_xor(F.xxhash64("item", "lag", "template")).over(holders))
+    )
+
+
+def _item_shifts(passages: DataFrame, seeds: DataFrame, passage: list[str]) -> DataFrame:
+    """The ``shifts`` at which seeds place each ``item`` in a passage. Seeds of no template give ``telling_shifts``.
+
+    Hits are merged by family first, so shared text meets each of its items once and not once per seed.
+    """
+    anchors = cut_lineage(seeds.select("gram", "family", "anchor").distinct())
+    members = cut_lineage(seeds.select("family", "item", "lag", "template").distinct())
+    hits = lookup(passages.select(*passage, F.inline("hits")), anchors, ["gram"], spread_by=passage)
+    merged = hits.select(*passage, "family", (F.col("place") - F.col("anchor")).alias("shift")).distinct()
+    shift = F.col("shift") - F.col("lag")
+    telling = F.when(~F.col("template"), shift)
+    return (
+        lookup(deal(merged, *passage), members, ["family"], spread_by=passage)
+        .groupBy(*passage, "item")
+        .agg(F.collect_set(shift).alias("shifts"), F.collect_set(telling).alias("telling_shifts"))
+    )
 
 
 def _count_words(texts: DataFrame, matters: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -206,23 +254,35 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> Dat
 
 
 def _align(passages: DataFrame, evidence: Evidence) -> DataFrame:
-    """Align each passage with its ``suspects``, around the ``shifts`` at which their seeds would place them."""
+    """Align each passage with its ``suspects``, around the ``shifts`` at which their seeds would place them.
+
+    Suspects that differ only in words which the passage lacks share one alignment.
+    """
 
     def leaks_of(passage: dict) -> Iterator[dict]:
         words = np.frombuffer(passage["words"], np.uint64)
+
+        @cache
+        def aligned(part: bytes, first: int, last: int, least_score: float) -> tuple[int, int, int] | None:
+            item, stretch = np.frombuffer(part, np.uint64), words[first:last]
+            score, end = best_alignment(item, stretch)
+            return (score, first + alignment_start(item, stretch, end), first + end) if score >= least_score else None
+
         for suspect in passage["suspects"]:
             item, shifts = np.frombuffer(suspect["words"], np.uint64), np.array(suspect["shifts"])
             slack = len(item) // 2
             for first, last in zip(*merge_intervals(np.maximum(shifts - slack, 0), shifts + len(item) + slack)):
-                score, end = best_alignment(item, words[first:last])
-                if score >= evidence.least_score(len(item)):
+                only_template = not any(first <= max(shift, 0) < last for shift in suspect["telling_shifts"])
+                part = matchable_part(item, words[first:last]).tobytes()
+                if found := aligned(part, first, min(last, len(words)), evidence.least_score(len(item), only_template)):
+                    score, start, end = found
                     yield {
                         "doc_id": passage["doc_id"],
                         "item_id": pa.scalar(suspect["item_id"], pa.int64()),
                         "score": score,
                         "similarity": score / (MATCH * len(item)),
-                        "start": passage["start"] + first + alignment_start(item, words[first:last], end),
-                        "end": passage["start"] + first + end,
+                        "start": passage["start"] + start,
+                        "end": passage["start"] + end,
                     }
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,3 +29,10 @@ def best_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 def alignment_start(item: np.ndarray, passage: np.ndarray, end: int) -> int:
     """Where the best alignment begins that ends at ``end``, found by aligning backwards from there."""
     return end - best_alignment(item[::-1], passage[:end][::-1])[1]
+
+
+def matchable_part(item: np.ndarray, passage: np.ndarray) -> np.ndarray:
+    """The item with 0 for each word that the passage lacks, and none at its ends. No word is 0, so it aligns alike."""
+    present = np.isin(item, passage)
+    places = np.flatnonzero(present)
+    return (item * present)[places[0] : places[-1] + 1] if len(places) else item[:0]

@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from chunkwell.llm.decontamination import drop_contaminated, flag_contamination
+from chunkwell.llm.decontamination import Evidence, drop_contaminated, find_leaks, flag_contamination
 from chunkwell.llm.kernels.alignment import GAP, MATCH, MISMATCH, alignment_start, best_alignment
 from chunkwell.llm.queries import benchmark_contamination
 from tests.comparing import rows_of, tuples_of
@@ -11,6 +12,10 @@ from tests.llm.corpus import ODD_TEXTS, edited, frame_of, prose, sample_rows, sa
 WORDS = st.lists(st.integers(0, 3), max_size=14).map(np.array)
 
 
+def listing(spark, texts, key="doc_id"):
+    return frame_of(spark, [*enumerate(map(" ".join, texts))], key)
+
+
 def test_the_leaks_of_the_sample_are_found_and_nothing_else(spark, sample_dir):
     def long_runs(text):
         words = text.split()
@@ -45,6 +50,49 @@ def test_edited_and_massively_repeated_copies_are_found(cramped):
     assert [*rows[-1].values()][1:] == [False, 0, None, 0.0, None, None]
 
 
+@pytest.mark.parametrize("n_items", [9, 1_100])
+def test_a_passage_leaks_every_item_that_shares_it(spark, n_items):
+    passage = prose(1, 100)
+    listed = [[*passage, *prose(100 + n, 8)] for n in range(n_items)]
+    items = listing(spark, listed, "item_id")
+    docs = listing(spark, [[*prose(2, 30), *passage], listed[5], passage[40:53], passage[40:52]])
+    assert tuples_of(flag_contamination(docs, items)) == [
+        (0, True, n_items, 0, pytest.approx(100 / 108), 30, 130),
+        (1, True, n_items, 5, 1.0, 0, 108),
+        (2, True, n_items, 0, pytest.approx(13 / 108), 0, 13),
+        (3, False, 0, None, 0.0, None, None),
+    ]
+
+
+def test_a_shared_passage_without_rare_words_still_has_seeds(spark):
+    passage = prose(1, 100)
+    items = listing(spark, [[*passage, *prose(100 + n, 8)] for n in range(9)], "item_id")
+    kept = drop_contaminated(listing(spark, [passage, prose(2, 100)]), items, Evidence(rare_bits=1_000))
+    assert tuples_of(kept, "doc_id") == [(1,)]
+
+
+def test_shared_text_leaks_as_if_all_pairs_were_aligned_except_for_a_bare_template(cramped):
+    # The items and their edited copies are made up for the test.
+    original, passage, template = prose(1, 60), prose(2, 55), prose(3, 15)
+    listed = [
+        *(edited(original, n, 1) for n in range(20)),
+        *([*prose(100 + n, 100 + n), *passage] for n in range(10)),
+        *([*template, *prose(200 + n, 25)] for n in range(10)),
+    ]
+    reworded = [*template, *(word if place % 2 else "x" for place, word in enumerate(listed[-1][15:]))]
+    leaky = [original, edited(original, 50, 12), passage, [*prose(4, 20), *passage[10:30]], reworded]
+    expected = []
+    for doc_id, item_id in np.ndindex(len(leaky), len(listed)):
+        item, words = np.array(listed[item_id]), np.array(leaky[doc_id])
+        score, end = best_alignment(item, words)
+        start = alignment_start(item, words, end)
+        if score >= Evidence().least_score(len(item)) and leaky[doc_id][start:end] != template:
+            expected.append((doc_id, item_id, score, start, end))
+    assert {row[0] for row in expected} == set(range(len(leaky)))
+    found = find_leaks(listing(cramped, [*leaky, template]), listing(cramped, listed, "item_id"))
+    assert tuples_of(found, "doc_id", "item_id", "score", "start", "end") == expected
+
+
 def test_empty_tables_leak_nothing(spark):
     docs = untidy(spark, {1: "a b c d", 2: None})
     kept = drop_contaminated(docs, frame_of(spark, [], "item_id"))
