@@ -7,14 +7,11 @@ from typing import NamedTuple
 import numpy as np
 
 from chunkwell.llm.kernels.arrays import offsets_of, ranges, run_offsets
-from chunkwell.llm.kernels.words import GOLDEN
+from chunkwell.llm.kernels.words import GOLDEN, mix
 
 # A rule takes the room of four symbols, so it pays from its fifth use on.
 FEWEST_USES = 5
 
-# Passes end when one shortens the sequence by less than this share.
-LEAST_GAIN = 0.02
-
 
 class Grammar(NamedTuple):
     """Symbol ``s`` is the id ``alphabet[s]``, or beyond the alphabet the pair ``rules[s - len(alphabet)]``."""
@@ -54,57 +51,78 @@ def symbol_type(symbols: int) -> np.dtype:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs of neighbours by new symbols, again and again, as long as that pays."""
+    """Replace frequent pairs of neighbours by new symbols, until no pair has ``FEWEST_USES``.
+
+    Neighbours that are too rare once stay so, whatever rules they become part of. So a pass looks only
+    at the others, which stand at ``left`` and ``right``, and the many late passes cost little.
+    """
     present = np.bincount(ids) > 0
     alphabet = np.flatnonzero(present).astype("<u4")
     sequence = (np.cumsum(present) - 1).astype(np.uint32)[ids]
     rules, lengths = np.empty((0, 2), np.uint32), np.ones(len(alphabet), "<u4")
-    while len(sequence) > FEWEST_USES:
-        pairs, places, chosen = _choose_pairs(sequence, len(lengths))
-        sequence[places] = len(lengths) + chosen
-        stays = np.ones(len(sequence), dtype=bool)
-        stays[places + 1] = False
-        sequence = sequence[np.flatnonzero(stays)]
+    stays = np.ones(len(sequence), dtype=bool)
+    left, right = np.arange(len(sequence) - 1), np.arange(1, len(sequence))
+    while len(left):
+        touching = np.append(right[:-1] == left[1:], False)
+        pairs, places, chosen, waiting = _choose_pairs(sequence[left], sequence[right], touching[:-1], len(lengths))
+        sequence[left[places]] = len(lengths) + chosen
+        stays[right[places]] = False
+        followed = places[touching[places]]
+        left[followed + 1] = left[followed]
+        left, right = left[waiting], right[waiting]
         rules, lengths = np.vstack([rules, pairs]), np.append(lengths, lengths[pairs[:, 0]] + lengths[pairs[:, 1]])
-        if len(places) < LEAST_GAIN * len(sequence):
-            break
     kind = symbol_type(len(lengths))
-    return Grammar(alphabet, rules.astype(kind), lengths[len(alphabet) :], sequence.astype(kind))
+    return Grammar(alphabet, rules.astype(kind), lengths[len(alphabet) :], sequence[np.flatnonzero(stays)].astype(kind))
 
 
-def _choose_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs to replace in one pass, the places where, and which pair stands at each of them.
+def _choose_pairs(
+    first: np.ndarray, second: np.ndarray, touching: np.ndarray, symbols: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs to replace in one pass, the places where, which pair stands at each, and the places to try again.
 
-    Of two pairs that overlap the more frequent wins, as if pairs were replaced one at a time.
+    Of two pairs that are ``touching`` the more frequent wins, as if pairs were replaced one at a time.
+    Uses that overlap in a run of one symbol are not counted, so the commonest pair is always replaced.
     """
-    pairs, rank = _rank_pairs(sequence, symbols)
-    tied = np.flatnonzero((rank[1:] == rank[:-1]) & (rank[1:] > 0)) + 1
+    kind, half = (np.uint32, 16) if symbols <= 1 << 16 else (np.uint64, 32)
+    keys = (first.astype(kind, copy=False) << half) | second
+    tied = np.flatnonzero((keys[1:] == keys[:-1]) & touching) + 1
     runs = np.diff(run_offsets(tied - np.arange(len(tied))))
-    rank[tied[ranges(0, runs) % 2 == 0]] = 0
-    padded = np.pad(rank, 1)
-    places = np.flatnonzero((rank > padded[:-2]) & (rank > padded[2:]))
+    overlapping = tied[ranges(0, runs) % 2 == 0]
+    known = _frequent_pairs(np.delete(keys, overlapping))
+    rank, waits = _rank_pairs(keys, known)
+    rank[overlapping] = 0
+    wins = rank > 0
+    wins[1:] &= (rank[1:] > rank[:-1]) | ~touching
+    wins[:-1] &= (rank[:-1] > rank[1:]) | ~touching
+    places = np.flatnonzero(wins)
     chosen = rank[places].astype(np.int64) - 1
-    pays = np.bincount(chosen, minlength=len(pairs)) >= FEWEST_USES
+    pays = np.bincount(chosen, minlength=len(known)) >= FEWEST_USES
     kept = np.flatnonzero(pays[chosen])
-    return pairs[pays], places[kept], (np.cumsum(pays) - 1)[chosen[kept]]
+    places, chosen = places[kept], (np.cumsum(pays) - 1)[chosen[kept]]
+    waits[places] = False
+    pairs = np.column_stack([known[pays] >> half, known[pays] & ((1 << half) - 1)]).astype(np.uint32)
+    return pairs, places, chosen, np.flatnonzero(waits)
 
 
-def _rank_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent pairs from rarest to commonest, and for each position its pair's rank from 1, or 0.
-
-    Ranks are looked up in a hash table without chains. A pair that loses its slot waits for the next pass.
-    """
-    kind, half = (np.uint32, 16) if symbols <= 1 << 16 else (np.uint64, 32)
-    keys = (sequence[:-1].astype(kind, copy=False) << half) | sequence[1:]
+def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
+    """The frequent keys from rarest to commonest. Ties are scrambled, or ascending ids would take a pass each."""
     ordered = np.sort(keys)
     runs = run_offsets(ordered)
     counts = np.diff(runs)
     frequent = np.flatnonzero(counts >= FEWEST_USES)
-    known = ordered[runs[frequent[np.argsort(counts[frequent], kind="stable")]]]
+    known = ordered[runs[frequent]]
+    return known[np.lexsort((mix(known.astype(np.uint64)), counts[frequent]))]
+
+
+def _rank_pairs(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key its rank from 1 among the ``known`` ones, or 0, and whether it may be one of them at all.
+
+    Ranks are looked up in a hash table without chains. A pair that loses its slot waits for the next pass.
+    """
+    kind, width = keys.dtype.type, 8 * keys.itemsize
     bits = len(known).bit_length() + 3
-    multiplier, shift = kind(GOLDEN >> (64 - 2 * half)), 2 * half - bits
+    multiplier, shift = kind(GOLDEN >> (64 - width)), width - bits
     table = np.zeros(1 << bits, symbol_type(len(known) + 1))
     np.maximum.at(table, (known * multiplier) >> shift, np.arange(1, len(known) + 1, dtype=table.dtype))
     rank = table.take((keys * multiplier) >> shift)
-    rank *= np.append(kind(0), known).take(rank) == keys
-    return np.column_stack([known >> half, known & ((1 << half) - 1)]).astype(np.uint32), rank
+    return rank * (np.append(kind(0), known).take(rank) == keys), rank > 0

@@ -1,10 +1,13 @@
+from collections import Counter
+from itertools import groupby, pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from chunkwell.llm.kernels.grammar import compress
+from chunkwell.llm.kernels.grammar import FEWEST_USES, compress
 from chunkwell.llm.queries import stored_tokens
 from chunkwell.llm.token_store import read_token_store, write_token_store
 from tests.comparing import tuples_of
@@ -22,6 +25,14 @@ def expected_rows(texts, digest):
     return rows
 
 
+def most_uses(sequence):
+    """How often the commonest pair of neighbours occurs without overlapping itself."""
+    uses = Counter(pair for pair in pairwise(sequence.tolist()) if pair[0] != pair[1])
+    for symbol, run in groupby(sequence.tolist()):
+        uses[symbol, symbol] += len(list(run)) // 2
+    return max(uses.values())
+
+
 def test_the_sample_comes_back_as_it_was_written(spark, sample_dir):
     assert tuples_of(stored_tokens(spark, sample_dir)) == expected_rows(sample_texts(sample_dir), checksum)
 
@@ -56,6 +67,22 @@ def test_rules_nest_so_that_repeats_shrink_a_lot():
     assert sum(part.nbytes for part in grammar) < 5_000 and grammar.expansion_lengths.max() >= 50
 
 
+def test_a_passage_that_fills_little_of_a_shard_becomes_one_symbol():
+    unique = np.random.default_rng(0).permutation(50_000).reshape(5, -1) + 200
+    ids = np.hstack([unique, np.tile(np.arange(200), (5, 1))]).ravel().astype(np.uint32)
+    grammar = compress(ids)
+    assert len(grammar.sequence) == 50_005 and grammar.expansion_lengths.max() == 200
+    assert np.array_equal(grammar.decode(np.array([0]), np.array([len(ids)])), ids)
+
+
+@pytest.mark.parametrize("symbols", [2, 30, 3_000])
+def test_no_pair_worth_a_rule_is_left(symbols):
+    ids = (np.random.default_rng(0).zipf(1.3, 100_000) % symbols).astype(np.uint32)
+    grammar = compress(ids)
+    assert most_uses(grammar.sequence) < FEWEST_USES
+    assert np.array_equal(grammar.decode(np.array([0]), np.array([len(ids)])), ids)
+
+
 def test_large_alphabets_take_wider_symbols():
     ids = np.concatenate([np.arange(70_000), np.tile([69_999, 3, 68_000], 3_000)]).astype(np.uint32)
     grammar = compress(ids)
