@@ -153,23 +153,28 @@ def dry_run(chunks: DataFrame, table_key: str, position: str) -> DataFrame:
     """Stage many tables of one schema at once: per ``table_key`` its ``error``, or its ``ids`` in order.
 
     Ids are assigned and sorted in slices; only the finished list of a table meets in one row.
+    Take ``dry_run_parts`` for tables too long for one value.
     """
     if problem := schema_problem(chunks.columns):
-        refusal = {"error": F.lit(problem), "ids": F.lit(None).cast("array<string>")}
-        return chunks.select(table_key).distinct().withColumns(refusal)
-    checks = row_checks(chunks.columns)
-    gravity = F.coalesce(*(F.when(failed, place) for place, failed in enumerate(checks.values())))
-    slices = (
-        assign_ids(chunks.withColumn("_gravity", gravity), position, [table_key])
-        .groupBy(table_key, slice_of(position).alias("_slice"))
-        .agg(F.min("_gravity").alias("_gravity"), _in_order(position, "id").alias("ids"))
-    )
-    return slices.groupBy(table_key).agg(
-        F.get(F.lit(list(checks)), F.min("_gravity")).alias("error"),
-        F.when(F.min("_gravity").isNull(), F.flatten(_in_order("_slice", "ids"))).alias("ids"),
+        return _refused(chunks.select(table_key), problem)
+    return (
+        _staged_slices(chunks, table_key, position)
+        .groupBy(table_key)
+        .agg(*_outcome(chunks.columns, F.min("_gravity"), F.flatten(_in_order("_slice", "ids"))))
     )
 
 
+def dry_run_parts(chunks: DataFrame, table_key: str, position: str) -> DataFrame:
+    """Like ``dry_run``, but in consecutive ``part`` rows of bounded size, each with its own ``error`` or ``ids``.
+
+    A load would refuse the whole table if any of its parts has an error.
+    """
+    if problem := schema_problem(chunks.columns):
+        return _refused(chunks.select(table_key, slice_of(position).alias("part")), problem)
+    outcome = _outcome(chunks.columns, F.col("_gravity"), F.col("ids"))
+    return _staged_slices(chunks, table_key, position).select(table_key, F.col("_slice").alias("part"), *outcome)
+
+
 def colliding_paths(chunks: DataFrame) -> DataFrame:
     """Document ids that several paths derive, whose chunks a load would mix into one paper.
 
@@ -190,5 +195,23 @@ def colliding_paths(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _staged_slices(chunks: DataFrame, table_key: str, position: str) -> DataFrame:
+    checks = row_checks(chunks.columns)
+    gravity = F.coalesce(*(F.when(failed, place) for place, failed in enumerate(checks.values())))
+    return (
+        assign_ids(chunks.withColumn("_gravity", gravity), position, [table_key])
+        .groupBy(table_key, slice_of(position).alias("_slice"))
+        .agg(F.min("_gravity").alias("_gravity"), _in_order(position, "id").alias("ids"))
+    )
+
+
+def _outcome(columns: Sequence[str], gravity: Column, ids: Column) -> tuple[Column, Column]:
+    return F.get(F.lit(list(row_checks(columns))), gravity).alias("error"), F.when(gravity.isNull(), ids).alias("ids")
+
+
+def _refused(keys: DataFrame, problem: str) -> DataFrame:
+    return keys.distinct().withColumns({"error": F.lit(problem), "ids": F.lit(None).cast("array<string>")})
+
+
 def _in_order(order: str, value: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value)))[value]

@@ -3,7 +3,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from chunkwell.functions.ids import derive_doc_id, parse_chunk_number
-from chunkwell.operators.staging import StagingError, assign_ids, dry_run, first_rows, validate
+from chunkwell.operators.skew import SLICE_BITS
+from chunkwell.operators.staging import StagingError, assign_ids, dry_run, dry_run_parts, first_rows, validate
 from chunkwell.sources.chunk_folder import ChunkFolder
 from tests.comparing import evaluate, tuples_of
 
@@ -90,6 +91,16 @@ def test_a_dry_run_treats_each_table_alone(spark):
     assert tuples_of(dry_run(tables.drop("doc_id"), "load", "row_no"), "error") == [("missing_identity",)] * 3
 
 
+def test_a_huge_table_is_dry_run_in_bounded_parts(spark):
+    size = 1 << SLICE_BITS
+    tables = chunks(spark, load=[1] * (2 * size + 1) + [2], doc_id=["a"] * (2 * size + 1) + [None])
+    *huge, refused = tuples_of(dry_run_parts(tables, "load", "row_no"))
+    assert [(*row, len(ids)) for *row, ids in huge] == [(1, 0, None, size), (1, 1, None, size), (1, 2, None, 1)]
+    assert [name for *_, ids in huge for name in ids] == [f"a:{number + 1}" for number in range(2 * size + 1)]
+    assert refused == (2, 2, "null_doc_id", None)
+    assert tuples_of(dry_run_parts(tables.drop("doc_id"), "load", "row_no"), "error") == [("missing_identity",)] * 4
+
+
 def test_positions_follow_file_names_however_files_are_split(spark, tmp_path):
     names = ["a b.parquet", "a!b.parquet", "a+b.parquet", "b.parquet"]
     texts = [[f"{name} {row}" for row in range(100 * size)] for size, name in enumerate(names, 1)]
