@@ -11,8 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from chunkwell.sources.tables import SCHEMAS, table_path
-
 # Below one step of a rounded distance, and above the rounding of a unit vector to floats.
 TOLERANCE = 2e-7
 
@@ -33,10 +31,9 @@ def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values
 
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
