@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.llm.decontamination import flag_contamination
+from chunkwell.llm.hard_negatives import mine_hard_negatives
 from chunkwell.llm.html_text import extract_main_text
 from chunkwell.llm.language import identify_languages, learn_dictionaries
 from chunkwell.llm.near_duplicates import Likeness, group_near_duplicates
@@ -13,15 +14,18 @@ from chunkwell.llm.neighbours import build_graph_index, search_graph_index
 from chunkwell.llm.packing import cut_pieces, pack_pieces
 from chunkwell.llm.quality import score_quality, train_quality_model
 from chunkwell.llm.sharding import assign_shards, measure_documents
+from chunkwell.llm.similar_embeddings import group_similar_embeddings
 from chunkwell.llm.substrings import remove_repeats
 from chunkwell.llm.tables import held_out_for_language, held_out_for_quality, quality_examples, read
 from chunkwell.llm.token_store import read_token_store, write_token_store
+from chunkwell.llm.whitening import fit_whitening, identity_error, whiten
 from chunkwell.runtime import scratch_table, work_folder
 from chunkwell.sources.tables import spread
 
 SHARDS = 24
 NEIGHBOURS = 20
 QUERY_ID_DIVISOR = 20
+ANCHOR_ID_DIVISOR = 50
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +98,37 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     return extract_main_text(spread(read(spark, data_dir, "pages"))).select("page_id", "url", "text", "n_chars")
+
+
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, linking those whose cosine is 0.9 or more."""
+    return group_similar_embeddings(read(spark, data_dir, "embeddings"))
+
+
+def training_triplets(labelled: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five positives of every row whose id is divisible by 50."""
+    return mine_hard_negatives(labelled, F.col("vec_id") % ANCHOR_ID_DIVISOR == 0)
+
+
+def whitened_components(integers: DataFrame) -> DataFrame:
+    """Whiten vectors of integers: one row per vector and leading component, with figures to check the fit by.
+
+    With S for the sum of all ``n`` vectors, ``deviation`` is exactly the squared length of ``n * x - S``,
+    or null where that passes 64 bits.
+    """
+    whitening = fit_whitening(integers)
+    whitened, n = whiten(integers.select("vec_id", "embedding"), whitening), F.lit(whitening.count).cast("long")
+    totals = whitened.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col")).collect()
+    sums = F.lit([total for _, total in sorted(totals)]).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    components = whitened.withColumn("deviation", deviation).select("vec_id", "deviation", F.posexplode("whitened"))
+    return components.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained().tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )

@@ -1,4 +1,4 @@
-"""The exact results of the two deduplication queries, stated by brute force in DuckDB SQL."""
+"""The exact results of the deduplication queries, stated by brute force in DuckDB SQL."""
 
 REPEATED_PASSAGES = r"""
 WITH split AS (
@@ -44,3 +44,20 @@ SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS ke
 FROM sizes JOIN reachable USING (doc_id)
 GROUP BY doc_id, n_shingles
 """
+
+SIMILAR_EMBEDDING_GROUPS = """
+WITH RECURSIVE directed AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM directed x JOIN directed y ON x.vec_id != y.vec_id
+    WHERE CASE WHEN len(x.vector) = len(y.vector) THEN list_cosine_similarity(x.vector, y.vector) >= 0.9 END
+), reachable(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reachable JOIN links ON a = other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+       min(other) = vec_id AS kept
+FROM reachable
+GROUP BY vec_id
+"""

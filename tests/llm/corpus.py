@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
@@ -30,8 +31,14 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING = (
     "label score start end rank shard slot group size repeats n_words margin count n_rows block "
-    "_range _key _parts _salt _draw _winner _outcome"
+    "language best_language predicted n_chars sequence_id _range _key _parts _salt _draw _winner _outcome"
 )
+CLASHING_WITH_VECTORS = (
+    "anchor_id block component_id copies count digest dimension is_anchor kept n_links node part place rank shard "
+    "stored summary whitened _draw _winner"
+)
+
+BROKEN_VECTORS = [None, [], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
 
 
 def prose(seed: int, words: int) -> list[str]:
@@ -65,6 +72,17 @@ def untidy(spark: SparkSession, texts: dict[int, str | None]) -> DataFrame:
     return frame_of(spark, [*texts.items(), *surplus]).withColumns(dict.fromkeys(CLASHING.split(), F.lit("extra")))
 
 
+def embeddings(spark: SparkSession, vectors: list, labels: list | None = None, ids: list | None = None) -> DataFrame:
+    """A table of embeddings with clashing columns, numbered from 0 unless ``ids`` are given."""
+    table = {
+        "vec_id": pa.array(range(len(vectors)) if ids is None else ids, pa.int64()),
+        "embedding": pa.array(list(vectors), pa.list_(pa.float64())),
+        "label": pa.array([0] * len(vectors) if labels is None else labels, pa.int32()),
+    }
+    extra = dict.fromkeys(CLASHING_WITH_VECTORS.split(), F.lit("extra"))
+    return spark.createDataFrame(pa.table(table)).coalesce(3).withColumns(extra)
+
+
 def sample_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
