@@ -137,6 +137,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--dimension", type=int, default=DIMENSION, help="numbers in a vector")
     command.set_defaults(run=_index)
 
-    command = commands.add_parser("compact", parents=[stored], help="fold a store's upserts into one layer")
+    command = commands.add_parser("compact", parents=[stored], help="merge the small files that upserts leave")
     command.set_defaults(run=_compact)
     return parser

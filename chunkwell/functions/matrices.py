@@ -68,12 +68,16 @@ def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
 def similarity_slabs(rows: np.ndarray, columns: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Cosine similarities of all ``columns`` to a few ``rows`` at a time, with the span of those rows."""
     right = unit_rows(columns).T
-    step = int(np.clip(SLAB_PAIRS // len(columns), *SLAB_ROWS))
-    for first in range(0, len(rows), step):
-        span = slice(first, first + step)
+    for span in slabs(len(rows), len(columns)):
         yield span, unit_rows(rows[span]) @ right
 
 
+def slabs(height: int, width: int) -> Iterator[slice]:
+    """The spans of rows in which a table of scores of this size is worked through."""
+    step = int(np.clip(SLAB_PAIRS // width, *SLAB_ROWS))
+    return (slice(first, first + step) for first in range(0, height, step))
+
+
 def paired_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine similarity of each row of ``left`` to the same row of ``right``, 0 if either is zero."""
     left, right = np.asarray(left, dtype=np.float64), np.asarray(right, dtype=np.float64)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.functions.vectors import is_usable, is_zero
+from chunkwell.functions.vectors import is_zero
 from chunkwell.operators.blocks import MOST_PRUNING_VALUES
 from chunkwell.operators.cells import (
     assign_cells,
@@ -17,45 +16,54 @@ from chunkwell.operators.cells import (
     with_main_papers,
     without_surplus_copies,
 )
-from chunkwell.operators.centres import crowded_cells, train_centres, with_parts
+from chunkwell.operators.centres import crowded_cells, train_tree, tree_over, usual_cells, with_parts
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.operators.nearest import nearest
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import Limit, broadcast_if_small, cut_lineage
 from chunkwell.settings import DIMENSION, RECORD_KEY, TOP_K
-from chunkwell.sources.files import literal_path
-from chunkwell.sources.versioned import VersionedTable
+from chunkwell.sources.bucketed import BucketedTable
 
 FEWEST_SETTLED_CELLS = 16
 
+# A Bloom filter of each row group's ids lets a small upsert find its former entries without reading the others.
+ID_FILTERS = {"parquet.bloom.filter.enabled#id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 class VectorIndex:
-    """Two tables: the centres of the cells, and each record's vector filed under its cell.
+    """Two tables: a tree of centres whose leaves are the cells, and each record's vector filed under its cell.
 
-    Entries are stored in cell order, so a scan skips the cells that no query visits. Distances in
-    the results are always the true ones; only which records are found is approximate. Every change
-    publishes both tables in one step, so one that is cut short leaves the index as it was.
+    Records and queries descend the tree with a beam, and so meet few of its centres. Entries are bucketed
+    and sorted by cell, so a scan skips the cells that no query visits. Distances in the results are always
+    the true ones; only which records are found is approximate. Every change publishes both tables in one
+    step, so one that is cut short leaves the index as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str, dimension: int = DIMENSION) -> None:
         self.spark = spark
         self.path = path
         self.dimension = dimension
-        self._entries = VersionedTable(spark, f"{path}/entries", RECORD_KEY)
 
     def build(
-        self, records: DataFrame, *, per_collection: bool = False, keep: Sequence[str] = (), revision: int = 0
+        self,
+        records: DataFrame,
+        *,
+        per_collection: bool = False,
+        keep: Sequence[str] = (),
+        revision: int = 0,
+        cells: Callable[[int], int] = usual_cells,
     ) -> VectorIndex:
-        """Index the usable ``records``, with centres trained on all of them.
+        """Index the usable ``records``, with a tree trained on all of them.
 
         An index ``per_collection`` serves queries that name a collection; otherwise every query
         searches all. The narrow columns in ``keep`` are stored too and come back with each hit.
+        ``cells`` gives the number of cells for a number of records.
         """
         scope = ["collection_name"] if per_collection else []
         vectors = _vectors(records, keep)
-        centres = train_centres(vectors, scope, self.dimension)
-        entries = assign_cells(vectors, centres, scope, self.dimension)
-        self._replace(entries, centres, scope, keep=list(keep), revision=revision)
+        tree = train_tree(vectors, scope, self.dimension, cells)
+        entries = assign_cells(vectors, tree, scope, self.dimension)
+        self._replace(entries, tree, scope, keep=list(keep), revision=revision)
         return self
 
     def build_settled(self, records: DataFrame) -> DataFrame:
@@ -63,57 +71,43 @@ class VectorIndex:
 
         Returns each record's ``cell`` and its ``distance`` to that cell's centre.
         """
-        directed = _vectors(records, []).where(~is_zero("embedding"))
-        entries = self._replace(*settled_cells(directed, [], self.dimension, FEWEST_SETTLED_CELLS), [], keep=[])
-        return entries.select(*RECORD_KEY, "cell", "distance")
+        return self._settle(_vectors(records, []).where(~is_zero("embedding")), [], FEWEST_SETTLED_CELLS, keep=[])
 
     def rebalance(self) -> DataFrame:
         """Retrain on every entry, into settled and even cells. Returns what ``build_settled`` does."""
-        scope = self._scope()
-        entries = self._replace(*settled_cells(self.entries().drop("cell"), scope, self.dimension), scope)
-        return entries.select(*RECORD_KEY, "cell", "distance")
+        return self._settle(self.entries().drop("cell"), self._scope(), 1)
 
-    def upsert(self, records: DataFrame, revision: int = 0) -> None:
-        """File new and replaced records under the existing centres. Their former entries vanish.
+    def upsert(self, records: DataFrame, revision: int = 0, removed: DataFrame | None = None) -> None:
+        """File new and replaced records in the existing tree. Their former entries vanish, as do those ``removed``.
 
-        No other vector is read or written, and the cells' sizes follow from the changed rows alone.
-        A collection that is new to the index gets cells of its own, trained on these records.
+        Only the buckets of the cells that gain or lose an entry are rewritten, and the cells' sizes follow
+        from the changed rows alone. A collection that is new to the index gets a tree of its own.
         """
-        scope, vectors = self._scope(), _vectors(records, self._settings()["keep"])
-        cells, former = self.cells(), _pruned(self.entries(), vectors, ["collection_name"])
+        scope, vectors, tree = self._scope(), _vectors(records, self._settings()["keep"]), self.tree()
         if scope:
-            unseen = vectors.join(broadcast_if_small(cells.select(*scope)), scope, "anti")
+            unseen = vectors.join(broadcast_if_small(tree.select(*scope)), scope, "anti")
             if not unseen.isEmpty():
-                cells = cells.unionByName(train_centres(unseen, scope, self.dimension), allowMissingColumns=True)
-
-        def describe(written: DataFrame) -> dict:
-            replaced = former.join(broadcast_if_small(written.select(*RECORD_KEY)), RECORD_KEY, "semi")
-            return self._write_cells(resize_cells(cells, scope, written, replaced))
-
-        # A record whose new vector is unusable gets an entry without a cell, which hides its old one.
-        withdrawn = vectors.where(~is_usable("embedding", self.dimension)).drop("embedding")
-        filed = assign_cells(vectors, cells, scope, self.dimension).unionByName(withdrawn, allowMissingColumns=True)
-        self._entries.upsert(_in_cell_order(filed, scope), describe, revision=revision)
+                tree = tree.unionByName(train_tree(unseen, scope, self.dimension), allowMissingColumns=True)
+        keys = vectors.select(*RECORD_KEY)
+        keys = keys if removed is None else keys.union(removed.select(*RECORD_KEY))
+        stored = _pruned(self.entries(), keys, RECORD_KEY).select(*RECORD_KEY, "cell")
+        former = cut_lineage(stored.join(broadcast_if_small(keys), RECORD_KEY, "semi"))
+        self._refile(vectors, former, tree, revision=revision)
 
     def split_crowded_cells(self) -> None:
-        """Replace each cell that upserts have crowded by several of the usual size. Only its entries are refiled."""
-        scope, cells = self._scope(), self.cells()
-        cell, crowded = [*scope, "cell"], crowded_cells(cells, scope)
+        """Hang cells of the usual size under each one that upserts have crowded. Only its entries are refiled."""
+        scope, tree = self._scope(), self.tree()
+        cell, crowded = [*scope, "cell"], crowded_cells(tree, scope)
         if crowded.isEmpty():
             return
         crowded = cut_lineage(crowded)
-        members = cut_lineage(lookup(_pruned(self.entries(), crowded, cell), crowded, cell, spread_by=["id"]))
-        cells = cut_lineage(with_parts(cells, members, scope, self.dimension).join(crowded, cell, "anti"))
-
-        def describe(written: DataFrame) -> dict:
-            return self._write_cells(resize_cells(cells, scope, written, None))
-
-        filed = assign_cells(members.drop("cell", "_cells"), cells, scope, self.dimension)
-        self._entries.upsert(_in_cell_order(filed, scope), describe)
+        members = cut_lineage(lookup(_pruned(self.entries(crowded), crowded, cell), crowded, cell, spread_by=["id"]))
+        tree = cut_lineage(with_parts(tree, members, scope, self.dimension))
+        self._refile(members.drop("cell", "_region", "_cells"), members.select(*RECORD_KEY, "cell"), tree)
 
     def revision(self) -> int | None:
         """The ``revision`` that the last build or upsert was given, or None before the first."""
-        return self._entries.properties().get("revision")
+        return self._table().properties().get("revision")
 
     def search(
         self,
@@ -131,7 +125,10 @@ class VectorIndex:
         """
         if margin is not None:
             queries = queries.withColumn("margin", F.lit(float(margin)))
-        return self._score(self._route(queries, k), self.entries(), query_key, k, details=details)
+        routed = self._route(queries, k)
+        routed = cut_lineage(routed) if self._table().bucket_count() > 1 else routed
+        visited = self.entries(routed.withColumn("cell", F.explode("cell")))
+        return self._score(routed, visited, query_key, k, details=details)
 
     def neighbours(self, k: int = TOP_K) -> DataFrame:
         """For every entry about the ``k`` nearest entries of other papers in its collection."""
@@ -141,10 +138,10 @@ class VectorIndex:
         chunks = entries.select(
             "collection_name", F.col("id").alias("own_id"), F.col("doc_id").alias("own_paper"), "embedding"
         )
-        cells = cut_lineage(with_main_papers(self.cells(), entries, self._scope()))
-        crowded = not cells.where(F.col("cell_size") > Limit.TILE_VECTORS.of(self.spark)).isEmpty()
+        tree = cut_lineage(with_main_papers(self.tree(), entries, self._scope()))
+        crowded = not self.cells().where(F.col("cell_size") > Limit.TILE_VECTORS.of(self.spark)).isEmpty()
         hits = self._score(
-            route_queries(chunks, cells, self._scope(), k, self.dimension, own_paper="own_paper"),
+            route_queries(chunks, tree, self._scope(), k, self.dimension, own_paper="own_paper"),
             without_surplus_copies(entries, k) if crowded else entries,
             ["collection_name", "own_id"],
             k,
@@ -158,7 +155,7 @@ class VectorIndex:
     def recall_curve(
         self, queries: DataFrame, query_key: Sequence[str], margins: Sequence[float], k: int = TOP_K
     ) -> DataFrame:
-        """Per margin the ``recall`` against exact search, and the cells and share of records scored.
+        """Per margin the ``recall`` against exact search, the centres met, and the cells and records scored.
 
         A hit counts as correct if it is no farther than the query's last exact hit.
         """
@@ -174,7 +171,7 @@ class VectorIndex:
             .groupBy(*trial)
             .agg(F.avg((F.col("distance") <= F.col("reach")).cast("int")).alias("recall"))
         )
-        effort = routed.select(*trial, F.size("cell").alias("cells"), "candidates")
+        effort = routed.select(*trial, F.size("cell").alias("cells"), "candidates", "centres")
         record_count = self.cells().agg(F.sum("cell_size")).first()[0]
         return (
             found.join(effort, trial)
@@ -185,34 +182,44 @@ class VectorIndex:
                 F.try_divide(F.avg("candidates"), F.lit(record_count)).alias("scored_share"),
                 F.avg("recall").alias("recall"),
                 F.min("recall").alias("worst_recall"),
+                F.avg("centres").alias("mean_centres"),
             )
         )
 
+    def tree(self) -> DataFrame:
+        """Every node with its ``path``, its centre ``embedding`` and the ``cell_size`` below it."""
+        return self._table(self._scope()).companion()
+
     def cells(self) -> DataFrame:
-        folder, columns = self._settings()["cells"]
-        return self.spark.read.schema(columns).parquet(literal_path(f"{self.path}/{folder}"))
+        return self.tree().where(F.col("cell").isNotNull())
 
-    def entries(self) -> DataFrame:
-        return self._entries.read().where(F.col("cell").isNotNull()).drop("distance")
+    def entries(self, cells: DataFrame | None = None) -> DataFrame:
+        """All entries, or those of the buckets that hold some ``cells``."""
+        return self._table(self._scope()).read(near=cells).drop("distance")
 
     def per_collection(self) -> bool:
         return bool(self._scope())
 
-    def _replace(self, entries: DataFrame, centres: DataFrame, scope: list[str], **settings: object) -> DataFrame:
-        def describe(written: DataFrame) -> dict:
-            return self._write_cells(resize_cells(centres.withColumn("cell_size", F.lit(0)), scope, written, None))
+    def _table(self, scope: Sequence[str] = ()) -> BucketedTable:
+        layout = {"bucket_by": [*scope, "cell"], "sort_by": [*scope, "cell"], "options": ID_FILTERS}
+        return BucketedTable(self.spark, f"{self.path}/entries", RECORD_KEY, **layout)
+
+    def _settle(self, vectors: DataFrame, scope: list[str], fewest: int, **settings: object) -> DataFrame:
+        placed, centres = settled_cells(vectors, scope, self.dimension, fewest)
+        entries = self._replace(placed, tree_over(centres, scope, self.dimension), scope, **settings)
+        return entries.select(*RECORD_KEY, "cell", "distance")
 
+    def _replace(self, entries: DataFrame, tree: DataFrame, scope: list[str], **settings: object) -> DataFrame:
         settings |= {"scope": scope, "dimension": self.dimension}
-        return self._entries.replace(_in_cell_order(entries, scope), describe, **settings)
+        return self._table(scope).replace(entries, lambda added: resize_cells(tree, scope, added, None), **settings)
 
-    def _write_cells(self, cells: DataFrame) -> dict:
-        """Store the cells in a new folder. They count once the entries are published with its name."""
-        folder = f"cells-{uuid.uuid4().hex}"
-        cells.write.parquet(f"{self.path}/{folder}")
-        return {"cells": [folder, cells.schema.toNullable().toDDL()]}
+    def _refile(self, vectors: DataFrame, former: DataFrame, tree: DataFrame, **settings: object) -> None:
+        scope = self._scope()
+        filed = assign_cells(vectors, tree, scope, self.dimension)
+        self._table(scope).upsert(filed, lambda added: resize_cells(tree, scope, added, former), former, **settings)
 
     def _settings(self) -> dict:
-        if not (settings := self._entries.properties()):
+        if not (settings := self._table().properties()):
             raise FileNotFoundError(f"no build of the index has been completed at {self.path}")
         if settings["dimension"] != self.dimension:
             raise ValueError(f"{self.path} indexes vectors of {settings['dimension']} numbers, not {self.dimension}")
@@ -222,20 +229,21 @@ class VectorIndex:
         return self._settings()["scope"]
 
     def _route(self, queries: DataFrame, k: int) -> DataFrame:
-        return route_queries(queries, self.cells(), self._scope(), k, self.dimension)
+        return route_queries(queries, self.tree(), self._scope(), k, self.dimension)
 
     def _score(
         self, routed: DataFrame, entries: DataFrame, query_key: Sequence[str], k: int, **options: object
     ) -> DataFrame:
         scope = self._scope()
         hits = nearest(
-            routed.drop("candidates"),
+            routed.drop("candidates", "centres"),
             entries,
             query_key=query_key,
             record_key=[name for name in RECORD_KEY if name not in scope],
             scope=[*scope, "cell"],
             k=k,
             dimension=self.dimension,
+            by_direction=False,
             **options,
         )
         return hits.drop("cell")
@@ -246,13 +254,10 @@ def _vectors(records: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _pruned(entries: DataFrame, wanted: DataFrame, columns: list[str]) -> DataFrame:
-    """Let the scan skip what a join to ``wanted`` on these columns would drop, if they have few enough values."""
+    """Let the scan skip what a join to ``wanted`` would drop, by as many leading columns as have few values."""
     values = wanted.select(*columns).distinct().limit(MOST_PRUNING_VALUES + 1).collect()
-    for name in columns if len(values) <= MOST_PRUNING_VALUES else []:
+    if len(values) > MOST_PRUNING_VALUES:
+        return _pruned(entries, wanted, columns[:-1]) if len(columns) > 1 else entries
+    for name in columns:
         entries = entries.where(F.col(name).isin([*{row[name] for row in values}]))
     return entries
-
-
-def _in_cell_order(entries: DataFrame, scope: list[str]) -> DataFrame:
-    """Bring each cell's entries together. Rebalancing splits a cell that is too large for one task."""
-    return entries.hint("rebalance", *scope, "cell").sortWithinPartitions(*scope, "cell")

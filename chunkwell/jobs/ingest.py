@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from chunkwell.operators.chunking import STANDARD_CHUNKING, Chunking
 from chunkwell.operators.extraction import chunk_pdfs, file_outcomes
 from chunkwell.runtime import cut_lineage
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.chunk_folder import ChunkFolder
 from chunkwell.sources.pdf_folder import read_pdf_folder
 from chunkwell.sources.pdf_pages import PageReader
-from chunkwell.sources.versioned import VersionedTable
 
 
 def ingest(
@@ -44,7 +44,7 @@ def report_losses(
     """Count the files of a folder's ``listing`` by outcome, and write those without a chunk to ``lost_dir``."""
     outcomes = cut_lineage(file_outcomes(listing, folder, readers, chunking))
     lost = outcomes.where(F.col("outcome") != "chunked").select("path", "outcome", "extract_error")
-    VersionedTable(listing.sparkSession, lost_dir).replace(lost.hint("rebalance"))
+    BucketedTable(listing.sparkSession, lost_dir).replace(lost.hint("rebalance"))
     return outcomes.groupBy("outcome").agg(
         F.count("*").alias("file_count"),
         F.sum("size_bytes").alias("total_bytes"),

@@ -12,8 +12,8 @@ from chunkwell.functions.text import or_empty
 from chunkwell.functions.vectors import cosine_distance, is_usable, is_zero
 from chunkwell.operators.quantization import quantize
 from chunkwell.settings import BATCH_SIZE, DEFAULT_COLLECTION, DIMENSION, RECORD_KEY
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.store import CollectionStore
-from chunkwell.sources.versioned import VersionedTable
 
 # A vector whose direction changed by more than this distance has moved.
 MOVED_DISTANCE = 0.01
@@ -79,14 +79,14 @@ def merge_collections(
         .select(F.lit(collection_name).alias("collection_name"), "id", "copies", "conflict", "winner.*")
     )
     left_out = records.where(~usable).select(*RECORD_KEY, F.size("embedding").alias("dimension"))
-    report = VersionedTable(target.spark, f"{target.path}/left_out")
+    report = BucketedTable(target.spark, f"{target.path}/left_out")
     return MergeReport(target.upsert(merged), report.replace(left_out.hint("rebalance")))
 
 
 def write_compact_vectors(records: DataFrame, path: str, dimension: int = DIMENSION) -> None:
     """Keep a quarter-size copy of the vectors for ``operators.quantization.nearest_quantized``."""
-    VersionedTable(records.sparkSession, path, RECORD_KEY).replace(quantize(records, dimension))
+    BucketedTable(records.sparkSession, path, RECORD_KEY).replace(quantize(records, dimension))
 
 
 def read_compact_vectors(spark: SparkSession, path: str) -> DataFrame:
-    return VersionedTable(spark, path, RECORD_KEY).read()
+    return BucketedTable(spark, path, RECORD_KEY).read()

@@ -11,7 +11,7 @@ from chunkwell.operators.projection import REDUCED_DIMENSION, Projection
 from chunkwell.operators.questions import prepare_questions
 from chunkwell.operators.relevance import RelevanceModel, cross_fit
 from chunkwell.settings import DIMENSION
-from chunkwell.sources.versioned import VersionedTable
+from chunkwell.sources.bucketed import BucketedTable
 
 
 def train_projection(
@@ -19,12 +19,12 @@ def train_projection(
 ) -> Projection:
     """Learn and save a projection, so that questions and later records can be reduced alike."""
     projection = Projection.fit(records, size, dimension)
-    VersionedTable(records.sparkSession, path).replace(projection.to_frame(records.sparkSession))
+    BucketedTable(records.sparkSession, path).replace(projection.to_frame(records.sparkSession))
     return projection
 
 
 def load_projection(spark: SparkSession, path: str) -> Projection:
-    return Projection.from_frame(VersionedTable(spark, path).read())
+    return Projection.from_frame(BucketedTable(spark, path).read())
 
 
 def train_relevance(
@@ -37,9 +37,9 @@ def train_relevance(
     graded = graded_pairs(labels.where(F.col("grade").isNotNull()))
     pairs = graded.select("query_id", "id", (F.col("grade") > 0).alias("relevant"))
     scored, model = cross_fit(score_pairs(pairs, prepare_questions(questions), records, encoder, "inner"))
-    VersionedTable(labels.sparkSession, path).replace(model.to_frame(labels.sparkSession))
+    BucketedTable(labels.sparkSession, path).replace(model.to_frame(labels.sparkSession))
     return scored
 
 
 def load_relevance_model(spark: SparkSession, path: str) -> RelevanceModel:
-    return RelevanceModel.from_frame(VersionedTable(spark, path).read())
+    return RelevanceModel.from_frame(BucketedTable(spark, path).read())

@@ -7,6 +7,7 @@ a cell of an index) is cut into a grid of bounded tiles, so that a hot scope fil
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from chunkwell.settings import DIMENSION
 
 VECTOR = "embedding"
 
-# A row is copied into every tile of its strip, so wide tiles shuffle less. Once a scope has this
+# A row is copied into every tile of its strip, so wide tiles shuffle less. Once a join has this
 # many tiles per core they are widened instead, up to a multiple of their least side.
 TILES_PER_CORE = 16
 TILE_GROWTH = 8
@@ -64,6 +65,19 @@ class Pairs(NamedTuple):
     values: tuple[np.ndarray | pa.Array, ...] = ()
 
 
+class Grid(NamedTuple):
+    """Per scope the ``strips`` that its sides are cut into, as ``_lefts`` and ``_rights``, of about ``side`` rows.
+
+    A scope's breadth is the lesser of the two. ``breadths`` has the least and the greatest of all scopes.
+    """
+
+    strips: DataFrame
+    side: int
+    most_lefts: int
+    most_rights: int
+    breadths: tuple[int, int]
+
+
 Kernel = Callable[[Block, Block], Iterator[Pairs]]
 Thinner = Callable[[pa.Table], pa.Table]
 VectorReader = Callable[[pa.ChunkedArray], tuple[np.ndarray, np.ndarray]]
@@ -112,19 +126,39 @@ class BlockJoin:
         values: str,
         read_right: VectorReader | None = None,
         thin_out: Thinner | None = None,
+        grid: Grid | None = None,
     ) -> DataFrame:
         """Show ``kernel`` every pair of equal scope exactly once, and return the pairs that it keeps.
 
         The result has the columns of both sides without their vectors, then the kernel's own,
         which ``values`` declares in DDL. ``read_right`` decodes vectors stored in another form.
         ``thin_out`` drops the pairs that later blocks of the same partition have made needless.
+        A ``grid`` from ``plan_grid`` saves planning the tiles again; scopes that it lacks are left out.
         """
         right_names = [name for name in _plain_columns(right) if name not in self.scope]
-        return self._run(right, right_names, kernel, values, read_right or self._read, thin_out)
+        return self._run(right, right_names, kernel, values, read_right or self._read, thin_out, grid)
 
     def summarize(self, right: DataFrame, kernel: Kernel, values: str) -> DataFrame:
         """Like ``apply``, for a kernel whose rows belong to a left row but to no single right one."""
-        return self._run(right, [], kernel, values, self._read, None)
+        return self._run(right, [], kernel, values, self._read, None, None)
+
+    def plan_grid(self, right: DataFrame, side: int | None = None) -> Grid:
+        """Count both sides per scope, and choose a tile's ``side`` from their pairs unless it is given."""
+        spark = right.sparkSession
+        both = self.left.select(*self.scope, F.lit(True).alias("_is_left"))
+        both = both.union(right.select(*self.scope, F.lit(False)))
+        sides = F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights")
+        counts, lefts, rights = cut_lineage(both.groupBy(*self.scope).agg(*sides)), F.col("_lefts"), F.col("_rights")
+        extremes = F.max(lefts), F.max(rights), F.min(F.least(lefts, rights)), F.max(F.least(lefts, rights))
+        pairs, *sizes = (value or 0 for value in counts.agg(F.sum(lefts.cast("double") * rights), *extremes).first())
+        if side is None:
+            least = Limit.TILE_VECTORS.of(spark)
+            even = math.ceil(math.sqrt(pairs / (spark.sparkContext.defaultParallelism * TILES_PER_CORE)))
+            side = min(max(even, least), least * TILE_GROWTH)
+        left_strips = F.ceil(lefts / side) if self._may_split else F.least(lefts, F.lit(1))
+        strips = counts.withColumns({"_lefts": left_strips, "_rights": F.ceil(rights / side)})
+        most_lefts, most_rights, *breadths = (math.ceil(size / side) for size in sizes)
+        return Grid(strips, side, most_lefts if self._may_split else 1, most_rights, tuple(breadths))
 
     def _run(
         self,
@@ -134,6 +168,7 @@ class BlockJoin:
         values: str,
         read: VectorReader,
         thin_out: Thinner | None,
+        grid: Grid | None,
     ) -> DataFrame:
         scope = self.scope
         left_names = [name for name in _plain_columns(self.left) if name not in scope + self._for_kernel]
@@ -153,7 +188,7 @@ class BlockJoin:
                 yield from with_plain_strings(pa.table([*columns, *pairs.values], names=names)).to_batches()
 
         if self.broadcast_rows is None:
-            return self._in_tiles(right, meet, schema, read)
+            return self._in_tiles(right, meet, schema, read, grid or self.plan_grid(right))
         return self._by_broadcast(right, meet, schema, read, thin_out)
 
     def _by_broadcast(
@@ -181,7 +216,9 @@ class BlockJoin:
 
         return _prune(right, scope, self._scopes).mapInArrow(keep_best if thin_out else score_partition, schema)
 
-    def _in_tiles(self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader) -> DataFrame:
+    def _in_tiles(
+        self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader, grid: Grid
+    ) -> DataFrame:
         scope, read_left = self.scope, self._read
 
         def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +228,7 @@ class BlockJoin:
             if len(left_block.vectors) and len(right_block.vectors):
                 yield from meet(left_block, right_block)
 
-        tiles = _deal_into_tiles(self.left, right, scope, self._may_split)
+        tiles = _deal_into_tiles(self.left, right, scope, grid)
         return tiles.groupBy(*scope, "_tile").applyInArrow(score_tile, schema)
 
 
@@ -199,23 +236,21 @@ def _plain_columns(frame: DataFrame) -> list[str]:
     return [name for name in frame.columns if name != VECTOR]
 
 
-def _deal_into_tiles(left: DataFrame, right: DataFrame, scope: list[str], split_left: bool) -> DataFrame:
+def _deal_into_tiles(left: DataFrame, right: DataFrame, scope: list[str], grid: Grid) -> DataFrame:
     """Hash each row to a strip of its side, and copy it to every ``_tile`` where that strip meets the other side."""
 
     def tagged(side: DataFrame, is_left: bool) -> DataFrame:
         return side.withColumns({"_is_left": F.lit(is_left), "_hash": F.xxhash64(*_plain_columns(side))})
 
     left, right = tagged(left, True).withColumnRenamed(VECTOR, "_left_vector"), tagged(right, False)
-    grid = cut_lineage(_plan_grid(left.unionByName(right, allowMissingColumns=True), scope, split_left))
-    left_copies, right_copies = grid.agg(F.max("_rights"), F.max("_lefts")).first()
-    tasks = int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = left.repartition(tasks, "_hash") if (left_copies or 0) > FEW_COPIES else left
-    right = right.repartition(tasks, "_hash") if (right_copies or 0) > FEW_COPIES else right
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(tasks, "_hash") if grid.most_rights > FEW_COPIES else left
+    right = right.repartition(tasks, "_hash") if grid.most_lefts > FEW_COPIES else right
 
     is_left, lefts, rights, other = map(F.col, ["_is_left", "_lefts", "_rights", "_other"])
     own = F.pmod("_hash", F.when(is_left, lefts).otherwise(rights))
     return (
-        lookup(left.unionByName(right, allowMissingColumns=True), grid, scope, spread_by=["_hash"])
+        lookup(left.unionByName(right, allowMissingColumns=True), grid.strips, scope, spread_by=["_hash"])
         .where(lefts * rights > 0)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.when(is_left, rights).otherwise(lefts) - 1)))
         .withColumn("_tile", F.when(is_left, own * rights + other).otherwise(other * rights + own))
@@ -223,19 +258,6 @@ def _deal_into_tiles(left: DataFrame, right: DataFrame, scope: list[str], split_
     )
 
 
-def _plan_grid(both: DataFrame, scope: list[str], split_left: bool) -> DataFrame:
-    """Per scope, into how many strips its left and its right side are cut: ``_lefts`` and ``_rights``."""
-    least_side = Limit.TILE_VECTORS.of(both.sparkSession)
-    enough_tiles = both.sparkSession.sparkContext.defaultParallelism * TILES_PER_CORE
-    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
-    even_side = F.sqrt(lefts / enough_tiles * rights)
-    side = F.least(F.greatest(even_side, F.lit(least_side)), F.lit(least_side * TILE_GROWTH))
-    return both.groupBy(*scope).agg(
-        (F.ceil(lefts / side) if split_left else F.least(lefts, F.lit(1))).alias("_lefts"),
-        F.ceil(rights / side).alias("_rights"),
-    )
-
-
 def _prune(right: DataFrame, scope: list[str], wanted: list[tuple]) -> DataFrame:
     """Let the scan skip scopes that the left side lacks, where a short list of values says so."""
     for position, name in enumerate(scope):

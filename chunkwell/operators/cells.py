@@ -1,7 +1,12 @@
 """The steps of an inverted-file index (Jégou et al., 2011): file records under cells, and route queries.
 
-Each value of the ``scope`` columns has cells of its own, from ``operators.centres``. Without
-scope columns, one set of cells covers all records.
+The cells are the leaves of a tree of centres from ``operators.centres``: a table of nodes with a dotted
+``path`` and an ``embedding``, in which only leaves have a ``cell`` number. Vectors descend it with a beam
+(Nistér and Stewénius, 2006), so the centres that one meets grow with the logarithm of the cells.
+Each value of the ``scope`` columns has a tree of its own; without them, one tree covers all records.
+
+A tree that is too large to broadcast is cut into pages of a few levels. Vectors then travel from
+page to page, and no task holds more than one page at a time.
 """
 
 from __future__ import annotations
@@ -10,10 +15,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import distance_ticks, shared_codes, similarity_slabs, to_packed
+from chunkwell.functions.descent import NO_NODE, Tree
+from chunkwell.functions.matrices import (
+    distance_ticks,
+    paired_similarity,
+    shared_codes,
+    similarity_slabs,
+    to_lists,
+    to_packed,
+)
 from chunkwell.operators.blocks import Block, BlockJoin, Pairs
 from chunkwell.settings import DIMENSION, TOP_K
 
@@ -23,6 +36,20 @@ from chunkwell.settings import DIMENSION, TOP_K
 PROBE_MARGIN = 0.15
 CANDIDATES_PER_HIT = 20
 
+# The centres that a record, and a query with the usual margin, may meet on one level of the tree.
+FILING_BEAM = 96
+PROBE_BEAM = 128
+
+# A page has this many levels, of about eight children per node.
+PAGE_LEVELS = 4
+
+# The vectors that descend together.
+DESCENT_VECTORS = 4_096
+
+ROUTE_COLUMNS = (
+    "_visits array<struct<node: bigint, size: bigint, distance: double>>, _limit double, _met bigint, embedding binary"
+)
+
 
 def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The nearest centre of each vector, ties going to the first, so that equal vectors share a cell."""
@@ -30,77 +57,123 @@ def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def assign_cells(
-    records: DataFrame, centres: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION
+    records: DataFrame, tree: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION, *, exact: bool = False
 ) -> DataFrame:
-    """The usable records, each with the ``cell`` whose centre is nearest, and with its vector packed."""
-
-    def kernel(cells: Block, members: Block) -> Iterator[Pairs]:
-        order = by_number(cells)
-        chosen = order[nearest_centres(members.vectors, cells.vectors[order])]
-        yield Pairs(chosen, np.arange(len(chosen)), (to_packed(members.vectors),))
-
-    join = BlockJoin(centres.select(*scope, "cell", "embedding"), scope, dimension, may_split=False)
-    return join.apply(records, kernel, "embedding binary")
+    """The usable records, each with the nearest ``cell`` that its descent finds, and with its vector packed.
 
+    If ``exact``, vectors of doubles stay as they are, and each record gets its ``similarity`` to the cell's centre.
+    """
+    doubles = exact and dict(records.dtypes)["embedding"] == "array<double>"
 
-def resize_cells(cells: DataFrame, scope: Sequence[str], added: DataFrame, removed: DataFrame | None) -> DataFrame:
-    """Bring each ``cell_size`` up to date from just the entries that came and went, keeping its ``first_size``."""
-    cell = [*scope, "cell"]
-    moves = added.select(*cell, F.lit(1).alias("_change"))
-    moves = moves if removed is None else moves.union(removed.select(*cell, F.lit(-1)))
-    changed = cells.join(moves.groupBy(*cell).agg(F.sum("_change").alias("_change")), cell, "left")
-    size = F.coalesce("cell_size", F.lit(0)) + F.coalesce("_change", F.lit(0))
-    first_size = F.coalesce("first_size", size) if "first_size" in cells.columns else size
-    return changed.select(*cell, "embedding", size.alias("cell_size"), first_size.alias("first_size"))
+    def kernel(page: Block, members: Block) -> Iterator[Pairs]:
+        nodes = Tree(page.rows["_path"].to_pylist(), page.vectors)
+        for own in _batches(members):
+            vectors = members.vectors[own]
+            leaves = nodes.nearest_leaves(vectors, FILING_BEAM).leaves[:, 0]
+            stored = to_lists(vectors, np.float64) if doubles else to_packed(vectors)
+            similarity = paired_similarity(vectors, page.vectors[leaves])
+            yield Pairs(leaves, own, (page.rows["_node"].take(leaves), similarity, stored))
 
-
-def with_main_papers(cells: DataFrame, entries: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add to each cell that has entries the ``main_paper`` among them, with its ``main_size``."""
-    cell = [*scope, "cell"]
-    main = [F.max(F.struct("count", "doc_id"))["doc_id"].alias("main_paper"), F.max("count").alias("main_size")]
-    return cells.join(entries.groupBy(*cell, "doc_id").count().groupBy(*cell).agg(*main), cell)
+    values = f"_reached bigint, _similarity double, embedding {'array<double>' if doubles else 'binary'}"
+    filed = records.withColumn("_reached", _page_of(F.lit("")))
+    for pages in _stages(tree, scope, dimension):
+        filed = pages.apply(filed.select(*records.columns, F.col("_reached").alias("_page")), kernel, values)
+    found = [F.col("_reached").alias("cell"), *([F.col("_similarity").alias("similarity")] if exact else [])]
+    return filed.select(*records.columns, *found)
 
 
 def route_queries(
     queries: DataFrame,
-    cells: DataFrame,
+    tree: DataFrame,
     scope: Sequence[str] = (),
     k: int = TOP_K,
     dimension: int = DIMENSION,
     own_paper: str | None = None,
 ) -> DataFrame:
-    """Give each query the array of every ``cell`` that it should search, and the ``candidates`` in them.
+    """Give each query the array of every ``cell`` to search, the ``candidates`` in them, and the ``centres`` it met.
 
-    The effort follows the query: one with a clear subject visits few cells, a vague one many. A
-    ``margin`` column overrides ``PROBE_MARGIN``; at 2 every cell is visited. The cells always hold
-    ``k`` records if the scope does, not counting those of the paper in the ``own_paper`` column.
+    The effort follows the query: one with a clear subject visits few cells, a vague one many. A ``margin``
+    column overrides ``PROBE_MARGIN`` and widens the beam in proportion; at 2 every cell is visited. The cells
+    always hold ``k`` records if the scope does, not counting those of the paper in the ``own_paper`` column.
     """
-    tuned = "margin" in queries.columns
+    tuned, enough = "margin" in queries.columns, k * CANDIDATES_PER_HIT
 
-    def kernel(directory: Block, asking: Block) -> Iterator[Pairs]:
-        directory = directory.take(by_number(directory))
-        sizes = directory.rows["cell_size"].to_numpy()
-        margins = asking.rows["margin"].to_numpy() if tuned else PROBE_MARGIN
+    def kernel(page: Block, asking: Block) -> Iterator[Pairs]:
+        nodes = Tree(page.rows["_path"].to_pylist(), page.vectors)
+        names, sizes = (_by_node(page, column) for column in ("_node", "cell_size"))
+        margins = asking.rows["margin"].to_numpy() if tuned else np.full(len(asking.vectors), PROBE_MARGIN)
+        beams = np.where(margins >= 2, np.inf, PROBE_BEAM * np.maximum(margins / PROBE_MARGIN, 1))
         # A zero vector is equally far from everything, so that any records will do.
         margins = np.where(asking.vectors.any(axis=1) | (margins >= 2), margins, -1.0)
         if own_paper:
-            own, main = shared_codes(asking.rows[own_paper], directory.rows["main_paper"])
-        for span, similarity in similarity_slabs(asking.vectors, directory.vectors):
-            offered = np.broadcast_to(sizes, similarity.shape)
-            if own_paper:
-                # Where its own paper is not the main one, it makes up half of the cell at most.
-                offered = offered - (own[span, None] == main) * directory.rows["main_size"].to_numpy()
-            query, cell = _cells_to_visit(similarity, offered, k, margins[span])
-            asked = np.arange(len(similarity))
-            visits = pa.ListArray.from_arrays(
-                np.searchsorted(query, np.arange(len(asked) + 1)), directory.rows["cell"].to_numpy()[cell]
+            papers, main_papers = shared_codes(asking.rows[own_paper], page.rows["main_paper"])
+            main_sizes = _by_node(page, "main_size")
+
+        def offered(reached: np.ndarray) -> np.ndarray:
+            if not own_paper:
+                return sizes[reached]
+            # Where its own paper is not the main one, it makes up half of the records at most.
+            return sizes[reached] - (papers[own, None] == main_papers[reached]) * main_sizes[reached]
+
+        def choose(reached: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            held = offered(reached)
+            nearer = np.cumsum(held, axis=1) - held
+            return (nearer < enough) & (held > 0), np.where(nearer < 2 * k, distances, 0).max(axis=1) + margins[own]
+
+        for own in _batches(asking):
+            leaves, distances, met = nodes.descend(asking.vectors[own], choose, beams[own])
+            held = offered(leaves)
+            visited = held > 0
+            visits = pa.StructArray.from_arrays(
+                [names[leaves[visited]], sizes[leaves[visited]], distances[visited]], ["node", "size", "distance"]
             )
-            candidates = np.bincount(query, sizes[cell], len(asked)).astype(np.int64)
-            yield Pairs(np.zeros_like(asked), span.start + asked, (visits, candidates, to_packed(asking.vectors[span])))
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(visited.sum(axis=1))), visits)
+            limits = np.maximum(choose(leaves, distances)[1], np.where(visited, distances, 0).max(axis=1))
+            limits[held.sum(axis=1) < enough] = np.inf
+            yield Pairs(np.zeros_like(own), own, (lists, limits, met, to_packed(asking.vectors[own])))
+
+    first, *deeper = _stages(tree, scope, dimension, "cell_size", *(["main_paper", "main_size"] if own_paper else []))
+    routed = first.apply(queries.withColumn("_page", _page_of(F.lit(""))), kernel, ROUTE_COLUMNS)
+    for pages in deeper:
+        sent = routed.select(*queries.columns, F.col("_met").alias("_above"), F.explode("_visits.node").alias("_page"))
+        routed = _merge_pages(pages.apply(sent, kernel, ROUTE_COLUMNS), queries.drop("embedding").columns)
+    candidates = F.aggregate("_visits.size", F.lit(0).cast("long"), lambda total, size: total + size)
+    effort = {"cell": F.col("_visits.node"), "candidates": candidates, "centres": F.col("_met")}
+    return routed.withColumns(effort).select(*queries.columns, *effort)
+
+
+def resize_cells(tree: DataFrame, scope: Sequence[str], added: DataFrame, removed: DataFrame | None) -> DataFrame:
+    """Bring each node's ``cell_size`` up to date from just the entries that came and went. ``first_size`` stays."""
+    cell, node = [*scope, "cell"], [*scope, "path"]
+    moves = added.select(*cell, F.lit(1).alias("_change"))
+    moves = moves if removed is None else moves.union(removed.select(*cell, F.lit(-1)))
+    changed = tree.join(moves.groupBy(*cell).agg(F.sum("_change").alias("_change")), cell, "left")
+    known = {name: F.col(name) if name in tree.columns else F.lit(None) for name in ("cell_size", "first_size")}
+    size = F.when(F.col("cell").isNotNull(), F.coalesce(known["cell_size"], F.lit(0)) + F.coalesce("_change", F.lit(0)))
+    itself = F.struct("cell", "embedding", F.coalesce(known["first_size"], size).alias("first_size"))
+    counted = changed.withColumn("_above", ancestry()).select(
+        *scope,
+        F.col("_above").alias("path"),
+        size.alias("cell_size"),
+        F.when(F.col("_above") == F.col("path"), itself).alias("_node"),
+    )
+    sized = counted.groupBy(*node).agg(F.sum("cell_size").alias("cell_size"), F.first("_node", True).alias("_node"))
+    return sized.select(*node, "_node.cell", "_node.embedding", "cell_size", "_node.first_size")
+
+
+def with_main_papers(tree: DataFrame, entries: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add to each node that has entries below it the ``main_paper`` among them, with its ``main_size``."""
+    cell, node = [*scope, "cell"], [*scope, "path"]
+    shares = entries.groupBy(*cell, "doc_id").count().join(tree.select(*cell, "path"), cell)
+    papers = shares.withColumn("path", ancestry()).groupBy(*node, "doc_id").agg(F.sum("count").alias("count"))
+    main = [F.max(F.struct("count", "doc_id"))["doc_id"].alias("main_paper"), F.max("count").alias("main_size")]
+    return tree.join(papers.groupBy(*node).agg(*main), node)
+
 
-    join = BlockJoin(cells, scope, dimension, may_split=False)
-    routed = join.apply(queries, kernel, "visits array<bigint>, candidates bigint, embedding binary")
-    return routed.select(*queries.columns, F.col("visits").alias("cell"), "candidates")
+def ancestry() -> Column:
+    """One row for a node's own ``path``, and one for that of each branch above it."""
+    steps = F.split("path", r"\.")
+    return F.explode(F.transform(steps, lambda step, above: F.array_join(F.slice(steps, 1, above + 1), ".")))
 
 
 def without_surplus_copies(entries: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -123,13 +196,49 @@ def by_number(cells: Block) -> np.ndarray:
     return np.argsort(cells.rows["cell"].to_numpy())
 
 
-def _cells_to_visit(
-    similarity: np.ndarray, offered: np.ndarray, k: int, margins: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(-similarity, axis=1, kind="stable")
-    similarity, offered = np.take_along_axis(similarity, order, 1), np.take_along_axis(offered, order, 1)
-    in_nearer_cells = np.cumsum(offered, axis=1) - offered
-    floor = np.where(in_nearer_cells < 2 * k, similarity, np.inf).min(axis=1) - margins
-    wanted = (similarity >= floor[:, None]) | (in_nearer_cells < k * CANDIDATES_PER_HIT)
-    query, place = np.nonzero(wanted & (offered > 0))
-    return query, order[query, place]
+def _stages(tree: DataFrame, scope: Sequence[str], dimension: int, *facts: str) -> list[BlockJoin]:
+    """The pages of the tree, top ones first. A page's last nodes name the next page or the cell in ``_node``."""
+
+    def pages(nodes: DataFrame, above: int, name: Column) -> BlockJoin:
+        placed = {"_page": _page_of(F.substring_index("path", ".", above)), "_path": F.col("path"), "_node": name}
+        rows = nodes.withColumns(placed).select(*scope, *placed, *facts, "embedding")
+        return BlockJoin(rows, [*scope, "_page"], dimension, may_split=False, for_kernel=rows.columns)
+
+    cell, depth = F.col("cell"), F.size(F.split("path", r"\."))
+    if (whole := pages(tree, 0, cell)).broadcast_rows is not None:
+        return [whole]
+    *upper, last = range(0, tree.agg(F.max(depth)).first()[0] or 1, PAGE_LEVELS)
+    if not upper:
+        return [whole]
+
+    def below(above: int) -> DataFrame:
+        """A cell that lies higher up is a page of its own, so that all vectors go through the same steps."""
+        return tree.where((depth <= above + PAGE_LEVELS) & ((depth > above) | cell.isNotNull()))
+
+    return [*(pages(below(above), above, _page_of(F.col("path"))) for above in upper), pages(below(last), last, cell)]
+
+
+def _merge_pages(routed: DataFrame, query: list[str]) -> DataFrame:
+    """One row per query. Of the pages that hold enough for it, the one with the nearest limit sets it for all."""
+    merged = routed.groupBy(*query).agg(
+        F.flatten(F.collect_list("_visits")).alias("_visits"),
+        F.min("_limit").alias("_limit"),
+        (F.max("_above") + F.sum("_met")).alias("_met"),
+        F.first("embedding").alias("embedding"),
+    )
+    return merged.withColumn("_visits", F.filter("_visits", lambda visit: visit["distance"] <= F.col("_limit")))
+
+
+def _page_of(path: Column) -> Column:
+    return F.xxhash64(path)
+
+
+def _by_node(page: Block, column: str) -> np.ndarray:
+    """A column of numbers that gives 0 for null and for ``NO_NODE``."""
+    values = np.zeros(len(page.vectors) + 1, np.int64)
+    values[:NO_NODE] = page.rows[column].fill_null(0).to_numpy()
+    return values
+
+
+def _batches(block: Block) -> list[np.ndarray]:
+    return np.split(np.arange(len(block.vectors)), range(DESCENT_VECTORS, len(block.vectors), DESCENT_VECTORS))

@@ -1,8 +1,9 @@
-"""Train the centres of an index's cells on every record, with no task holding more than a summary.
+"""Train the tree of an index's centres on every record, with no task holding more than a summary.
 
 A scope is divided from the top down. At each level, tasks boil their batches of a region's records
 down to weighted points, and those are boiled down further until one task can take them (Guha et al.,
-2003). Spherical k-means then splits the region, whose parts share its cells by their weight.
+2003). Spherical k-means then splits the region, whose parts share its cells by their weight. Every
+part stays as a node of the tree that ``operators.cells`` descends.
 """
 
 from __future__ import annotations
@@ -13,20 +14,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import (
-    distance_ticks,
-    group_order,
-    to_lists,
-    to_packed,
-    unit_rows,
-    usable_rows,
-    value_codes,
-    with_plain_strings,
-)
-from chunkwell.operators.cells import assign_cells
+from chunkwell.functions.kmeans import boil_down, fit_centres
+from chunkwell.functions.matrices import group_order, to_lists, to_packed, unit_rows, usable_rows, with_plain_strings
+from chunkwell.operators.cells import ancestry, assign_cells, nearest_centres
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import cut_lineage
 from chunkwell.settings import DIMENSION
@@ -36,48 +29,69 @@ FAN_OUT = 64
 SUMMARY_POINTS = 1_024
 MERGED_SUMMARIES = 8
 
-FITTING_PASSES = 12
-SEED_TRIALS = 4
+# In a tree of more than one region, similar parts are gathered under branches of about this many.
+BRANCH_SIZE = 8
 
 # A cell is crowded once it holds as many records as this many usual cells of its scope.
 CROWDED_CELLS = 4
 
 
 def usual_cells(records: int) -> int:
-    """The number of cells for a scope of any size. It balances the cost of routing against that of scoring."""
+    """The number of cells for a scope of any size. Cells grow with it, so that the tree stays small."""
     return math.ceil(math.sqrt(records) / 2)
 
 
-def train_centres(
+def train_tree(
     records: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION, cells: Callable[[int], int] = usual_cells
 ) -> DataFrame:
-    """Rows of ``cell`` and its centre ``embedding`` for each scope, as many as ``cells`` gives for its size.
+    """Each scope's nodes: a ``path``, a centre ``embedding``, and for the leaves a ``cell`` counting from 0.
 
-    There are fewer only where records lack different directions.
+    There are as many leaves as ``cells`` gives for the scope's size; fewer only where records lack
+    different directions.
     """
-    members = records.select(*scope, F.lit(0).cast("long").alias("_region"), "embedding")
-    return _divide(members, scope, dimension, cells)
+    return _divide(records.select(*scope, F.lit("").alias("_region"), "embedding"), scope, dimension, cells)
+
+
+def train_centres(
+    records: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION, cells: Callable[[int], int] = usual_cells
+) -> DataFrame:
+    """Just the leaves of ``train_tree``: rows of ``cell`` and its centre ``embedding``."""
+    return train_tree(records, scope, dimension, cells).where(F.col("cell").isNotNull()).drop("path")
+
 
+def tree_over(centres: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION) -> DataFrame:
+    """A tree whose leaves are these very cells, for centres that have moved since they were trained."""
+    fan_out, branch_size, cell = FAN_OUT, BRANCH_SIZE, [*scope, "cell"]
+    branches = train_tree(centres, scope, dimension, lambda count: count // branch_size if count > fan_out else 1)
+    branches = cut_lineage(branches)
+    hung = assign_cells(centres.withColumnRenamed("cell", "_leaf"), branches, scope, dimension).drop("embedding")
+    paths = hung.join(branches, cell).select(*scope, "_leaf", F.concat_ws(".", "path", "_leaf")).toDF(*cell, "path")
+    leaves = cut_lineage(paths.join(centres, cell))
+    used = branches.drop("cell").join(leaves.withColumn("path", ancestry()), [*scope, "path"], "semi")
+    return leaves.unionByName(used, allowMissingColumns=True)
 
-def crowded_cells(cells: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Each ``cell`` that has outgrown its scope's usual size, with the ``_cells`` that it is to become.
+
+def crowded_cells(tree: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each ``cell`` that has outgrown its scope's usual size, as a ``_region`` with the ``_cells`` it is to become.
 
     It must also have doubled since it was made. So a mass of copies, which nothing can split, is seldom tried.
     """
     size = F.col("cell_size")
     usual_size = 2 * F.sqrt(F.sum(size).over(Window.partitionBy(*scope)))
-    sized = cells.withColumn("_cells", F.floor(F.try_divide(size, usual_size)))
+    sized = tree.where(F.col("cell").isNotNull()).withColumn("_cells", F.floor(F.try_divide(size, usual_size)))
     crowded = (F.col("_cells") >= CROWDED_CELLS) & (size >= 2 * F.col("first_size"))
-    return sized.where(crowded).select(*scope, "cell", "_cells")
+    return sized.where(crowded).select(*scope, "cell", F.col("path").alias("_region"), "_cells")
 
 
-def with_parts(cells: DataFrame, members: DataFrame, scope: Sequence[str], dimension: int = DIMENSION) -> DataFrame:
-    """Add, under unused numbers, the centres of the ``_cells`` parts into which each ``cell`` of ``members`` falls."""
-    regions = members.select(*scope, F.col("cell").alias("_region"), "_cells", "embedding")
-    both = cells.unionByName(_divide(regions, scope, dimension, usual_cells), allowMissingColumns=True)
+def with_parts(tree: DataFrame, members: DataFrame, scope: Sequence[str], dimension: int = DIMENSION) -> DataFrame:
+    """Make each crowded ``cell`` of ``members`` a branch over new cells, which get unused numbers."""
+    cell = [*scope, "cell"]
+    parts = _divide(members.select(*scope, "_region", "_cells", "embedding"), scope, dimension, usual_cells)
+    marked = tree.join(members.select(*cell, "_cells").distinct(), cell, "left")
     is_new = F.col("cell_size").isNull()
     first_unused = F.max(F.when(~is_new, F.col("cell"))).over(Window.partitionBy(*scope)) + 1
-    return both.withColumn("cell", F.col("cell") + F.when(is_new, first_unused).otherwise(0))
+    number = F.when(F.col("_cells").isNull(), F.col("cell") + F.when(is_new, first_unused).otherwise(0))
+    return marked.unionByName(parts, allowMissingColumns=True).withColumn("cell", number).drop("_cells")
 
 
 def number_cells(centres: DataFrame, scope: Sequence[str], *order: str) -> DataFrame:
@@ -88,17 +102,27 @@ def number_cells(centres: DataFrame, scope: Sequence[str], *order: str) -> DataF
 
 def _divide(members: DataFrame, scope: Sequence[str], dimension: int, cells: Callable[[int], int]) -> DataFrame:
     """Split each ``_region`` level by level, into its ``_cells`` if the members name them, else by its size."""
-    region, finished = [*scope, "_region"], []
+    region, levels = [*scope, "_region"], []
     while True:
-        parts = cut_lineage(_split(_summarize(members, region, dimension), region, dimension, cells))
-        finished.append(parts.where("_cells = 1"))
-        unfinished = parts.where("_cells > 1")
+        levels.append(cut_lineage(_split(_summarize(members, region, dimension), region, dimension, cells)))
+        unfinished = levels[-1].where("_cells > 1")
         if unfinished.isEmpty():
-            return number_cells(reduce(DataFrame.union, finished), scope, "cell")
-        placed = assign_cells(members.withColumn("_row", F.xxhash64("embedding")), parts, region, dimension)
-        quotas = unfinished.select(*scope, "cell", "_cells")
-        deeper = lookup(placed.drop("_cells"), quotas, [*scope, "cell"], spread_by=["_row"])
-        members = cut_lineage(deeper.select(*scope, F.col("cell").alias("_region"), "_cells", "embedding"))
+            break
+        rows = members.drop("_cells").withColumn("_row", F.xxhash64("embedding"))
+        placed, part = assign_cells(rows, levels[-1], region, dimension), [*region, "cell"]
+        deeper = lookup(placed, unfinished.select(*part, "path", "_cells"), part, spread_by=["_row"])
+        members = cut_lineage(deeper.select(*scope, F.col("path").alias("_region"), "_cells", "embedding"))
+    nodes, is_part = reduce(DataFrame.union, levels), F.col("cell").isNotNull()
+    if len(levels) == 1:
+        return _number_leaves(nodes, scope, is_part)
+    # A part that was to be split but drew no record stays a leaf.
+    parents = nodes.select(*scope, F.col("_region").alias("path"), F.lit(True).alias("_split")).distinct()
+    return _number_leaves(nodes.join(parents, [*scope, "path"], "left"), scope, is_part & F.col("_split").isNull())
+
+
+def _number_leaves(nodes: DataFrame, scope: Sequence[str], is_leaf: Column) -> DataFrame:
+    number = F.count_if(is_leaf).over(Window.partitionBy(*scope).orderBy("path")) - 1
+    return nodes.select(*scope, "path", F.when(is_leaf, number).alias("cell"), "embedding")
 
 
 def _summarize(members: DataFrame, region: list[str], dimension: int) -> DataFrame:
@@ -107,7 +131,7 @@ def _summarize(members: DataFrame, region: list[str], dimension: int) -> DataFra
     schema = members.select(*keys).schema.toNullable().add("_weight", "long").add("embedding", "binary")
 
     def summary(rows: pa.Table, points: np.ndarray, weights: np.ndarray) -> pa.Table:
-        points, weights = _boil_down(points, weights, size)
+        points, weights = boil_down(points, weights, size)
         return _keyed(rows, keys, {"_weight": weights, "embedding": to_packed(points)})
 
     def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,19 +157,28 @@ def _summarize(members: DataFrame, region: list[str], dimension: int) -> DataFra
 
 
 def _split(points: DataFrame, region: list[str], dimension: int, cells: Callable[[int], int]) -> DataFrame:
-    """The parts of each region: a ``cell`` that names it, its centre, and the ``_cells`` that it is to become."""
-    fan_out = FAN_OUT
+    """The nodes below each region. Its parts have a ``cell`` that names them, and the ``_cells`` they are to become."""
+    fan_out, branch_size = FAN_OUT, BRANCH_SIZE
 
     def split(rows: pa.Table) -> pa.Table:
-        points, weights = _in_fixed_order(rows, dimension)
+        (points, weights), above = _in_fixed_order(rows, dimension), rows["_region"][0].as_py()
         wanted = rows["_cells"][0].as_py() if "_cells" in rows.column_names else cells(weights.sum())
-        sums, sizes = _fit(points, weights, min(wanted, fan_out))
-        spare = wanted - len(sums) if len(sums) > 1 and wanted > fan_out else 0
+        centres, sizes = fit_centres(points, weights, min(wanted, fan_out))
+        spare = wanted - len(centres) if len(centres) > 1 and wanted > fan_out else 0
         quotas = 1 + np.diff(np.cumsum(sizes) * spare // sizes.sum(), prepend=0)
-        return _keyed(rows, region, {"cell": np.arange(len(sums)), "_cells": quotas, "embedding": to_lists(sums)})
+        prefix, parts = f"{above}." if above else "", range(len(centres))
+        paths = [f"{prefix}{part}" for part in parts]
+        if (above or spare) and len(centres) >= 2 * branch_size:
+            branches = fit_centres(centres, np.ones(len(centres)), len(centres) // branch_size)[0]
+            used, owners = np.unique(nearest_centres(centres, branches), return_inverse=True)
+            paths = [f"{prefix}{owner}.{part}" for part, owner in enumerate(owners)] + paths[: len(used)]
+            centres = np.vstack([centres, branches[used]])
+        blanks = [None] * (len(paths) - len(parts))
+        nodes = {"path": paths, "cell": [*parts, *blanks], "_cells": [*quotas, *blanks], "embedding": to_lists(centres)}
+        return _keyed(rows, region, nodes)
 
-    columns = f"{points.select(*region).schema.toDDL()}, cell bigint, _cells bigint, embedding array<float>"
-    return points.groupBy(*region).applyInArrow(split, columns).withColumn("cell", F.xxhash64("_region", "cell"))
+    columns = "path string, cell bigint, _cells bigint, embedding array<float>"
+    return points.groupBy(*region).applyInArrow(split, f"{points.select(*region).schema.toDDL()}, {columns}")
 
 
 def _keyed(rows: pa.Table, keys: list[str], columns: dict) -> pa.Table:
@@ -158,41 +191,3 @@ def _in_fixed_order(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndar
     """Points and weights in an order that does not depend on the shuffle, so that a retried task fits alike."""
     rows = rows.sort_by([("embedding", "ascending"), ("_weight", "ascending")])
     return usable_rows(rows["embedding"], dimension)[1], rows["_weight"].to_numpy()
-
-
-def _boil_down(points: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add up equal points, and if more than ``size`` remain, add each to the nearest of that many."""
-    points, weights = _add_up(points, weights, value_codes(to_packed(points)))
-    if len(points) <= size:
-        return points, weights
-    seeds = unit_rows(points[np.random.default_rng(0).choice(len(points), size, replace=False)]).astype(np.float32)
-    return _add_up(points, weights, (points.astype(np.float32) @ seeds.T).argmax(axis=1))
-
-
-def _add_up(points: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    groups = np.unique(groups, return_inverse=True)[1]
-    sums = np.bincount((groups[:, None] * points.shape[1] + np.arange(points.shape[1])).ravel(), points.ravel())
-    return sums.reshape(-1, points.shape[1]), np.bincount(groups, weights).astype(np.int64)
-
-
-def _fit(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``count`` centres and their weights: greedy k-means++ seeds (Arthur and Vassilvitskii, 2007), refined."""
-    directed = points.any(axis=1)
-    if not directed.any():
-        return points[:1], weights[:1]
-    points, weights = points[directed], weights[directed]
-    units, random, seeds = unit_rows(points), np.random.default_rng(0), [weights.argmax()]
-    gaps = weights * distance_ticks(units @ units[seeds[0]])
-    while len(seeds) < count and gaps.any():
-        trials = random.choice(len(units), SEED_TRIALS, p=gaps / gaps.sum())
-        outcomes = np.minimum(gaps, weights * distance_ticks(units[trials] @ units.T))
-        best = outcomes.sum(axis=1).argmin()
-        seeds.append(trials[best])
-        gaps = outcomes[best]
-    sums, chosen = units[seeds], None
-    for _ in range(FITTING_PASSES):
-        before, chosen = chosen, (units @ unit_rows(sums).T).argmax(axis=1)
-        if np.array_equal(before, chosen):
-            break
-        sums, sizes = _add_up(points, weights, chosen)
-    return unit_rows(sums), sizes

@@ -2,11 +2,14 @@
 
 Distances are rounded to 6 decimals before they are compared, a zero vector is at distance 1 from
 everything, and vectors that are not ``dimension`` finite numbers take no part.
+
+A search for the nearest records skips those that an angular bound rules out: within each task by
+``functions.cones``, and between tasks by ``operators.directions``. Neither changes a hit or a tie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chunkwell.functions.cones import Hits, search_cones
 from chunkwell.functions.matrices import (
     distance_ticks,
     group_order,
@@ -21,13 +25,21 @@ from chunkwell.functions.matrices import (
     run_starts,
     shared_codes,
     similarity_slabs,
+    slabs,
+    unit_rows,
     value_codes,
 )
 from chunkwell.operators.blocks import Block, BlockJoin, Kernel, Pairs, VectorReader
-from chunkwell.operators.skew import salted_join
+from chunkwell.operators.directions import PART, DirectionalParts
+from chunkwell.operators.skew import lookup, salted_join
 from chunkwell.runtime import Limit, cut_lineage, fits_broadcast
 from chunkwell.settings import DIMENSION, TOP_K
 
+DISTANCES = "distance double, raw_distance double"
+
+# A layout by direction moves each row a few times, so it pays where plain tiles would copy each this often.
+WIDE_STRIPS = 6
+
 
 def nearest(
     queries: DataFrame,
@@ -43,6 +55,7 @@ def nearest(
     details: DataFrame | None = None,
     dimension: int = DIMENSION,
     may_broadcast: bool = True,
+    by_direction: bool = True,
     read_records: VectorReader | None = None,
 ) -> DataFrame:
     """Pair each query with its ``k`` nearest records among those with the same ``scope`` values.
@@ -57,6 +70,7 @@ def nearest(
         unlike: a query column and a record column; pairs in which they are equal are left out.
         during: a query's moment, and the record columns from which and before which it can be found.
         details: wide record columns with the record's key, joined to the final hits only.
+        by_direction: whether a scope with many tiles on both sides may be laid out by direction first.
 
     Returns:
         The kept columns, ``rank`` from 1, ``distance``, and ``raw_distance`` before rounding.
@@ -71,10 +85,15 @@ def nearest(
         pairs = pairs.combine_chunks().sort_by([(name, "ascending") for name in ["distance", *tie_break]])
         return _first_rows(_first_rows(pairs, [*query_key, one_per], 1) if one_per else pairs, query_key, k)
 
-    candidates = join.apply(records, kernel, "distance double, raw_distance double", read_records, best_so_far)
-    if one_per:
-        candidates = rank_hits(candidates, [*query_key, one_per], record_key, 1).drop("rank")
-    hits = rank_hits(candidates, query_key, tie_break, k)
+    def ranked(candidates: DataFrame) -> DataFrame:
+        if one_per:
+            candidates = rank_hits(candidates, [*query_key, one_per], record_key, 1).drop("rank")
+        return rank_hits(candidates, query_key, tie_break, k)
+
+    if by_direction and join.broadcast_rows is None and read_records is None:
+        hits = ranked(_tiled_candidates(join, records, kernel, ranked, query_key, record_key, k, dimension))
+    else:
+        hits = ranked(join.apply(records, kernel, DISTANCES, read_records, best_so_far))
     if details is None:
         return hits
     on = [name for name in details.columns if name in (*scope, *record_key)]
@@ -105,6 +124,40 @@ def within_distance(
     return BlockJoin(queries, scope, dimension).apply(records, kernel, "distance double")
 
 
+def _tiled_candidates(
+    join: BlockJoin,
+    records: DataFrame,
+    kernel: Kernel,
+    ranked: Callable[[DataFrame], DataFrame],
+    query_key: Sequence[str],
+    record_key: Sequence[str],
+    k: int,
+    dimension: int,
+) -> DataFrame:
+    """Narrow scopes meet in plain tiles. In a wide one, a query's hits at home tell where else it must go."""
+    scope, queries, grid = join.scope, join.left, join.plan_grid(records)
+    narrowest, widest = grid.breadths
+    if widest < WIDE_STRIPS:
+        return join.apply(records, kernel, DISTANCES, grid=grid)
+    is_wide, plain = F.least("_lefts", "_rights") >= WIDE_STRIPS, None
+    if narrowest < WIDE_STRIPS:
+        plain = join.apply(records, kernel, DISTANCES, grid=grid._replace(strips=grid.strips.where(~is_wide)))
+        wide = grid.strips.where(is_wide).select(*scope)
+        queries = lookup(queries, wide, scope, "semi", spread_by=query_key)
+        records = lookup(records, wide, scope, "semi", spread_by=record_key)
+    parts = DirectionalParts(records, record_key, scope, grid.side, dimension)
+
+    def visit(asking: DataFrame) -> DataFrame:
+        visitors = BlockJoin(asking, [*scope, PART], dimension, may_broadcast=False)
+        return visitors.apply(parts.records, kernel, DISTANCES, grid=visitors.plan_grid(parts.records, grid.side))
+
+    homes = parts.homes(queries, query_key)
+    at_home = cut_lineage(ranked(visit(homes)))
+    elsewhere = visit(parts.within_reach(homes, at_home.where(F.col("rank") == k), query_key))
+    found = at_home.drop("rank").unionByName(elsewhere).drop(PART)
+    return found if plain is None else found.unionByName(plain)
+
+
 def _fetch_for_many(hits: DataFrame, details: DataFrame, on: list[str], query_key: Sequence[str]) -> DataFrame:
     """Join hits too many to broadcast. If the hashes of their keys fit, only the records hit are shuffled."""
     wanted = hits.select(F.xxhash64(*on).alias("_wanted")).distinct()
@@ -126,30 +179,37 @@ def _nearest_kernel(
     def kernel(queries: Block, records: Block) -> Iterator[Pairs]:
         order = pc.sort_indices(records.rows, [(name, "ascending") for name in tie_break]).to_numpy()
         records = records.take(order)
-        width = len(order)
-        if one_per:
-            groups = run_starts(value_codes(records.rows[one_per]))
+        units = unit_rows(records.vectors)
+        groups = value_codes(records.rows[one_per]) if one_per else np.arange(len(order))
         if unlike:
             own, theirs = shared_codes(queries.rows[unlike[0]], records.rows[unlike[1]])
         if during:
             moments = queries.rows[during[0]].to_numpy()
             since, until = (records.rows[name].to_numpy() for name in during[1:])
-        for span, similarity in similarity_slabs(queries.vectors, records.vectors):
+
+        def best(asking: np.ndarray, among: np.ndarray, similarity: np.ndarray) -> Hits:
             # One number orders by distance, then by place in the tie order, and tells that place.
             keys = distance_ticks(similarity)
-            keys *= width
-            keys += np.arange(width, dtype=np.float64)
+            keys *= len(among)
+            keys += np.arange(len(among), dtype=np.float64)
             if unlike:
-                keys[own[span, None] == theirs] = np.inf
+                keys[own[asking, None] == theirs[among]] = np.inf
             if during:
-                keys[(moments[span, None] < since) | (moments[span, None] >= until)] = np.inf
+                keys[(moments[asking, None] < since[among]) | (moments[asking, None] >= until[among])] = np.inf
             if one_per:
-                keys = np.minimum.reduceat(keys, groups, axis=1)
+                keys = np.minimum.reduceat(keys, run_starts(groups[among]), axis=1)
             if keys.shape[1] > k:
                 keys.partition(k - 1, axis=1)
             query, slot = np.nonzero(np.isfinite(keys[:, :k]))
-            record = keys[query, slot].astype(np.int64) % width
-            kept = similarity[query, record]
-            yield Pairs(span.start + query, order[record], (rounded_distance(kept), np.clip(1 - kept, 0, 2)))
+            place = keys[query, slot].astype(np.int64) % len(among)
+            return Hits(asking[query], among[place], similarity[query, place])
+
+        def score(asking: np.ndarray, directions: np.ndarray, among: np.ndarray) -> Hits:
+            columns = (units if len(among) == len(units) else units[among]).T
+            spans = slabs(len(asking), len(among))
+            return Hits.joined(best(asking[span], among, directions[span] @ columns) for span in spans)
+
+        for query, record, similarity in search_cones(queries.vectors, units, k, score, groups):
+            yield Pairs(query, order[record], (rounded_distance(similarity), np.clip(1 - similarity, 0, 2)))
 
     return kernel

@@ -28,9 +28,9 @@ def nearest_papers(papers: DataFrame, k: int = TOP_K, dimension: int = DIMENSION
     """For every paper the ``k`` nearest other papers of its collection, copies of it included.
 
     Equal vectors are searched for once, and as ties go to the lesser id, only their first ``k + 1``
-    papers are candidates. So copies cost next to nothing. Being exact, the work still grows with the
-    square of a collection's distinct vectors, though it is spread over bounded tiles. For a huge one,
-    take the ``neighbours`` of an index over ``papers_as_records``.
+    papers are candidates. So copies cost next to nothing. The search is exact, but skips the subjects
+    that an angular bound rules out, so its work grows with the square of a subject's distinct vectors.
+    Where papers form no subjects, take the ``neighbours`` of an index over ``papers_as_records``.
     """
     vector = ["collection_name", "_vector"]
     keyed = papers.withColumn("_vector", F.concat_ws(":", F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))

@@ -20,12 +20,13 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 class Limit(Enum):
-    """Sizes at which operators change strategy. Each is a session setting; none alters a result."""
+    """Sizes at which operators change strategy. Each is a session setting; none alters an exact result."""
 
     BROADCAST_BYTES = ("spark.chunkwell.broadcastBytes", 64 << 20)
     BROADCAST_HITS = ("spark.chunkwell.broadcastHits", 500_000)
     TILE_VECTORS = ("spark.chunkwell.tileVectors", 4_096)
     TASK_ROWS = ("spark.chunkwell.taskRows", 100_000)
+    BUCKET_BYTES = ("spark.chunkwell.bucketBytes", 256 << 20)
 
     def __init__(self, setting: str, default: int) -> None:
         self.setting = setting

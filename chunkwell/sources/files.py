@@ -33,6 +33,16 @@ class Location:
     def child(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def parent(self) -> Location:
+        return Location(self._spark, self._target.getParent().toString())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._target)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._target).getLength()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._target)
 
@@ -90,9 +100,13 @@ class Location:
         child = self.child(name)
         if self._files.exists(child._target) or not self._files.mkdirs(child._target):
             raise FileExistsError(child.path)
-        self._files.deleteOnExit(child._target)
+        child.remove_at_exit()
         return child
 
+    def remove_at_exit(self) -> None:
+        """Have this folder, which the caller has just made under a new name, removed when the application ends."""
+        self._files.deleteOnExit(self._target)
+
     def _glob(self, pattern: str) -> Sequence:
         if self.is_file():
             return []

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from chunkwell.runtime import broadcast_if_small
 from chunkwell.settings import METRIC, RECORD_KEY
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.tables import RECORD_COLUMNS
-from chunkwell.sources.versioned import VersionedTable
 
 # Which row of which load wrote a record. Null where that is not known.
 ORIGIN_COLUMNS = "load_id bigint, loaded_at timestamp, row_no bigint"
 
+# The last digits of a record id. What precedes them names a paper, or a thousand chunks of a huge one.
+PLACE_IN_PAPER = r"\d{1,3}\z"
+
 
 class EncoderMismatch(ValueError):
     """Vectors from two encoders lie in different spaces, and distances between them mean nothing."""
@@ -22,20 +25,28 @@ class CollectionStore:
     """All collections share one table, so that a job over thousands of them is still one scan.
 
     A collection exists once it has been opened or a record has been written to it. Any string is a
-    name, and names compare exactly. Records are added or replaced by id, and never deleted.
+    name, and names compare exactly. Records are added or replaced by id, and removed only on request.
+    They are bucketed by collection and paper, so that an upsert of one paper rewrites one bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._records = VersionedTable(spark, f"{path}/records", RECORD_KEY, f"{RECORD_COLUMNS}, {ORIGIN_COLUMNS}")
-        self._catalog = VersionedTable(
+        self._records = BucketedTable(
+            spark,
+            f"{path}/records",
+            RECORD_KEY,
+            f"{RECORD_COLUMNS}, {ORIGIN_COLUMNS}",
+            bucket_by=["collection_name", F.regexp_replace("id", PLACE_IN_PAPER, "")],
+            sort_by=["collection_name"],
+        )
+        self._catalog = BucketedTable(
             spark, f"{path}/collections", ["collection_name"], "collection_name string, metric string"
         )
 
     @classmethod
     def starting_from(cls, spark: SparkSession, path: str, records_path: str) -> CollectionStore:
-        """A new store that begins with the records of a Parquet table, without copying or changing it."""
+        """A new store that begins with the records of a Parquet table, which is never changed."""
         store = cls(spark, path)
         store._records.adopt(records_path, metric=METRIC)
         return store
@@ -46,8 +57,8 @@ class CollectionStore:
         return records if collection_name is None else records.where(F.col("collection_name") == collection_name)
 
     def get(self, keys: DataFrame) -> DataFrame:
-        """The stored records among ``keys``. Few keys are broadcast, so that the store is not shuffled."""
-        return self.records().join(broadcast_if_small(keys.select(*RECORD_KEY)), RECORD_KEY, "semi")
+        """The stored records among ``keys``. Only their buckets are read, and few keys are broadcast."""
+        return self._records.read(near=keys).join(broadcast_if_small(keys.select(*RECORD_KEY)), RECORD_KEY, "semi")
 
     def open_collection(self, name: str) -> DataFrame:
         """The records of a collection, which is created empty if it is missing."""
@@ -80,33 +91,47 @@ class CollectionStore:
             raise EncoderMismatch(f"{self.path} holds vectors of encoder {stored}, not {encoder_name}")
 
     def upsert(
-        self, records: DataFrame, encoder_name: str | None = None, unfinished_load: dict | None = None
+        self,
+        records: DataFrame,
+        encoder_name: str | None = None,
+        *,
+        removed: DataFrame | None = None,
+        note: dict | None = None,
+        counters: DataFrame | None = None,
     ) -> DataFrame:
         """Add records, or wholly replace those with the same collection and id; return them as written.
 
         ``records`` must hold each id once per collection. Missing collections are created by the write.
-        A note on an ``unfinished_load`` is committed together with the records. Each file is sorted by
-        collection, so that a scan for one skips most pages, and a search meets its records side by side.
+        The keys that are ``removed`` vanish in the same step, and the writer's ``note`` and ``counters``
+        are committed with it. Each file is sorted by collection, so that a scan for one skips most pages.
         """
-        properties = {"metric": METRIC, "unfinished_load": unfinished_load, "revision": self.revision() + 1}
+        properties = {"metric": METRIC, "note": note, "revision": self.revision() + 1}
         if encoder_name is not None:
             self.check_encoder(encoder_name)
             properties["encoder"] = encoder_name
-        return self._records.upsert(records.sortWithinPartitions("collection_name"), **properties)
+        companion = None if counters is None else lambda written: counters
+        return self._records.upsert(records, companion, removed, **properties)
 
     def revision(self) -> int:
         """How many writes have changed the records."""
         return self._records.properties().get("revision", 0)
 
+    def note(self) -> dict:
+        """What the last write noted for its next run. Any other write clears it, as it may have undone that work."""
+        return self._records.properties().get("note") or {}
+
     def unfinished_load(self) -> dict | None:
-        """The note that the last write left. Any other write clears it, as it may have undone that load."""
-        return self._records.properties().get("unfinished_load")
+        return self.note().get("unfinished_load")
+
+    def counters(self) -> DataFrame | None:
+        """The table that the last write left beside its note."""
+        return self._records.companion()
 
     def switch_encoder(self, records: DataFrame, encoder_name: str) -> DataFrame:
         """Replace all records by their copies from another encoder, in one step."""
-        notes = {"encoder": encoder_name, "unfinished_load": None, "revision": self.revision() + 1}
+        notes = {"encoder": encoder_name, "note": None, "revision": self.revision() + 1}
         return self._records.replace(records, metric=METRIC, **notes)
 
     def compact(self) -> None:
-        """Fold all upserts into one layer in which each collection's records lie together."""
-        self._records.compact(["collection_name"])
+        """Merge the small files that upserts leave in a bucket, and fit the number of buckets to the size."""
+        self._records.compact()

@@ -12,9 +12,9 @@ from chunkwell.operators.chunking import STANDARD_CHUNKING, Chunking, chunk_text
 from chunkwell.operators.extraction import extract_text
 from chunkwell.operators.skew import latest
 from chunkwell.operators.versions import FILE_VERSION, newer_than_stored
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.pdf_folder import is_pdf_in
 from chunkwell.sources.pdf_pages import PageReader
-from chunkwell.sources.versioned import VersionedTable
 from chunkwell.streaming.batches import for_each_batch
 
 COLUMNS = "source_path string, chunk_id bigint, text_chunk string, modified_at timestamp, arrival_id bigint"
@@ -57,5 +57,5 @@ def read_current_chunks(spark: SparkSession, output_dir: str) -> DataFrame:
     return chunks.drop("modified_at")
 
 
-def _chunk_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, output_dir, ["source_path"], COLUMNS)
+def _chunk_table(spark: SparkSession, output_dir: str) -> BucketedTable:
+    return BucketedTable(spark, output_dir, ["source_path"], COLUMNS)

@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from chunkwell.encoders import Encoder
 from chunkwell.functions.text import or_empty
 from chunkwell.operators.loads import VERSION, to_records, winning_records
+from chunkwell.operators.skew import slice_of
 from chunkwell.operators.staging import row_problem
 from chunkwell.operators.versions import newer_than_stored
 from chunkwell.settings import RECORD_KEY
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.store import CollectionStore
 from chunkwell.sources.tables import SCHEMAS
-from chunkwell.sources.versioned import VersionedTable
 from chunkwell.streaming.batches import for_each_batch
 
 PROGRESS_COLUMNS = (
@@ -66,7 +67,7 @@ def start_progress(
     """
     rows.sparkSession.conf.set(STATE_STORE_SETTING, rows.sparkSession.conf.get(STATE_STORE_SETTING, ROCKSDB))
     by_day = _progress(rows.sparkSession, output_dir)
-    by_load = VersionedTable(rows.sparkSession, f"{output_dir}/loads", [*by_day.keys, "load_id"])
+    by_load = BucketedTable(rows.sparkSession, f"{output_dir}/loads", [*by_day.keys, "load_id"])
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY).cast("int"))
     facts = rows.select(
         "row_no",
@@ -115,10 +116,10 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.take(np.unique(batch["row_no"].to_numpy(), return_index=True)[1])
 
 
-def _quarantine(store: CollectionStore) -> VersionedTable:
+def _quarantine(store: CollectionStore) -> BucketedTable:
     columns = f"{SCHEMAS['chunk_loads']}, reason string"
-    return VersionedTable(store.spark, f"{store.path}/quarantine", ["row_no"], columns)
+    return BucketedTable(store.spark, f"{store.path}/quarantine", ["row_no"], columns, bucket_by=[slice_of("row_no")])
 
 
-def _progress(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/days", ["collection_name", "load_day"], PROGRESS_COLUMNS)
+def _progress(spark: SparkSession, output_dir: str) -> BucketedTable:
+    return BucketedTable(spark, f"{output_dir}/days", ["collection_name", "load_day"], PROGRESS_COLUMNS)

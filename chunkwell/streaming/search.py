@@ -12,10 +12,11 @@ from chunkwell.jobs.search import hits_of
 from chunkwell.operators.nearest import nearest, rank_hits
 from chunkwell.operators.questions import prepare_questions
 from chunkwell.operators.search import distinct_searches, envelopes
+from chunkwell.operators.skew import slice_of
 from chunkwell.operators.versions import newer_than_stored
 from chunkwell.settings import TOP_K
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.store import CollectionStore
-from chunkwell.sources.versioned import VersionedTable
 from chunkwell.streaming.batches import for_each_batch
 
 ANSWER_COLUMNS = (
@@ -97,9 +98,9 @@ def read_standing_matches(spark: SparkSession, output_dir: str) -> DataFrame:
     return _matches(spark, output_dir).read()
 
 
-def _answers(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, output_dir, ["query_id"], ANSWER_COLUMNS)
+def _answers(spark: SparkSession, output_dir: str) -> BucketedTable:
+    return BucketedTable(spark, output_dir, ["query_id"], ANSWER_COLUMNS, bucket_by=[slice_of("query_id")])
 
 
-def _matches(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, output_dir, schema=MATCH_COLUMNS)
+def _matches(spark: SparkSession, output_dir: str) -> BucketedTable:
+    return BucketedTable(spark, output_dir, schema=MATCH_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
@@ -11,10 +13,36 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from chunkwell.runtime import Limit
+
 # Below one step of a rounded distance, and above the rounding of a unit vector to floats.
 TOLERANCE = 2e-7
 
 
+def limited(spark: SparkSession, **limits: int) -> SparkSession:
+    """A new session in which some of the library's limits have other values."""
+    session = spark.newSession()
+    for name, value in limits.items():
+        session.conf.set(Limit[name].setting, value)
+    return session
+
+
+def task_totals[Result](spark: SparkSession, action: Callable[[], Result]) -> tuple[Result, Counter]:
+    """What ``action`` returns, and the ``shuffled`` bytes and the rows ``read`` of all its Spark jobs."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "")
+    result = action()
+    context.setJobGroup(uuid.uuid4().hex, "")
+    tracker, scala = context.statusTracker(), context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(number):
+            stage = scala.statusStore().lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteBytes(), read=stage.inputRecords())
+    return result, totals
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

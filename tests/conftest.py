@@ -38,7 +38,7 @@ def cramped(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     session.conf.set("spark.sql.execution.arrow.useLargeVarTypes", "true")
-    limits = {Limit.TILE_VECTORS: 6, Limit.TASK_ROWS: 5}
+    limits = {Limit.TILE_VECTORS: 6, Limit.TASK_ROWS: 5, Limit.BUCKET_BYTES: 20_000}
     for limit in Limit:
         session.conf.set(limit.setting, str(limits.get(limit, 0)))
     return session

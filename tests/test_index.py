@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chunkwell.functions.descent import Tree
+from chunkwell.functions.matrices import to_lists
 from chunkwell.jobs.index import VectorIndex
-from chunkwell.operators.cells import PROBE_MARGIN, assign_cells, route_queries, without_surplus_copies
+from chunkwell.operators.cells import FILING_BEAM, PROBE_MARGIN, assign_cells, route_queries, without_surplus_copies
 from chunkwell.operators.centres import train_centres, usual_cells
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.operators.nearest import nearest
@@ -15,7 +17,7 @@ from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.files import Location
 from tests import samples
 from tests.brute_force import assert_balanced, assert_mostly, correct_hits, grouped, nearest_first, units
-from tests.comparing import assert_same_rows, rows_of, tuples_of
+from tests.comparing import assert_same_rows, limited, rows_of, task_totals, tuples_of
 
 WIDTH = 48
 SUBJECTS = np.random.default_rng(0).standard_normal((20, WIDTH))
@@ -61,10 +63,89 @@ def test_a_reopened_index_finds_most_hits_by_scoring_a_part(spark, records, quer
     assert_same_rows(rows_of(exhaustive), rows_of(exact), tolerance=1e-12)
 
 
+def test_among_4096_cells_a_vector_meets_under_a_tenth_of_the_centres(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    subjects = chance.standard_normal((1_000, WIDTH))
+    stored, asked = (
+        subjects[chance.integers(0, 1_000, count)] + 0.5 * chance.standard_normal((count, WIDTH))
+        for count in (100_000, 300)
+    )
+    table = spark.createDataFrame(pa.table({"id": map(str, range(len(stored))), "embedding": to_lists(stored)}))
+    records = table.selectExpr("*", "'c' collection_name", "struct(id AS doc_id) metadata")
+    index = VectorIndex(spark, str(tmp_path), WIDTH).build(records, cells=lambda count: 4_096)
+    assert 4_000 < index.cells().count() <= 4_096
+
+    queries = samples.frame(spark, "query_vectors", list(enumerate(asked.tolist())))
+    exact = np.argpartition(-units(asked) @ units(stored).T, 10)[:, :10]
+    found = tuples_of(index.search(queries, ["vector_id"]), "vector_id", "id")
+    recall = np.mean([int(key) in exact[query] for query, key in found])
+    effort = route_queries(queries, index.tree(), dimension=WIDTH).agg(F.avg("centres"), F.avg("candidates")).first()
+    paths, centres = zip(*tuples_of(index.tree(), "path", "embedding"))
+    filing = Tree(paths, np.array(centres)).nearest_leaves(stored[:2_000], FILING_BEAM).met.mean()
+    assert len(found) == 3_000 and recall >= 0.9 and max(effort[0], filing) < 409 and effort[1] < 1_000
+
+
+def test_an_endless_beam_finds_the_nearest_of_all_leaves_and_a_narrow_one_the_greedy_leaf():
+    paths = ["0", "1", "2", "0.0", "0.1", "2.0", "2.10", "2.10.0", "2.10.1"]
+    centres, vectors, leaves = SUBJECTS[:9], np.array([near(n % 9, n, noise=2) for n in range(200)]), [1, 3, 4, 5, 7, 8]
+    similarity, tree = units(vectors) @ units(centres).T, Tree(paths, centres)
+    everything = tree.descend(vectors, lambda nodes, distances: (False, np.full(len(nodes), 2)), np.inf)
+    assert (everything.leaves == np.array(leaves)[np.argsort(-similarity[:, leaves])]).all()
+    assert (everything.met == len(paths)).all()
+
+    def greedy(scores, parent=""):
+        children = [place for place, path in enumerate(paths) if path.rpartition(".")[0] == parent]
+        best = max(children, key=scores.__getitem__)
+        return best if best in leaves else greedy(scores, paths[best])
+
+    assert tree.nearest_leaves(vectors, 0).leaves[:, 0].tolist() == list(map(greedy, similarity))
+
+
+def test_a_tree_too_large_to_broadcast_is_descended_page_by_page(spark, records, queries, tmp_path, monkeypatch):
+    monkeypatch.setattr("chunkwell.operators.centres.FAN_OUT", 5)
+    monkeypatch.setattr("chunkwell.operators.cells.PAGE_LEVELS", 1)
+    whole = VectorIndex(spark, str(tmp_path), WIDTH).build(records)
+    paged = VectorIndex(limited(spark, BROADCAST_BYTES=1_000), str(tmp_path), WIDTH)
+    assert {path.count(".") for (path,) in tuples_of(whole.cells(), "path")} >= {1, 2}
+    exact = tuples_of(whole.search(queries, ["vector_id"], margin=2), "vector_id", "rank", "distance")
+    assert tuples_of(paged.search(queries, ["vector_id"], margin=2), "vector_id", "rank", "distance") == exact
+    found = tuples_of(paged.search(queries, ["vector_id"]), "vector_id", "rank", "distance")
+    assert len(found) == len(exact)
+    assert_mostly([hit in exact for hit in found])
+    assert route_queries(queries, paged.tree(), dimension=WIDTH).agg(F.avg("candidates")).first()[0] < 0.3 * 2_406
+    filed = tuples_of(assign_cells(records, paged.tree(), dimension=WIDTH), *RECORD_KEY, "cell")
+    assert len(filed) == 2_406
+    assert_mostly([entry == other for entry, other in zip(filed, tuples_of(whole.entries(), *RECORD_KEY, "cell"))])
+
+
+def test_settled_cells_get_a_tree_whose_branches_count_their_entries(spark, records, queries, tmp_path, monkeypatch):
+    monkeypatch.setattr("chunkwell.operators.centres.FAN_OUT", 20)
+    index = VectorIndex(spark, str(tmp_path), WIDTH)
+    sizes = Counter(cell for (cell,) in tuples_of(index.build_settled(records), "cell"))
+    nodes = rows_of(index.tree())
+    leaves = [node for node in nodes if node["cell"] is not None]
+    assert {leaf["cell"]: leaf["cell_size"] for leaf in leaves} == sizes and len(nodes) > len(leaves) + 1
+    for node in nodes:
+        below = [leaf["cell_size"] for leaf in leaves if f"{leaf['path']}.".startswith(f"{node['path']}.")]
+        assert node["cell_size"] == sum(below) > 0
+    assert index.recall_curve(queries, ["vector_id"], [PROBE_MARGIN]).first().recall >= 0.95
+
+
+def test_a_small_upsert_and_a_search_read_a_small_part_of_a_whole_store_index(spark, queries, tmp_path):
+    rows = [record("c", f"paper{n}", 1, near(n % 20, n + 1)) for n in range(6_400)]
+    index = VectorIndex(limited(spark, BUCKET_BYTES=20_000), str(tmp_path), WIDTH)
+    index.build(samples.frame(spark, "stored_records", rows))
+    moved = samples.frame(spark, "stored_records", [record("c", "paper3200", 1, near(5, 0))])
+    assert task_totals(spark, lambda: index.upsert(moved))[1]["read"] < 3_200
+    hits, totals = task_totals(spark, lambda: rows_of(index.search(queries.where("vector_id = 5"), ["vector_id"])))
+    assert len(hits) == 10 and totals["read"] < 1_600
+    assert index.entries().count() == 6_400
+
+
 def test_ties_between_cells_do_not_depend_on_row_order(spark):
     origin = samples.frame(spark, "query_vectors", [(1, [0.0] * WIDTH)])
     for numbers in ([0, 1, 2], [2, 1, 0]):
-        described = {"cell": numbers, "cell_size": [500] * 3, "main_paper": ["a"] * 3, "main_size": [1] * 3}
+        described = {"path": list(map(str, numbers)), "cell": numbers, "cell_size": [500] * 3}
         centres = pa.array(SUBJECTS[numbers].tolist(), samples.VECTOR)
         cells = spark.createDataFrame(pa.table(described | {"embedding": centres}))
         assert assign_cells(origin, cells, dimension=WIDTH).first().cell == 0
@@ -95,12 +176,13 @@ def test_passing_over_surplus_copies_changes_no_neighbour(spark, records, tmp_pa
 
 
 def test_an_upsert_moves_entries_without_touching_the_others(spark, records, tmp_path):
-    index = VectorIndex(spark, str(tmp_path), WIDTH).build(records, per_collection=True)
+    index = VectorIndex(limited(spark, BUCKET_BYTES=10_000), str(tmp_path), WIDTH).build(records, per_collection=True)
     built = set(index.entries().inputFiles())
     old, new = near(7, 8), near(13, 1)
     changes = [record("large", "paper7", 7, new), record("unseen", "first", 1, old), record("tiny", "paper0", 0, [])]
     index.upsert(samples.frame(spark, "stored_records", changes))
-    assert built < set(index.entries().inputFiles())
+    # Three records leave or enter four cells.
+    assert len(built) > 15 and len(built - set(index.entries().inputFiles())) <= 4
 
     asked = {"vector_id": range(4), "collection_name": ["large", "large", "unseen", "tiny"]}
     probes = spark.createDataFrame(pa.table(asked | {"embedding": pa.array([new, old, new, new], samples.VECTOR)}))

@@ -4,11 +4,11 @@ from pyspark.errors import PythonException, SparkRuntimeException
 
 from chunkwell.jobs.ingest import ingest, report_losses
 from chunkwell.operators.extraction import extract_text
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.chunk_folder import ChunkFolder
 from chunkwell.sources.files import Location
 from chunkwell.sources.pdf_folder import list_folder, read_pdf_folder
 from chunkwell.sources.pdf_pages import UnreadablePdf, read_plain_pdf
-from chunkwell.sources.versioned import VersionedTable
 from tests import samples
 from tests.comparing import tuples_of
 from tests.samples import make_pdf
@@ -107,7 +107,7 @@ def test_files_without_chunks_are_written_down(spark, pdf_dir, tmp_path):
     report = report_losses(list_folder(spark, str(pdf_dir)), f"file:{pdf_dir}", str(tmp_path / "lost"))
     sizes = [path.stat().st_size for path in pdf_dir.rglob("*") if path.is_file()]
     assert tuple(report.selectExpr("sum(file_count)", "sum(total_bytes)").first()) == (len(sizes), sum(sizes))
-    lost = tuples_of(VersionedTable(spark, str(tmp_path / "lost")).read())
+    lost = tuples_of(BucketedTable(spark, str(tmp_path / "lost")).read())
     outcomes = {path.removeprefix(f"file:{pdf_dir}/"): rest for path, *rest in lost}
     assert outcomes["bad.pdf"][0] == "unreadable" and outcomes["bad.pdf"][1]
     assert (outcomes["blank.pdf"], outcomes["U.PDF"]) == (["no_text", None], ["skipped", None])

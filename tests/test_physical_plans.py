@@ -65,7 +65,7 @@ def test_numbering_shuffles_the_text_once(spark, awkward_dir, explain):
     assert sum("text_chunk" in columns for columns in shuffled) == 1
 
 
-def test_reading_a_collection_filters_every_layer_and_shuffles_no_record(spark, awkward_dir, explain):
+def test_reading_a_collection_filters_the_scan_and_shuffles_no_record(spark, awkward_dir, explain):
     store = seeded_store(spark, awkward_dir)
     store.upsert(store.records(" "))
     plan = explain(store.records("wanted"))

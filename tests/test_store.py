@@ -11,13 +11,12 @@ from chunkwell.jobs.load import load_changed_only, load_chunk_table, load_suppli
 from chunkwell.jobs.maintenance import merge_collections, reembed_collections
 from chunkwell.operators.staging import StagingError
 from chunkwell.plans.inputs import seeded_store, stored_records
-from chunkwell.runtime import Limit
 from chunkwell.settings import DEFAULT_COLLECTION
-from chunkwell.sources import versioned
+from chunkwell.sources.bucketed import BucketedTable
+from chunkwell.sources.files import Location
 from chunkwell.sources.store import CollectionStore, EncoderMismatch
 from chunkwell.sources.tables import read_table
-from chunkwell.sources.versioned import VersionedTable
-from tests.comparing import assert_same_rows, rows_of, tuples_of
+from tests.comparing import assert_same_rows, limited, rows_of, tuples_of
 
 ENCODER = HashingEncoder()
 
@@ -43,44 +42,70 @@ def store(spark, tmp_path):
     return CollectionStore(spark, str(tmp_path / "store"))
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_upserts_replace_by_key_through_folding_and_compaction(session, request, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_UPDATE_LAYERS", 2)
-    spark = request.getfixturevalue(session)
-    table, expected = VersionedTable(spark, str(tmp_path / "a [table]"), ["id"]), {}
+@pytest.mark.parametrize("limits", [{}, {"BUCKET_BYTES": 500, "BROADCAST_BYTES": 0}], ids=["one", "growing"])
+def test_upserts_replace_and_remove_by_key_through_growth_and_compaction(spark, tmp_path, limits):
+    spark = limited(spark, **limits)
+    table, expected, counts = BucketedTable(spark, str(tmp_path / "a [table]"), ["id"]), {}, set()
     for write, keys in enumerate([range(6), range(4, 8), range(2, 5), range(7, 9), range(3, 4), range(4)]):
-        table.upsert(spark.range(keys.start, keys.stop, numPartitions=1).withColumn("write", F.lit(write)))
-        expected |= dict.fromkeys(keys, write)
+        rows = spark.range(keys.start, keys.stop, numPartitions=1).withColumn("write", F.lit(write))
+        table.upsert(rows, removed=spark.range(8 - write, 9 - write, numPartitions=1))
+        expected = {key: value for key, value in expected.items() if key != 8 - write} | dict.fromkeys(keys, write)
         assert tuples_of(table.read()) == sorted(expected.items())
+        counts.add(table.bucket_count())
     table.compact()
-    assert (tuples_of(table.read()), len(table.paths_in_use())) == (sorted(expected.items()), 1)
-
-
-def test_small_upserts_are_folded_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MOST_UPDATE_LAYERS", 3)
-    table = VersionedTable(spark, str(tmp_path), ["id"])
-    table.upsert(spark.range(10))
-    table.upsert(spark.range(1000))
-    large = table.paths_in_use()
-    for key in range(6):
-        table.upsert(spark.range(998 + key, 999 + key, numPartitions=1))
-        assert large < table.paths_in_use() and len(table.paths_in_use()) <= 4
-    assert table.read().count() == 1004
-
-
-def test_a_huge_upsert_of_new_keys_leaves_reads_without_a_shuffle(spark, tmp_path, capsys):
-    session = spark.newSession()
-    session.conf.set(Limit.BROADCAST_BYTES.setting, "1000")
-    table = VersionedTable(session, str(tmp_path), ["id"])
-    table.upsert(session.range(100))
-    table.upsert(session.range(95, 5000))
+    assert tuples_of(table.read()) == sorted(expected.items()) and (len(counts) > 1) == bool(limits)
+    table.upsert(rows.limit(0), removed=table.read())
+    assert tuples_of(table.read()) == []
+
+
+def test_an_upsert_of_one_paper_rewrites_one_bucket_though_another_holds_a_third(spark, tmp_path):
+    store = CollectionStore(limited(spark, BUCKET_BYTES=100_000), str(tmp_path))
+    paper = "IF(id % 3 = 0, 'volume:' || id, 'paper' || id DIV 30 || ':' || id % 30)"
+    records = store.spark.range(30_000).selectExpr("'c' collection_name", f"{paper} id", "md5(string(id)) text_chunk")
+    store.upsert(records)
+
+    def buckets():
+        folder = F.regexp_extract("_metadata.file_path", "(.*)/", 1)
+        return dict(store.records().groupBy(folder).count().collect())
+
+    before = buckets()
+    assert len(before) >= 10 and max(before.values()) < 5_000
+    store.upsert(records.where("id LIKE 'paper7:%'").withColumn("text_chunk", F.lit("new")))
+    after = buckets()
+    assert len(after.keys() - before.keys()) == 1 and sorted(after.values()) == sorted(before.values())
+    changed = store.get(records.where("id LIKE 'paper7:%'"))
+    assert tuples_of(changed, "text_chunk") == [("new",)] * 20
+    assert {file.rpartition("/")[0].rpartition("/")[2] for file in changed.inputFiles()} == {
+        folder.rpartition("/")[2] for folder in after.keys() - before.keys()
+    }
+
+
+def test_a_read_is_one_plain_scan_after_any_upserts(spark, tmp_path, capsys):
+    session = limited(spark, BROADCAST_BYTES=1000, BUCKET_BYTES=4000)
+    table = BucketedTable(session, str(tmp_path), ["id"])
+    for keys in (range(100), range(95, 5000), range(4999, 5001)):
+        table.upsert(session.range(keys.start, keys.stop))
     table.read().explain()
-    assert "hashpartitioning" not in capsys.readouterr().out
-    assert table.read().count() == 5000
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert table.read().count() == 5001
+
+
+def test_a_crash_before_the_pointer_moves_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    def crash(*arguments):
+        raise RuntimeError("crash made up for the test")
+
+    table = BucketedTable(limited(spark, BUCKET_BYTES=1000), str(tmp_path), ["id"])
+    table.replace(spark.range(20))
+    monkeypatch.setattr(Location, "publish", crash)
+    for write in (lambda: table.upsert(spark.range(15, 30), removed=spark.range(5)), table.compact):
+        with pytest.raises(RuntimeError, match="crash"):
+            write()
+    assert tuples_of(table.read()) == tuples_of(spark.range(20))
 
 
 def test_readers_keep_their_version_and_failed_writes_leave_no_trace(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["id"])
+    table = BucketedTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(3))
     earlier = table.read()
     table.replace(earlier.select((F.col("id") + 10).alias("id")))

@@ -12,6 +12,7 @@ from chunkwell.jobs.indexed_store import IndexedStore
 from chunkwell.plans import streams_sql
 from chunkwell.plans.inputs import PDF_FOLDER, folder_encoder, saved_searches, seeded_store
 from chunkwell.settings import RECORD_KEY
+from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.files import Location
 from chunkwell.sources.pdf_folder import stream_pdf_folder
 from chunkwell.sources.tables import stream_table, table_path
@@ -101,12 +102,19 @@ def test_progress_counts_every_row_once_on_its_own_day(spark, deliver, output, a
     assert load.ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
 
 
-def test_every_question_is_answered_once(spark, deliver, output, awkward_dir):
+def test_every_question_is_answered_once(spark, deliver, output, awkward_dir, monkeypatch):
+    written, upsert = [], BucketedTable.upsert
+
+    def counting(table, rows):
+        stored = upsert(table, rows)
+        written.append(stored.count() if "hits" in rows.columns else 0)
+
+    monkeypatch.setattr(BucketedTable, "upsert", counting)
     store, encoder = seeded_store(spark, awkward_dir), folder_encoder(spark, awkward_dir)
     deliver("questions", lambda rows, checkpoint: search.start_answering(rows, store, encoder, output, checkpoint))
     expected = run_sql(streams_sql.ANSWERED_QUESTIONS, awkward_dir)
     assert_same_rows(rows_of(search.read_streamed_answers(spark, output)), expected)
-    assert spark.read.parquet(f"{output}/layer-*").count() == len(expected)
+    assert sum(written) == len(expected)
 
 
 def test_standing_searches_equal_one_search_over_all_chunks(spark, deliver, output, awkward_dir):
