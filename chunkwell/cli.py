@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from chunkwell.encoders import Encoder, HashingEncoder, VocabularyEncoder, onnx_encoder
 from chunkwell.jobs.indexed_store import IndexedStore, current_index, open_store
-from chunkwell.jobs.ingest import ingest
+from chunkwell.jobs.ingest import IngestReport, ingest, ingest_changes
 from chunkwell.jobs.load import load_chunk_table
+from chunkwell.jobs.retention import GRACE, unneeded_files
 from chunkwell.jobs.search import answers_as_json, export_answers, search_for_display
+from chunkwell.jobs.sync import sync_corpus
 from chunkwell.operators.chunking import Chunking
 from chunkwell.operators.questions import one_question, prepare_questions
 from chunkwell.runtime import session_builder
@@ -24,13 +28,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.run(session_builder().getOrCreate(), options)
-    except ValueError as refusal:
+    except (ValueError, FileExistsError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    chunks = ingest(spark, options.pdf_dir, options.chunk_dir, chunking=Chunking(options.size, options.overlap))
-    print(f"{chunks.count()} chunks written")
+    folders, chunking = (options.pdf_dir, options.chunk_dir), Chunking(options.size, options.overlap)
+    if options.changed_only:
+        print(_summary(ingest_changes(spark, *folders, chunking=chunking)))
+    else:
+        print(f"{ingest(spark, *folders, chunking=chunking).count()} chunks written")
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    encoder = _encoder(spark, options)
+    report = sync_corpus(
+        options.pdf_dir,
+        options.chunk_dir,
+        IndexedStore(spark, options.store, encoder.dimension),
+        encoder,
+        chunking=Chunking(options.size, options.overlap),
+        collection_name=options.collection,
+        question=options.question,
+    )
+    print(f"{_summary(report.files)}; {report.embedded} records embedded, {report.removed} removed")
+    if report.answer is not None:
+        print(report.answer.first().result_json)
+
+
+def _summary(files: IngestReport) -> str:
+    return f"{files.extracted} files extracted, {files.unchanged} unchanged, {files.dropped} dropped"
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -78,6 +105,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     CollectionStore(spark, options.store).compact()
 
 
+def _retention(spark: SparkSession, options: argparse.Namespace) -> None:
+    files = unneeded_files(spark, options.folder, timedelta(hours=options.grace_hours))
+    files.write.parquet(options.output)
+    count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    print(f"{count} files of {size or 0} bytes are no longer needed")
+
+
 def _opened(spark: SparkSession, options: argparse.Namespace) -> tuple[CollectionStore, Encoder]:
     encoder = _encoder(spark, options)
     store = open_store(spark, options.store, encoder.dimension)
@@ -102,16 +136,23 @@ def _parser() -> argparse.ArgumentParser:
     encoders.add_argument("--vocabulary", metavar="PARQUET", help="table of token and weights")
     encoders.add_argument("--onnx", metavar="FOLDER", help="folder with model.onnx and tokenizer.json")
 
+    chunked = argparse.ArgumentParser(add_help=False)
+    chunked.add_argument("pdf_dir")
+    chunked.add_argument("chunk_dir")
+    chunked.add_argument("--size", type=int, default=CHUNK_SIZE, help="words in a chunk")
+    chunked.add_argument("--overlap", type=int, default=CHUNK_OVERLAP, help="words shared with the chunk before")
+
     parser = argparse.ArgumentParser(prog="chunkwell", description="Document ingestion and retrieval on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    command = commands.add_parser("ingest", help="turn a folder of PDFs into a chunk table")
-    command.add_argument("pdf_dir")
-    command.add_argument("chunk_dir")
-    command.add_argument("--size", type=int, default=CHUNK_SIZE, help="words in a chunk")
-    command.add_argument("--overlap", type=int, default=CHUNK_OVERLAP, help="words shared with the chunk before")
+    command = commands.add_parser("ingest", parents=[chunked], help="turn a folder of PDFs into a chunk table")
+    command.add_argument("--changed-only", action="store_true", help="read only the files that are new or changed")
     command.set_defaults(run=_ingest)
 
+    command = commands.add_parser("sync", parents=[encoded, chunked], help="make an indexed collection mirror a folder")
+    command.add_argument("--question", help="ask this once the sync is done")
+    command.set_defaults(run=_sync)
+
     command = commands.add_parser("load", parents=[encoded], help="embed a chunk table and upsert it")
     command.add_argument("chunks", help="output of ingest, or any Parquet file or folder of chunks")
     command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="texts encoded at a time")
@@ -139,4 +180,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("compact", parents=[stored], help="merge the small files that upserts leave")
     command.set_defaults(run=_compact)
+
+    command = commands.add_parser("retention", help="list the files that no table needs any more; deletes nothing")
+    command.add_argument("folder", help="holds the chunk tables and stores")
+    command.add_argument("output", help="folder for the list, which doesn't exist yet")
+    command.add_argument("--grace-hours", type=float, default=GRACE / timedelta(hours=1), help="spare newer files")
+    command.set_defaults(run=_retention)
     return parser

@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.operators.chunking import STANDARD_CHUNKING, Chunking
-from chunkwell.operators.extraction import chunk_pdfs, file_outcomes
+from chunkwell.operators.extraction import chunk_pdfs, file_outcomes, reader_name
+from chunkwell.operators.skew import lookup
+from chunkwell.operators.versions import compare_files
 from chunkwell.runtime import cut_lineage
 from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.chunk_folder import ChunkFolder
-from chunkwell.sources.pdf_folder import read_pdf_folder
-from chunkwell.sources.pdf_pages import PageReader
+from chunkwell.sources.pdf_folder import PdfFolder, PdfSource, read_pdf_folder
+from chunkwell.sources.pdf_pages import PageReader, read_plain_pdf
+
+
+@dataclass(frozen=True)
+class IngestReport:
+    """The ``chunks`` after a run, and how many files it ``extracted``, left ``unchanged`` and ``dropped``."""
+
+    chunks: DataFrame
+    extracted: int = 0
+    unchanged: int = 0
+    dropped: int = 0
 
 
 def ingest(
@@ -33,6 +46,39 @@ def ingest(
     return ChunkFolder(spark, output_dir).write_windows(chunk_pdfs(files, readers, chunking))
 
 
+def ingest_changes(
+    spark: SparkSession,
+    pdfs: str | PdfSource,
+    output_dir: str,
+    *,
+    readers: Sequence[PageReader] | None = None,
+    chunking: Chunking = STANDARD_CHUNKING,
+    run: int | None = None,
+) -> IngestReport:
+    """Bring the chunk table up to what ``ingest`` would write, reading only the files that are new or changed.
+
+    The table keeps each file's path, length and time, also where it gave no chunk, and the ``run`` that
+    extracted it; by default runs count up. A file that is the same in all three is not opened, even if its
+    bytes differ. Other readers or another chunking make all files new. If nothing changed, nothing is written.
+    """
+    source, folder = PdfFolder(spark, pdfs) if isinstance(pdfs, str) else pdfs, ChunkFolder(spark, output_dir)
+    recipe = [chunking.size, chunking.overlap, *map(reader_name, readers or [read_plain_pdf])]
+    before, present = folder.notes(), source.versions()
+    run, reusable = before.get("run", 0) + 1 if run is None else run, before.get("recipe") == recipe
+    known = folder.sources() if reusable else present.limit(0).withColumn("extracted_in", F.lit(run))
+    files, change = cut_lineage(compare_files(present, known, run)), F.col("change")
+    counts = dict(files.groupBy(change).count().collect())
+    if reusable and counts.keys() <= {"unchanged"}:
+        folder.finish_swap()
+        return IngestReport(folder.read(), **counts)
+    chunks = chunk_pdfs(source.read(files.where(change == "extracted")), readers, chunking)
+    if "unchanged" in counts:
+        outdated = files.where(change != "unchanged").select(F.col("path").alias("source_path"))
+        chunks = chunks.unionByName(lookup(folder.read(), outdated, ["source_path"], "anti", spread_by=["chunk_id"]))
+    sources = files.where(change != "dropped").drop("change")
+    return IngestReport(folder.write_windows(chunks, sources, recipe=recipe, run=run), **counts)
+
+
 def report_losses(
     listing: DataFrame,
     folder: str,

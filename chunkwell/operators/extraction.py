@@ -14,6 +14,10 @@ from chunkwell.sources.pdf_folder import is_ingested
 from chunkwell.sources.pdf_pages import PageReader, read_plain_pdf
 
 
+def reader_name(reader: PageReader) -> str:
+    return getattr(reader, "__name__", type(reader).__name__)
+
+
 def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None) -> DataFrame:
     """Replace ``content`` by ``raw_text``, the pages joined by newlines, and ``page_count``.
 
@@ -32,7 +36,7 @@ def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None)
             try:
                 pages = reader(content)
                 text = "\n".join(pages).encode(errors="replace")
-                return text, len(pages), getattr(reader, "__name__", type(reader).__name__), None
+                return text, len(pages), reader_name(reader), None
             except (ImportError, MemoryError):
                 raise
             except Exception as error:

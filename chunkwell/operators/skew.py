@@ -56,15 +56,13 @@ def running_total(
     keys: Sequence[str],
     order: Sequence[str],
     slices: Column,
-    from_slice: int | None = None,
     levels: int = 1,
 ) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order``, without sorting a whole key in one task.
 
     ``slices`` cuts the order into consecutive ranges. Each range is summed on its own, and starts
     from the total of the ranges before it, which takes just one pre-aggregated row per range.
-    The ranges before ``from_slice`` count towards the totals, but their rows are left out. With
-    more ``levels``, the totals of the ranges are themselves summed range by range.
+    With more ``levels``, the totals of the ranges are themselves summed range by range.
     """
     part = f"_slice{levels}"
     sliced, place = frame.withColumn(part, slices), [*keys, part]
@@ -76,37 +74,31 @@ def running_total(
         totals = totals.withColumn("_through", F.sum(total).over(Window.partitionBy(*keys).orderBy(part)))
     offsets = totals.select(*place, (F.col("_through") - total).alias("_offset")).where(F.col("_offset") != 0)
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    wanted = sliced if from_slice is None else sliced.where(F.col(part) >= from_slice)
     return (
-        wanted.join(offsets.hint("merge"), place, "left")
+        sliced.join(offsets.hint("merge"), place, "left")
         .withColumn(name, F.sum(value).over(so_far) + F.coalesce("_offset", F.lit(0)))
         .drop(part, "_offset")
     )
 
 
-def number_rows(
-    frame: DataFrame, name: str, position: str, keys: Sequence[str], after: int | None = None, span: int | None = None
-) -> DataFrame:
+def number_rows(frame: DataFrame, name: str, position: str, keys: Sequence[str], span: int | None = None) -> DataFrame:
     """Number the rows of each key from 1 in the order of a unique integer ``position``.
 
     No task gets more than a bounded share of a key, however wide the gaps between positions are.
-    With ``after``, only the rows beyond that position are returned; earlier ones are merely counted.
     A ``span`` that no two positions are farther apart than saves the pass that would measure it.
     """
     if span is None:
         low, high = frame.agg(F.min(position), F.max(position)).first()
         span = 0 if low is None else high - low
-    numbered = running_total(
+    return running_total(
         frame,
         name,
         F.lit(1),
         keys=keys,
         order=[position],
         slices=slice_of(position),
-        from_slice=None if after is None else after >> SLICE_BITS,
         levels=max(math.ceil((span.bit_length() - SLICE_BITS) / LEVEL_BITS), 1),
     )
-    return numbered if after is None else numbered.where(F.col(position) > after)
 
 
 def nth_smallest(frame: DataFrame, position: str, n: int) -> int | None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chunkwell.functions.ids import derive_doc_id, parse_chunk_number, record_id
 from chunkwell.functions.text import or_empty, strip
+from chunkwell.operators.numbering import SPLIT, number_scanned_rows
 from chunkwell.operators.skew import lookup, nth_smallest, number_rows, slice_of
 from chunkwell.runtime import cut_lineage
 
@@ -87,49 +88,68 @@ def validate(chunks: DataFrame, position: str | None = None) -> Extent:
 
 
 def assign_ids(
-    chunks: DataFrame, position: str | None = None, within: Sequence[str] = (), skip: int = 0, span: int | None = None
+    chunks: DataFrame,
+    position: str | None = None,
+    within: Sequence[str] = (),
+    span: int | None = None,
+    counters: DataFrame | None = None,
 ) -> DataFrame:
     """The staging view: the same rows with ``id``, ``doc_id``, ``chunk_id`` and non-null ``text_chunk``.
 
-    Missing chunk numbers count a document's rows from 1 in the order of ``position``, a unique
-    integer column, afresh for each value of the ``within`` columns. The first ``skip`` rows in that
-    order keep their numbers but are left out. The ``span`` from ``validate`` saves a pass.
+    Missing chunk numbers count a document's rows in the order of ``position``, a unique integer column:
+    from 1, afresh for each value of the ``within`` columns, or on from the ``counters`` of earlier rows.
+    A scan marked by ``with_split`` is numbered where it is read. The ``span`` from ``validate`` saves a pass.
     """
-    after = nth_smallest(chunks, position, skip) if skip else None
-    supplied = set(chunks.columns)
-    path = (F.col("source_path") if "source_path" in supplied else F.lit(None)).cast("string")
-    staged = chunks.withColumns(
-        {
-            "doc_id": F.col("doc_id").cast("string") if "doc_id" in supplied else derive_doc_id(path),
-            "source_path": path,
-            "text_chunk": or_empty(F.col("text_chunk").cast("string")),
-        }
-    )
-    if "chunk_id" in supplied:
-        staged = staged if after is None else staged.where(F.col(position) > after)
+    staged = chunks.withColumns(_identity(chunks) | {"text_chunk": or_empty(F.col("text_chunk").cast("string"))})
+    if "chunk_id" in chunks.columns:
         staged = staged.withColumn("chunk_id", parse_chunk_number(F.col("chunk_id")))
     elif position is None:
         raise ValueError("rows without a chunk_id need a position column to be numbered by")
+    elif SPLIT in chunks.columns and not within:
+        staged = number_scanned_rows(staged, "chunk_id", position, "doc_id", span)
     else:
-        staged = number_rows(staged, "chunk_id", position, [*within, "doc_id"], after, span)
+        staged = number_rows(staged, "chunk_id", position, [*within, "doc_id"], span)
+    if counters is not None:
+        continued = cut_lineage(counters.join(count_chunks(chunks).select("doc_id"), "doc_id", "semi"))
+        staged = lookup(staged, continued, ["doc_id"], "left", spread_by=[position])
+        staged = staged.withColumn("chunk_id", F.col("chunk_id") + F.coalesce("_counted", F.lit(0))).drop("_counted")
     return staged.withColumn("id", record_id(F.col("doc_id"), F.col("chunk_id")))
 
 
-def continue_numbering(windows: DataFrame) -> DataFrame:
-    """Turn window numbers, which restart with each path, into chunk numbers per document.
+def count_chunks(chunks: DataFrame, counters: DataFrame | None = None) -> DataFrame:
+    """The counters after these rows: one row per document with its chunks so far."""
+    counted = chunks.select(_identity(chunks)["doc_id"].alias("doc_id"), F.lit(1).alias("_counted"))
+    both = counted if counters is None else counted.unionByName(counters)
+    return both.groupBy("doc_id").agg(F.sum("_counted").alias("_counted"))
 
-    They differ only where several paths derive one document id: such a path continues the count
-    of the paths that sort before it, so that no chunk takes another's record id.
-    """
+
+def part_ends(chunks: DataFrame, position: str, rows: int, size: int | None, span: int | None = None) -> list[int]:
+    """The last position of each part, if the first ``rows`` are cut into parts of ``size``. All are found at once."""
+    if size is None or size >= rows:
+        return [nth_smallest(chunks, position, rows)]
+    numbered, number = number_rows(chunks.select(position), "_number", position, [], span), F.col("_number")
+    ends = numbered.where((number < rows) & (number % size == 0) | (number == rows))
+    return sorted(end for (end,) in ends.select(position).collect())
+
+
+def path_offsets(windows: DataFrame) -> DataFrame:
+    """Where several paths derive one document id: each later one with the windows of those that sort before it."""
     earlier = Window.partitionBy("doc_id").orderBy("source_path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    return cut_lineage(
         windows.groupBy("source_path")
         .count()
         .withColumn("doc_id", derive_doc_id("source_path"))
         .select("source_path", F.sum("count").over(earlier).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    shifted = lookup(windows, cut_lineage(offsets), ["source_path"], "left", spread_by=["chunk_id"])
+
+
+def continue_numbering(windows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Turn window numbers, which restart with each path, into chunk numbers per document.
+
+    They differ only for the paths in ``path_offsets``, whose chunks would otherwise take another's record id.
+    """
+    shifted = lookup(windows, offsets, ["source_path"], "left", spread_by=["chunk_id"])
     return shifted.withColumn("chunk_id", F.col("chunk_id") + F.coalesce("_offset", F.lit(0))).drop("_offset")
 
 
@@ -195,6 +215,12 @@ def colliding_paths(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _identity(chunks: DataFrame) -> dict[str, Column]:
+    path = (F.col("source_path") if "source_path" in chunks.columns else F.lit(None)).cast("string")
+    doc_id = F.col("doc_id").cast("string") if "doc_id" in chunks.columns else derive_doc_id(path)
+    return {"doc_id": doc_id, "source_path": path}
+
+
 def _staged_slices(chunks: DataFrame, table_key: str, position: str) -> DataFrame:
     checks = row_checks(chunks.columns)
     gravity = F.coalesce(*(F.when(failed, place) for place, failed in enumerate(checks.values())))

@@ -9,7 +9,7 @@ from chunkwell.functions.text import clean, normalize, word_count
 from chunkwell.jobs.ingest import ingest, report_losses
 from chunkwell.operators.chunking import Chunking, chunk_texts, chunking_costs
 from chunkwell.operators.extraction import chunk_pdfs, extract_text
-from chunkwell.plans.inputs import PDF_FOLDER, PDF_READERS, listed_pdfs, stored_records
+from chunkwell.plans.inputs import PDF_FOLDER, PDF_READERS, listed_pdfs, new_chunk_dir, stored_records
 from chunkwell.runtime import work_folder
 from chunkwell.settings import RECORD_KEY
 from chunkwell.sources.chunk_folder import ChunkFolder
@@ -64,21 +64,21 @@ def chunk_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the chunks of the already extracted papers as a table that the loader can take."""
-    folder = ChunkFolder(spark, work_folder(spark, "chunks"))
+    folder = ChunkFolder(spark, new_chunk_dir(spark))
     folder.write_windows(chunk_window(spark, data_dir).select("source_path", "chunk_id", "text_chunk"))
     return folder.read()
 
 
 def chunk_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the raw chunks over as a folder that stores no positions, and recover their order from it."""
-    folder = ChunkFolder(spark, work_folder(spark, "chunks"))
+    folder = ChunkFolder(spark, new_chunk_dir(spark))
     folder.write_in_order(read_table(spark, data_dir, "raw_chunks"), "row_no")
     return folder.read_in_order()
 
 
 def ingest_pdf_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingest job: the chunk table that it writes for the input folder."""
-    return ingest(spark, listed_pdfs(spark, data_dir), work_folder(spark, "chunks"), readers=PDF_READERS)
+    return ingest(spark, listed_pdfs(spark, data_dir), new_chunk_dir(spark), readers=PDF_READERS)
 
 
 def ingest_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,11 @@ def search_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return stored_records(spark, data_dir), read_table(spark, data_dir, "questions"), folder_encoder(spark, data_dir)
 
 
+def new_chunk_dir(spark: SparkSession) -> str:
+    """A place for a chunk table, with room beside it for its runs."""
+    return f"{work_folder(spark, 'ingest')}/chunks"
+
+
 def empty_store(spark: SparkSession) -> CollectionStore:
     return CollectionStore(spark, work_folder(spark, "store"))
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.functions.text import shorten
 from chunkwell.jobs.corpus import answer_from_pdfs, refresh_corpus
 from chunkwell.jobs.indexed_store import IndexedStore
+from chunkwell.jobs.ingest import ingest
 from chunkwell.jobs.load import load_changed_only, load_chunk_table, load_supplied
+from chunkwell.jobs.retention import unneeded_files
 from chunkwell.jobs.search import serve_tool_calls
+from chunkwell.jobs.sync import sync_corpus
 from chunkwell.operators.versions import apply_arrivals
 from chunkwell.plans.inputs import (
     PDF_FOLDER,
@@ -17,6 +23,7 @@ from chunkwell.plans.inputs import (
     empty_store,
     folder_encoder,
     listed_pdfs,
+    new_chunk_dir,
     prepared_questions,
     seeded_store,
     stored_records,
@@ -25,7 +32,7 @@ from chunkwell.plans.staging import TRIAL_ROWS
 from chunkwell.runtime import work_folder
 from chunkwell.settings import DEFAULT_COLLECTION, DEFAULT_QUESTION, RECORD_KEY
 from chunkwell.sources.answers import ANSWER
-from chunkwell.sources.pdf_folder import select_pdfs
+from chunkwell.sources.pdf_folder import PdfTable, select_pdfs
 from chunkwell.sources.store import CollectionStore
 from chunkwell.sources.tables import read_table, spread, table_path
 
@@ -99,7 +106,7 @@ def pdfs_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = answer_from_pdfs(
         listed_pdfs(spark, data_dir),
         prepared_questions(spark, data_dir).where(F.col("collection_name") == DEFAULT_COLLECTION),
-        work_folder(spark, "chunks"),
+        new_chunk_dir(spark),
         empty_store(spark),
         folder_encoder(spark, data_dir),
         readers=PDF_READERS,
@@ -113,7 +120,7 @@ def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record's ``state`` is 'added', 'changed', 'same', or 'stale' if only the first run wrote it.
     """
-    store, encoder, chunk_dir = empty_store(spark), folder_encoder(spark, data_dir), work_folder(spark, "chunks")
+    store, encoder, chunk_dir = empty_store(spark), folder_encoder(spark, data_dir), new_chunk_dir(spark)
     digest = F.sha2("text_chunk", 256)
     refresh_corpus(listed_pdfs(spark, data_dir), chunk_dir, store, encoder, readers=PDF_READERS, load_id=1)
     first = store.records().select("id", digest.alias("first_digest"))
@@ -131,7 +138,7 @@ def corpus_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same two refreshes into the indexed default collection, and answer the tool calls through its index."""
-    encoder, chunk_dir = folder_encoder(spark, data_dir), work_folder(spark, "chunks")
+    encoder, chunk_dir = folder_encoder(spark, data_dir), new_chunk_dir(spark)
     store = IndexedStore(spark, work_folder(spark, "store"))
     store.upsert(stored_records(spark, data_dir).where(F.col("collection_name") == DEFAULT_COLLECTION))
     for pdfs in (listed_pdfs(spark, data_dir), _changed_pdfs(spark, data_dir)):
@@ -140,7 +147,36 @@ def refresh_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_tool_calls(store.records(), calls, encoder, index=store.index(), fetch=["text_chunk"])
 
 
-def _changed_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync an indexed collection with the input folder before the arrivals, after them, and after a restore.
+
+    Gives the records after each ``run``, with the run that last extracted their file.
+    """
+    store, encoder = IndexedStore(spark, work_folder(spark, "store")), folder_encoder(spark, data_dir)
+    chunk_dir, states = new_chunk_dir(spark), []
+    original = spread(read_table(spark, data_dir, "pdf_files"))
+    for run, listing in enumerate([original, _changed_folder(spark, data_dir), original], 1):
+        sync_corpus(PdfTable(listing, PDF_FOLDER), chunk_dir, store, encoder, readers=PDF_READERS, run=run)
+        states.append(store.records().withColumn("run", F.lit(run).cast("long")))
+    shown = ["run", "id", "metadata.source_path", "text_chunk", "embedding", F.col("load_id").alias("extracted_in")]
+    return reduce(DataFrame.union, states).select(*shown)
+
+
+def storage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest twice and load into an indexed store, then list the files that none of these tables needs any more."""
+    home = work_folder(spark, "tables")
+    for pdfs in (listed_pdfs(spark, data_dir), _changed_pdfs(spark, data_dir)):
+        ingest(spark, pdfs, f"{home}/chunks", readers=PDF_READERS)
+    store = IndexedStore.starting_from(spark, f"{home}/store", table_path(data_dir, "stored_records"))
+    load_supplied(read_table(spark, data_dir, "chunk_loads"), store, folder_encoder(spark, data_dir))
+    relative = {name: F.substr(name, F.lit(len(home) + 2)) for name in ("table", "path")}
+    return unneeded_files(spark, home, timedelta(0)).withColumns(relative).select("table", "kind", "path", "size_bytes")
+
+
+def _changed_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input folder after all arrivals."""
-    listing = spread(read_table(spark, data_dir, "pdf_files"))
-    return select_pdfs(apply_arrivals(listing, read_table(spark, data_dir, "pdf_arrivals")), PDF_FOLDER)
+    return apply_arrivals(spread(read_table(spark, data_dir, "pdf_files")), read_table(spark, data_dir, "pdf_arrivals"))
+
+
+def _changed_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return select_pdfs(_changed_folder(spark, data_dir), PDF_FOLDER)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chunkwell.functions.ids import derive_doc_id
 from chunkwell.operators import loads, staging
+from chunkwell.operators.numbering import with_split
 from chunkwell.plans.inputs import stored_records
 from chunkwell.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def doc_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of the chunks without ids, numbered per document in input order."""
-    staged = staging.assign_ids(read_table(spark, data_dir, "raw_chunks"), "row_no")
+    staged = staging.assign_ids(with_split(read_table(spark, data_dir, "raw_chunks")), "row_no")
     return staged.select("row_no", "id", "doc_id", "chunk_id", "source_path", "text_chunk")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -61,18 +61,15 @@ class Location:
         found = self._glob(pattern)
         return Location(self._spark, found[len(found) - 1].getPath().toString()) if found else None
 
-    def files(self) -> Iterator[tuple[str, int]]:
-        """The path and size of every file below this folder."""
-        folders = [self._target]
-        while folders:
-            for entry in self._files.listStatus(folders.pop()):
-                if entry.isDirectory():
-                    folders.append(entry.getPath())
-                else:
-                    yield entry.getPath().toString(), entry.getLen()
+    def count(self, pattern: str) -> int:
+        return len(self._glob(pattern))
+
+    def copy_to(self, destination: Location) -> None:
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._files, self._target, destination._files, destination._target, False, False, self._files.getConf())
 
     def move_to(self, destination: Location) -> None:
-        """Give this file another path, where none may exist yet."""
+        """Give this file or folder another path, where none may exist yet."""
         self._files.mkdirs(destination._target.getParent())
         if self._files.exists(destination._target) or not self._files.rename(self._target, destination._target):
             raise FileExistsError(destination.path)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwell.runtime import broadcast_if_small
 from chunkwell.sources.files import Location, file_name_encoding, literal_path
+from chunkwell.sources.listing import Connector, connect_by_scheme, list_files, qualified, read_files
 from chunkwell.sources.tables import file_stream
 
 # A lower-case .pdf ending, no subfolder, and no leading underscore or dot.
@@ -30,30 +33,65 @@ def select_pdfs(listing: DataFrame, folder: str) -> DataFrame:
     return listing.where(is_ingested(folder)).select("path", "content")
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``length`` and ``content`` of every file under ``folder``.
+class PdfSource(Protocol):
+    """The files that ingest takes, known by their versions before any of their bytes are read."""
 
-    Spark's reader passes over empty and hidden files, so the file system is asked for those. Their content is empty.
-    """
-    visible = _visible_files(spark, folder).select("path", "length", "content")
-    listed = spark.createDataFrame(Location(spark, folder).files(), "path string, length bigint")
-    return visible.union(listed.join(visible.select("path"), "path", "anti").withColumn("content", F.lit(b"")))
+    def versions(self) -> DataFrame:
+        """Each file's ``path``, ``modified_at`` and ``length``."""
 
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """The ``path`` and ``content`` of some of those files."""
 
-def _visible_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The ``path`` and ``content`` of the visible files under ``folder``, read on the executors."""
-    _refuse_unseen_names(spark, folder)
-    # The recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition.
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(literal_path(folder))
+
+class PdfFolder:
+    """A folder on a file system, listed and read by tasks."""
+
+    def __init__(self, spark: SparkSession, folder: str, connect: Connector = connect_by_scheme) -> None:
+        self._spark, self._folder, self._connect = spark, qualified(spark, folder), connect
+
+    def versions(self) -> DataFrame:
+        return list_files(self._spark, self._folder, recursive=False, connect=self._connect).where(self._is_taken())
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        return read_files(wanted, self._connect).drop("length")
+
+    def everything(self) -> DataFrame:
+        """The ``path`` and ``length`` of every file below it, and the ``content`` of those that ingest takes."""
+        files = list_files(self._spark, self._folder, connect=self._connect)
+        passed_over = files.where(~self._is_taken()).select("path", "length", F.lit(b""))
+        return read_files(files.where(self._is_taken()), self._connect).union(passed_over)
+
+    def _is_taken(self) -> Column:
+        return is_pdf_in(self._folder, F.col("path")) & (F.col("length") > 0)
+
+
+class PdfTable:
+    """A table with the ``path``, ``modified_at`` and ``content`` of the files of ``folder``."""
+
+    def __init__(self, listing: DataFrame, folder: str) -> None:
+        self._files = listing.where(is_ingested(folder))
+
+    def versions(self) -> DataFrame:
+        return self._files.select("path", "modified_at", F.octet_length("content").cast("long").alias("length"))
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        return self._files.join(broadcast_if_small(wanted.select("path")), "path", "semi").select("path", "content")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``folder``, hidden and empty ones too, as the loss report takes them."""
+    return PdfFolder(spark, folder).everything()
 
 
 def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Each PDF file of ``folder`` as one row. Paths are fully qualified and not escaped."""
+    _refuse_unseen_names(spark, folder)
     home = Location(spark, folder)
+    # The recursive lookup keeps Spark from taking a subfolder such as year=2024 for a partition.
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.pdf", recursiveFileLookup=True)
     # A filter on file metadata prunes the listing, so that the files of subfolders are never opened.
     in_folder = F.concat(F.lit(home.url_path().rstrip("/") + "/"), F.col("_metadata.file_name"))
-    files = _visible_files(spark, folder, "*.pdf").where(F.col("_metadata.file_path").endswith(in_folder))
+    files = reader.load(literal_path(folder)).where(F.col("_metadata.file_path").endswith(in_folder))
     return select_pdfs(files, home.path)
 
 

@@ -201,6 +201,26 @@ def check_refreshed_corpus(rows: Rows, data_dir: str) -> None:
     assert_same_rows(rows, [pick(record, *shown) | {"state": state(key)} for key, record in (first | second).items()])
 
 
+def check_synced_corpus(rows: Rows, data_dir: str) -> None:
+    def version(file: dict | None) -> tuple | None:
+        return file and (file["modified_at"], file["content"] and len(file["content"]))
+
+    original, known, expected = table(data_dir, "pdf_files"), {}, []
+    for run, files in enumerate([original, newest_versions(original + table(data_dir, "pdf_arrivals")), original], 1):
+        present = {file["path"]: file | {"extracted_in": run} for file in files if is_ingested(file)}
+        known = present | {path: file for path, file in known.items() if version(file) == version(present.get(path))}
+        for record in file_records(data_dir, list(known.values())).values():
+            shown = pick(record, "id", "source_path", "text_chunk", "embedding")
+            expected.append({"run": run} | shown | pick(known[record["source_path"]], "extracted_in"))
+    assert_same_rows(rows, expected)
+
+
+def check_unneeded_files(rows: Rows, data_dir: str) -> None:
+    kinds = {("chunks", "replaced_chunks"), ("store/records", "unused_pointer"), ("store/index/entries", "unused_rows")}
+    assert kinds <= set(grouped(rows, "table", "kind")) and len(grouped(rows, "path")) == len(rows)
+    assert not any(row["path"].startswith("chunks/") for row in rows) and sum(row["size_bytes"] for row in rows) > 0
+
+
 def check_json_answers(rows: Rows, data_dir: str) -> None:
     def without_nulls(value: object) -> object:
         return {k: without_nulls(v) for k, v in value.items() if v is not None} if isinstance(value, dict) else value

@@ -49,6 +49,17 @@ def test_from_a_folder_of_pdfs_to_answers(spark, run, tmp_path):
     assert tuples_of(answers, "query_id", "answer.results.text_chunk") == expected
 
 
+def test_a_folder_is_synced_and_what_that_leaves_behind_is_listed(spark, run, tmp_path):
+    pdfs, chunks, store = tmp_path / "pdfs", tmp_path / "work" / "chunks", tmp_path / "work" / "store"
+    pdfs.mkdir()
+    (pdfs / "stars.pdf").write_bytes(make_pdf([["binary stars"]]))
+    assert run("ingest", pdfs, chunks, "--changed-only") == "1 files extracted, 0 unchanged, 0 dropped\n"
+    (pdfs / "cells.pdf").write_bytes(make_pdf([["la célula"]]))
+    assert run("sync", store, pdfs, chunks).startswith("1 files extracted, 1 unchanged, 0 dropped; 2 records embedded")
+    assert "no longer needed" in run("retention", tmp_path / "work", tmp_path / "list", "--grace-hours", 0)
+    assert set(tuples_of(spark.read.parquet(str(tmp_path / "list")), "kind")) == {("replaced_chunks",)}
+
+
 def test_refused_input_ends_with_a_message_and_status_1(run, tmp_path, capsys):
     pq.write_table(pa.table({"source_path": ["a.pdf"]}), tmp_path / "chunks")
     with pytest.raises(SystemExit, match="1"):

@@ -1,5 +1,6 @@
 import pandas as pd
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException, SparkRuntimeException
 
 from chunkwell.jobs.ingest import ingest, report_losses
@@ -7,7 +8,8 @@ from chunkwell.operators.extraction import extract_text
 from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.chunk_folder import ChunkFolder
 from chunkwell.sources.files import Location
-from chunkwell.sources.pdf_folder import list_folder, read_pdf_folder
+from chunkwell.sources.listing import list_files
+from chunkwell.sources.pdf_folder import PdfFolder, list_folder, read_pdf_folder
 from chunkwell.sources.pdf_pages import UnreadablePdf, read_plain_pdf
 from tests import samples
 from tests.comparing import tuples_of
@@ -87,20 +89,76 @@ def test_a_second_ingest_replaces_the_first(spark, pdf_dir, tmp_path):
 
 
 def test_a_failed_write_keeps_the_old_chunks_and_an_interrupted_swap_is_finished(spark, tmp_path, monkeypatch):
-    def crash(*arguments):
-        raise RuntimeError("crash made up for the test")
-
-    (tmp_path / "_notes.txt").write_text("not ours")
-    folder = ChunkFolder(spark, str(tmp_path))
+    def crash_between_renames(source, destination):
+        if source.name() == "new":
+            raise RuntimeError("crash made up for the test")
+        move_to(source, destination)
+
+    home, move_to = tmp_path / "chunks", Location.move_to
+    home.mkdir()
+    (home / "_notes.txt").write_text("not ours")
+    folder = ChunkFolder(spark, str(home))
     folder.write_windows(spark.range(2))
     with pytest.raises(SparkRuntimeException):
         folder.write_windows(spark.range(9).where("assert_true(id < 8) IS NULL"))
-    assert tuples_of(spark.read.parquet(str(tmp_path))) == [(0,), (1,)]
+    assert tuples_of(spark.read.parquet(str(home))) == [(0,), (1,)]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="crash"):
-        patch.setattr(Location, "move_to", crash)
+        patch.setattr(Location, "move_to", crash_between_renames)
         folder.write_windows(spark.range(5, 6))
-    assert tuples_of(folder.read()) == tuples_of(spark.read.parquet(str(tmp_path))) == [(5,)]
-    assert (tmp_path / "_notes.txt").read_text() == "not ours"
+    before = set(tmp_path.rglob("*"))
+    assert tuples_of(folder.read()) == [(5,)] and set(tmp_path.rglob("*")) == before
+    folder.finish_swap()
+    assert tuples_of(folder.read()) == tuples_of(spark.read.parquet(str(home))) == [(5,)]
+    assert (home / "_notes.txt").read_text() == "not ours"
+
+
+def test_publishing_takes_as_many_driver_calls_for_many_files_as_for_two(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, **rest: calls.append(command) or send(command, **rest))
+
+    def method_calls(name, files):
+        folder, rows = ChunkFolder(spark, str(tmp_path / name)), spark.range(files, numPartitions=files)
+        folder.write_windows(rows)
+        calls.clear()
+        written = folder.write_windows(rows)
+        return sum(command.startswith("c\n") for command in calls), len(written.inputFiles())
+
+    (few, _), (many, files) = method_calls("few", 2), method_calls("many", 60)
+    assert files == 60 and many == few > 0
+
+
+def test_a_folder_with_files_of_another_writer_is_refused_and_left_alone(spark, tmp_path):
+    foreign, shared = str(tmp_path / "foreign"), str(tmp_path / "shared")
+    ChunkFolder(spark, shared).write_windows(spark.range(3))
+    for path, rows in ((foreign, 10), (shared, 13)):
+        spark.range(10).write.mode("append").parquet(path)
+        with pytest.raises(FileExistsError, match="another writer"):
+            ChunkFolder(spark, path).write_windows(spark.range(7))
+        assert spark.read.parquet(path).count() == ChunkFolder(spark, path).read().count() == rows
+
+
+def test_tasks_list_every_file_and_the_driver_sees_none(spark, pdf_dir, monkeypatch):
+    (pdf_dir / "sub" / "_deep" / ".deeper").mkdir(parents=True)
+    (pdf_dir / "sub" / "_deep" / "a:b.pdf").touch()
+    files = [(f"file:{path}", path.stat()) for path in pdf_dir.rglob("*") if path.is_file()]
+    monkeypatch.delattr(type(spark), "createDataFrame")
+    listed = list_files(spark, str(pdf_dir)).selectExpr("path", "length", "unix_micros(modified_at) micros")
+    assert tuples_of(listed) == sorted((path, facts.st_size, facts.st_mtime_ns // 1_000) for path, facts in files)
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        list_files(spark, str(pdf_dir / "missing"))
+
+
+def test_another_file_system_is_listed_and_read_through_its_connector(spark, pdf_dir):
+    # The scheme and the bucket are made up for the test.
+    home = str(pdf_dir)
+    source = PdfFolder(spark, "archive://bucket/", lambda root: (LocalFileSystem(), home))
+    versions = source.versions()
+    (pdf_dir / "a.pdf").unlink()
+    contents = dict(source.read(versions).collect())
+    assert len(contents) == 6 and contents["archive://bucket/a.pdf"] is None
+    assert contents["archive://bucket/é#1.pdf"] == (pdf_dir / "é#1.pdf").read_bytes()
+    assert source.everything().count() == 13
 
 
 def test_files_without_chunks_are_written_down(spark, pdf_dir, tmp_path):

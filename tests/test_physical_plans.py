@@ -60,9 +60,9 @@ def test_many_searches_are_tiled_and_not_broadcast(cramped, awkward_dir, explain
     assert "FlatMapGroupsInArrow" in steps and not {"MapInArrow", "BroadcastExchange"} & set(steps)
 
 
-def test_numbering_shuffles_the_text_once(spark, awkward_dir, explain):
+def test_numbering_shuffles_no_text(spark, awkward_dir, explain):
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", explain(staging.chunk_number(spark, awkward_dir)))
-    assert sum("text_chunk" in columns for columns in shuffled) == 1
+    assert not any("text_chunk" in columns for columns in shuffled)
 
 
 def test_reading_a_collection_filters_the_scan_and_shuffles_no_record(spark, awkward_dir, explain):
