@@ -19,9 +19,11 @@ from chunkwell.runtime import Limit
 UNDETERMINED = "und"
 SAMPLE_TEXTS = 1_000
 DICTIONARY_BYTES = 1 << 17
-LONGEST_WORD_BYTES = 1 << 10
 COMPRESSION_LEVEL = 5
 
+# A longer run of letters, as in scripts without spaces, enters a dictionary in pieces of this many.
+PIECE_CHARACTERS = 32
+
 # A guess is rejected unless the runner-up takes at least this share more bytes.
 LEAST_MARGIN = 0.02
 
@@ -39,12 +41,13 @@ def learn_dictionaries(
 
     It lists the words that most of them use, the commonest last, where they are cheapest to refer to.
     Running text would do worse, as one borrowed sentence could then outweigh all the rest of a document.
+    Texts without spaces, however long, count by their clauses and by pieces of those.
     Rows with a null language or text teach nothing. More languages than fit a broadcast are refused.
     """
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            words = pa.array([[*{*words}] for words in _words(block["text"])], pa.list_(pa.binary()))
+            words = pa.array([[*{*_pieces(words)}] for words in _words(block["text"])], pa.list_(pa.binary()))
             yield pa.record_batch({"label": block["label"].take(words.value_parent_indices()), "word": words.flatten()})
 
     labelled = examples.select(F.col("lang").alias("label"), "text").where(F.col("text").isNotNull())
@@ -52,8 +55,7 @@ def learn_dictionaries(
     commoner = sum_before(F.length("word") + 1, Window.partitionBy("label").orderBy(F.desc("count"), "word"))
     listed = F.sort_array(F.collect_list(F.struct("count", F.col("word").cast("string").alias("word"))))["word"]
     compiled = (
-        words.where(F.length("word") <= LONGEST_WORD_BYTES)
-        .groupBy("label", "word")
+        words.groupBy("label", "word")
         .count()
         .withColumn("fits", commoner < dictionary_bytes)
         .where("fits")
@@ -97,10 +99,16 @@ def identify_languages(
 def _words(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
     """The lower-case words of each text; none if it has no letter."""
     lettered = pc.if_else(pc.match_substring_regex(texts, r"\pL"), pc.utf8_lower(texts), None)
-    for text in lettered.cast(pa.large_binary()).to_pylist():
+    spaced = pc.replace_substring_regex(lettered, r"[^\x00-\x7F\pL\pM]", " ")
+    for text in spaced.cast(pa.large_binary()).to_pylist():
         yield text.translate(_LETTERS_ONLY).split() if text else []
 
 
+def _pieces(words: list[bytes]) -> Iterator[bytes]:
+    for word in map(bytes.decode, words):
+        yield from (word[first : first + PIECE_CHARACTERS].encode() for first in range(0, len(word), PIECE_CHARACTERS))
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters.from_level(
         COMPRESSION_LEVEL, source_size=SEGMENT_BYTES, dict_size=len(content), min_match=4

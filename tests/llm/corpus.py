@@ -47,6 +47,11 @@ def prose(seed: int, words: int) -> list[str]:
     return ["".join(chance.choices("aeioubdklmnrst", k=chance.randint(3, 11))) for _ in range(words)]
 
 
+def unspaced(words: list[str], first_sign: str = "一", joint: str = "") -> str:
+    """The words in a script without spaces, whose signs count on from the given one."""
+    return joint.join("".join(chr(ord(first_sign) + ord(letter) - ord("a")) for letter in word) for word in words)
+
+
 def edited(words: list[str], seed: int, edits: int) -> list[str]:
     changed = list(words)
     for place, word in zip(random.Random(seed).sample(range(len(words)), edits), prose(10**6 + seed, edits)):

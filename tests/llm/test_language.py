@@ -1,9 +1,14 @@
+import random
+import re
+
+import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from chunkwell.llm.language import identify_languages, learn_dictionaries
+from chunkwell.llm.language import COMPRESSION_LEVEL, SEGMENT_BYTES, identify_languages, learn_dictionaries
 from chunkwell.llm.queries import document_languages
 from tests.comparing import rows_of, tuples_of
-from tests.llm.corpus import ODD_TEXTS, frame_of, prose, sample_rows, untidy
+from tests.llm.corpus import ODD_TEXTS, frame_of, prose, sample_rows, unspaced, untidy
 
 LATIN = " ".join(prose(0, 300))
 GREEK = LATIN.translate(str.maketrans("aeioubdklmnrst", "αειουβδκλμνρστ"))
@@ -36,3 +41,38 @@ def test_nothing_is_learned_from_nothing(spark):
     assert learn_dictionaries(frame_of(spark, []).withColumn("lang", F.lit("en"))) == {}
     assert tuples_of(identify_languages(frame_of(spark, [(1, "word")]), {}), "language") == [("und",)]
     assert rows_of(identify_languages(frame_of(spark, []), {"la": b"a"})) == []
+
+
+@pytest.mark.parametrize("joint", ["", "。"])
+def test_long_texts_without_spaces_teach_their_language(spark, joint):
+    def text(language, seed, words):
+        given = random.Random(seed).choices(prose(0, 500), k=words)
+        return " ".join(given) if language == "en" else unspaced(given, {"zh": "一", "ja": "あ"}[language], joint)
+
+    examples = [(language, text(language, seed, 800)) for language in ("zh", "ja", "en") for seed in range(20)]
+    assert min(len(example) for _, example in examples) > 5_000
+    dictionaries = learn_dictionaries(spark.createDataFrame(examples, "lang string, text string"))
+    unseen = [(language, text(language, 99, words)) for language in ("zh", "ja", "en") for words in (20, 800)]
+    found = identify_languages(spark.createDataFrame(unseen, "lang string, text string"), dictionaries)
+    assert tuples_of(found, "lang", "best_language") == sorted((language, language) for language, _ in unseen)
+
+
+def test_guesses_equal_compressing_each_text_with_each_dictionary(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where("n_chars < 1000")
+    dictionaries = learn_dictionaries(docs, dictionary_bytes=4_000)
+
+    def size(text, content):
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            COMPRESSION_LEVEL, source_size=SEGMENT_BYTES, dict_size=len(content), min_match=4
+        )
+        known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(compression_params=settings)
+        words = " ".join(["", *re.findall(r"[^\W\d_]+", text.lower()), "\0" * 16])
+        return len(zstandard.ZstdCompressor(dict_data=known, compression_params=settings).compress(words.encode()))
+
+    rows = [row for row in rows_of(identify_languages(docs, dictionaries)) if any(map(str.isalpha, row["text"]))]
+    for row in rows:
+        (least, best), (second, _), *_ = sorted((size(row["text"], dictionaries[name]), name) for name in dictionaries)
+        assert (row["best_language"], row["margin"]) == (best, 1 - least / second)
+        assert row["language"] == (best if row["margin"] >= 0.02 else "und")
+    assert len(rows) > 100
