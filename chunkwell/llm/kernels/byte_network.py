@@ -86,15 +86,12 @@ class Network(NamedTuple):
         return np.maximum((peaks - 1) @ self.hidden + self.hidden_bias, 0)
 
 
-def cut_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping chunks that cover each text from end to end, and the texts' offsets among them.
-
-    With ``most``, a longer text gives only that many, evenly spread.
-    """
+def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping chunks that cover each text from end to end, and the texts' offsets among them."""
     data, offsets = from_binary(texts)
     sizes = np.diff(offsets)
     beyond_first = np.maximum(sizes - CHUNK_BYTES, 0)
-    counts = np.clip(1 - beyond_first // -(CHUNK_BYTES - CHUNK_OVERLAP), 1, most)
+    counts = 1 - beyond_first // -(CHUNK_BYTES - CHUNK_OVERLAP)
     text = owners(counts)
     starts = offsets[text] + ranges(0, counts) * beyond_first[text] // np.maximum(counts - 1, 1)[text]
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
@@ -102,20 +99,21 @@ def cut_chunks(texts: pa.Array, most: int | None = None) -> tuple[np.ndarray, np
     return chunks, offsets_of(counts)
 
 
-def fit(chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, seed: int = 0) -> Network:
-    """Train by Adam on balanced batches. Without examples of both classes every text gets one probability."""
+def draw_views(text: str | None, views: int, seed: int) -> np.ndarray:
+    """For each time that training comes to a text, some chunks drawn evenly from all that it has."""
+    chunks = cut_chunks(pa.array([text], pa.large_string()))[0]
+    return chunks[np.random.default_rng(seed % 2**64).integers(0, len(chunks), (views, CHUNKS_PER_TEXT))]
+
+
+def fit(bad: np.ndarray, good: np.ndarray, steps: int, seed: int = 0) -> Network:
+    """Train by Adam on balanced batches of the two classes' views, each of which is used once at most."""
     random = np.random.default_rng(seed)
-    network = untrained(random)
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if not all(map(len, classes)):
-        network.output[:] = 0
-        network.output_bias[:] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
-        return network
+    network, labels = untrained(random), np.repeat([0, 1], TEXTS_PER_CLASS)
+    classes = [random.permutation(views.reshape(-1, CHUNKS_PER_TEXT, CHUNK_BYTES)) for views in (bad, good)]
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
-        texts = np.concatenate([random.choice(members, TEXTS_PER_CLASS) for members in classes])
-        drawn = random.integers(offsets[texts, None], offsets[texts + 1, None], (len(texts), CHUNKS_PER_TEXT))
-        slopes = network.gradients(_shuffle_alphabets(chunks[drawn], random), labels[texts])
+        batch = np.concatenate([views[(step - 1) * TEXTS_PER_CLASS : step * TEXTS_PER_CLASS] for views in classes])
+        slopes = network.gradients(_shuffle_alphabets(batch, random), labels)
         rate = LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
         for weights, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
@@ -125,6 +123,13 @@ def fit(chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int,
     return network
 
 
+def indifferent(odds: float) -> Network:
+    """A network that gives every text these odds of being good."""
+    network = untrained(np.random.default_rng(0))
+    network.output[:], network.output_bias[:] = 0, np.log(odds)
+    return network
+
+
 def untrained(random: np.random.Generator) -> Network:
     def noise(scale: float, *shape: int) -> np.ndarray:
         return random.normal(0, scale, shape).astype(np.float32)

@@ -2,46 +2,51 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkwell.llm.frames import sample_per_label
-from chunkwell.llm.kernels.arrays import from_binary, text_blocks, text_spans, to_binary
-from chunkwell.llm.kernels.byte_network import CHUNK_BYTES, Network, cut_chunks, fit
+from chunkwell.llm.kernels.arrays import from_binary, text_blocks, text_spans
+from chunkwell.llm.kernels.byte_network import TEXTS_PER_CLASS, Network, draw_views, fit, indifferent
+from chunkwell.runtime import cut_lineage
 
 LEAST_SCORE = 0.3
 SAMPLE_TEXTS = 3_000
-SAMPLE_CHUNKS = 32
 TRAINING_STEPS = 600
 
 
-def train_quality_model(
-    examples: DataFrame,
-    sample_texts: int = SAMPLE_TEXTS,
-    sample_chunks: int = SAMPLE_CHUNKS,
-    steps: int = TRAINING_STEPS,
-) -> Network:
+def train_quality_model(examples: DataFrame, sample_texts: int = SAMPLE_TEXTS, steps: int = TRAINING_STEPS) -> Network:
     """Fit the network to rows of ``text`` and ``label``, which is 1 for good and 0 for bad.
 
-    It sees at most ``sample_texts`` distinct texts per class and ``sample_chunks`` chunks spread over
-    each, 25 MB by default. Both classes weigh the same, however rare one is. Null and other labels
-    are ignored. If a class has no example, the model gives every text the same score: 0.5 without any.
+    It learns from at most ``sample_texts`` distinct texts per class. Each time that training comes to a
+    text, it sees fresh chunks from anywhere in the whole of it. Tasks draw those beforehand, so what is
+    fetched depends on the ``steps`` alone: 15 MB by default. Both classes weigh the same, however rare one
+    is. Null and other labels are ignored. If a class has no example, the model gives every text the same
+    score: 0.5 without any.
     """
+    labelled = examples.select("text", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
+    sample = cut_lineage(sample_per_label(labelled, sample_texts))
+    sizes = dict(sample.groupBy("label").count().collect())
+    if len(sizes) < 2:
+        return indifferent((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1))
 
-    def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            chunks, offsets = cut_chunks(block["text"], sample_chunks)
-            yield block.select(["label", "draw"]).append_column("chunks", to_binary(chunks, offsets * CHUNK_BYTES))
-
-    labelled = examples.select("text", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    sample = sample_per_label(labelled, sample_texts).mapInArrow(chunked, "label int, draw long, chunks binary")
-    rows = sample.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
-    data, offsets = from_binary(rows["chunks"].combine_chunks())
-    return fit(data.reshape(-1, CHUNK_BYTES), offsets // CHUNK_BYTES, rows["label"].to_numpy(), steps)
+            views = [
+                draw_views(row["text"], math.ceil(steps * TEXTS_PER_CLASS / sizes[row["label"]]), row["draw"]).tobytes()
+                for row in block.to_pylist()
+            ]
+            yield block.select(["label", "draw"]).append_column("views", pa.array(views, pa.binary()))
+
+    rows = sample.mapInArrow(draw, "label int, draw long, views binary").toArrow().sort_by("draw")
+    classes = (from_binary(rows.filter(pc.field("label") == label)["views"].combine_chunks())[0] for label in (0, 1))
+    return fit(*classes, steps)
 
 
 def quality_score(text: Column | str, model: Network) -> Column:

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -67,3 +69,25 @@ def test_gradients_match_finite_differences():
         up, down = (network._replace(**{name: weights + way}).probabilities(texts) for way in (nudge, -nudge))
         change = np.mean(np.log(abs(1 - labels - down)) - np.log(abs(1 - labels - up))) / 2
         assert change == pytest.approx((getattr(slopes, name) * nudge).sum(), rel=1e-3)
+
+
+def test_every_byte_of_a_long_example_reaches_training(spark, monkeypatch):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 8_000)))
+    monkeypatch.setattr("chunkwell.llm.quality.fit", lambda bad, good, steps: good)
+    seen = train_quality_model(frame_of(spark, [(1, text), (0, "junk")], "label"), steps=60)
+    assert set(text) <= set(seen.tobytes().decode(errors="ignore"))
+
+
+@pytest.mark.parametrize("size", [0, 5, 128, 129, 700])
+def test_probabilities_equal_a_forward_pass_window_by_window(size):
+    network, data = untrained(np.random.default_rng(1)), " ".join(prose(0, 200)).encode()[:size]
+    count = 1 + math.ceil(max(size - CHUNK_BYTES, 0) / (CHUNK_BYTES - CHUNK_OVERLAP))
+    votes, width = [], len(network.filters) // network.embedding.shape[1]
+    for number in range(count):
+        start = number * max(size - CHUNK_BYTES, 0) // max(count - 1, 1)
+        chunk = list(data[start : start + CHUNK_BYTES].ljust(CHUNK_BYTES, bytes([PADDING])))
+        windows = [network.embedding[chunk[at : at + width]].ravel() for at in range(CHUNK_BYTES - width + 1)]
+        peaks = np.max([window @ network.filters for window in windows], axis=0)
+        votes.append(np.maximum((peaks - 1) @ network.hidden + network.hidden_bias, 0) @ network.output)
+    expected = 1 / (1 + math.exp(-np.mean(votes) - network.output_bias[0]))
+    assert network.probabilities(pa.array([b"before", data]))[1] == pytest.approx(expected, abs=1e-5)
