@@ -4,30 +4,34 @@ An n-gram is rare when it is unlikely to arise by chance, judged by the counts o
 whole corpus. Its own count is not used, as that would hide the very items that leaked the most.
 Only the passages around seeds leave the scan. They are joined to the items on the seeds, so neither
 the corpus is shuffled nor need the items fit in memory. A seed leads to all the items that hold it,
-however many they are.
+however many they are, and each item is judged on its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.llm.frames import corpus, deal, one_row_per_id
 from chunkwell.llm.kernels.alignment import MATCH, alignment_start, best_alignment, matchable_part
 from chunkwell.llm.kernels.arrays import merge_intervals, offsets_of, ranges, text_blocks, to_binary
-from chunkwell.llm.kernels.words import gram_hashes, split_plain_words
+from chunkwell.llm.kernels.words import spaced_hashes, split_plain_words
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import broadcast_if_small, cut_lineage, scratch_table
 
-# Whatever their rarity, so many n-grams of each item that is long enough are seeds, and as many of a passage it shares.
+# Whatever their rarity, so many n-grams of each item are seeds.
 FEWEST_SEEDS = 4
 
+# Where a seed's three words stand. Any shape in an item matches any in a text, so a seed survives a word that
+# was changed, added or dropped between its own.
+SEED_SHAPES = ((0, 1, 2), (0, 1, 3), (0, 2, 4))
+
 # A passage with more suspects than this takes several rows.
 SUSPECTS_PER_ROW = 1_024
 
@@ -42,36 +46,34 @@ MOST_FILTER_BITS = 26
 class Evidence:
     """What it takes to call a passage a copy of an item.
 
-    A seed has ``seed_words`` words that are at least ``rare_bits`` surprising together. The alignment
-    must score the share ``least_similarity`` of a verbatim copy, but no less than ``fewest_words``
-    matching words would, and ``enough_words`` always do. A shorter item counts only as a whole.
-
-    Text in more than ``template_items`` items is an item's template if it is short: under the share
-    ``least_similarity`` of the item and under ``passage_words``. A template alone is no copy, so for an
-    alignment with no other seed ``passage_words`` takes the place of ``enough_words``.
+    A seed has three words that are at least ``rare_bits`` surprising together, or else ``fewest_words``
+    in a row. The alignment must score the share ``least_similarity`` of a verbatim copy, but no less than
+    ``fewest_words`` matching words would, and ``enough_words`` always do. A shorter item counts only as a
+    whole. So a verbatim copy that is long enough to count is always found. Instructions that all items
+    share count like any other text of theirs; leave them out of the items if they may be trained on.
     """
 
-    seed_words: int = 3
     rare_bits: float = 28.0
     least_similarity: float = 0.4
     fewest_words: int = 8
     enough_words: int = 13
-    template_items: int = 8
-    passage_words: int = 50
 
-    def least_score(self, item_words: int, only_template: bool = False) -> float:
-        enough = max(self.passage_words, self.enough_words) if only_template else self.enough_words
-        words = np.clip(self.least_similarity * item_words, self.fewest_words, enough)
+    def least_score(self, item_words: int) -> float:
+        words = np.clip(self.least_similarity * item_words, self.fewest_words, self.enough_words)
         return MATCH * min(words, item_words)
 
+    def shapes(self) -> list[Sequence[int]]:
+        return [*SEED_SHAPES, range(self.fewest_words)]
+
 
 def find_leaks(docs: DataFrame, items: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """One row per passage of a document that copies one of the ``items``, which have ``item_id`` and ``text``.
 
     Gives ``doc_id``, ``item_id``, the alignment's ``score``, its ``similarity`` as a share of a
     verbatim copy's, and its ``start`` and ``end`` in words. Words are runs of letters and digits,
-    whatever their case. Items with equal words count once, under their least id. Null texts and those
-    shorter than a seed match nothing. Documents without an id are ignored, and those that share one count once.
+    whatever their case, or single signs in scripts without spaces. Items with equal words count once,
+    under their least id. Null texts and those of under three words match nothing. Documents without an
+    id are ignored, and those that share one count once.
     """
     return _leaks(corpus(docs), items, evidence)
 
@@ -95,68 +97,62 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, evidence: Evidence = Ev
 
 
 def _leaks(texts: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
-    tests = cut_lineage(_distinct_items(items, evidence.seed_words))
+    tests = cut_lineage(_distinct_items(items, evidence.shapes()))
     seeds = cut_lineage(_with_families(_rare_seeds(tests, texts, evidence)))
-    passages = scratch_table(_seeded_passages(texts, seeds, evidence.seed_words), "passages")
+    passages = scratch_table(_seeded_passages(texts, seeds, evidence.shapes()), "passages")
     passage = ["doc_id", "start"]
     shifts = _item_shifts(passages, seeds, passage)
     paired = lookup(shifts, tests.select("item", "item_id", "words"), ["item"], spread_by=passage)
     block = F.ceil(F.row_number().over(Window.partitionBy(*passage).orderBy("item")) / SUSPECTS_PER_ROW)
-    suspects = F.collect_list(F.struct("item_id", "words", "shifts", "telling_shifts")).alias("suspects")
+    suspects = F.collect_list(F.struct("item_id", "words", "shifts")).alias("suspects")
     accused = deal(paired, *passage).withColumn("block", block).groupBy(*passage, "block").agg(suspects)
     return _align(accused.join(passages.drop("hits").hint("merge"), passage), evidence)
 
 
-def _distinct_items(items: DataFrame, seed_words: int) -> DataFrame:
-    """Each distinct ``item`` with its packed ``words``, and per position its ``word`` and the ``gram`` from there."""
+def _distinct_items(items: DataFrame, shapes: list[Sequence[int]]) -> DataFrame:
+    """Each distinct ``item`` with its packed ``words``, their array ``word``, and per shape the ``grams`` from each."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = split_plain_words(block["text"])
-            places, text = words.gram_places(seed_words)
-            grams = gram_hashes(words.hashes, seed_words)[places].view(np.int64)
+            each = np.split(words.hashes, words.offsets[1:-1])
+            grams = [[spaced_hashes(hashes, shape).view(np.int64) for shape in shapes] for hashes in each]
             yield pa.record_batch(
                 {
                     "item_id": block["item_id"],
                     "words": to_binary(*words),
                     "word": pa.ListArray.from_arrays(words.offsets, words.hashes.view(np.int64)),
-                    "gram": pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(block) + 1)), grams),
+                    "grams": pa.array(grams, pa.list_(pa.list_(pa.int64()))),
                 }
             )
 
     return (
         items.select(F.col("item_id").cast("long"), "text")
-        .mapInArrow(split, "item_id long, words binary, word array<long>, gram array<long>")
+        .mapInArrow(split, "item_id long, words binary, word array<long>, grams array<array<long>>")
         .groupBy(F.xxhash64("words").alias("item"))
-        .agg(F.min("item_id").alias("item_id"), *(F.any_value(name).alias(name) for name in ("words", "word", "gram")))
+        .agg(F.min("item_id").alias("item_id"), *(F.any_value(name).alias(name) for name in ("words", "word", "grams")))
     )
 
 
 def _rare_seeds(tests: DataFrame, texts: DataFrame, evidence: Evidence) -> DataFrame:
-    """The ``gram``, ``item`` and ``position`` of each seed, whether it is ``template``, and its item's ``n_words``."""
-    listed = tests.select("item", F.size("word").alias("n_words"), F.posexplode(F.arrays_zip("word", "gram")))
-    words = listed.select("item", "n_words", F.col("pos").alias("position"), "col.word", "col.gram")
-    counts = cut_lineage(_count_words(texts, _membership_test(words, "word")))
+    """The ``gram``, ``item`` and ``position`` of each seed, and its item's ``n_words``."""
+    names = [f"gram{number}" for number in range(len(evidence.shapes()))]
+    grams = F.arrays_zip("word", *(F.col("grams")[number].alias(name) for number, name in enumerate(names)))
+    listed = tests.select("item", F.size("word").alias("n_words"), F.posexplode(grams))
+    words = listed.select("item", "n_words", F.col("pos").alias("position"), "col.*")
+    counts = cut_lineage(_count_words(texts, _membership_test(words, F.col("word"))))
     total = counts.agg(F.sum("count")).first()[0] or 0
     surprise = F.log2((total + UNSEEN_WORDS) / (F.coalesce("count", F.lit(0)) + 1))
-    ahead = Window.partitionBy("item").orderBy("position").rowsBetween(0, evidence.seed_words - 1)
-    sharing = words.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
-    widespread = cut_lineage(sharing.where(F.col("n_items") > evidence.template_items))
-    counted = lookup(words, counts, ["word"], "left", spread_by=["item"])
-    known = lookup(counted, widespread, ["gram"], "left", spread_by=["item"])
-    shared = F.col("n_items").isNotNull()
-    covered = F.max(shared).over(ahead.rowsBetween(1 - evidence.seed_words, 0))
-    shared_words = F.count_if("covered").over(Window.partitionBy("item"))
-    short = shared_words < F.least(evidence.least_similarity * F.col("n_words"), F.lit(evidence.passage_words))
-    grams = (
-        known.withColumns({"bits": F.sum(surprise).over(ahead), "covered": covered})
-        .withColumn("template", shared & short)
-        .where(F.col("gram").isNotNull())
-    )
-    rank = F.row_number().over(Window.partitionBy("item", shared).orderBy("n_items", F.desc("bits"), "position"))
-    rare = F.col("bits") >= evidence.rare_bits
-    rarest = (F.col("rank") <= FEWEST_SEEDS) & (F.col("n_words") >= evidence.fewest_words) & ~F.col("template")
-    return grams.withColumn("rank", rank).where(rare | rarest).select("gram", "item", "position", "template", "n_words")
+    along = Window.partitionBy("item").orderBy("position")
+    bits = [sum(F.lead(surprise, distance).over(along) for distance in shape) for shape in SEED_SHAPES]
+    judged = lookup(words, counts, ["word"], "left", spread_by=["item"]).withColumn("bits", F.array(*bits))
+
+    rare = [F.col("bits")[number] >= evidence.rare_bits for number in range(len(SEED_SHAPES))]
+    rarest = F.row_number().over(along.orderBy(F.col("bits")[0].desc(), "position")) <= FEWEST_SEEDS
+    barren = ~F.max(rare[0]).over(along.rowsBetween(0, max(evidence.fewest_words - len(SEED_SHAPES[0]), 0)))
+    chosen = (F.when(wanted, F.col(name)) for wanted, name in zip([rare[0] | rarest, *rare[1:], barren], names))
+    seeds = judged.withColumn("gram", F.array(*chosen)).withColumn("gram", F.explode(F.array_distinct("gram")))
+    return seeds.where(F.col("gram").isNotNull()).select("gram", "item", "position", "n_words")
 
 
 def _with_families(seeds: DataFrame) -> DataFrame:
@@ -168,25 +164,23 @@ def _with_families(seeds: DataFrame) -> DataFrame:
     return (
         seeds.withColumn("anchor", F.min(F.struct("item", "position")).over(holders)["position"])
         .withColumn("lag", F.col("position") - F.col("anchor"))
-        .withColumn("family", F.bit_xor(F.xxhash64("item", "lag", "template")).over(holders))
+        .withColumn("family", F.bit_xor(F.xxhash64("item", "lag")).over(holders))
     )
 
 
 def _item_shifts(passages: DataFrame, seeds: DataFrame, passage: list[str]) -> DataFrame:
-    """The ``shifts`` at which seeds place each ``item`` in a passage. Seeds of no template give ``telling_shifts``.
+    """The ``shifts`` at which seeds place each ``item`` in a passage.
 
     Hits are merged by family first, so shared text meets each of its items once and not once per seed.
     """
     anchors = cut_lineage(seeds.select("gram", "family", "anchor").distinct())
-    members = cut_lineage(seeds.select("family", "item", "lag", "template").distinct())
+    members = cut_lineage(seeds.select("family", "item", "lag").distinct())
     hits = lookup(passages.select(*passage, F.inline("hits")), anchors, ["gram"], spread_by=passage)
     merged = hits.select(*passage, "family", (F.col("place") - F.col("anchor")).alias("shift")).distinct()
-    shift = F.col("shift") - F.col("lag")
-    telling = F.when(~F.col("template"), shift)
     return (
         lookup(deal(merged, *passage), members, ["family"], spread_by=passage)
         .groupBy(*passage, "item")
-        .agg(F.collect_set(shift).alias("shifts"), F.collect_set(telling).alias("telling_shifts"))
+        .agg(F.collect_set(F.col("shift") - F.col("lag")).alias("shifts"))
     )
 
 
@@ -206,11 +200,12 @@ def _count_words(texts: DataFrame, matters: Callable[[np.ndarray], np.ndarray])
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _membership_test(frame: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that tasks can run, which passes all hashes of a column and few others: a bitmap of bounded size."""
+def _membership_test(frame: DataFrame, hashes: Column) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that tasks can run, which passes all these ``hashes`` and few others: a bitmap of bounded size."""
+    frame = frame.select(hashes.alias("hash"))
     mask = (1 << min(frame.count().bit_length() + 12, MOST_FILTER_BITS)) - 1
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in (52, 58)))
-    cell = F.col(column).bitwiseAND(mask >> 6).alias("cell")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (52, 58)))
+    cell = F.col("hash").bitwiseAND(mask >> 6).alias("cell")
     cells = frame.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
     bitmap = np.zeros((mask >> 6) + 1, np.int64)
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
@@ -223,23 +218,36 @@ def _membership_test(frame: DataFrame, column: str) -> Callable[[np.ndarray], np
     return passes
 
 
-def _seeded_passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
-    """The stretches of ``words`` within reach of a seed, with their ``start`` and the ``hits`` in them."""
-    is_seed = _membership_test(seeds, "gram")
-    reach = 3 * (seeds.agg(F.max("n_words")).first()[0] or 0) // 2
+def _seeded_passages(texts: DataFrame, seeds: DataFrame, shapes: list[Sequence[int]]) -> DataFrame:
+    """The stretches of ``words`` that a seed's own items can reach, with their ``start`` and the ``hits`` in them.
+
+    The bitmap holds each seed a second time, marked with its item's length class, which so tells its reach.
+    """
+    length_class = F.ceil(F.log2("n_words"))
+    longest = seeds.groupBy(length_class).agg(F.max("n_words")).collect()
+    is_seed = _membership_test(seeds, F.explode(F.array("gram", F.col("gram").bitwiseXOR(length_class))))
+    marks = np.array([mark for mark, _ in longest], np.uint64)
+    reaches = np.array([3 * n_words // 2 for _, n_words in longest], np.int64)
+
+    def seeds_of(shape: Sequence[int], hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        grams = spaced_hashes(hashes, shape)
+        places = np.flatnonzero(is_seed(grams))
+        text = np.searchsorted(offsets, places, "right") - 1
+        within = places + shape[-1] < offsets[text + 1]
+        return grams[places[within]], places[within], text[within]
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             hashes, offsets = split_plain_words(block["text"])
-            grams = gram_hashes(hashes, seed_words)
-            places = np.flatnonzero(is_seed(grams))
-            text = np.searchsorted(offsets, places, "right") - 1
-            within = places + seed_words <= offsets[text + 1]
-            places, text = places[within], text[within]
-            first, last = np.maximum(places - reach, offsets[text]), np.minimum(places + reach, offsets[text + 1])
+            grams, places, text = map(np.concatenate, zip(*(seeds_of(shape, hashes, offsets) for shape in shapes)))
+            order = np.argsort(places)
+            grams, places, text = grams[order], places[order], text[order]
+            reach = (is_seed(grams[:, None] ^ marks) * reaches).max(axis=1, initial=1)
+            first = np.minimum.accumulate(np.maximum(places - reach, offsets[text])[::-1])[::-1]
+            last = np.maximum.accumulate(np.minimum(places + reach, offsets[text + 1]))
             runs = np.flatnonzero(np.append(first, len(hashes)) >= np.append(0, last))
             text, first, last = text[runs[:-1]], first[runs[:-1]], last[runs[1:] - 1]
-            hits = [grams[places].view(np.int64), places - np.repeat(first, np.diff(runs))]
+            hits = [grams.view(np.int64), places - np.repeat(first, np.diff(runs))]
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"].take(text),
@@ -272,9 +280,8 @@ def _align(passages: DataFrame, evidence: Evidence) -> DataFrame:
             item, shifts = np.frombuffer(suspect["words"], np.uint64), np.array(suspect["shifts"])
             slack = len(item) // 2
             for first, last in zip(*merge_intervals(np.maximum(shifts - slack, 0), shifts + len(item) + slack)):
-                only_template = not any(first <= max(shift, 0) < last for shift in suspect["telling_shifts"])
                 part = matchable_part(item, words[first:last]).tobytes()
-                if found := aligned(part, first, min(last, len(words)), evidence.least_score(len(item), only_template)):
+                if found := aligned(part, first, min(last, len(words)), evidence.least_score(len(item))):
                     score, start, end = found
                     yield {
                         "doc_id": passage["doc_id"],

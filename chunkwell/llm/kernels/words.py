@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,10 @@ from chunkwell.llm.kernels.arrays import from_binary, offsets_of, owners, ranges
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# A sign of the scripts that are written without spaces, with its marks. All take three bytes or more in UTF-8.
+UNSPACED_SIGN = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
+THREE_BYTE_LEAD = 0xE0
+
 
 class Words(NamedTuple):
     """The words of some texts in a row. Those of text ``i`` are ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -47,6 +52,16 @@ def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def spaced_hashes(hashes: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """A hash of the words at these rising distances from each position, the first being 0. The gaps don't count."""
+    count = max(len(hashes) - shape[-1], 0)
+    combined = hashes[:count].copy()
+    for distance in shape[1:]:
+        combined *= GOLDEN
+        combined += hashes[distance : distance + count]
+    return mix(combined)
+
+
 def is_visible(data: np.ndarray) -> np.ndarray:
     """Which bytes are neither a space nor one of the controls from tab to carriage return."""
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
@@ -67,8 +82,14 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_plain_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits in lower case, so that case and punctuation don't count."""
-    data, offsets = from_binary(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "))
+    """The runs of letters, marks and digits in lower case, so that case and punctuation don't count.
+
+    In scripts without spaces, each sign is a word.
+    """
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
+    data, offsets = from_binary(plain)
+    if data.max(initial=0) >= THREE_BYTE_LEAD:
+        data, offsets = from_binary(pc.replace_substring_regex(plain, UNSPACED_SIGN, r" \0 "))
     inside = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
     return _hash_words(data, inside, offsets)
 

@@ -3,11 +3,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chunkwell.llm import decontamination
 from chunkwell.llm.decontamination import Evidence, drop_contaminated, find_leaks, flag_contamination
 from chunkwell.llm.kernels.alignment import GAP, MATCH, MISMATCH, alignment_start, best_alignment
 from chunkwell.llm.queries import benchmark_contamination
 from tests.comparing import rows_of, tuples_of
-from tests.llm.corpus import ODD_TEXTS, edited, frame_of, prose, sample_rows, sample_texts, untidy
+from tests.llm.corpus import ODD_TEXTS, edited, frame_of, prose, sample_rows, sample_texts, unspaced, untidy
 
 WORDS = st.lists(st.integers(0, 3), max_size=14).map(np.array)
 
@@ -39,9 +40,10 @@ def test_edited_and_massively_repeated_copies_are_found(cramped):
         [*item[20:], *item[:20]],
         [*item, *prose(6, 300), *item, *popular],
         listed[-1],
+        [*template, *prose(7, 25)],
         *([*prose(100 + n, 20), *popular] for n in range(60)),
     ]
-    clean = [item[:5], item[::-1], item[::3], [*template, *prose(7, 25)]]
+    clean = [item[:5], item[::-1], item[::3], [*template[:12], *prose(7, 25)]]
     texts = dict(enumerate([*map(" ".join, leaky + clean), *ODD_TEXTS]))
     rows = sorted(rows_of(flag_contamination(untidy(cramped, texts), items)), key=lambda row: row["doc_id"])
     assert [row["contaminated"] for row in rows] == [doc_id < len(leaky) for doc_id in texts]
@@ -71,7 +73,7 @@ def test_a_shared_passage_without_rare_words_still_has_seeds(spark):
     assert tuples_of(kept, "doc_id") == [(1,)]
 
 
-def test_shared_text_leaks_as_if_all_pairs_were_aligned_except_for_a_bare_template(cramped):
+def test_shared_text_leaks_as_if_all_pairs_were_aligned(cramped):
     # The items and their edited copies are made up for the test.
     original, passage, template = prose(1, 60), prose(2, 55), prose(3, 15)
     listed = [
@@ -80,19 +82,62 @@ def test_shared_text_leaks_as_if_all_pairs_were_aligned_except_for_a_bare_templa
         *([*template, *prose(200 + n, 25)] for n in range(10)),
     ]
     reworded = [*template, *(word if place % 2 else "x" for place, word in enumerate(listed[-1][15:]))]
-    leaky = [original, edited(original, 50, 12), passage, [*prose(4, 20), *passage[10:30]], reworded]
+    leaky = [original, edited(original, 50, 12), passage, [*prose(4, 20), *passage[10:30]], reworded, template]
     expected = []
     for doc_id, item_id in np.ndindex(len(leaky), len(listed)):
         item, words = np.array(listed[item_id]), np.array(leaky[doc_id])
         score, end = best_alignment(item, words)
         start = alignment_start(item, words, end)
-        if score >= Evidence().least_score(len(item)) and leaky[doc_id][start:end] != template:
+        if score >= Evidence().least_score(len(item)):
             expected.append((doc_id, item_id, score, start, end))
     assert {row[0] for row in expected} == set(range(len(leaky)))
-    found = find_leaks(listing(cramped, [*leaky, template]), listing(cramped, listed, "item_id"))
+    found = find_leaks(listing(cramped, leaky), listing(cramped, listed, "item_id"))
     assert tuples_of(found, "doc_id", "item_id", "score", "start", "end") == expected
 
 
+def test_a_passage_gets_one_verdict_however_many_items_share_it(spark):
+    counts = [1, 8, 9, 1_100]
+    listed = [[*prose(count, 45), *prose(10_000 * count + n, 80)] for count in counts for n in range(count)]
+    docs = listing(spark, [prose(count, 45)[:length] for length in (45, 12) for count in counts])
+    found = tuples_of(flag_contamination(docs, listing(spark, listed, "item_id")), "doc_id", "n_items", "similarity")
+    assert [row[1:] for row in found] == [(count, 45 / 125) for count in counts] + [(0, 0)] * 4
+
+
+def test_verbatim_copies_are_found_without_any_rare_words_or_spaces(spark):
+    long, signs = prose(1, 100), unspaced(prose(2, 12))
+    listed = [*(prose(10 + length, length) for length in range(3, 9)), long, [signs]]
+    copies = [*listed, *(long[first : first + 13] for first in range(88)), [f"{signs[:30]}，{signs[32:]}。"]]
+    docs, items = listing(spark, [*copies, [unspaced(prose(3, 12))]]), listing(spark, listed, "item_id")
+    assert tuples_of(drop_contaminated(docs, items, Evidence(rare_bits=1_000)), "doc_id") == [(len(copies),)]
+
+
+def test_nearly_all_edited_copies_are_found_that_aligning_all_pairs_would(spark):
+    chance, listed = np.random.default_rng(0), [prose(n, 20 + 2 * n) for n in range(24)]
+
+    def reworded(words, share):
+        choices = chance.choice(4, len(words), p=[1 - share, share / 2, share / 4, share / 4])
+        return [new for word, choice in zip(words, choices) for new in ([word], ["new"], [], [word, "new"])[choice]]
+
+    regular = [["new" if place % step == 0 else word for place, word in enumerate(listed[20])] for step in (2, 3)]
+    texts = [*regular, *(reworded(item, share) for item in listed for share in (0.2, 0.3, 0.4, 0.5, 0.6))]
+    expected = {
+        (doc_id, item_id)
+        for doc_id, item_id in np.ndindex(len(texts), len(listed))
+        if best_alignment(np.array(listed[item_id]), np.array(texts[doc_id]))[0]
+        >= Evidence().least_score(len(listed[item_id]))
+    }
+    found = set(tuples_of(find_leaks(listing(spark, texts), listing(spark, listed, "item_id")), "doc_id", "item_id"))
+    assert {(0, 20), (1, 20)} <= found <= expected and len(found) >= 0.97 * len(expected) > 80
+
+
+def test_one_long_item_does_not_widen_the_passages_of_the_others(spark, monkeypatch):
+    item, stored, store = prose(1, 20), [], decontamination.scratch_table
+    monkeypatch.setattr(decontamination, "scratch_table", lambda *given: stored.append(store(*given)) or stored[-1])
+    docs = listing(spark, [[*prose(2, 300), *item, *prose(3, 300)]])
+    assert tuples_of(find_leaks(docs, listing(spark, [item, prose(4, 5_000)], "item_id")), "start") == [(300,)]
+    assert sum(len(words) // 8 for (words,) in tuples_of(stored[0], "words")) <= 4 * len(item)
+
+
 def test_empty_tables_leak_nothing(spark):
     docs = untidy(spark, {1: "a b c d", 2: None})
     kept = drop_contaminated(docs, frame_of(spark, [], "item_id"))
