@@ -2,7 +2,8 @@
 
 Groups of rows are atomic, and stand in the order of their least ``doc_id``. Laid end to end they
 form a line of bytes that may be cut only where a group begins. A binary search finds the least
-capacity with which greedy cuts reach the end of the line.
+capacity with which greedy cuts reach the end of the line. Greedy cuts would leave all slack to the
+last shard, so a second search finds the cuts within that capacity whose smallest shard is largest.
 
 The search needs only the group boundaries near its cuts. It starts from a coarse outline of the
 line and has Spark resolve the stretches that its cuts fall into, until all are real boundaries. So
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,14 @@ class Stretch(NamedTuple):
         return self.boundaries > 2 and self.first < position < self.last
 
 
+class Span(NamedTuple):
+    """A cut may fall anywhere from ``first`` to ``last``, which lie ``shift`` bytes before their true places."""
+
+    first: int
+    last: int
+    shift: int
+
+
 def measure_documents(docs: DataFrame, overhead: int = 8) -> DataFrame:
     """Add the ``size``, the text's UTF-8 bytes plus ``overhead``, and a ``group`` that equal texts share.
 
@@ -52,7 +62,8 @@ def assign_shards(items: DataFrame, shards: int) -> DataFrame:
     """Add to rows of unique ``doc_id``, positive ``size`` and ``group`` their ``shard`` and their ``slot`` in it.
 
     No other contiguous cutting has a smaller largest shard. A group that exceeds the others' capacity
-    gets a shard to itself, so that it doesn't unbalance them. With few groups the last shards stay empty.
+    gets a shard to itself, so that it doesn't unbalance them, and within that capacity no cutting has a
+    larger smallest shard. Shards stay empty, the last ones, only if there are fewer groups than shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -81,18 +92,30 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
 def _minimax_cuts(boundaries: DataFrame, total: int, shards: int) -> list[int]:
     """The positions at which the second and later shards begin.
 
-    The outline lets a cut fall anywhere within a stretch that hides boundaries, so its least capacity
-    is a lower bound. Once no cut relies on that, the bound is reached.
+    The outline lets a cut fall anywhere within a stretch that hides boundaries, so the best that it
+    allows is a bound. Once no cut relies on that, the bound is reached.
     """
     if not total:
         return []
+
+    def least_capacity(known: list[Stretch]) -> int:
+        return bisect_left(range(total), total, lo=1, key=lambda tried: _greedy_ends(known, tried, shards)[-1])
+
     outline = sorted([*_outline(boundaries, {(total // shards).bit_length(): None}), Stretch(total, total, 1, 0)])
+    outline, _ = _resolve(boundaries, outline, lambda known: _greedy_ends(known, least_capacity(known), shards))
+    capacity, filled = least_capacity(outline), min(shards, sum(stretch.boundaries for stretch in outline) - 1)
+    return _resolve(boundaries, outline, lambda known: _even_ends(known, capacity, filled))[1][:-1]
+
+
+def _resolve(
+    boundaries: DataFrame, outline: list[Stretch], cut: Callable[[list[Stretch]], list[int]]
+) -> tuple[list[Stretch], list[int]]:
+    """Refine the outline around the ends that ``cut`` chooses in it, until all of them are real boundaries."""
     while True:
-        capacity = bisect_left(range(total), total, key=lambda tried: _greedy_ends(outline, tried, shards)[-1])
-        ends = _greedy_ends(outline, capacity, shards)
+        ends = cut(outline)
         vague = [place for end in ends if outline[place := _stretch_at(outline, end)].hides(end)]
         if not vague:
-            return ends[:-1]
+            return outline, ends
         nearby = (outline[max(place - NEARBY_STRETCHES, 0) : place + NEARBY_STRETCHES + 1] for place in vague)
         resolved = {stretch for around in nearby for stretch in around if stretch.boundaries > 2}
         ranges: dict[int, list[int]] = {}
@@ -101,6 +124,51 @@ def _minimax_cuts(boundaries: DataFrame, total: int, shards: int) -> list[int]:
         outline = sorted({*outline} - resolved | {*_outline(boundaries, ranges)})
 
 
+def _even_ends(outline: list[Stretch], capacity: int, shards: int) -> list[int]:
+    """Where exactly so many shards end if the smallest is as large as the capacity allows, and the rest alike."""
+    spans = _cuttable_spans(outline, capacity)
+    sizes = range(1, spans[-1].last // shards + 1)
+    least = bisect_left(sizes, True, key=lambda tried: not _possible_ends(spans, tried, capacity, shards)[-1])
+    possible = _possible_ends(spans, least, capacity, shards)
+    end, ends = spans[-1].last, [outline[-1].last]
+    for before in range(shards - 1, 0, -1):
+        even = end * before // (before + 1)
+        choices = _clipped(possible[before], end - capacity, end - least)
+        nearest = ((min(max(even, span.first), span.last), span.shift) for span in choices)
+        end, shift = min(nearest, key=lambda choice: abs(choice[0] - even))
+        ends.append(end + shift)
+    return ends[::-1]
+
+
+def _cuttable_spans(outline: list[Stretch], capacity: int) -> list[Span]:
+    """Where cuts may fall, on a line on which each oversized group has shrunk to just fill a shard."""
+    spans, reached, shift = [], 0, 0
+    for stretch in outline:
+        points = [(position, position) for position in sorted({stretch.first, stretch.last})]
+        for first, last in [stretch[:2]] if stretch.boundaries > 2 else points:
+            shift, reached = shift + max(first - reached - capacity, 0), last
+            spans.append(Span(first - shift, last - shift, shift))
+    return spans
+
+
+def _possible_ends(spans: list[Span], least: int, capacity: int, shards: int) -> list[list[Span]]:
+    """For each number of shards from none to all, where they can end and leave the others a fitting rest."""
+    total, possible = spans[-1].last, [[Span(0, 0, 0)]]
+    for left in reversed(range(shards)):
+        ends, covered = [], total - left * capacity - 1
+        for span in possible[-1]:
+            reach = min(span.last + capacity, total - left * least)
+            ends += _clipped(spans, max(span.first + least, covered + 1), reach)
+            covered = max(covered, reach)
+        possible.append(ends)
+    return possible
+
+
+def _clipped(spans: list[Span], low: int, high: int) -> list[Span]:
+    within = spans[bisect_left(spans, low, key=lambda span: span.last) : bisect_right(spans, (high, math.inf))]
+    return [Span(max(span.first, low), min(span.last, high), span.shift) for span in within if low <= high]
+
+
 def _greedy_ends(outline: list[Stretch], capacity: int, shards: int) -> list[int]:
     """Where the shards end if each takes all the groups that fit, and at least one."""
     ends, position = [], 0

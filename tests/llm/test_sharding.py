@@ -1,10 +1,13 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from chunkwell.llm import sharding
 from chunkwell.llm.queries import balanced_shards
@@ -24,7 +27,7 @@ def check_shards(rows, group_of, shards):
             slots[row["shard"]].append(row["slot"])
             loads[row["shard"]] += row["size"]
     order = [members[0]["shard"] for members in groups.values()]
-    assert order == sorted(order) and list(slots) == list(range(len(slots))) and len(slots) <= shards
+    assert order == sorted(order) and list(slots) == list(range(len(slots))) and len(slots) == min(shards, len(groups))
     assert all(numbers == list(range(len(numbers))) for numbers in slots.values())
     best = ends = np.cumsum([0, *(sum(row["size"] for row in members) for members in groups.values())])
     for _ in range(shards - 1):
@@ -42,7 +45,8 @@ def test_the_sample_is_cut_optimally_without_python(spark, sample_dir, monkeypat
     assert {row["doc_id"]: (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) for row in rows} == {
         doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in texts.items()
     }
-    assert len(check_shards(rows, lambda row: texts[row["doc_id"]], 24)) == 24
+    loads = check_shards(rows, lambda row: texts[row["doc_id"]], 24)
+    assert len(loads) == 24 and loads[0] >= 0.85 * loads[-1]
     assert "Python" not in shards._jdf.queryExecution().executedPlan().toString()
 
 
@@ -60,6 +64,22 @@ def test_a_group_with_a_third_of_the_rows_leaves_the_other_shards_even(cramped):
     assert len(loads) == 12 and loads[-1] == 10 * groups.count(-1) and loads[-2] <= 700
 
 
+def test_equal_sizes_fill_every_shard_evenly(spark):
+    items = spark.range(100).selectExpr("id doc_id", "10 size", "id group")
+    assert check_shards(rows_of(assign_shards(items, 24)), lambda row: row["group"], 24) == [40] * 20 + [50] * 4
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(1, 30), min_size=5, max_size=11), st.integers(1, 5))
+def test_no_cutting_within_the_least_capacity_has_a_larger_smallest_shard(sizes, shards):
+    bounds = [0, *accumulate(sizes)]
+    cuttings = [np.diff([0, *cuts, bounds[-1]]) for cuts in combinations(bounds[1:-1], shards - 1)]
+    best = min(cuttings, key=lambda loads: (loads.max(), -loads.min()))
+    ends = sharding._even_ends([sharding.Stretch(bound, bound, 1, 0) for bound in bounds], best.max(), shards)
+    loads = np.diff([0, *ends])
+    assert set(ends) <= set(bounds) and (len(loads), loads.max(), loads.min()) == (shards, best.max(), best.min())
+
+
 def test_odd_documents_are_written_in_slot_order(spark, tmp_path):
     texts = numbered([*ODD_TEXTS, *ODD_TEXTS])
     write_shards(untidy(spark, texts), str(tmp_path / "out"), 24)
