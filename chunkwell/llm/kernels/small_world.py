@@ -16,6 +16,9 @@ NO_LINK = -1
 BATCH = 256
 EXPANSIONS_PER_STEP = 4
 
+# Single precision holds the products of vectors whose sizes differ by up to this factor.
+SINGLE_PRECISION_RANGE = 1e12
+
 
 class Graph(NamedTuple):
     """``layers`` run from the bottom up. The last link of each node leads to the next, so all can be reached."""
@@ -25,11 +28,14 @@ class Graph(NamedTuple):
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The ``beam`` best nodes found for each of at most ``BATCH`` queries, or all nodes if there are fewer."""
-        queries = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
+        queries = (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(self.vectors.dtype)
         found = np.zeros((len(queries), 1), np.int32)
-        for level, layer in reversed(list(enumerate(self.layers))):
-            found, _ = self._walk(layer, queries, found, 1 if level else min(beam, len(layer)))
-        return found
+        for layer in reversed(self.layers[1:]):
+            found, _ = self._walk(layer, queries, found, 1)
+        # A long vector can win from almost any direction, so the bottom layer is also entered at the longest.
+        longest = np.argsort(-np.vecdot(self.vectors, self.vectors), kind="stable")[: beam // 2].astype(np.int32)
+        entries = np.hstack([found, np.where(longest == found, NO_LINK, longest)])
+        return self._walk(self.layers[0], queries, entries, min(beam, len(self.vectors)))[0]
 
     def insert(self, first: int, last: int, degree: int, beam: int) -> None:
         """Link the nodes from ``first`` up to ``last``, which share their top layer, to the earlier and each other."""
@@ -42,7 +48,7 @@ class Graph(NamedTuple):
             found, scores = self._walk(links, queries, found, beam if member else 1)
             if member:
                 candidates = np.hstack([found, np.broadcast_to(new, among_new.shape)])
-                chosen = self._diverse(*_best(candidates, np.hstack([scores, among_new]), beam), degree)
+                chosen = self._diverse(new, *_best(candidates, np.hstack([scores, among_new]), beam), degree)
                 links[first:last, :degree] = chosen
                 self._link_back(links, new, chosen)
 
@@ -72,20 +78,21 @@ class Graph(NamedTuple):
         return nodes, scores
 
     def _score(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        scores = np.full(nodes.shape, -np.inf, np.float32)
+        scores = np.full(nodes.shape, -np.inf, self.vectors.dtype)
         real = nodes != NO_LINK
         asking = np.repeat(queries, real.sum(axis=1), axis=0)
         scores[real] = np.einsum("nd,nd->n", asking, self.vectors.take(nodes[real], axis=0))
         return scores
 
-    def _diverse(self, nodes: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
-        """Choose from ranked candidates those nearer to the base than to any chosen before, so links fan out."""
+    def _diverse(self, bases: np.ndarray, nodes: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
+        """Choose from ranked candidates those at a smaller angle to the base than to any chosen, so links fan out."""
         points = self.vectors[nodes]
-        shadows = points @ points.swapaxes(1, 2).copy() > scores[:, None, :]
+        columns = points.mT.copy()
+        shadows = _directions(points) @ columns > _directions(self.vectors[bases, None]) @ columns
         chosen = nodes != NO_LINK
         for place in range(nodes.shape[1] - 1):
             chosen[:, place + 1 :] &= ~(shadows[:, place, place + 1 :] & chosen[:, place, None])
-        # Long vectors shadow nearly all others, so the very nearest are linked in any case.
+        # The very nearest are linked in any case.
         chosen[:, : most // 4] = True
         return _best(nodes, np.where(chosen, scores, -np.inf), most)[0]
 
@@ -104,12 +111,14 @@ class Graph(NamedTuple):
         if (full := merged[:, width] != NO_LINK).any():
             longest = (merged != NO_LINK).sum(axis=1).max()
             scores = self._score(self.vectors[bases[full]], merged[full])
-            links[bases[full]] = self._diverse(*_best(merged[full], scores, longest), width)
+            links[bases[full]] = self._diverse(bases[full], *_best(merged[full], scores, longest), width)
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
-    """The vectors in single precision, all scaled alike so that no product overflows."""
-    return (vectors / np.abs(vectors).max()).astype(np.float32)
+    """The vectors, all scaled alike so that no product overflows, and in a precision in which none vanishes."""
+    sizes = np.abs(vectors).max(axis=1)
+    alike = sizes.max() / SINGLE_PRECISION_RANGE <= sizes.min()
+    return (vectors / sizes.max()).astype(np.float32 if alike else np.float64)
 
 
 def layer_shapes(nodes: int, degree: int) -> list[tuple[int, int]]:
@@ -143,6 +152,11 @@ def build_flat(vectors: np.ndarray, degree: int, beam: int) -> np.ndarray:
     return neighbours
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.vecdot(vectors, vectors))
+    return vectors / np.where(lengths > 0, lengths, 1)[..., None]
+
+
 def _best(nodes: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Exactly ``count`` columns of the best nodes and their scores, filled up with ``NO_LINK``."""
     padding = ((0, 0), (0, max(count - nodes.shape[1], 0)))

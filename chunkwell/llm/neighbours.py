@@ -23,7 +23,7 @@ FEWEST_SHARDS = 8
 DEGREE = 16
 BUILD_BEAM = 64
 SEARCH_BEAM = 128
-QUERIES_PER_BLOCK = 8_192
+QUERIES_PER_BLOCK = 32_768
 
 # Equal vectors share a node, whose rows are ``ids[id_offsets[node]:id_offsets[node + 1]]`` in ascending order.
 GRAPH = "shard long, dimension int, degree int, vectors binary, neighbours binary, ids binary, id_offsets binary"

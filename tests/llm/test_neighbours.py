@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chunkwell.llm.kernels.small_world import build_flat, from_flat
-from chunkwell.llm.neighbours import build_graph_index, search_graph_index
+from chunkwell.llm.neighbours import BUILD_BEAM, DEGREE, SEARCH_BEAM, build_graph_index, search_graph_index
 from chunkwell.llm.queries import nearest_embeddings
 from tests.comparing import rows_of, tuples_of
 from tests.llm.corpus import sample_rows
@@ -47,6 +47,17 @@ def test_recall_in_shards_far_larger_than_the_beam_with_a_third_of_the_rows_equa
     assert len(found) == len(expected) and len(expected.intersection(found)) >= 0.97 * len(expected)
 
 
+@pytest.mark.parametrize("spread", ["a few huge", "a few tiny", "all sizes"])
+def test_recall_holds_with_norms_from_tiny_to_huge(spread):
+    chance = np.random.default_rng(0)
+    few = np.arange(4_000) % 1_000 == 7
+    exponents = {"a few huge": 30 * few, "a few tiny": -30 * few, "all sizes": chance.uniform(-30, 30, 4_000)}[spread]
+    points = chance.normal(size=(4_000, 32)) * 10.0 ** exponents[:, None]
+    found = from_flat(points, build_flat(points, DEGREE, BUILD_BEAM), DEGREE).search(points[:100], SEARCH_BEAM)
+    exact = np.argsort(-points[:100] @ points.T, axis=1)[:, :20]
+    assert np.mean([np.isin(*pair) for pair in zip(exact, found)]) >= 0.95
+
+
 def test_unusable_vectors_ties_and_other_lengths(cramped):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [0.0, 1.0], 4: [0.0, -1.0], -5: [3e30, 1e-30]}
     usable |= {6: [1.0] * 3, 7: [2.0] * 3, 8: [9.0]}
