@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chunkwell.llm.frames import limit_batch_bytes
 from chunkwell.llm.kernels.tag_ratios import main_text
 
 
@@ -25,5 +26,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield pa.array([main_text(page.as_py()) for page in batch], pa.string())
 
+    limit_batch_bytes(pages)
     extracted = pages.withColumn("text", extract.asNondeterministic()("html"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -24,11 +24,12 @@ CLOSED_BY_NEXT = frozenset("a dd dt li td th tr".split())
 # Elements, roles, and words in a class or id, by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+COMMENT_WORDS = frozenset("comment comments commentlist disqus".split())
+FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
     "nav navbar navigation topnav subnav sidenav menu submenu breadcrumb breadcrumbs pagination pager toolbar search "
     "header masthead topbar banner footer contentinfo copyright sidebar complementary widget related share social "
     "notice alert cookie cookies consent gdpr modal popup dialog newsletter subscribe signup login "
-    "comment comments commentlist disqus reply replies".split()
+    "reply replies".split()
 )
 
 # A name that begins like this tells what an element comes with or is about, not what it is.
@@ -36,7 +37,7 @@ QUALIFIERS = frozenset("has with without no category tag topic".split())
 
 # Captions by which furniture announces itself to readers.
 FURNITURE_CAPTION = re.compile(
-    r"(\d+ )?((reader )?comments?|replies|leave a (comment|reply)|advertisement|sponsored( content)?"
+    r"(\d+ )?((?P<talk>(reader )?comments?|replies|leave a (comment|reply))|advertisement|sponsored( content)?"
     r"|related (articles|posts|stories))( \(\d+\))?:?",
     re.I,
 )
@@ -48,11 +49,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(eq=False)
 class Element:
+    """It is ``furniture`` if the page says so outright, and ``suspect`` if just a part of a name sounds like it."""
+
     tag: str
     kind: str = ""
     parent: Element | None = None
     container: Element | None = None
     furniture: bool = False
+    suspect: bool = False
     in_inline_furniture: bool = False
     in_link: bool = False
     unseen: bool = False
@@ -68,12 +72,14 @@ class Element:
 class Line:
     """A block of text, the tags since the one before, and the innermost container that it lies in.
 
+    ``borders`` counts those of the tags that open or close a container.
     It is a ``sentence`` if it lies in a paragraph and has letters outside its links.
     """
 
     parts: list[str] = field(default_factory=list)
     text: str = ""
     tags: int = 0
+    borders: int = 0
     linked_chars: int = 0
     furniture_chars: int = 0
     sentence: bool = False
@@ -106,7 +112,7 @@ class LineReader(HTMLParser):
                 self._close("p")
         if (tag in CLOSED_BY_NEXT or tag == "p") and self._innermost.tag == tag:
             self._close(tag)
-        self._line.tags += 1
+        self._count(tag)
         if tag not in VOID:
             self._innermost = _element(tag, {name: value or "" for name, value in attrs}, self._innermost)
             self._innermost.first_line = len(self.lines)
@@ -118,7 +124,7 @@ class LineReader(HTMLParser):
             self._close(tag)
         elif tag in BLOCKS:
             self._end_line()
-        self._line.tags += 1
+        self._count(tag)
 
     def handle_data(self, data: str) -> None:
         line, element = self._line, self._innermost
@@ -136,6 +142,10 @@ class LineReader(HTMLParser):
         super().close()
         self._end_line()
 
+    def _count(self, tag: str) -> None:
+        self._line.tags += 1
+        self._line.borders += tag in CONTAINERS
+
     def _close(self, tag: str) -> None:
         closed = None
         while closed != tag:
@@ -159,10 +169,13 @@ class LineReader(HTMLParser):
 def _element(tag: str, given: dict[str, str], parent: Element) -> Element:
     """A child of ``parent``. Within a line of text, only adverts are cut out; other marks there may be its words."""
     element = Element(tag, given.get("class", ""), parent, parent.container)
-    words = _naming_words(f"{element.kind} {given.get('id', '')} {given.get('role', '')}")
+    names = _names(f"{element.kind} {given.get('id', '')} {given.get('role', '')}")
+    words = {word for name in names for word in name}
     announced = given.get("aria-hidden") == "true" or bool(FURNITURE_CAPTION.fullmatch(given.get("aria-label", "")))
-    marked = tag in FURNITURE_TAGS or announced or not FURNITURE_WORDS.isdisjoint(words)
-    element.furniture = marked and tag not in ("html", "body", "main") and parent.tag not in ("pre", "code")
+    named = any(map(FURNITURE_WORDS.issuperset, names)) or bool(words & ADVERT_WORDS or words & COMMENT_WORDS)
+    if tag not in ("html", "body", "main") and parent.tag not in ("pre", "code"):
+        element.furniture = tag in FURNITURE_TAGS or announced or named
+        element.suspect = not element.furniture and not FURNITURE_WORDS.isdisjoint(words)
     hidden = tag in UNSEEN or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
     element.unseen = parent.unseen or hidden
     element.in_link = parent.in_link or (tag == "a" and "href" in given)
@@ -174,6 +187,6 @@ def _element(tag: str, given: dict[str, str], parent: Element) -> Element:
     return element
 
 
-def _naming_words(names: str) -> list[str]:
+def _names(names: str) -> list[list[str]]:
     spelled = ([word.lower() for word in _NAME_WORDS.findall(name)] for name in names.split())
-    return [word for words in spelled for word in words if words[0] not in QUALIFIERS]
+    return [words for words in spelled if words and words[0] not in QUALIFIERS]

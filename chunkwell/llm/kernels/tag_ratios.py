@@ -1,37 +1,27 @@
 """The main text of one HTML page, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering sets the
-threshold for content. The content lines choose the element that is the main region, so that short
-paragraphs and headings in it stay too.
+Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering sets a threshold.
+The lines above it are content, and each makes its box a content region, so that the headings and short
+paragraphs beside it stay too. Markup enters through ``page_marks``, as how much a line's text counts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from typing import NamedTuple
-
 import numpy as np
 
-from chunkwell.llm.kernels.html_lines import FURNITURE_CAPTION, HEADINGS, Element, Line, read_lines
+from chunkwell.llm.kernels.html_lines import Line, read_lines
+from chunkwell.llm.kernels.page_marks import Marks
 
 SMOOTHING_LINES = 1.5
 
-# A line counts as links, or as furniture, if over this share of its text is.
-MOST_OF_LINE = 0.6
-
-# A content line counts for the elements around it, each time this much less. Marked articles count more.
-OUTWARD_DECAY = 0.6
-OUTWARD_LEVELS = 4
-ARTICLE_BONUS = 8.0
-
+# Each container that opens or closes between two lines moves them this many lines apart.
+BORDER_LINES = 0.5
 
-class Profile(NamedTuple):
-    """For each line, its characters outside links, and whether it is links, any heading or a top one."""
+# Characters per tag beyond these tell no more, and would let one huge paragraph set the threshold.
+DENSEST = 400
 
-    own_chars: np.ndarray
-    links: np.ndarray
-    heading: np.ndarray
-    headline: np.ndarray
+# Dense neighbours raise a line's ratio by this factor at most, so they don't spill into the next box.
+MOST_GAIN = 2
 
 
 def main_text(html: str | None) -> str:
@@ -39,34 +29,27 @@ def main_text(html: str | None) -> str:
     lines, elements = read_lines(html or "")
     if not lines:
         return ""
-    counts = [(len(line.text), line.linked_chars, line.furniture_chars, line.tags) for line in lines]
-    marks = [(line.sentence, bool(line.heading), line.heading == "h1") for line in lines]
-    (chars, linked, marked, tags), (sentence, heading, headline) = np.array(counts).T, np.array(marks).T
-    links = (linked > MOST_OF_LINE * chars) & ~heading
-    eligible = ~_furniture_lines(lines, elements, Profile(chars - linked, links, heading, headline))
-    eligible &= (marked <= MOST_OF_LINE * chars) | sentence | heading
-    headline &= eligible
-    own_chars = np.where(eligible & ~links, chars, 0)
-    ratios = np.log1p(own_chars / np.maximum(tags, 1))
-    smoothed = smooth(ratios)
-    weights = own_chars * (np.maximum(ratios, smoothed) >= threshold(smoothed))
-    if not weights.any():
+    marks = Marks(lines, elements)
+    tags, borders = np.array([(line.tags, line.borders) for line in lines]).T
+    ratios = np.minimum(marks.chars / np.maximum(tags, 1), DENSEST) * marks.weights
+    if not ratios.any():
         return ""
-    region = _main_region(lines, weights, headline)
-    span = _between_menus(region, lines, weights, headline, links & ~sentence)
-    kept = np.zeros(len(lines), dtype=bool)
-    kept[span] = True
-    if not headline[span].any():
-        kept[np.flatnonzero(headline[: span.start])[-1:]] = True
-    # A line of links is part of the text only in a sentence, or between lines that are not links.
-    prose = np.pad(kept & eligible & (~links | sentence), 1)
-    return "\n".join(lines[place].text for place in np.flatnonzero(prose[1:-1] | prose[:-2] & prose[2:] & eligible))
+    smoothed = np.minimum(smooth(ratios, np.cumsum(1 + BORDER_LINES * borders)), MOST_GAIN * ratios)
+    kept = _content_regions((smoothed >= threshold(smoothed)) & (ratios > 0), marks)
+    return "\n".join(lines[place].text for place in np.flatnonzero(_without_menus(_titled(kept, lines, marks), marks)))
 
 
-def smooth(ratios: np.ndarray, deviation: float = SMOOTHING_LINES) -> np.ndarray:
-    radius = int(3 * deviation)
-    bell = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
-    return np.convolve(ratios, bell / bell.sum())[radius : radius + len(ratios)]
+def smooth(ratios: np.ndarray, places: np.ndarray | None = None, deviation: float = SMOOTHING_LINES) -> np.ndarray:
+    """Each line's mean over its neighbours, weighted by a Gaussian of how far their ``places`` are apart."""
+    places = np.arange(len(ratios)) if places is None else places
+    sums, weights = ratios.astype(np.float64), np.ones(len(ratios))
+    for step in range(1, int(3 * deviation) + 1):
+        bell = np.exp(-0.5 * ((places[step:] - places[:-step]) / deviation) ** 2)
+        sums[step:] += bell * ratios[:-step]
+        sums[:-step] += bell * ratios[step:]
+        weights[step:] += bell
+        weights[:-step] += bell
+    return sums / weights
 
 
 def threshold(values: np.ndarray) -> float:
@@ -77,76 +60,29 @@ def threshold(values: np.ndarray) -> float:
     return border
 
 
-def _furniture_lines(lines: list[Line], elements: list[Element], page: Profile) -> np.ndarray:
-    """The lines in marked elements, in boxes captioned as furniture, and in boxes of links under a heading.
-
-    An element around the page's main one, or with the headline and most of the text, is a wrapper whatever its name.
-    """
-    marked = np.zeros(len(lines), dtype=bool)
-    body_chars, all_chars = page.own_chars * ~page.heading, page.own_chars.sum()
-    listed, title = page.links | page.heading, page.headline & (page.own_chars > 0)
-    wrappers, outer = set(), next((element for element in elements if element.tag == "main"), None)
-    while outer:
-        wrappers.add(outer)
-        outer = outer.parent
-    for element in elements:
-        span, is_box = element.lines, element.tag in ("div", "section")
-        if not (element.furniture or is_box) or element in wrappers or not len(listed[span]):
-            continue
-        if page.headline[span].any() and 2 * body_chars[span].sum() > all_chars:
-            continue
-        first = lines[span.start]
-        if element.furniture:
-            in_article = element.parent.container.tag in ("article", "main", "section")
-            titles_article = in_article and "header" in f"{element.tag} {element.kind}"
-            marked[span] |= ~page.heading[span] if titles_article or element.tag in HEADINGS else True
-        elif first.container is element and FURNITURE_CAPTION.fullmatch(first.text) and not title[span].any():
-            marked[span] = True
-        elif listed[span].all() and page.links[span].sum() > 1:
-            marked[span] |= ~title[span]
-    return marked
-
-
-def _main_region(lines: list[Line], weights: np.ndarray, headline: np.ndarray) -> Element:
-    """The container that the content lines lie closest in, widened to the article that it is a part of.
-
-    Articles that stand side by side without a headline are teasers, and get no bonus.
-    """
-    votes: Counter[Element] = Counter()
-    for line, weight in zip(lines, weights.tolist()):
-        element = line.container
-        for level in range(OUTWARD_LEVELS if weight else 0):
-            votes[element] += weight * OUTWARD_DECAY**level
-            if element.parent is None:
-                break
-            element = element.parent.container
-    titled, body = {lines[place].container for place in np.flatnonzero(headline)}, (weights > 0) & ~headline
-    articles = Counter(element.parent.container for element in votes if element.tag == "article")
-
-    def standing(element: Element) -> float:
-        is_article = element.tag == "article"
-        is_teaser = is_article and articles[element.parent.container] > 1 and not headline[element.lines].any()
-        is_marked = element.tag == "main" or (is_article and not is_teaser)
-        marks = is_marked + (element in titled and element.tag not in ("", "html", "body"))
-        return votes[element] * ARTICLE_BONUS ** (marks and marks * body[element.lines].any())
-
-    region = outer = max(votes, key=standing)
-    while outer.parent and outer.tag not in ("article", "main"):
-        outer = outer.parent.container
-    if outer.tag == "article" or (outer.parent and not headline[region.lines].any()):
-        return outer
-    sections = [other for other in votes if other.parent is region.parent and other.kind == region.kind]
-    return region.parent.container if len(sections) > 1 and (region.kind or region.tag == "section") else region
-
-
-def _between_menus(
-    region: Element, lines: list[Line], weights: np.ndarray, headline: np.ndarray, menus: np.ndarray
-) -> slice:
-    """The region's lines. If its content lies loose among boxes, the nearest menu to either side ends it."""
-    first, last, _ = region.lines.indices(len(lines))
-    own = np.array([line.container is region for line in lines])
-    if region.tag == "article" or 2 * weights[own].sum() <= weights[first:last].sum():
-        return slice(first, last)
-    core = first + np.flatnonzero((own & (weights > 0) | headline)[first:last])
-    before, after = np.flatnonzero(menus[first : core[0]]), np.flatnonzero(menus[core[-1] : last])
-    return slice(first + before[-1] + 1 if len(before) else first, core[-1] + after[0] if len(after) else last)
+def _content_regions(dense: np.ndarray, marks: Marks) -> np.ndarray:
+    """The boxes of the ``dense`` lines and what lies between them. Where menus part those, the most text wins."""
+    part = np.cumsum(marks.menus)
+    chosen = dense & (part == np.bincount(part, dense * marks.chars * marks.weights).argmax())
+    boxes = {marks.boxes[place] for place in np.flatnonzero(chosen)}
+    boxed = np.array([box in boxes for box in marks.boxes])
+    between = np.logical_or.accumulate(boxed) & np.logical_or.accumulate(boxed[::-1])[::-1]
+    return (boxed | between & ~marks.suspect) & ~marks.furniture
+
+
+def _titled(kept: np.ndarray, lines: list[Line], marks: Marks) -> np.ndarray:
+    """Regions without a headline get the last one before them, or else the heading right above."""
+    first = int(kept.argmax())
+    if not (kept & marks.headline).any():
+        titles = np.flatnonzero((marks.headline & ~marks.furniture)[:first])
+        if len(titles):
+            kept[titles[-1]] = True
+        elif first and not lines[first].heading and lines[first - 1].heading:
+            kept[first - 1] = not marks.furniture[first - 1]
+    return kept
+
+
+def _without_menus(kept: np.ndarray, marks: Marks) -> np.ndarray:
+    """A line of links is part of the text only in a sentence, or between lines that are not links."""
+    prose = np.pad(kept & ~marks.menus, 1)
+    return prose[1:-1] | prose[:-2] & prose[2:] & kept

@@ -53,6 +53,11 @@ LAYOUTS = {
     "teasers": f"<div><h2>Title</h2>{BODY}</div><div>" + f"<article><h3>Other</h3><p>{REMARK}</article>" * 4,
     "marked in other ways": f"<main><h1>Title</h1><div aria-label=Advertisement>{REMARK}</div><video>{REMARK}</video>"
     f"{BODY}<small class=copyright>{REMARK}</small><ol class=commentlist><li>{REMARK}</ol></main>",
+    "in a page builder's box": f"<h1>Title</h1><div class=elementor-widget-container>{BODY}</div><div>Imprint</div>",
+    "form with a lesser title": f"<form><div>{LINKS}</div><div><h2>Title</h2>{BODY}</div></form><div>Imprint</div>",
+    "in unlike boxes": f"<div class=lead><h1>Title</h1><p>{FIRST}<p>Short.<h2>Part</h2>one<br>two</div>"
+    f"<div class=rest><p>{SECOND}</div><div>{LINKS}</div>",
+    "comments under a heading": f"<article><h1>Title</h1>{BODY}<h3>Comments</h3><h4>Reader</h4><p>{FIRST}</article>",
 }
 
 
@@ -71,6 +76,41 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("name", ["related-work", "search-strategy", "social-networks", "informed-consent"])
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_a_name_that_sounds_like_furniture_does_not_veto_dense_prose(name, outer):
+    section = f"<section id={name}><h2>Part</h2><p>{SECOND}<p>{FIRST}</section><div class={name}>Follow us</div>"
+    page = f"<{outer}><h1>Title</h1>{BODY}{section}<p>{FIRST}</{outer}>"
+    assert main_text(page) == f"{ARTICLE}\nPart\n{SECOND}\n{FIRST}\n{FIRST}"
+
+
+def test_among_unnamed_boxes_it_is_the_threshold_that_finds_the_article(monkeypatch):
+    page = f"<div>Welcome back</div><div><h1>Title</h1>{BODY}</div><div>{TALK}</div><div>Imprint</div>"
+    assert main_text(page) == ARTICLE
+    monkeypatch.setattr("chunkwell.llm.kernels.tag_ratios.threshold", lambda values: 0)
+    assert {"Welcome back", REMARK, "Imprint"} <= set(main_text(page).splitlines())
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from([3, 17, 61, 211, 997]), min_size=1, max_size=4), min_size=1, max_size=6))
+def test_a_naive_version_of_the_method_agrees_on_unnamed_boxes(boxes):
+    page = "".join("<div>" + "".join(f"<p>{'x' * size}</p>" for size in sizes) + "</div>" for sizes in boxes)
+    ratios, places, owners = [], [0], [box for box, sizes in enumerate(boxes) for _ in sizes]
+    for markup, text in re.findall("([^x]+)(x+)", page):
+        ratios.append(min(len(text) / markup.count("<"), 400))
+        places.append(places[-1] + 1 + markup.count("div") / 2)
+    smoothed = []
+    for line, ratio in enumerate(ratios):
+        near = range(max(line - 4, 0), min(line + 5, len(ratios)))
+        bell = [np.exp(-((places[line + 1] - places[other + 1]) ** 2) / 4.5) for other in near]
+        smoothed.append(min(np.average([ratios[other] for other in near], weights=bell), 2 * ratio))
+    centre = max(smoothed)
+    for _ in smoothed:
+        centre = np.mean([value for value in smoothed if value >= centre / 2])
+    dense = [box for box, value in zip(owners, smoothed) if value >= centre / 2]
+    assert [*map(len, main_text(page).splitlines())] == sum(boxes[dense[0] : dense[-1] + 1], [])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a&amp;b\n\t<i>c</i>d&nbsp;&#x1F600; see <a href=x>this</a> &lt;p&gt; &#" + "9" * 5_000
     assert main_text(page) == "a&b cd \U0001f600 see this <p> �"
