@@ -40,8 +40,9 @@ def one_vector_per_id(rows: DataFrame, *others: Column | str) -> DataFrame:
 
 def is_finite() -> Column:
     """Whether the ``embedding`` has components, and all are finite numbers. Never null."""
-    finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
-    return F.coalesce((F.size("embedding") > 0) & finite, F.lit(False))
+    # Unlike a lambda, these run as generated code. The search for NaN gives null where a component is null.
+    bounded = (F.array_min("embedding") > -math.inf) & (F.array_max("embedding") < math.inf)
+    return F.coalesce(bounded & ~F.array_contains("embedding", math.nan), F.lit(False))
 
 
 def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
