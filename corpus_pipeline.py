@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``docs``. ``sf_dir`` is the data folder with the labels and the benchmark.
+
+Every stage reads texts whole and takes a null text for an empty one. It ignores rows without an id, and
+of rows that share one it takes the greatest text. Further columns, whatever their names, pass through
+unchanged until packing drops them. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.llm.decontamination import drop_contaminated
+from chunkwell.llm.frames import one_row_per_id
 from chunkwell.llm.near_duplicates import drop_near_duplicates
 from chunkwell.llm.packing import pack_documents
 from chunkwell.llm.quality import drop_low_quality, train_quality_model
@@ -19,28 +24,44 @@ from chunkwell.runtime import scratch_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network trained on the labelled ones rejects. Without labels, all stay."""
+    """Drop the documents that a network trained on the labelled ones rejects.
+
+    Equal texts get one verdict, and a score right at the threshold stays. Without labels, all stay.
+    """
+    docs = one_row_per_id(docs)
     return drop_low_quality(docs, train_quality_model(quality_examples(docs, read(spark, sf_dir, "labels"))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that shares 80% of its five-word shingles. Texts without words all stay."""
+    """Keep the least id of each group that shares 80% of its five-word shingles.
+
+    A pair at exactly 80% is linked, and so are equal texts of under five words. Texts without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 words or more that a lesser id has too, and drop documents that lose every word."""
+    """Cut the passages of 50 words or more that a lesser id has too, and drop documents that lose every word.
+
+    Of equal texts the least id keeps its words. Repeats within one document, and texts without words, stay.
+    """
     cut = drop_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or edited. With an empty benchmark, all stay."""
+    """Drop the documents that hold a benchmark item, verbatim or edited.
+
+    Equal texts get one verdict, and an alignment right at the threshold goes. With an empty benchmark, all stay.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, and its place in a 1,024-token sequence."""
+    """One row per piece of a document: its token ids, their checksum, and its place in a 1,024-token sequence.
+
+    An empty text is one piece, its end id. Equal texts are each packed, and a long one fills many sequences.
+    """
     packed = pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
