@@ -10,7 +10,7 @@ from chunkwell.llm.near_duplicates import group_near_duplicates
 from chunkwell.llm.queries import near_duplicate_groups
 from chunkwell.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tests.comparing import assert_same_rows, rows_of, run_sql, tuples_of
-from tests.llm.corpus import ODD_TEXTS, edited, frame_of, numbered, prose, untidy
+from tests.llm.corpus import ODD_TEXTS, edited, frame_of, numbered, prose, sample_texts, untidy
 
 
 def brute_force(texts, width):
@@ -26,8 +26,10 @@ def brute_force(texts, width):
     return sorted((doc_id, len(sets[doc_id]), label[doc_id], label[doc_id] == doc_id) for doc_id in texts)
 
 
-def test_the_sample_matches_its_sql(spark, sample_dir):
-    assert_same_rows(rows_of(near_duplicate_groups(spark, sample_dir)), run_sql(NEAR_DUPLICATE_GROUPS, sample_dir))
+def test_the_sample_matches_its_sql_and_brute_force_on_word_pairs(spark, sample_dir):
+    rows = rows_of(near_duplicate_groups(spark, sample_dir))
+    assert_same_rows(rows, run_sql(NEAR_DUPLICATE_GROUPS, sample_dir))
+    assert sorted(tuple(row.values()) for row in rows) == brute_force(sample_texts(sample_dir), 2)
 
 
 def test_families_chains_and_odd_texts_across_tiny_blocks_and_tiles(cramped, monkeypatch):

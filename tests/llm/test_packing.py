@@ -81,3 +81,23 @@ def test_every_offspring_is_a_valid_packing(lengths, seed):
     for packing in [*parents, island.cross(*parents), island.mutate(parents[0]), *island.evolve(parents, 5)]:
         fills = np.bincount(packing, lengths)
         assert 0 < fills.min() and fills.max() <= 20
+
+
+def fewest_bins(lengths, capacity):
+    """The exact optimum: for every subset, the fewest closed bins and then the least load of the open one."""
+    best = [(0, 0)]
+    for subset in range(1, 1 << len(lengths)):
+        steps = ((*best[subset ^ 1 << item], length) for item, length in enumerate(lengths) if subset >> item & 1)
+        best.append(min((n, load + size) if load + size <= capacity else (n + 1, size) for n, load, size in steps))
+    return best[-1][0] + 1
+
+
+def test_small_cases_are_packed_about_as_tightly_as_by_trying_everything():
+    surplus = []
+    for seed in range(60):
+        lengths = np.random.default_rng(seed).integers(18, 52, 11)
+        island, optimum = Island(lengths, 100, [seed]), fewest_bins(lengths.tolist(), 100)
+        founders = island.found()
+        surplus.append([island.cost(packings[0])[0] - optimum for packings in (founders, island.evolve(founders, 200))])
+    best_fit, bred = np.array(surplus).T
+    assert set(bred) <= {0, 1} and bred.mean() <= 0.05 and bred.sum() < best_fit.sum()

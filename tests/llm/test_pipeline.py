@@ -11,7 +11,7 @@ from tests.llm.test_packing import check_packing
 
 
 def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
-    clean, item = [prose(n, 150) for n in range(30)], prose(99, 30)
+    clean, item = [prose(n, 60_000 if n == 29 else 150) for n in range(30)], prose(99, 30)
     texts = dict(enumerate([*map(" ".join, clean), *ODD_TEXTS[:5] * 3]))
     # The junk is made up for the test.
     junk = {100 + n: "#$ ".join(prose(100 + n, 150)) for n in range(15)}
@@ -30,7 +30,7 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     for (name, stage), gone in zip(corpus_pipeline.STAGES, [junk, [38, 39, 43, 44, 200, 201], [203], [204]]):
         docs = scratch_table(stage(spark, docs, str(tmp_path)), name)
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in gone}
-        assert docs.dtypes == first.dtypes and {row["doc_id"] for row in rows_of(docs)} - {None} == set(texts)
+        assert docs.dtypes == first.dtypes and sorted(row["doc_id"] for row in rows_of(docs)) == sorted(texts)
     texts[202] = " ".join(prose(202, 90))
     assert sorted((row["doc_id"], row["text"], row["n_chars"], row["repeats"]) for row in rows_of(docs)) == [
         (doc_id, text, None if text is None else len(text), "extra") for doc_id, text in texts.items()
