@@ -56,12 +56,16 @@ def tokens(text: Column | str) -> Column:
 
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:
-        pieces, occurrences, offsets = distinct_pieces(texts)
-        return expand_pieces(pa.array(map(letter_runs, pieces), pa.list_(pa.string())), occurrences, offsets)
+        return split_tokens(texts)
 
     return split(text)
 
 
+def split_tokens(texts: pa.Array) -> pa.ListArray:
+    pieces, occurrences, offsets = distinct_pieces(texts)
+    return expand_pieces(pa.array(map(letter_runs, pieces), pa.list_(pa.string())), occurrences, offsets)
+
+
 def distinct_pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Cut texts at ASCII white space, so that Python has to look at each distinct piece only once.
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from chunkwell.encoders import Encoder
 from chunkwell.jobs.index import VectorIndex
+from chunkwell.jobs.keyword_index import KeywordIndex
 from chunkwell.operators.diversity import CANDIDATES, diversify
+from chunkwell.operators.keywords import fuse_ranks
 from chunkwell.operators.passages import passages_around
 from chunkwell.operators.questions import one_question, parse_tool_calls, prepare_questions
 from chunkwell.operators.search import (
@@ -114,6 +116,25 @@ def search_diverse(
     return for_each_question(picks.select("search_id", "rank", "id", "distance"), searches)
 
 
+def search_hybrid(
+    records: DataFrame,
+    questions: str | DataFrame,
+    encoder: Encoder,
+    keywords: KeywordIndex,
+    *,
+    collection_name: str = DEFAULT_COLLECTION,
+    k: int = TOP_K,
+    index: VectorIndex | None = None,
+) -> DataFrame:
+    """Each question's ``k`` best records by keywords and by meaning together.
+
+    A hit has its fused ``score``, and a ``keyword_rank`` or ``vector_rank`` where it is among that kind's ``k``.
+    """
+    searches = cut_lineage(_searches(records, questions, collection_name))
+    by_meaning = hits_of(searches, records, encoder, k, index)
+    return for_each_question(fuse_ranks(keywords.search(searches, k), by_meaning, k), searches)
+
+
 def answers_as_json(
     records: DataFrame, prepared: DataFrame, encoder: Encoder, k: int = TOP_K, index: VectorIndex | None = None
 ) -> DataFrame:

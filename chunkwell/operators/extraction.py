@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +20,24 @@ def reader_name(reader: PageReader) -> str:
     return getattr(reader, "__name__", type(reader).__name__)
 
 
+def read_pages(content: bytes | None, readers: Sequence[PageReader]) -> tuple[list[str], str | None, str | None]:
+    """A file's page texts and the name of the reader that gave them, or no pages and why the first reader failed."""
+    if content is None:
+        return [], None, "no content"
+    errors = []
+    for reader in readers:
+        try:
+            pages = list(reader(content))
+            if not all(isinstance(page, str) for page in pages):
+                raise TypeError("the reader gave a page that is no text")
+            return pages, reader_name(reader), None
+        except (ImportError, MemoryError):
+            raise
+        except Exception as error:
+            errors.append(str(error) or type(error).__name__)
+    return [], None, errors[0]
+
+
 def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None) -> DataFrame:
     """Replace ``content`` by ``raw_text``, the pages joined by newlines, and ``page_count``.
 
@@ -29,19 +49,8 @@ def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None)
     readers = list(readers or [read_plain_pdf])
 
     def read_file(content: bytes | None) -> tuple:
-        if content is None:
-            return "", None, None, "no content"
-        errors = []
-        for reader in readers:
-            try:
-                pages = reader(content)
-                text = "\n".join(pages).encode(errors="replace")
-                return text, len(pages), reader_name(reader), None
-            except (ImportError, MemoryError):
-                raise
-            except Exception as error:
-                errors.append(str(error) or type(error).__name__)
-        return "", None, None, errors[0]
+        pages, reader, error = read_pages(content, readers)
+        return "\n".join(pages).encode(errors="replace"), None if error else len(pages), reader, error
 
     @F.arrow_udf("raw_text string, page_count bigint, reader string, extract_error string")
     def read_files(contents: pa.Array) -> pa.Array:
@@ -60,6 +69,29 @@ def chunk_pdfs(
     return chunk_texts(texts, "raw_text", chunking).select("source_path", "chunk_id", "text_chunk")
 
 
+def page_spans(
+    files: DataFrame, readers: Sequence[PageReader] | None = None, chunking: Chunking = STANDARD_CHUNKING
+) -> DataFrame:
+    """For each row of ``chunk_pdfs`` the ``first_page`` and ``last_page`` of its words, in place of its text.
+
+    Pages count from 1, those without text too. Only these numbers leave the Python worker.
+    """
+    readers, span = list(readers or [read_plain_pdf]), pa.struct(dict(first_page=pa.int64(), last_page=pa.int64()))
+
+    def spans_of(content: bytes | None) -> list[tuple[int, int]]:
+        before = [0, *accumulate(len(page.split()) for page in read_pages(content, readers)[0])]
+        words = before[-1]
+        starts = range(0, max(words - chunking.overlap, min(words, 1)), chunking.step)
+        return [(bisect(before, start), bisect(before, min(start + chunking.size, words) - 1)) for start in starts]
+
+    @F.arrow_udf("array<struct<first_page: bigint, last_page: bigint>>")
+    def find_spans(contents: pa.Array) -> pa.Array:
+        return pa.array([spans_of(content.as_py()) for content in contents], pa.list_(span))
+
+    rows = files.select(F.col("path").alias("source_path"), F.posexplode(find_spans.asNondeterministic()("content")))
+    return rows.select("source_path", (F.col("pos") + 1).cast("long").alias("chunk_id"), "col.*")
+
+
 def file_outcomes(
     listing: DataFrame,
     folder: str,

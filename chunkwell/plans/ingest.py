@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.functions.text import clean, normalize, word_count
+from chunkwell.jobs.citations import write_page_spans
 from chunkwell.jobs.ingest import ingest, report_losses
 from chunkwell.operators.chunking import Chunking, chunk_texts, chunking_costs
 from chunkwell.operators.extraction import chunk_pdfs, extract_text
@@ -81,6 +82,11 @@ def ingest_pdf_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, listed_pdfs(spark, data_dir), new_chunk_dir(spark), readers=PDF_READERS)
 
 
+def chunk_page_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last page of every chunk of the input folder, stored so that hits can be cited."""
+    return write_page_spans(spark, listed_pdfs(spark, data_dir), work_folder(spark, "pages"), readers=PDF_READERS)
+
+
 def ingest_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, bytes, pages and chunks by outcome, so that no paper is lost silently at ingest."""
     return report_losses(_all_files(spark, data_dir), PDF_FOLDER, work_folder(spark, "lost"), readers=PDF_READERS)

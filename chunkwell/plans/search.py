@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chunkwell.functions.text import is_blank
 from chunkwell.jobs import search as jobs
 from chunkwell.jobs.history import search_history
+from chunkwell.jobs.keyword_index import KeywordIndex
 from chunkwell.jobs.load import load_supplied
 from chunkwell.operators import evaluation
 from chunkwell.operators.chunking import Chunking
@@ -47,6 +48,13 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("query_id", "rank", *RECORD_KEY, "distance", "text_chunk", "metadata.*")
 
 
+def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every question answered by keywords and meaning together, so that terms which the model lacks are found too."""
+    records, questions, encoder = search_inputs(spark, data_dir)
+    keywords = KeywordIndex(spark, work_folder(spark, "keywords")).build(spread(records.drop("embedding")))
+    return jobs.search_hybrid(records, questions, encoder, keywords)
+
+
 def hit_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same hits as a reader sees them."""
     return jobs.search_for_display(*search_inputs(spark, data_dir))

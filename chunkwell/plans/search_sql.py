@@ -14,6 +14,7 @@ from chunkwell.plans.shared_sql import (
     ranked,
     snippet,
     strip,
+    tokens,
     usable,
     words,
 )
@@ -38,6 +39,37 @@ SELECT query_id, rank, collection_name, id, distance, text_chunk,
 FROM hits
 """
 
+FUSED_HITS = f"""
+WITH {HITS}, uses AS (
+    SELECT collection_name, id, token, count(*) AS f
+    FROM (SELECT collection_name, id, unnest({tokens("text_chunk")}) AS token FROM stored_records)
+    GROUP BY ALL
+), sizes AS (
+    SELECT collection_name, count(*) AS size FROM stored_records GROUP BY ALL
+), postings AS (
+    SELECT *, sum(f) OVER (PARTITION BY collection_name, id) AS length,
+        sum(f) OVER (PARTITION BY collection_name) / size AS usual,
+        count(*) OVER (PARTITION BY collection_name, token) AS holders
+    FROM uses JOIN sizes USING (collection_name)
+), valued AS (
+    SELECT query_id, id,
+        round(sum(ln((size + 1) / (holders + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / usual)), 6) AS bm25
+    FROM (SELECT DISTINCT query_id, collection_name, unnest({tokens("query_text")}) AS token FROM prepared)
+    JOIN postings USING (collection_name, token)
+    GROUP BY ALL
+), by_keyword AS (
+    SELECT query_id, id, row_number() OVER (PARTITION BY query_id ORDER BY bm25 DESC, id) AS keyword_rank FROM valued
+    QUALIFY keyword_rank <= 10
+), fused AS (
+    SELECT *, coalesce(1 / (60 + keyword_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
+    FROM by_keyword FULL JOIN (SELECT query_id, id, rank AS vector_rank FROM hits) USING (query_id, id)
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id) AS rank, id, score,
+    keyword_rank, vector_rank
+FROM fused
+QUALIFY rank <= 10
+"""
+
 DISPLAYED_HITS = f"""
 WITH {HITS}
 SELECT query_id, rank, id, round(raw_distance, 4) AS distance,

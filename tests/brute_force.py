@@ -160,6 +160,18 @@ def check_ingested_chunks(rows: Rows, data_dir: str) -> None:
     assert_same_rows(rows, [chunk for file in table(data_dir, "pdf_files") for chunk in file_chunks(file)])
 
 
+def check_page_spans(rows: Rows, data_dir: str) -> None:
+    files, expected = table(data_dir, "pdf_files"), []
+    records = grouped(list(file_records(data_dir, files).values()), "source_path")
+    for file in filter(is_ingested, files):
+        ids = sorted((record["id"] for record in records[file["path"],]), key=lambda key: int(key.rpartition(":")[2]))
+        numbered = [f"{number} " * len(page.split()) for number, page in enumerate(pdf_pages(file["content"]) or [], 1)]
+        for place, pages in enumerate(map(str.split, windows("".join(numbered)))):
+            span = dict(first_page=int(pages[0]), last_page=int(pages[-1]))
+            expected.append(dict(source_path=file["path"], chunk_id=place + 1, id=ids[place]) | span)
+    assert_same_rows(rows, expected)
+
+
 def check_streamed_chunks(rows: Rows, data_dir: str) -> None:
     files = newest_versions(table(data_dir, "pdf_arrivals"))
     assert_same_rows(rows, [chunk | pick(file, "arrival_id") for file in files for chunk in file_chunks(file)])

@@ -3,7 +3,9 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 from pyspark.errors import PythonException, SparkRuntimeException
 
+from chunkwell.jobs.citations import add_pages, write_page_spans
 from chunkwell.jobs.ingest import ingest, report_losses
+from chunkwell.operators.chunking import Chunking
 from chunkwell.operators.extraction import extract_text
 from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.chunk_folder import ChunkFolder
@@ -173,6 +175,14 @@ def test_files_without_chunks_are_written_down(spark, pdf_dir, tmp_path):
     assert "a.pdf" not in outcomes
 
 
+def test_hits_get_the_pages_of_their_chunks(spark, tmp_path):
+    (tmp_path / "paper.pdf").write_bytes(make_pdf([[], ["a b", "a"], [], ["b"], ["a b"], []]))
+    spans = write_page_spans(spark, str(tmp_path), str(tmp_path / "pages"), chunking=Chunking(2, 0))
+    hits = spans.select("chunk_id", "id").union(spark.sql("VALUES (4, 'unknown:1')"))
+    found = tuples_of(add_pages(hits, str(tmp_path / "pages")), "chunk_id", "first_page", "last_page")
+    assert found == [(1, 2, 2), (2, 2, 4), (3, 5, 5), (4, None, None)]
+
+
 def test_supplied_readers_are_tried_in_order(spark):
     def ascii_pages(content):
         return content.decode("ascii").split("|")
