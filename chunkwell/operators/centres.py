@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.functions.kmeans import boil_down, fit_centres
@@ -112,15 +112,13 @@ def _divide(members: DataFrame, scope: Sequence[str], dimension: int, cells: Cal
         placed, part = assign_cells(rows, levels[-1], region, dimension), [*region, "cell"]
         deeper = lookup(placed, unfinished.select(*part, "path", "_cells"), part, spread_by=["_row"])
         members = cut_lineage(deeper.select(*scope, F.col("path").alias("_region"), "_cells", "embedding"))
-    nodes, is_part = reduce(DataFrame.union, levels), F.col("cell").isNotNull()
-    if len(levels) == 1:
-        return _number_leaves(nodes, scope, is_part)
+    nodes = reduce(DataFrame.union, levels)
+    if "_cells" not in members.columns:
+        # Each scope was one region and is split only once, so its parts already count from 0.
+        return nodes.select(*scope, "path", "cell", "embedding")
     # A part that was to be split but drew no record stays a leaf.
     parents = nodes.select(*scope, F.col("_region").alias("path"), F.lit(True).alias("_split")).distinct()
-    return _number_leaves(nodes.join(parents, [*scope, "path"], "left"), scope, is_part & F.col("_split").isNull())
-
-
-def _number_leaves(nodes: DataFrame, scope: Sequence[str], is_leaf: Column) -> DataFrame:
+    nodes, is_leaf = nodes.join(parents, [*scope, "path"], "left"), F.col("cell").isNotNull() & F.col("_split").isNull()
     number = F.count_if(is_leaf).over(Window.partitionBy(*scope).orderBy("path")) - 1
     return nodes.select(*scope, "path", F.when(is_leaf, number).alias("cell"), "embedding")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +66,6 @@ def start_progress(
     There is no watermark, as a row counts once and on its own day however late it is. The state
     holds a short key per row, so it is kept in RocksDB, off the heap, unless the session names another store.
     """
-    rows.sparkSession.conf.set(STATE_STORE_SETTING, rows.sparkSession.conf.get(STATE_STORE_SETTING, ROCKSDB))
     by_day = _progress(rows.sparkSession, output_dir)
     by_load = BucketedTable(rows.sparkSession, f"{output_dir}/loads", [*by_day.keys, "load_id"])
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / SECONDS_PER_DAY).cast("int"))
@@ -103,13 +103,26 @@ def start_progress(
         )
         by_day.upsert(days.join(changed.select(*by_day.keys).distinct(), by_day.keys, "semi"))
 
-    return for_each_batch(totals, roll_up, checkpoint_dir, every, output_mode="update")
+    with _preferring_rocksdb(rows.sparkSession):
+        return for_each_batch(totals, roll_up, checkpoint_dir, every, output_mode="update")
 
 
 def read_progress(spark: SparkSession, output_dir: str) -> DataFrame:
     return _progress(spark, output_dir).read()
 
 
+@contextmanager
+def _preferring_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the caller's session is left as it was."""
+    chosen = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A stream deduplicates only after its shuffle, where a row resent over and over would flood one task."""
     for batch in batches:

@@ -100,6 +100,7 @@ def test_progress_counts_every_row_once_on_its_own_day(spark, deliver, output, a
     deliver("chunk_loads", lambda rows, checkpoint: load.start_progress(rows, output, checkpoint))
     assert_same_rows(rows_of(load.read_progress(spark, output)), run_sql(streams_sql.DAILY_PROGRESS, awkward_dir))
     assert load.ROCKSDB in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get(load.STATE_STORE_SETTING, None) is None
 
 
 def test_every_question_is_answered_once(spark, deliver, output, awkward_dir, monkeypatch):
