@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from chunkwell.functions.kmeans import fit_centres
-from chunkwell.functions.matrices import rounded_distance, run_starts, unit_rows
+from chunkwell.functions.matrices import distance_ticks, rounded_distance, run_starts, slabs, unit_rows
 
 # Cones pay only where this many queries share the cost of making each, and from this many pairs on.
 QUERIES_PER_CONE = 4
@@ -29,6 +29,9 @@ STRAY_ANGLE = 0.25
 # More than rounding can take from an angle.
 ANGLE_SLACK = 1e-6
 
+# Where the bound leaves this share of the records, one product over all of them is cheaper than many small ones.
+VAGUE_SHARE = 0.7
+
 SEARCHED_TOGETHER = 4_096
 
 
@@ -80,8 +83,7 @@ def cover(units: np.ndarray, count: int) -> Cones:
 
 def search_cones(queries: np.ndarray, units: np.ndarray, k: int, score: Scorer, groups: np.ndarray) -> Iterator[Hits]:
     """Each query's ``k`` nearest of the unit vectors, which are in tie order. Each of their ``groups`` counts once."""
-    count = min(math.isqrt(len(units)), len(queries) // QUERIES_PER_CONE, len(units) // (2 * k))
-    cones = cover(units, count) if count > 1 and len(queries) * len(units) >= FEWEST_PAIRS else None
+    cones = _cover_if_it_pays(units, len(queries), k)
     for first in range(0, len(queries), SEARCHED_TOGETHER):
         asking = unit_rows(queries[first : first + SEARCHED_TOGETHER])
 
@@ -96,6 +98,46 @@ def search_cones(queries: np.ndarray, units: np.ndarray, k: int, score: Scorer,
         yield hits._replace(query=hits.query + first)
 
 
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each vector, ties going to the first, so that equal vectors share a cell."""
+    units = unit_rows(centres)
+
+    def score(asking: np.ndarray, directions: np.ndarray, among: np.ndarray) -> Hits:
+        columns, found = units[among].T, []
+        for span in slabs(len(asking), len(among)):
+            similarity = directions[span] @ columns
+            place = distance_ticks(similarity).argmin(axis=1)
+            found.append(Hits(asking[span], among[place], similarity[np.arange(len(place)), place]))
+        return Hits.joined(found)
+
+    return Hits.joined(search_cones(vectors, units, 1, score, np.arange(len(units)))).record
+
+
+def search_radius(queries: np.ndarray, units: np.ndarray, radius: float) -> Iterator[Hits]:
+    """Every pair of a query and a unit vector whose rounded distance is at most ``radius``, a slab at a time."""
+    cones, everyone = _cover_if_it_pays(units, len(queries), 1), np.arange(len(units))
+    for first in range(0, len(queries), SEARCHED_TOGETHER):
+        asking = unit_rows(queries[first : first + SEARCHED_TOGETHER])
+        meetings = [(np.arange(len(asking)), everyone)]
+        if cones is not None:
+            pending = least_distance(asking @ cones.centres.T, cones.radii) <= radius
+            vague = pending @ list(map(len, cones.members)) > VAGUE_SHARE * len(units)
+            meetings = [(np.flatnonzero(vague), everyone), *zip(map(np.flatnonzero, pending.T & ~vague), cones.members)]
+        for own, among in meetings:
+            if not (len(own) and len(among)):
+                continue
+            columns = (units if among is everyone else units[among]).T
+            for span in slabs(len(own), len(among)):
+                similarity = asking[own[span]] @ columns
+                query, place = np.nonzero(rounded_distance(similarity) <= radius)
+                yield Hits(first + own[span][query], among[place], similarity[query, place])
+
+
+def _cover_if_it_pays(units: np.ndarray, n_queries: int, k: int) -> Cones | None:
+    count = min(math.isqrt(len(units)), n_queries // QUERIES_PER_CONE, len(units) // (2 * k))
+    return cover(units, count) if count > 1 and n_queries * len(units) >= FEWEST_PAIRS else None
+
+
 def _within_bounds(similarity: np.ndarray, cones: Cones, k: int, among: Callable[..., Hits]) -> Hits:
     sizes = np.array([len(members) for members in cones.members])
     home = np.where(sizes >= k, similarity, -2).argmax(axis=1)
@@ -105,8 +147,7 @@ def _within_bounds(similarity: np.ndarray, cones: Cones, k: int, among: Callable
 
     pending = least_distance(similarity, cones.radii) <= reach[:, None]
     pending[np.arange(len(home)), home] = False
-    # Where the bound leaves most records, one product over all of them is cheaper than many small ones.
-    vague = pending @ sizes > 0.7 * sizes.sum()
+    vague = pending @ sizes > VAGUE_SHARE * sizes.sum()
     found = [seeds.take(~vague[seeds.query]), among(np.flatnonzero(vague), np.arange(sizes.sum()))]
     for cone, members in enumerate(cones.members):
         hits = among(np.flatnonzero(pending[:, cone] & ~vague), members)

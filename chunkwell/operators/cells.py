@@ -19,14 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkwell.functions.descent import NO_NODE, Tree
-from chunkwell.functions.matrices import (
-    distance_ticks,
-    paired_similarity,
-    shared_codes,
-    similarity_slabs,
-    to_lists,
-    to_packed,
-)
+from chunkwell.functions.matrices import paired_similarity, shared_codes, to_lists, to_packed
 from chunkwell.operators.blocks import Block, BlockJoin, Pairs
 from chunkwell.settings import DIMENSION, TOP_K
 
@@ -51,11 +44,6 @@ ROUTE_COLUMNS = (
 )
 
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The nearest centre of each vector, ties going to the first, so that equal vectors share a cell."""
-    return np.concatenate([distance_ticks(slab).argmin(axis=1) for _, slab in similarity_slabs(vectors, centres)])
-
-
 def assign_cells(
     records: DataFrame, tree: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION, *, exact: bool = False
 ) -> DataFrame:

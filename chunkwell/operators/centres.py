@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chunkwell.functions.cones import nearest_centres
 from chunkwell.functions.kmeans import boil_down, fit_centres
 from chunkwell.functions.matrices import group_order, to_lists, to_packed, unit_rows, usable_rows, with_plain_strings
-from chunkwell.operators.cells import ancestry, assign_cells, nearest_centres
+from chunkwell.operators.cells import ancestry, assign_cells
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import cut_lineage
 from chunkwell.settings import DIMENSION

@@ -1,6 +1,8 @@
 """Spherical k-means over all records of each scope, refined on the cluster until the cells are settled and even.
 
-The centres are a table, and a pass is one scan of the records that shuffles only sums per cell.
+The centres are a table, and a pass is one scan of the records that shuffles only sums per cell. If a scope
+has more centres than a task may hold, a pass is an exact search of the records among the centres instead.
+Either way a record finds its very nearest centre, and skips those that an angular bound rules out.
 """
 
 from __future__ import annotations
@@ -11,21 +13,24 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chunkwell.functions.cones import nearest_centres
 from chunkwell.functions.matrices import (
     paired_similarity,
     rounded_distance,
+    run_starts,
     to_lists,
     to_packed,
     unit_rows,
     usable_rows,
 )
 from chunkwell.operators.blocks import Block, BlockJoin, Pairs
-from chunkwell.operators.cells import by_number, nearest_centres
+from chunkwell.operators.cells import by_number
 from chunkwell.operators.centres import number_cells, train_centres, usual_cells
+from chunkwell.operators.nearest import nearest
 from chunkwell.operators.skew import lookup
-from chunkwell.operators.vector_sums import add_up
-from chunkwell.runtime import cut_lineage
-from chunkwell.settings import DIMENSION
+from chunkwell.operators.vector_sums import add_up, sum_directions
+from chunkwell.runtime import Limit, cut_lineage
+from chunkwell.settings import DIMENSION, RECORD_KEY
 
 # The assignment is settled when at most this share of the records would gain more than the
 # tolerance by moving to another cell.
@@ -48,10 +53,8 @@ def settled_cells(
     scope, cell = list(scope), [*scope, "cell"]
     centres = train_centres(records, scope, dimension, lambda size: max(usual_cells(size), fewest))
     while True:
-        cells = _refine(records, centres.withColumn("router", F.col("embedding")), scope, dimension)
-        while _is_restless(moved := _refine(records, cells, scope, dimension)):
-            cells = moved
-        placed = cut_lineage(_place(records, cells, scope, dimension))
+        settle = _settle_by_scans if _fit_one_task(centres, scope) else _settle_by_searches
+        placed, cells = settle(records, centres, scope, dimension)
         uneven = cut_lineage(_cells_to_split(placed, scope, fewest))
         if uneven.isEmpty():
             return placed, cells.select(*cell, "embedding")
@@ -61,6 +64,49 @@ def settled_cells(
         centres = number_cells(others.union(halves), scope, "former", "cell")
 
 
+def _fit_one_task(centres: DataFrame, scope: list[str]) -> bool:
+    return centres.groupBy(*scope).count().where(F.col("count") > Limit.TILE_VECTORS.of(centres.sparkSession)).isEmpty()
+
+
+def _settle_by_scans(
+    records: DataFrame, centres: DataFrame, scope: list[str], dimension: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every task sees all centres of its records' scope, so no assignment is stored between the passes."""
+    cells = _refine(records, centres.withColumn("router", F.col("embedding")), scope, dimension)
+    while _is_restless(moved := _refine(records, cells, scope, dimension)):
+        cells = moved
+    return cut_lineage(_place(records, cells, scope, dimension)), cells
+
+
+def _settle_by_searches(
+    records: DataFrame, centres: DataFrame, scope: list[str], dimension: int
+) -> tuple[DataFrame, DataFrame]:
+    """The same passes in bounded tiles, where a record meets only the parts that can hold its nearest centre."""
+    cell, vectors = [*scope, "cell"], records.select(*RECORD_KEY, "embedding")
+
+    def choose(among: DataFrame) -> DataFrame:
+        keys = {"query_key": RECORD_KEY, "record_key": ["cell"], "scope": scope}
+        hits = nearest(vectors, among.select(*cell, "embedding"), **keys, k=1, dimension=dimension, may_broadcast=False)
+        return cut_lineage(hits.select(*RECORD_KEY, "cell", F.col("distance").alias("_nearest")))
+
+    def measure(centre: Block, members: Block) -> Iterator[Pairs]:
+        each = np.arange(len(members.vectors))
+        distance = rounded_distance(paired_similarity(members.vectors, centre.vectors))
+        yield Pairs(np.zeros_like(each), each, (distance, to_packed(members.vectors)))
+
+    chosen = choose(cut_lineage(centres))
+    while True:
+        members = records.join(chosen.drop("_nearest"), RECORD_KEY)
+        sums = sum_directions(members, cell, dimension)
+        centres = cut_lineage(sums.select(*cell, F.col("total").cast("array<float>").alias("embedding")))
+        placed = BlockJoin(centres, cell, dimension).apply(members, measure, "distance double, embedding binary")
+        chosen = choose(centres)
+        compared = placed.select(*RECORD_KEY, "distance").join(chosen, RECORD_KEY)
+        gained = F.count_if(F.col("distance") - F.col("_nearest") > TOLERANCE)
+        if not _is_restless(compared.agg(gained.alias("gained"), F.count("*").alias("size"))):
+            return cut_lineage(placed.select(*records.columns, "cell", "distance")), centres
+
+
 def _refine(records: DataFrame, cells: DataFrame, scope: list[str], dimension: int) -> DataFrame:
     """Move every record from its nearest ``router`` to its nearest centre, which becomes the new router.
 
@@ -72,9 +118,10 @@ def _refine(records: DataFrame, cells: DataFrame, scope: list[str], dimension: i
         chosen = order[nearest_centres(members.vectors, directory.vectors[order])]
         before = paired_similarity(members.vectors, directory.vectors[_routed(directory, members)])
         gained = paired_similarity(members.vectors, directory.vectors[chosen]) - before > TOLERANCE
-        tallies, filled = np.column_stack([unit_rows(members.vectors), gained, np.ones(len(chosen))]), np.unique(chosen)
-        totals = np.array([tallies[chosen == cell].sum(axis=0) for cell in filled])
-        yield Pairs(filled, None, (to_lists(totals, np.float64),))
+        tallies = np.column_stack([unit_rows(members.vectors), gained, np.ones(len(chosen))])
+        by_cell = np.argsort(chosen, kind="stable")
+        totals = np.array([tallies[own].sum(axis=0) for own in np.split(by_cell, run_starts(chosen[by_cell]))[1:]])
+        yield Pairs(np.unique(chosen), None, (to_lists(totals, np.float64),))
 
     cell, total = [*scope, "cell"], F.col("total")
     sums = add_up(_directory(cells, scope, dimension).summarize(records, kernel, "total array<double>"), cell)

@@ -62,7 +62,15 @@ class DirectionalParts:
 
         ``last_hits`` has the ``distance`` that a record must reach, for the queries that have all their hits.
         """
+        reaches = last_hits.select(*query_key, F.col("distance").alias("_reach"))
+        return self._visits(homes, lookup(homes, reaches, query_key, "left", spread_by=query_key), query_key)
+
+    def within_radius(self, queries: DataFrame, radius: float, query_key: Sequence[str]) -> DataFrame:
+        """The queries that may have a record within ``radius``, with the array of every ``_part`` that can hold one."""
+        homeless = cut_lineage(queries).withColumn(PART, F.lit(None).cast("long"))
+        return self._visits(homeless, homeless.withColumn("_reach", F.lit(float(radius))), query_key)
 
+    def _visits(self, homes: DataFrame, bounded: DataFrame, query_key: Sequence[str]) -> DataFrame:
         def kernel(cones: Block, asking: Block) -> Iterator[Pairs]:
             cones = cones.take(np.argsort(cones.rows["_target"].to_numpy()))
             targets, radii = (cones.rows[name].to_numpy() for name in ("_target", "_radius"))
@@ -76,8 +84,7 @@ class DirectionalParts:
                 yield Pairs(np.zeros_like(firsts), span.start + query[firsts], (visits,))
 
         search = list(dict.fromkeys([*self._scope, *query_key]))
-        reaches = last_hits.select(*query_key, F.col("distance").alias("_reach"))
-        bounded = lookup(homes.select(*search, PART, "embedding"), reaches, query_key, "left", spread_by=query_key)
+        bounded = bounded.select(*search, PART, "_reach", "embedding")
         cones = self._cones.select(*self._scope, F.col(PART).alias("_target"), "_radius", "embedding")
         join = BlockJoin(cones, self._scope, self._dimension, for_kernel=["_target", "_radius"])
         parts = F.array_distinct(F.flatten(F.collect_list("_visits"))).alias(PART)

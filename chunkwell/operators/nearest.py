@@ -3,7 +3,7 @@
 Distances are rounded to 6 decimals before they are compared, a zero vector is at distance 1 from
 everything, and vectors that are not ``dimension`` finite numbers take no part.
 
-A search for the nearest records skips those that an angular bound rules out: within each task by
+Every search skips the records that an angular bound rules out: within each task by
 ``functions.cones``, and between tasks by ``operators.directions``. Neither changes a hit or a tie.
 """
 
@@ -17,14 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.functions.cones import Hits, search_cones
+from chunkwell.functions.cones import Hits, search_cones, search_radius
 from chunkwell.functions.matrices import (
     distance_ticks,
     group_order,
     rounded_distance,
     run_starts,
     shared_codes,
-    similarity_slabs,
     slabs,
     unit_rows,
     value_codes,
@@ -40,6 +39,12 @@ DISTANCES = "distance double, raw_distance double"
 # A layout by direction moves each row a few times, so it pays where plain tiles would copy each this often.
 WIDE_STRIPS = 6
 
+# Gives the pairs that queries find in the parts that they name.
+Visit = Callable[[DataFrame], DataFrame]
+
+# Sends queries to the parts that can matter to them, and gives all that they find.
+Tour = Callable[[DirectionalParts, DataFrame, Visit], DataFrame]
+
 
 def nearest(
     queries: DataFrame,
@@ -90,8 +95,14 @@ def nearest(
             candidates = rank_hits(candidates, [*query_key, one_per], record_key, 1).drop("rank")
         return rank_hits(candidates, query_key, tie_break, k)
 
+    def home_first(parts: DirectionalParts, asking: DataFrame, visit: Visit) -> DataFrame:
+        homes = parts.homes(asking, query_key)
+        at_home = cut_lineage(ranked(visit(homes)))
+        elsewhere = visit(parts.within_reach(homes, at_home.where(F.col("rank") == k), query_key))
+        return at_home.drop("rank").unionByName(elsewhere)
+
     if by_direction and join.broadcast_rows is None and read_records is None:
-        hits = ranked(_tiled_candidates(join, records, kernel, ranked, query_key, record_key, k, dimension))
+        hits = ranked(_tiled_candidates(join, records, kernel, home_first, query_key, record_key, dimension))
     else:
         hits = ranked(join.apply(records, kernel, DISTANCES, read_records, best_so_far))
     if details is None:
@@ -111,30 +122,49 @@ def rank_hits(candidates: DataFrame, query_key: Sequence[str], tie_break: Sequen
 
 
 def within_distance(
-    queries: DataFrame, records: DataFrame, radius: float, *, scope: Sequence[str] = (), dimension: int = DIMENSION
+    queries: DataFrame,
+    records: DataFrame,
+    radius: float,
+    *,
+    query_key: Sequence[str] = (),
+    record_key: Sequence[str] = (),
+    scope: Sequence[str] = (),
+    dimension: int = DIMENSION,
 ) -> DataFrame:
-    """Every pair of query and record with a ``distance`` of at most ``radius``, however many there are."""
+    """Every pair of query and record with a ``distance`` of at most ``radius``, however many there are.
+
+    If both keys are named, as for ``nearest``, a scope with many tiles on both sides is laid out by direction.
+    """
+
+    def kernel(asking: Block, stored: Block) -> Iterator[Pairs]:
+        for query, record, similarity in search_radius(asking.vectors, unit_rows(stored.vectors), radius):
+            yield Pairs(query, record, _distances(similarity))
+
+    def at_once(parts: DirectionalParts, asking: DataFrame, visit: Visit) -> DataFrame:
+        return visit(parts.within_radius(asking, radius, query_key))
+
+    join = BlockJoin(queries, scope, dimension)
+    if query_key and record_key and join.broadcast_rows is None:
+        pairs = _tiled_candidates(join, records, kernel, at_once, query_key, record_key, dimension)
+    else:
+        pairs = join.apply(records, kernel, DISTANCES)
+    return pairs.drop("raw_distance")
 
-    def kernel(query_block: Block, record_block: Block) -> Iterator[Pairs]:
-        for span, similarity in similarity_slabs(query_block.vectors, record_block.vectors):
-            distance = rounded_distance(similarity)
-            query, record = np.nonzero(distance <= radius)
-            yield Pairs(span.start + query, record, (distance[query, record],))
 
-    return BlockJoin(queries, scope, dimension).apply(records, kernel, "distance double")
+def _distances(similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return rounded_distance(similarity), np.clip(1 - similarity, 0, 2)
 
 
 def _tiled_candidates(
     join: BlockJoin,
     records: DataFrame,
     kernel: Kernel,
-    ranked: Callable[[DataFrame], DataFrame],
+    tour: Tour,
     query_key: Sequence[str],
     record_key: Sequence[str],
-    k: int,
     dimension: int,
 ) -> DataFrame:
-    """Narrow scopes meet in plain tiles. In a wide one, a query's hits at home tell where else it must go."""
+    """Narrow scopes meet in plain tiles. Wide ones are laid out by direction, and their queries sent on the ``tour``."""
     scope, queries, grid = join.scope, join.left, join.plan_grid(records)
     narrowest, widest = grid.breadths
     if widest < WIDE_STRIPS:
@@ -151,10 +181,7 @@ def _tiled_candidates(
         visitors = BlockJoin(asking, [*scope, PART], dimension, may_broadcast=False)
         return visitors.apply(parts.records, kernel, DISTANCES, grid=visitors.plan_grid(parts.records, grid.side))
 
-    homes = parts.homes(queries, query_key)
-    at_home = cut_lineage(ranked(visit(homes)))
-    elsewhere = visit(parts.within_reach(homes, at_home.where(F.col("rank") == k), query_key))
-    found = at_home.drop("rank").unionByName(elsewhere).drop(PART)
+    found = tour(parts, queries, visit).drop(PART)
     return found if plain is None else found.unionByName(plain)
 
 
@@ -210,6 +237,6 @@ def _nearest_kernel(
             return Hits.joined(best(asking[span], among, directions[span] @ columns) for span in spans)
 
         for query, record, similarity in search_cones(queries.vectors, units, k, score, groups):
-            yield Pairs(query, order[record], (rounded_distance(similarity), np.clip(1 - similarity, 0, 2)))
+            yield Pairs(query, order[record], _distances(similarity))
 
     return kernel

@@ -74,7 +74,8 @@ def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_within_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that is close to a saved search, for those who need all matches and not only ten."""
-    return within_distance(saved_searches(spark, data_dir), stored_vectors(spark, data_dir), CLOSE_DISTANCE)
+    searches, records = saved_searches(spark, data_dir), stored_vectors(spark, data_dir)
+    return within_distance(searches, records, CLOSE_DISTANCE, query_key=["vector_id"], record_key=RECORD_KEY)
 
 
 def _hashed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from chunkwell.functions import matrices
-from chunkwell.functions.cones import cover, least_distance
+from chunkwell.functions.cones import cover, least_distance, nearest_centres, search_radius
 from chunkwell.functions.matrices import rounded_distance, to_lists
-from chunkwell.operators.nearest import nearest
+from chunkwell.operators.clustering import settled_cells
+from chunkwell.operators.nearest import nearest, within_distance
 from chunkwell.operators.papers import nearest_papers
 from chunkwell.runtime import cut_lineage
 from tests.brute_force import units
@@ -74,6 +75,24 @@ def scored(spark, monkeypatch):
     return pairs
 
 
+@pytest.fixture
+def products(monkeypatch):
+    """Lists the sizes of the matrix products that a search within one task computes."""
+    sizes = []
+
+    def counting(height, width):
+        sizes.append(height * width)
+        return matrices.slabs(height, width)
+
+    monkeypatch.setattr("chunkwell.functions.cones.slabs", counting)
+    return sizes
+
+
+def close_pairs(asked, stored, radius):
+    distances = (1 - units(asked) @ units(stored).T).round(6)
+    return [(query, key, distances[query, key]) for query, key in np.argwhere(distances <= radius).tolist()]
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(arrays(float, (2, 12, 3), elements=st.sampled_from([0, 1, -1, 1e-9, 1 + 1e-7, 3, -2])), st.integers(1, 5))
 def test_no_record_is_nearer_than_its_cone_allows(points, count):
@@ -130,3 +149,45 @@ def test_related_papers_skip_other_subjects_and_keep_double_precision(spark, sco
     expected = [(names[own], at + 1, names[other], distances[own, other]) for (own, at), other in np.ndenumerate(best)]
     assert tuples_of(related, "doc_id", "rank", "related_doc_id", "distance") == expected
     assert scored.value < 0.5 * 2_000**2
+
+
+def test_a_vector_finds_the_first_of_its_nearest_centres_among_under_a_tenth_of_4096(products):
+    vectors, centres = clustered(5_000, seed=10), clustered(4_096, seed=11)
+    expected = (1 - units(vectors) @ units(centres).T).round(6).argmin(axis=1)
+    assert nearest_centres(vectors, centres).tolist() == expected.tolist()
+    assert 0 < sum(products) < 0.1 * 5_000 * 4_096
+
+
+@pytest.mark.parametrize(("radius", "share"), [(-1, 0), (0, 0.15), (0.15, 0.15), (1, 1), (2, 1)])
+def test_a_radius_search_keeps_every_pair_up_to_its_edge(products, radius, share):
+    stored = clustered(1_500, seed=12)
+    asked = np.vstack([clustered(150, seed=13), stored[:50]])
+    hits = search_radius(asked, units(stored), radius)
+    found = [pair for query, key, similarity in hits for pair in zip(query, key, rounded_distance(similarity))]
+    assert sorted(found) == close_pairs(asked, stored, radius)
+    assert sum(products) <= share * 200 * 1_500
+
+
+def test_a_radius_join_by_direction_gives_equal_rows_for_fewer_shuffled_bytes(spark):
+    session = limited(spark, TILE_VECTORS=40, BROADCAST_BYTES=500_000)
+    asked, stored = clustered(5_000, seed=14), clustered(5_000, seed=15)
+    queries, records = (frame(session, side).drop("scope") for side in sides(asked, stored))
+
+    def join(**keys):
+        return tuples_of(within_distance(queries, records, 0.11, dimension=WIDTH, **keys), "query", "id", "distance")
+
+    plain, by_hash = task_totals(spark, join)
+    pruned, by_direction = task_totals(spark, lambda: join(query_key=["query"], record_key=["id"]))
+    assert plain and pruned == plain == close_pairs(asked, stored, 0.11)
+    assert 0 < by_direction["shuffled"] < 0.5 * by_hash["shuffled"]
+
+
+@pytest.mark.parametrize(("scope", "fewest"), [([], 12), (["collection_name"], 1)], ids=["by_direction", "plain"])
+def test_centres_too_many_for_a_task_settle_into_the_same_cells(spark, scope, fewest):
+    names = {"collection_name": ["c" if n % 4 else "d" for n in range(240)], "id": [f"r{n}" for n in range(240)]}
+    columns = names | {"embedding": clustered(240, seed=16, subjects=12)}
+    by_scans, by_searches = (
+        tuples_of(settled_cells(frame(session, columns), scope, WIDTH, fewest)[0], "id", "cell", "distance")
+        for session in (spark, limited(spark, TILE_VECTORS=2))
+    )
+    assert len(by_scans) == 240 and by_searches == by_scans
