@@ -1,8 +1,9 @@
 """Mine hard negatives for contrastive training: rows of another label that score just below an anchor's positives.
 
 Rows are dealt into even shards by a hash of their id, whatever their labels, and each shard is stored
-with its one-bit codes. Bounded blocks of anchors visit the shards twice, for positives and then for
-negatives. Only rows whose interval can still matter are scored, yet the result is exact.
+with its one-bit codes. The anchors visit the shards twice, for positives and then for negatives: by
+broadcast if their measured size allows, so that no shard moves, and otherwise in bounded blocks.
+Only rows whose interval can still matter are scored, yet the result is exact.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from chunkwell.llm.kernels.sign_codes import (
     to_integers,
 )
 from chunkwell.llm.vectors import is_finite, matrix_of, one_vector_per_id
-from chunkwell.runtime import cut_lineage
+from chunkwell.runtime import cut_lineage, fits_broadcast
 
 # The components in a shard of rows or a block of anchors: 65,536 vectors of 64.
 SHARD_NUMBERS = 1 << 22
@@ -154,11 +156,10 @@ class CodeIndex:
             return pa.table({"shard": [key[0]], "dimension": [key[1]], "stored": [shard.to_bytes()]})
 
         self._mining = mining
-        self._shards = _parts_for(rows)
-        # Large shards filter best, so it is the anchors that are divided further to keep all cores busy.
-        self._blocks = max(_parts_for(anchors), math.ceil(cores(rows) / self._shards))
-        dealt = rows.withColumn("shard", _part_of(self._shards)).repartition(self._shards, "shard", "dimension")
-        coded = dealt.groupBy("shard", "dimension").applyInArrow(code, "shard long, dimension int, stored binary")
+        # Large shards filter best, so they are made smaller only to give every core one.
+        self._shards, self._blocks = max(_parts_for(rows), cores(rows)), _parts_for(anchors)
+        dealt = rows.withColumn("shard", _part_of(self._shards)).repartitionById(self._shards, "shard")
+        coded = dealt.groupBy("shard", "dimension").applyInArrow(code, "shard int, dimension int, stored binary")
         self._stored = cut_lineage(coded)
 
     def visit(self, anchors: DataFrame, search: Visit, names: list[str]) -> DataFrame:
@@ -174,11 +175,23 @@ class CodeIndex:
                 found += (np.array(np.broadcast_arrays(*hits)) for hits in search(shard, turns, asking, vectors))
             return pa.table(list(np.hstack(found)), names=names)
 
+        anchors, schema = cut_lineage(anchors), ", ".join(f"{name} long" for name in names)
+        if blocks == 1 and fits_broadcast(anchors):
+            shared = anchors.sparkSession.sparkContext.broadcast(anchors.toArrow())
+
+            def host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    for row, dimension in enumerate(batch["dimension"]):
+                        asking = shared.value.filter(pc.field("dimension") == dimension)
+                        yield from meet(pa.table(batch.slice(row, 1)), asking).to_batches()
+
+            return self._stored.mapInArrow(host, schema)
+
         tile, tasks = ["shard", "block", "dimension"], min(2 * shards * blocks, MOST_TASKS)
         hosts = self._stored.withColumn("block", _each_of(blocks)).repartition(tasks, *tile)
         guests = anchors.withColumn("block", _part_of(blocks)).withColumn("shard", _each_of(shards))
         tiles = hosts.groupBy(*tile).cogroup(guests.repartition(tasks, *tile).groupBy(*tile))
-        return tiles.applyInArrow(meet, ", ".join(f"{name} long" for name in names))
+        return tiles.applyInArrow(meet, schema)
 
 
 def _first(candidates: DataFrame, owner: list[str], kind: str, count: int) -> DataFrame:
@@ -191,8 +204,8 @@ def _parts_for(rows: DataFrame) -> int:
 
 
 def _part_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
 
 
 def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long")))
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))

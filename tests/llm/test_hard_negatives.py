@@ -9,7 +9,7 @@ from chunkwell.llm.hard_negatives import ANY_SCORE, Mining, mine_hard_negatives
 from chunkwell.llm.kernels.sign_codes import Estimator, Shortlist, encode, rotations, to_integers
 from chunkwell.llm.queries import training_triplets
 from chunkwell.llm.tables import read
-from tests.comparing import tuples_of
+from tests.comparing import limited, task_totals, tuples_of
 from tests.llm.corpus import BROKEN_VECTORS, embeddings, sample_rows
 
 
@@ -85,6 +85,18 @@ def test_many_shards_lose_nothing_with_a_third_of_the_rows_equal_and_a_hot_label
     assert tuples_of(found) == brute_force(dict(enumerate(points)), labels, range(0, 600, 5), mining)
 
 
+def test_anchors_that_fit_a_broadcast_leave_the_shards_where_they_are(spark):
+    points, labels = np.random.default_rng(1).normal(size=(3_000, 16)), [number % 7 for number in range(3_000)]
+
+    def mine(session):
+        return tuples_of(mine_hard_negatives(embeddings(session, points, labels), F.col("vec_id") % 500 == 0))
+
+    in_place, by_broadcast = task_totals(spark, lambda: mine(spark))
+    in_tiles, by_shuffle = task_totals(spark, lambda: mine(limited(spark, BROADCAST_BYTES=0)))
+    assert in_place == in_tiles == brute_force(dict(enumerate(points)), labels, range(0, 3_000, 500))
+    assert by_broadcast["shuffled"] < 0.6 * by_shuffle["shuffled"]
+
+
 def test_band_edges_ties_odd_rows_and_other_lengths(cramped):
     # At scale 1 the first anchor's scores are the first components. Its positives score 100, 0 and -100.
     firsts = [1, 100, 0, -100, 96, 95, 50, 50, 49, 0, -60]
