@@ -1,9 +1,9 @@
 """Group embeddings that are near duplicates by cosine, exactly: no link is missed and none is false.
 
-Equal vectors are merged first. The others are put in grid order along their principal axes (Böhm et al.,
-2001) and cut into bounded blocks. Two blocks meet in a tile unless their bounding boxes are too far
-apart for any link, and there most pairs are given up after their leading dimensions. A tile reports
-one row per linked vector, so a family of near copies is never listed in pairs.
+Equal vectors are merged first, by 128-bit digests. The others are put in grid order along their principal
+axes (Böhm et al., 2001) and cut into bounded blocks. Two blocks meet in a tile unless their bounding boxes
+are too far apart for any link, and there most pairs are given up after their leading dimensions. A tile
+reports one row per linked vector, so a family of near copies is never listed in pairs.
 """
 
 from __future__ import annotations
@@ -69,8 +69,7 @@ def group_similar_embeddings(vectors: DataFrame, threshold: float = THRESHOLD) -
         raise ValueError(f"the threshold must be above 0 and at most 1, got {threshold}")
     rows = one_vector_per_id(vectors)
     directed = is_finite() & F.exists("embedding", lambda number: number != 0)
-    merged = rows.where(directed).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = scratch_table(merged.withColumns({"dimension": F.size("embedding"), "digest": _digest()}), "vectors")
+    distinct = scratch_table(_merge_copies(rows.where(directed)), "vectors")
     axes = vectors.sparkSession.sparkContext.broadcast(tuple(principal_axes(distinct)))
     panels = cut_lineage(_pack_blocks(distinct, axes, threshold))
     groups = _groups(cut_lineage(_compare(panels, cut_lineage(plan_tiles(panels, threshold)), axes, threshold)))
@@ -121,6 +120,20 @@ def plan_tiles(panels: DataFrame, threshold: float) -> DataFrame:
     return lefts.join(rights, ["dimension", "right"]).where(near).select("dimension", "left", "right")
 
 
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct vector under its least id as ``node``, with its ``copies``. They are counted by digest alone."""
+    named = rows.withColumn("digest", _digest())
+    groups = named.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    marked = lookup(named, cut_lineage(groups.where("copies > 1")), ["digest"], "left", spread_by=["vec_id"])
+    return marked.where(F.coalesce("node", "vec_id") == F.col("vec_id")).select(
+        F.col("vec_id").alias("node"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.size("embedding").alias("dimension"),
+        "digest",
+        "embedding",
+    )
+
+
 def _pack_blocks(distinct: DataFrame, axes: Broadcast, threshold: float) -> DataFrame:
     """One row per panel. A block's first also has its box, and the last block that it can ``reach``."""
     panel_vectors = PANEL_VECTORS
