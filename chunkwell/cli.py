@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from chunkwell.encoders import Encoder, HashingEncoder, VocabularyEncoder, onnx_encoder
+from chunkwell.jobs.index import ExactIndex, VectorIndex
 from chunkwell.jobs.indexed_store import IndexedStore, current_index, open_store
 from chunkwell.jobs.ingest import IngestReport, ingest, ingest_changes
 from chunkwell.jobs.load import load_chunk_table
@@ -78,7 +79,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> None:
     store, encoder = _opened(spark, options)
-    records, index = store.open_collection(options.collection), current_index(store)
+    records, index = store.open_collection(options.collection), _index_for(store, options)
     question = prepare_questions(one_question(spark, options.question, options.collection))
     if options.json:
         print(answers_as_json(records, question, encoder, options.k, index).first().result_json)
@@ -91,7 +92,12 @@ def _answer(spark: SparkSession, options: argparse.Namespace) -> None:
     store, encoder = _opened(spark, options)
     questions = prepare_questions(spark.read.parquet(options.questions), options.collection)
     store.open_collections(questions)
-    export_answers(store.records(), questions, encoder, options.output, k=options.k, index=current_index(store))
+    export_answers(store.records(), questions, encoder, options.output, k=options.k, index=_index_for(store, options))
+
+
+def _index_for(store: CollectionStore, options: argparse.Namespace) -> VectorIndex | None:
+    index = current_index(store)
+    return ExactIndex.of(index) if index and options.exact else index
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -142,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     chunked.add_argument("--size", type=int, default=CHUNK_SIZE, help="words in a chunk")
     chunked.add_argument("--overlap", type=int, default=CHUNK_OVERLAP, help="words shared with the chunk before")
 
+    asked = argparse.ArgumentParser(add_help=False, parents=[encoded])
+    asked.add_argument("-k", type=int, default=TOP_K, help="hits wanted")
+    asked.add_argument("--exact", action="store_true", help="miss no hit, also where the store has an index")
+
     parser = argparse.ArgumentParser(prog="chunkwell", description="Document ingestion and retrieval on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -162,16 +172,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--question", help="ask this once the load is done")
     command.set_defaults(run=_load)
 
-    command = commands.add_parser("search", parents=[encoded], help="show the chunks nearest to one question")
+    command = commands.add_parser("search", parents=[asked], help="show the chunks nearest to one question")
     command.add_argument("--question", default="")
-    command.add_argument("-k", type=int, default=TOP_K, help="hits wanted")
     command.add_argument("--json", action="store_true", help="print the whole answer as JSON")
     command.set_defaults(run=_search)
 
-    command = commands.add_parser("answer", parents=[encoded], help="answer a table of questions into JSON lines")
+    command = commands.add_parser("answer", parents=[asked], help="answer a table of questions into JSON lines")
     command.add_argument("questions", help="Parquet table of query_id, query_text and perhaps collection_name")
     command.add_argument("output", help="folder that doesn't exist yet")
-    command.add_argument("-k", type=int, default=TOP_K, help="hits wanted")
     command.set_defaults(run=_answer)
 
     command = commands.add_parser("index", parents=[stored], help="build or retrain the index that searches then use")

@@ -1,4 +1,4 @@
-"""A persistent approximate index, which lets a search score only the cells near each query."""
+"""A persistent index. A search scores only the cells near each query, or exactly those that can hold a hit."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ from chunkwell.operators.cells import (
 )
 from chunkwell.operators.centres import crowded_cells, train_tree, tree_over, usual_cells, with_parts
 from chunkwell.operators.clustering import settled_cells
+from chunkwell.operators.directions import PART, parts_in_reach
 from chunkwell.operators.nearest import nearest
+from chunkwell.operators.shells import may_lie_in, named_shells, shell_cones, shell_number, shell_of
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import Limit, broadcast_if_small, cut_lineage
 from chunkwell.settings import DIMENSION, RECORD_KEY, TOP_K
@@ -62,7 +64,7 @@ class VectorIndex:
         scope = ["collection_name"] if per_collection else []
         vectors = _vectors(records, keep)
         tree = train_tree(vectors, scope, self.dimension, cells)
-        entries = assign_cells(vectors, tree, scope, self.dimension)
+        entries = assign_cells(vectors, tree, scope, self.dimension, with_shell=True)
         self._replace(entries, tree, scope, keep=list(keep), revision=revision)
         return self
 
@@ -195,17 +197,18 @@ class VectorIndex:
 
     def entries(self, cells: DataFrame | None = None) -> DataFrame:
         """All entries, or those of the buckets that hold some ``cells``."""
-        return self._table(self._scope()).read(near=cells).drop("distance")
+        return self._table(self._scope()).read(near=cells).drop("distance", "shell")
 
     def per_collection(self) -> bool:
         return bool(self._scope())
 
     def _table(self, scope: Sequence[str] = ()) -> BucketedTable:
-        layout = {"bucket_by": [*scope, "cell"], "sort_by": [*scope, "cell"], "options": ID_FILTERS}
+        layout = {"bucket_by": [*scope, "cell"], "sort_by": [*scope, "cell", "shell"], "options": ID_FILTERS}
         return BucketedTable(self.spark, f"{self.path}/entries", RECORD_KEY, **layout)
 
     def _settle(self, vectors: DataFrame, scope: list[str], fewest: int, **settings: object) -> DataFrame:
         placed, centres = settled_cells(vectors, scope, self.dimension, fewest)
+        placed = placed.withColumn("shell", shell_of(1 - F.col("distance")))
         entries = self._replace(placed, tree_over(centres, scope, self.dimension), scope, **settings)
         return entries.select(*RECORD_KEY, "cell", "distance")
 
@@ -215,7 +218,7 @@ class VectorIndex:
 
     def _refile(self, vectors: DataFrame, former: DataFrame, tree: DataFrame, **settings: object) -> None:
         scope = self._scope()
-        filed = assign_cells(vectors, tree, scope, self.dimension)
+        filed = assign_cells(vectors, tree, scope, self.dimension, with_shell=True)
         self._table(scope).upsert(filed, lambda added: resize_cells(tree, scope, added, former), former, **settings)
 
     def _settings(self) -> dict:
@@ -249,6 +252,37 @@ class VectorIndex:
         return hits.drop("cell")
 
 
+class ExactIndex(VectorIndex):
+    """The same stored index, searched so that hits and ties are those of comparing every record.
+
+    The approximate hits tell how near a record must be. Then just the shells that can hold such a record
+    are read and scored. Unlike a scan that prunes, this pays off even for a single query.
+    """
+
+    @classmethod
+    def of(cls, index: VectorIndex) -> ExactIndex:
+        return cls(index.spark, index.path, index.dimension)
+
+    def search(
+        self,
+        queries: DataFrame,
+        query_key: Sequence[str],
+        k: int = TOP_K,
+        *,
+        margin: float | None = None,
+        details: DataFrame | None = None,
+    ) -> DataFrame:
+        """Exactly the ``k`` nearest records for each query. The ``margin`` changes only the work."""
+        scope, queries = self._scope(), cut_lineage(queries)
+        last_hits = super().search(queries, query_key, k, margin=margin).where(F.col("rank") == k)
+        limits, cones = cut_lineage(last_hits.select(*query_key, "distance")), shell_cones(self.cells(), scope)
+        routed = cut_lineage(parts_in_reach(queries, limits, cones, scope, query_key, self.dimension))
+        visited = cut_lineage(named_shells(routed, PART, scope))
+        entries = self._table(scope).read(near=visited).where(may_lie_in(visited))
+        by_shell = entries.withColumn("cell", shell_number()).drop("distance", "shell")
+        return self._score(routed.withColumnRenamed(PART, "cell"), by_shell, query_key, k, details=details)
+
+
 def _vectors(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     return records.select(*RECORD_KEY, "metadata.doc_id", *keep, "embedding")
 

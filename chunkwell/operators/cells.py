@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chunkwell.functions.descent import NO_NODE, Tree
 from chunkwell.functions.matrices import paired_similarity, shared_codes, to_lists, to_packed
 from chunkwell.operators.blocks import Block, BlockJoin, Pairs
+from chunkwell.operators.shells import shell_of
 from chunkwell.settings import DIMENSION, TOP_K
 
 # A query's hits are expected in its nearest cells, up to the one where they hold two records per
@@ -45,11 +46,18 @@ ROUTE_COLUMNS = (
 
 
 def assign_cells(
-    records: DataFrame, tree: DataFrame, scope: Sequence[str] = (), dimension: int = DIMENSION, *, exact: bool = False
+    records: DataFrame,
+    tree: DataFrame,
+    scope: Sequence[str] = (),
+    dimension: int = DIMENSION,
+    *,
+    exact: bool = False,
+    with_shell: bool = False,
 ) -> DataFrame:
     """The usable records, each with the nearest ``cell`` that its descent finds, and with its vector packed.
 
     If ``exact``, vectors of doubles stay as they are, and each record gets its ``similarity`` to the cell's centre.
+    ``with_shell`` adds the ``shell`` of the cell that it lies in.
     """
     doubles = exact and dict(records.dtypes)["embedding"] == "array<double>"
 
@@ -67,6 +75,7 @@ def assign_cells(
     for pages in _stages(tree, scope, dimension):
         filed = pages.apply(filed.select(*records.columns, F.col("_reached").alias("_page")), kernel, values)
     found = [F.col("_reached").alias("cell"), *([F.col("_similarity").alias("similarity")] if exact else [])]
+    found += [shell_of(F.col("_similarity")).alias("shell")] if with_shell else []
     return filed.select(*records.columns, *found)
 
 
@@ -131,14 +140,22 @@ def route_queries(
 
 
 def resize_cells(tree: DataFrame, scope: Sequence[str], added: DataFrame, removed: DataFrame | None) -> DataFrame:
-    """Bring each node's ``cell_size`` up to date from just the entries that came and went. ``first_size`` stays."""
+    """Bring each node's ``cell_size`` up to date from just the entries that came and went. ``first_size`` stays.
+
+    A cell's ``shells`` gain the bits of its new entries. They lose none: visiting an emptied shell does no harm.
+    """
     cell, node = [*scope, "cell"], [*scope, "path"]
-    moves = added.select(*cell, F.lit(1).alias("_change"))
-    moves = moves if removed is None else moves.union(removed.select(*cell, F.lit(-1)))
-    changed = tree.join(moves.groupBy(*cell).agg(F.sum("_change").alias("_change")), cell, "left")
-    known = {name: F.col(name) if name in tree.columns else F.lit(None) for name in ("cell_size", "first_size")}
-    size = F.when(F.col("cell").isNotNull(), F.coalesce(known["cell_size"], F.lit(0)) + F.coalesce("_change", F.lit(0)))
-    itself = F.struct("cell", "embedding", F.coalesce(known["first_size"], size).alias("first_size"))
+    moves = added.select(*cell, F.lit(1).alias("_change"), F.expr("shiftleft(1, shell)").alias("_shells"))
+    moves = moves if removed is None else moves.union(removed.select(*cell, F.lit(-1), F.lit(0)))
+    totals = moves.groupBy(*cell).agg(F.sum("_change").alias("_change"), F.bit_or("_shells").alias("_shells"))
+    changed = tree.join(totals, cell, "left")
+
+    def known(name: str, otherwise: Column) -> Column:
+        return F.coalesce(name, otherwise) if name in changed.columns else otherwise
+
+    size = F.when(F.col("cell").isNotNull(), known("cell_size", F.lit(0)) + known("_change", F.lit(0)))
+    shells = known("shells", F.lit(0)).bitwiseOR(known("_shells", F.lit(0)))
+    itself = F.struct("cell", "embedding", known("first_size", size).alias("first_size"), shells.alias("shells"))
     counted = changed.withColumn("_above", ancestry()).select(
         *scope,
         F.col("_above").alias("path"),
@@ -146,7 +163,7 @@ def resize_cells(tree: DataFrame, scope: Sequence[str], added: DataFrame, remove
         F.when(F.col("_above") == F.col("path"), itself).alias("_node"),
     )
     sized = counted.groupBy(*node).agg(F.sum("cell_size").alias("cell_size"), F.first("_node", True).alias("_node"))
-    return sized.select(*node, "_node.cell", "_node.embedding", "cell_size", "_node.first_size")
+    return sized.select(*node, "_node.cell", "_node.embedding", "cell_size", "_node.first_size", "_node.shells")
 
 
 def with_main_papers(tree: DataFrame, entries: DataFrame, scope: Sequence[str]) -> DataFrame:

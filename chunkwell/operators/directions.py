@@ -48,7 +48,8 @@ class DirectionalParts:
         placed = lookup(filed, rings.select(*cell, "_ring", PART), [*cell, "_ring"], spread_by=record_key)
         self.records = placed.select(*records.columns, PART)
         cones = rings.groupBy(*cell, PART, "_stray").agg(F.max("_angle").alias("_radius"))
-        self._cones = cut_lineage(cones.join(self._tree.withColumnRenamed("cell", "_cell").drop("path"), cell))
+        centred = cones.join(self._tree.withColumnRenamed("cell", "_cell"), cell)
+        self._cones = cut_lineage(centred.select(*scope, F.col(PART).alias("_target"), "_radius", "embedding"))
 
     def homes(self, queries: DataFrame, query_key: Sequence[str]) -> DataFrame:
         """The usable queries, each with the ``_part`` of its own cell, or null if that has no records."""
@@ -62,34 +63,11 @@ class DirectionalParts:
 
         ``last_hits`` has the ``distance`` that a record must reach, for the queries that have all their hits.
         """
-        reaches = last_hits.select(*query_key, F.col("distance").alias("_reach"))
-        return self._visits(homes, lookup(homes, reaches, query_key, "left", spread_by=query_key), query_key)
+        return parts_in_reach(homes, last_hits, self._cones, self._scope, query_key, self._dimension)
 
     def within_radius(self, queries: DataFrame, radius: float, query_key: Sequence[str]) -> DataFrame:
         """The queries that may have a record within ``radius``, with the array of every ``_part`` that can hold one."""
-        homeless = cut_lineage(queries).withColumn(PART, F.lit(None).cast("long"))
-        return self._visits(homeless, homeless.withColumn("_reach", F.lit(float(radius))), query_key)
-
-    def _visits(self, homes: DataFrame, bounded: DataFrame, query_key: Sequence[str]) -> DataFrame:
-        def kernel(cones: Block, asking: Block) -> Iterator[Pairs]:
-            cones = cones.take(np.argsort(cones.rows["_target"].to_numpy()))
-            targets, radii = (cones.rows[name].to_numpy() for name in ("_target", "_radius"))
-            starts = run_starts(targets)
-            home, reach = asking.rows[PART].fill_null(-1).to_numpy(), asking.rows["_reach"].fill_null(2).to_numpy()
-            for span, similarity in similarity_slabs(asking.vectors, cones.vectors):
-                nearest = np.minimum.reduceat(least_distance(similarity, radii), starts, axis=1)
-                query, part = np.nonzero((nearest <= reach[span, None]) & (targets[starts] != home[span, None]))
-                firsts = run_starts(query)
-                visits = pa.ListArray.from_arrays(np.append(firsts, len(query)), targets[starts[part]])
-                yield Pairs(np.zeros_like(firsts), span.start + query[firsts], (visits,))
-
-        search = list(dict.fromkeys([*self._scope, *query_key]))
-        bounded = bounded.select(*search, PART, "_reach", "embedding")
-        cones = self._cones.select(*self._scope, F.col(PART).alias("_target"), "_radius", "embedding")
-        join = BlockJoin(cones, self._scope, self._dimension, for_kernel=["_target", "_radius"])
-        parts = F.array_distinct(F.flatten(F.collect_list("_visits"))).alias(PART)
-        visits = cut_lineage(join.apply(bounded, kernel, "_visits array<bigint>").groupBy(*search).agg(parts))
-        return lookup(homes.drop(PART), visits, search, spread_by=query_key)
+        return parts_in_reach(cut_lineage(queries), radius, self._cones, self._scope, query_key, self._dimension)
 
     def _file(self, rows: DataFrame) -> DataFrame:
         """Add ``_cell``, ``_angle`` and ``_ring``. The rows' own columns are set aside, whatever their names."""
@@ -102,6 +80,46 @@ class DirectionalParts:
         return filed.withColumns(found).select(*self._scope, *restored, "embedding", *found)
 
 
+def parts_in_reach(
+    queries: DataFrame,
+    limit: DataFrame | float,
+    cones: DataFrame,
+    scope: Sequence[str],
+    query_key: Sequence[str],
+    dimension: int,
+) -> DataFrame:
+    """The queries that may have a record within the ``limit``, with the array of every ``_part`` that can hold one.
+
+    The limit is one distance for all, or a table with the ``distance`` of each query that has one. A cone has
+    a centre ``embedding``, a ``_radius`` and its part as ``_target``. A query's own ``_part`` is left out.
+    """
+
+    def kernel(around: Block, asking: Block) -> Iterator[Pairs]:
+        around = around.take(np.argsort(around.rows["_target"].to_numpy()))
+        targets, radii = (around.rows[name].to_numpy() for name in ("_target", "_radius"))
+        starts = run_starts(targets)
+        home, reach = asking.rows[PART].fill_null(-1).to_numpy(), asking.rows["_reach"].fill_null(2).to_numpy()
+        for span, similarity in similarity_slabs(asking.vectors, around.vectors):
+            nearest = np.minimum.reduceat(least_distance(similarity, radii), starts, axis=1)
+            query, part = np.nonzero((nearest <= reach[span, None]) & (targets[starts] != home[span, None]))
+            firsts = run_starts(query)
+            visits = pa.ListArray.from_arrays(np.append(firsts, len(query)), targets[starts[part]])
+            yield Pairs(np.zeros_like(firsts), span.start + query[firsts], (visits,))
+
+    homes = queries if PART in queries.columns else queries.withColumn(PART, F.lit(None).cast("long"))
+    search = list(dict.fromkeys([*scope, *query_key]))
+    bounded = homes.select(*search, PART, "embedding")
+    if isinstance(limit, DataFrame):
+        reaches = limit.select(*query_key, F.col("distance").alias("_reach"))
+        bounded = lookup(bounded, reaches, query_key, "left", spread_by=query_key)
+    else:
+        bounded = bounded.withColumn("_reach", F.lit(float(limit)))
+    join = BlockJoin(cones, scope, dimension, for_kernel=["_target", "_radius"])
+    parts = F.array_distinct(F.flatten(F.collect_list("_visits"))).alias(PART)
+    visits = cut_lineage(join.apply(bounded, kernel, "_visits array<bigint>").groupBy(*search).agg(parts))
+    return lookup(homes.drop(PART), visits, search, spread_by=query_key)
+
+
 def _pack_rings(filed: DataFrame, scope: list[str], part_size: int) -> DataFrame:
     """Per cell and ring the widest ``_angle``, whether it holds strays, and its part. Strays get parts of their own.
 

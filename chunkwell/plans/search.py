@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chunkwell.functions.text import is_blank
 from chunkwell.jobs import search as jobs
 from chunkwell.jobs.history import search_history
+from chunkwell.jobs.index import ExactIndex
 from chunkwell.jobs.keyword_index import KeywordIndex
 from chunkwell.jobs.load import load_supplied
 from chunkwell.operators import evaluation
@@ -48,6 +49,14 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("query_id", "rank", *RECORD_KEY, "distance", "text_chunk", "metadata.*")
 
 
+def indexed_exact_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very hits of ``semantic_search``, through a stored index whose other entries are not scored."""
+    records, questions, encoder = search_inputs(spark, data_dir)
+    index = ExactIndex(spark, work_folder(spark, "index")).build(records, per_collection=True)
+    hits = jobs.search(records, questions, encoder, index=index)
+    return hits.select("query_id", "rank", *RECORD_KEY, "distance", "text_chunk", "metadata.*")
+
+
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question answered by keywords and meaning together, so that terms which the model lacks are found too."""
     records, questions, encoder = search_inputs(spark, data_dir)

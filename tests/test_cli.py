@@ -36,6 +36,7 @@ def test_from_a_folder_of_pdfs_to_answers(spark, run, tmp_path):
 
     shown = run("search", store, "--question", "BINARY stars", "-k", 1)
     assert "orbits of binary stars" in shown and "0.2929" in shown and "célula" not in shown
+    assert run("search", store, "--question", "BINARY stars", "-k", 1, "--exact") == shown
     answer = json.loads(run("search", store, "--question", " célula ", "--json"))
     assert (answer["query"], answer["results"][0]["metadata"]["source_path"]) == ("célula", f"file:{pdfs}/cells.pdf")
 
