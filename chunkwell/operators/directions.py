@@ -48,14 +48,13 @@ class DirectionalParts:
         placed = lookup(filed, rings.select(*cell, "_ring", PART), [*cell, "_ring"], spread_by=record_key)
         self.records = placed.select(*records.columns, PART)
         cones = rings.groupBy(*cell, PART, "_stray").agg(F.max("_angle").alias("_radius"))
+        self._cores = cones.where(~F.col("_stray")).select(*cell, PART)
         centred = cones.join(self._tree.withColumnRenamed("cell", "_cell"), cell)
         self._cones = cut_lineage(centred.select(*scope, F.col(PART).alias("_target"), "_radius", "embedding"))
 
     def homes(self, queries: DataFrame, query_key: Sequence[str]) -> DataFrame:
         """The usable queries, each with the ``_part`` of its own cell, or null if that has no records."""
-        cell = [*self._scope, "_cell"]
-        cores = self._cones.where(~F.col("_stray")).select(*cell, PART)
-        homed = lookup(self._file(queries), cores, cell, "left", spread_by=query_key)
+        homed = lookup(self._file(queries), self._cores, [*self._scope, "_cell"], "left", spread_by=query_key)
         return cut_lineage(homed.select(*queries.columns, PART))
 
     def within_reach(self, homes: DataFrame, last_hits: DataFrame, query_key: Sequence[str]) -> DataFrame:
