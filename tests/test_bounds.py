@@ -1,5 +1,7 @@
 """Exact search skips what an angular bound rules out, and still gives the rows and ties of brute force."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from chunkwell.functions import matrices
 from chunkwell.functions.cones import cover, least_distance, nearest_centres, search_radius
 from chunkwell.functions.matrices import rounded_distance, to_lists
 from chunkwell.operators.clustering import settled_cells
+from chunkwell.operators.directions import DirectionalParts
 from chunkwell.operators.nearest import nearest, within_distance
 from chunkwell.operators.papers import nearest_papers
 from chunkwell.runtime import cut_lineage
@@ -182,12 +185,15 @@ def test_a_radius_join_by_direction_gives_equal_rows_for_fewer_shuffled_bytes(sp
     assert 0 < by_direction["shuffled"] < 0.5 * by_hash["shuffled"]
 
 
-@pytest.mark.parametrize(("scope", "fewest"), [([], 12), (["collection_name"], 1)], ids=["by_direction", "plain"])
-def test_centres_too_many_for_a_task_settle_into_the_same_cells(spark, scope, fewest):
+@pytest.mark.parametrize(("scope", "fewest"), [([], 48), (["collection_name"], 1)], ids=["by_direction", "plain"])
+def test_centres_too_many_for_a_task_settle_into_the_same_cells(spark, monkeypatch, scope, fewest):
+    layouts = Mock(wraps=DirectionalParts)
+    monkeypatch.setattr("chunkwell.operators.nearest.DirectionalParts", layouts)
     names = {"collection_name": ["c" if n % 4 else "d" for n in range(240)], "id": [f"r{n}" for n in range(240)]}
-    columns = names | {"embedding": clustered(240, seed=16, subjects=12)}
+    columns = names | {"embedding": clustered(240, seed=16, subjects=max(fewest - 6, 12))}
     by_scans, by_searches = (
         tuples_of(settled_cells(frame(session, columns), scope, WIDTH, fewest)[0], "id", "cell", "distance")
-        for session in (spark, limited(spark, TILE_VECTORS=2))
+        for session in (spark, limited(spark, TILE_VECTORS=1))
     )
     assert len(by_scans) == 240 and by_searches == by_scans
+    assert layouts.called == (not scope)
