@@ -164,7 +164,7 @@ def _tiled_candidates(
     record_key: Sequence[str],
     dimension: int,
 ) -> DataFrame:
-    """Narrow scopes meet in plain tiles. Wide ones are laid out by direction, and their queries sent on the ``tour``."""
+    """Narrow scopes meet in plain tiles. Wide ones are laid out by direction, and their queries take the ``tour``."""
     scope, queries, grid = join.scope, join.left, join.plan_grid(records)
     narrowest, widest = grid.breadths
     if widest < WIDE_STRIPS:
