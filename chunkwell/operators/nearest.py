@@ -4,7 +4,8 @@ Distances are rounded to 6 decimals before they are compared, a zero vector is a
 everything, and vectors that are not ``dimension`` finite numbers take no part.
 
 Every search skips the records that an angular bound rules out: within each task by
-``functions.cones``, and between tasks by ``operators.directions``. Neither changes a hit or a tie.
+``functions.cones``, and between tasks by ``operators.directions``. A large search for the nearest
+also skips the copies that lose every tie, by ``operators.copies``. None of this changes a hit.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from chunkwell.functions.matrices import (
     unit_rows,
     value_codes,
 )
-from chunkwell.operators.blocks import Block, BlockJoin, Kernel, Pairs, VectorReader
+from chunkwell.operators.blocks import Block, BlockJoin, Grid, Kernel, Pairs, VectorReader
+from chunkwell.operators.copies import thin_crowds
 from chunkwell.operators.directions import PART, DirectionalParts
 from chunkwell.operators.skew import lookup, salted_join
 from chunkwell.runtime import Limit, cut_lineage, fits_broadcast
@@ -101,8 +103,18 @@ def nearest(
         elsewhere = visit(parts.within_reach(homes, at_home.where(F.col("rank") == k), query_key))
         return at_home.drop("rank").unionByName(elsewhere)
 
-    if by_direction and join.broadcast_rows is None and read_records is None:
-        hits = ranked(_tiled_candidates(join, records, kernel, home_first, query_key, record_key, dimension))
+    def in_tiles(stored: DataFrame) -> DataFrame:
+        grid = join.plan_grid(stored)
+        if max(grid.breadths) >= WIDE_STRIPS:
+            rules = {"one_per": one_per, "excludable": unlike and unlike[1], "period": during[1:] if during else ()}
+            if (fewer := thin_crowds(stored, scope, tie_break, k, grid.side, **rules)) is not None:
+                stored, grid = fewer, join.plan_grid(fewer)
+        if not by_direction:
+            return join.apply(stored, kernel, DISTANCES, grid=grid)
+        return _tiled_candidates(join, stored, grid, kernel, home_first, query_key, record_key, dimension)
+
+    if join.broadcast_rows is None and read_records is None:
+        hits = ranked(in_tiles(records))
     else:
         hits = ranked(join.apply(records, kernel, DISTANCES, read_records, best_so_far))
     if details is None:
@@ -145,7 +157,8 @@ def within_distance(
 
     join = BlockJoin(queries, scope, dimension)
     if query_key and record_key and join.broadcast_rows is None:
-        pairs = _tiled_candidates(join, records, kernel, at_once, query_key, record_key, dimension)
+        grid = join.plan_grid(records)
+        pairs = _tiled_candidates(join, records, grid, kernel, at_once, query_key, record_key, dimension)
     else:
         pairs = join.apply(records, kernel, DISTANCES)
     return pairs.drop("raw_distance")
@@ -158,6 +171,7 @@ def _distances(similarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _tiled_candidates(
     join: BlockJoin,
     records: DataFrame,
+    grid: Grid,
     kernel: Kernel,
     tour: Tour,
     query_key: Sequence[str],
@@ -165,7 +179,7 @@ def _tiled_candidates(
     dimension: int,
 ) -> DataFrame:
     """Narrow scopes meet in plain tiles. Wide ones are laid out by direction, and their queries take the ``tour``."""
-    scope, queries, grid = join.scope, join.left, join.plan_grid(records)
+    scope, queries = join.scope, join.left
     narrowest, widest = grid.breadths
     if widest < WIDE_STRIPS:
         return join.apply(records, kernel, DISTANCES, grid=grid)

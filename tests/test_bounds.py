@@ -12,7 +12,9 @@ from hypothesis.extra.numpy import arrays
 from chunkwell.functions import matrices
 from chunkwell.functions.cones import cover, least_distance, nearest_centres, search_radius
 from chunkwell.functions.matrices import rounded_distance, to_lists
+from chunkwell.jobs.index import ExactIndex
 from chunkwell.operators.clustering import settled_cells
+from chunkwell.operators.copies import thin_crowds
 from chunkwell.operators.directions import DirectionalParts
 from chunkwell.operators.nearest import nearest, within_distance
 from chunkwell.operators.papers import nearest_papers
@@ -142,6 +144,45 @@ def test_wide_and_narrow_scopes_side_by_side_keep_every_rule(spark, rule):
     assert found == brute_force(queries, records, **rule)
 
 
+def crowded_sides(count):
+    """A third of the records are one vector, and a third of the queries lie near it."""
+    asked, stored = clustered(count, seed=17), clustered(count, seed=18)
+    stored[::3], asked[::3] = stored[1], stored[1] + 0.1 * asked[::3]
+    queries, records = sides(asked, stored)
+    # The first paper alone has more copies than a query wants hits, and a later one more than all before it.
+    papers = {"paper": np.minimum(records["id"] // 45, 12), "since": records["id"] % 4, "topic": records["id"] // 50}
+    return queries | {"own": queries["query"] % 13}, records | papers
+
+
+@pytest.mark.parametrize("rule", [*RULES, RULES[2] | {"one_per": "topic"}], ids=lambda rule: "".join(rule) or "plain")
+def test_the_copies_that_lose_every_tie_are_not_scored(spark, scored, rule):
+    session, columns = limited(spark, TILE_VECTORS=30), crowded_sides(1_500)
+    queries, records = (frame(session, side) for side in columns)
+    found = search(queries, records, scope=["scope"], may_broadcast=False, by_direction=False, **rule)
+    assert found == brute_force(*columns, **rule)
+    periods = 4 * 7 if "during" in rule else 3
+    assert scored.value <= 1_500 * (1_000 + 10 * periods)
+
+
+def test_a_cell_full_of_copies_costs_an_index_search_only_their_first_few(spark, scored, tmp_path):
+    queries, records = crowded_sides(1_500)
+    stored = frame(spark, records).selectExpr("scope collection_name", "id", "struct(id doc_id) metadata", "embedding")
+    ExactIndex(spark, str(tmp_path), WIDTH).build(stored)
+    session = limited(spark, TILE_VECTORS=10, BROADCAST_BYTES=200_000)
+    asking = frame(session, queries).select("query", "embedding")
+    hits = ExactIndex(session, str(tmp_path), WIDTH).search(asking, ["query"])
+    assert tuples_of(hits, "query", "rank", "id", "distance") == brute_force(queries, records)
+    # The copies alone would cost this many pairs in the search's two passes.
+    assert scored.value < 2 * 500 * 500
+
+
+def test_a_vector_with_a_further_null_takes_no_place_of_a_copy(spark):
+    vectors = [[1.0, 2.0, None], [None, 1.0, 2.0], None, *[[1.0, 2.0]] * 4]
+    records = spark.createDataFrame(pa.table({"id": range(7), "embedding": vectors}))
+    assert tuples_of(thin_crowds(records, [], ["id"], k=2, crowd=3), "id") == [(0,), (1,), (2,), (3,), (4,)]
+    assert thin_crowds(records, [], ["id"], k=2, crowd=4) is None
+
+
 def test_related_papers_skip_other_subjects_and_keep_double_precision(spark, scored):
     vectors = clustered(2_000, seed=8, subjects=12) + 1e-9 * np.random.default_rng(9).standard_normal((2_000, WIDTH))
     names = [f"paper{number:04}" for number in range(2_000)]
