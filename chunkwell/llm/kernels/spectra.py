@@ -7,6 +7,7 @@ equation, and the new eigenvectors from those roots (Gu and Eisenstat, 1994).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,18 +41,29 @@ class Spectrum(NamedTuple):
         return np.vstack([np.full(len(self.mean), float(self.count)), self.mean, self.values, self.vectors])
 
     def with_rows(self, rows: np.ndarray) -> Spectrum:
+        return self.with_batches([rows])
+
+    def with_batches(self, batches: Iterable[np.ndarray]) -> Spectrum:
         """Each row adds one rank-one term: its difference from the mean of all rows before it, weighted.
 
-        More terms than dimensions are first rotated into that many, which leaves their sum as it is.
+        More terms than dimensions are first rotated into that many, which leaves their sum as it is. They
+        wait until they stand for the square of the dimension in rows, as an update costs its cube. So a
+        row costs about that square, however long the vectors are and however small their batches.
         """
-        shifted = rows - self.mean
-        before = self.count + np.arange(len(rows), dtype=np.float64)[:, None]
-        sums = np.cumsum(shifted, axis=0)
-        terms = (shifted - (sums - shifted) / np.maximum(before, 1)) * np.sqrt(before / (before + 1))
-        if len(terms) > len(self.mean):
-            terms = np.linalg.qr(terms, mode="r")
-        count = self.count + len(rows)
-        return self._updated(count, self.mean + sums[-1] / count, terms)
+        spectrum, count, mean, dimension = self, self.count, self.mean, len(self.mean)
+        waiting = np.zeros((0, dimension))
+        for rows in batches:
+            shifted = rows - mean
+            before = count + np.arange(len(rows), dtype=np.float64)[:, None]
+            sums = np.cumsum(shifted, axis=0)
+            terms = (shifted - (sums - shifted) / np.maximum(before, 1)) * np.sqrt(before / (before + 1))
+            count, waiting = count + len(rows), np.vstack([waiting, terms])
+            mean = mean + sums[-1] / count
+            if len(waiting) > dimension:
+                waiting = np.linalg.qr(waiting, mode="r")
+            if count - spectrum.count >= dimension**2:
+                spectrum, waiting = spectrum._updated(count, mean, waiting), waiting[:0]
+        return spectrum._updated(count, mean, waiting)
 
     def merged(self, other: Spectrum) -> Spectrum:
         """Both sets of rows: one update for each eigenpair of the other, and one for the gap between the means."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -58,12 +59,12 @@ def commonest_length(vectors: DataFrame) -> int:
 
 def fold_vectors(
     vectors: DataFrame,
-    absorb: Callable[[np.ndarray | None, np.ndarray], np.ndarray],
+    absorb: Callable[[Iterator[np.ndarray]], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> np.ndarray | None:
     """Reduce vectors of one length to a summary matrix, or to None if there are none.
 
-    Each partition lets its summary, None at first, ``absorb`` one batch of rows after the other. Tasks
+    Each partition that has rows lets ``absorb`` make a summary of them, one batch after the other. Tasks
     then ``merge`` the summaries ``FAN_IN`` at a time in a fixed order, and only the last one is fetched.
     """
 
@@ -74,11 +75,10 @@ def fold_vectors(
         return np.frombuffer(row["summary"]).reshape(row["height"], -1)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = None
-        for batch in filter(len, batches):
-            part, summary = batch["part"][0].as_py(), absorb(summary, matrix_of(batch["embedding"]))
-        if summary is not None:
-            yield from packed(part, summary).to_batches()
+        filled = filter(len, batches)
+        if (first := next(filled, None)) is not None:
+            summary = absorb(matrix_of(batch["embedding"]) for batch in chain([first], filled))
+            yield from packed(first["part"][0].as_py(), summary).to_batches()
 
     def merge_group(key: tuple, group: pa.Table) -> pa.Table:
         return packed(key[0].as_py(), reduce(merge, map(unpacked, group.sort_by("part").to_pylist())))
@@ -95,9 +95,9 @@ def fold_vectors(
 def moments(vectors: DataFrame, project: Callable[[np.ndarray], np.ndarray]) -> Moments | None:
     """The moments of what ``project`` makes of every vector. It must leave the mean small beside the spread."""
 
-    def absorb(sums: np.ndarray | None, rows: np.ndarray) -> np.ndarray:
-        extended = np.column_stack([np.ones(len(rows)), project(rows)])
-        return extended.T @ extended + (0 if sums is None else sums)
+    def absorb(batches: Iterator[np.ndarray]) -> np.ndarray:
+        extended = (np.column_stack([np.ones(len(rows)), project(rows)]) for rows in batches)
+        return sum(rows.T @ rows for rows in extended)
 
     if (sums := fold_vectors(vectors, absorb, np.add)) is None:
         return None

@@ -8,6 +8,8 @@ No vector is shuffled, and a task holds a few square matrices of the vectors' le
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -91,9 +93,9 @@ def identity_error(whitened: DataFrame) -> float:
 def incremental_spectrum(vectors: DataFrame) -> Spectrum | None:
     """The whole spectrum of finite vectors of one length, in one pass."""
 
-    def absorb(summary: np.ndarray | None, rows: np.ndarray) -> np.ndarray:
-        spectrum = Spectrum.empty(rows[0]) if summary is None else Spectrum.from_matrix(summary)
-        return spectrum.with_rows(rows).to_matrix()
+    def absorb(batches: Iterator[np.ndarray]) -> np.ndarray:
+        first = next(batches)
+        return Spectrum.empty(first[0]).with_batches(chain([first], batches)).to_matrix()
 
     def merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return Spectrum.from_matrix(first).merged(Spectrum.from_matrix(second)).to_matrix()

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -61,6 +63,24 @@ def test_rows_give_one_spectrum_singly_in_batches_and_merged(batch):
         assert_decomposes(spectrum.values, spectrum.vectors, scatter_of(rows), tolerance=1e-10)
 
 
+@pytest.mark.parametrize("batch", [1, 16, 50, 1_000])
+def test_small_batches_take_no_more_updates_than_their_rows_call_for(monkeypatch, batch):
+    updates = Mock(wraps=rank_one_update)
+    monkeypatch.setattr("chunkwell.llm.kernels.spectra.rank_one_update", updates)
+    rows = stretched(1_000, 20)
+    rows[::3] = rows[0]
+    spectrum = Spectrum.empty(rows[0]).with_batches(np.split(rows, range(batch, 1_000, batch)))
+    assert spectrum.count == 1_000 and 20 <= updates.call_count <= 3 * 20
+    assert_decomposes(spectrum.values, spectrum.vectors, scatter_of(rows), tolerance=1e-10)
+
+
+def test_a_partition_of_many_batches_gives_the_fit_of_brute_force(cramped):
+    rows = stretched(300, 12)
+    whitening = fit_whitening(embeddings(cramped, rows).coalesce(2), 4)
+    assert whitening.count == 300
+    assert np.allclose(whitening.variances, np.linalg.eigvalsh(scatter_of(rows) / 300)[:-5:-1], rtol=1e-9)
+
+
 def test_many_unlike_partitions_are_merged_level_by_level(spark, monkeypatch):
     monkeypatch.setattr("chunkwell.llm.vectors.FAN_IN", 3)
     rows = stretched(600, 10) + np.arange(600)[:, None] // 50
