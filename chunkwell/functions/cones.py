@@ -32,6 +32,10 @@ ANGLE_SLACK = 1e-6
 # Where the bound leaves this share of the records, one product over all of them is cheaper than many small ones.
 VAGUE_SHARE = 0.7
 
+# A cone's radius and a query's reach are each at least about three quarters of the angle between neighbours.
+# So the bound can skip the usual record only where that is this many times as far as a neighbour.
+SUBJECT_CONTRAST = 1.5
+
 SEARCHED_TOGETHER = 4_096
 
 
@@ -81,6 +85,15 @@ def cover(units: np.ndarray, count: int) -> Cones:
     return Cones(np.vstack([centres, np.zeros(units.shape[1])]), np.array(radii), members)
 
 
+def has_subjects(units: np.ndarray) -> bool:
+    """Whether these unit vectors, a few thousand at most, lie so unevenly that cones can rule much out."""
+    if len(units) < 3:
+        return False
+    places = [len(units) // 2, len(units) - 2]
+    usual, neighbour = angle(np.partition(units @ units.T, places, axis=1)[:, places]).T
+    return bool(np.mean(usual <= SUBJECT_CONTRAST * neighbour) <= VAGUE_SHARE)
+
+
 def search_cones(queries: np.ndarray, units: np.ndarray, k: int, score: Scorer, groups: np.ndarray) -> Iterator[Hits]:
     """Each query's ``k`` nearest of the unit vectors, which are in tie order. Each of their ``groups`` counts once."""
     cones = _cover_if_it_pays(units, len(queries), k)

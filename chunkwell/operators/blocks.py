@@ -68,14 +68,14 @@ class Pairs(NamedTuple):
 class Grid(NamedTuple):
     """Per scope the ``strips`` that its sides are cut into, as ``_lefts`` and ``_rights``, of about ``side`` rows.
 
-    A scope's breadth is the lesser of the two. ``breadths`` has the least and the greatest of all scopes.
+    A scope's breadth is the lesser of the two. The grid's ``breadth`` is the greatest of all scopes.
     """
 
     strips: DataFrame
     side: int
     most_lefts: int
     most_rights: int
-    breadths: tuple[int, int]
+    breadth: int
 
 
 Kernel = Callable[[Block, Block], Iterator[Pairs]]
@@ -149,7 +149,7 @@ class BlockJoin:
         both = both.union(right.select(*self.scope, F.lit(False)))
         sides = F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights")
         counts, lefts, rights = cut_lineage(both.groupBy(*self.scope).agg(*sides)), F.col("_lefts"), F.col("_rights")
-        extremes = F.max(lefts), F.max(rights), F.min(F.least(lefts, rights)), F.max(F.least(lefts, rights))
+        extremes = F.max(lefts), F.max(rights), F.max(F.least(lefts, rights))
         pairs, *sizes = (value or 0 for value in counts.agg(F.sum(lefts.cast("double") * rights), *extremes).first())
         if side is None:
             least = Limit.TILE_VECTORS.of(spark)
@@ -157,8 +157,8 @@ class BlockJoin:
             side = min(max(even, least), least * TILE_GROWTH)
         left_strips = F.ceil(lefts / side) if self._may_split else F.least(lefts, F.lit(1))
         strips = counts.withColumns({"_lefts": left_strips, "_rights": F.ceil(rights / side)})
-        most_lefts, most_rights, *breadths = (math.ceil(size / side) for size in sizes)
-        return Grid(strips, side, most_lefts if self._may_split else 1, most_rights, tuple(breadths))
+        most_lefts, most_rights, breadth = (math.ceil(size / side) for size in sizes)
+        return Grid(strips, side, most_lefts if self._may_split else 1, most_rights, breadth)
 
     def _run(
         self,

@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.functions.cones import STRAY_ANGLE, least_distance
-from chunkwell.functions.matrices import run_starts, similarity_slabs
-from chunkwell.operators.blocks import Block, BlockJoin, Pairs
+from chunkwell.functions.cones import STRAY_ANGLE, has_subjects, least_distance
+from chunkwell.functions.matrices import run_starts, similarity_slabs, unit_rows, usable_rows, with_plain_strings
+from chunkwell.operators.blocks import Block, BlockJoin, Grid, Pairs
 from chunkwell.operators.cells import assign_cells
 from chunkwell.operators.centres import train_tree, usual_cells
 from chunkwell.operators.skew import lookup
 from chunkwell.runtime import cut_lineage
 
 PART = "_part"
+BY_DIRECTION = "_by_direction"
 
 # A tile has room for at least this many usual cells. A part is closed one cell early, so that it seldom overflows.
 CELLS_PER_TILE = 4
@@ -31,6 +32,37 @@ CELLS_PER_TILE = 4
 # Angles to a centre are counted in rings of this width, in radians.
 RING_ANGLE = 0.05
 
+# A layout moves each row a few times, so it pays where plain tiles would copy each this often.
+WIDE_STRIPS = 6
+
+# About this many records of a scope show whether it has subjects. They cannot speak for a scope beyond
+# that size, whose subjects may be too many to show, and where a needless layout costs little in comparison.
+TRIAL_RECORDS = 2_048
+LARGEST_TRIED_SCOPE = 128 * TRIAL_RECORDS
+
+
+def layouts_by_size(grid: Grid) -> DataFrame:
+    """The grid's strips, with whether each scope is wide enough to be laid out ``_by_direction``."""
+    return grid.strips.withColumn(BY_DIRECTION, F.least("_lefts", "_rights") >= WIDE_STRIPS)
+
+
+def layouts_by_trial(
+    records: DataFrame, record_key: Sequence[str], scope: Sequence[str], dimension: int, grid: Grid
+) -> DataFrame:
+    """Like ``layouts_by_size``, sparing the scopes so even that a search for the nearest could skip nothing."""
+
+    def judge(rows: pa.Table) -> pa.Table:
+        verdict = has_subjects(unit_rows(usable_rows(rows["embedding"], dimension)[1]))
+        return with_plain_strings(rows.drop_columns("embedding").slice(0, 1)).append_column(BY_DIRECTION, [[verdict]])
+
+    by_size, strip, size = layouts_by_size(grid), grid.strips.columns, F.col("_rights").cast("long") * grid.side
+    tried = F.col(BY_DIRECTION) & size.between(TRIAL_RECORDS, LARGEST_TRIED_SCOPE)
+    drawn = F.pmod(F.xxhash64(*record_key), F.greatest(size, F.lit(1))) < TRIAL_RECORDS
+    trials = lookup(records, by_size, scope, spread_by=record_key).where(tried & drawn).select(*strip, "embedding")
+    schema = trials.select(*strip).schema.toNullable().add(BY_DIRECTION, "boolean")
+    votes = by_size.union(trials.groupBy(*strip).applyInArrow(judge, schema))
+    return cut_lineage(votes.groupBy(*strip).agg(F.bool_and(BY_DIRECTION).alias(BY_DIRECTION)))
+
 
 class DirectionalParts:
     """The usable ``records``, stored once, each with the ``_part`` of its scope that it lies in."""

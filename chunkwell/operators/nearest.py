@@ -11,6 +11,7 @@ also skips the copies that lose every tie, by ``operators.copies``. None of this
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +32,20 @@ from chunkwell.functions.matrices import (
 )
 from chunkwell.operators.blocks import Block, BlockJoin, Grid, Kernel, Pairs, VectorReader
 from chunkwell.operators.copies import thin_crowds
-from chunkwell.operators.directions import PART, DirectionalParts
+from chunkwell.operators.directions import (
+    BY_DIRECTION,
+    PART,
+    WIDE_STRIPS,
+    DirectionalParts,
+    layouts_by_size,
+    layouts_by_trial,
+)
 from chunkwell.operators.skew import lookup, salted_join
 from chunkwell.runtime import Limit, cut_lineage, fits_broadcast
 from chunkwell.settings import DIMENSION, TOP_K
 
 DISTANCES = "distance double, raw_distance double"
 
-# A layout by direction moves each row a few times, so it pays where plain tiles would copy each this often.
-WIDE_STRIPS = 6
-
 # Gives the pairs that queries find in the parts that they name.
 Visit = Callable[[DataFrame], DataFrame]
 
@@ -105,13 +110,14 @@ def nearest(
 
     def in_tiles(stored: DataFrame) -> DataFrame:
         grid = join.plan_grid(stored)
-        if max(grid.breadths) >= WIDE_STRIPS:
+        if grid.breadth >= WIDE_STRIPS:
             rules = {"one_per": one_per, "excludable": unlike and unlike[1], "period": during[1:] if during else ()}
             if (fewer := thin_crowds(stored, scope, tie_break, k, grid.side, **rules)) is not None:
                 stored, grid = fewer, join.plan_grid(fewer)
         if not by_direction:
             return join.apply(stored, kernel, DISTANCES, grid=grid)
-        return _tiled_candidates(join, stored, grid, kernel, home_first, query_key, record_key, dimension)
+        layouts = partial(layouts_by_trial, stored, record_key, scope, dimension)
+        return _tiled_candidates(join, stored, grid, layouts, kernel, home_first, query_key, record_key, dimension)
 
     if join.broadcast_rows is None and read_records is None:
         hits = ranked(in_tiles(records))
@@ -157,8 +163,9 @@ def within_distance(
 
     join = BlockJoin(queries, scope, dimension)
     if query_key and record_key and join.broadcast_rows is None:
-        grid = join.plan_grid(records)
-        pairs = _tiled_candidates(join, records, grid, kernel, at_once, query_key, record_key, dimension)
+        pairs = _tiled_candidates(
+            join, records, join.plan_grid(records), layouts_by_size, kernel, at_once, query_key, record_key, dimension
+        )
     else:
         pairs = join.apply(records, kernel, DISTANCES)
     return pairs.drop("raw_distance")
@@ -172,21 +179,24 @@ def _tiled_candidates(
     join: BlockJoin,
     records: DataFrame,
     grid: Grid,
+    layouts: Callable[[Grid], DataFrame],
     kernel: Kernel,
     tour: Tour,
     query_key: Sequence[str],
     record_key: Sequence[str],
     dimension: int,
 ) -> DataFrame:
-    """Narrow scopes meet in plain tiles. Wide ones are laid out by direction, and their queries take the ``tour``."""
+    """Scopes that ``layouts`` picks are laid out by direction for their queries' ``tour``; others get plain tiles."""
     scope, queries = join.scope, join.left
-    narrowest, widest = grid.breadths
-    if widest < WIDE_STRIPS:
+    if grid.breadth < WIDE_STRIPS:
+        return join.apply(records, kernel, DISTANCES, grid=grid)
+    strips, chosen, plain = layouts(grid), F.col(BY_DIRECTION), None
+    some, every = strips.agg(F.bool_or(chosen), F.bool_and(chosen)).first()
+    if not some:
         return join.apply(records, kernel, DISTANCES, grid=grid)
-    is_wide, plain = F.least("_lefts", "_rights") >= WIDE_STRIPS, None
-    if narrowest < WIDE_STRIPS:
-        plain = join.apply(records, kernel, DISTANCES, grid=grid._replace(strips=grid.strips.where(~is_wide)))
-        wide = grid.strips.where(is_wide).select(*scope)
+    if not every:
+        others = grid._replace(strips=strips.where(~chosen).drop(BY_DIRECTION))
+        plain, wide = join.apply(records, kernel, DISTANCES, grid=others), strips.where(chosen).select(*scope)
         queries = lookup(queries, wide, scope, "semi", spread_by=query_key)
         records = lookup(records, wide, scope, "semi", spread_by=record_key)
     parts = DirectionalParts(records, record_key, scope, grid.side, dimension)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from chunkwell.functions import matrices
-from chunkwell.functions.cones import cover, least_distance, nearest_centres, search_radius
+from chunkwell.functions.cones import cover, has_subjects, least_distance, nearest_centres, search_radius
 from chunkwell.functions.matrices import rounded_distance, to_lists
 from chunkwell.jobs.index import ExactIndex
 from chunkwell.operators.clustering import settled_cells
@@ -144,6 +144,26 @@ def test_wide_and_narrow_scopes_side_by_side_keep_every_rule(spark, rule):
     assert found == brute_force(queries, records, **rule)
 
 
+@pytest.mark.parametrize(("subjects", "expected"), [(3, True), (30, True), (1_000, True), (100_000, False)])
+def test_subjects_are_told_from_an_even_spread(subjects, expected):
+    assert has_subjects(units(clustered(2_048, seed=19, subjects=subjects))) == expected
+    assert not any(has_subjects(np.zeros((count, WIDTH))) for count in (0, 1, 50))
+
+
+@pytest.mark.parametrize("scopes", [["even"], ["even", "subjects"]], ids=len)
+def test_a_wide_scope_without_subjects_is_spared_the_layout(spark, monkeypatch, scopes):
+    layouts = Mock(wraps=DirectionalParts)
+    monkeypatch.setattr("chunkwell.operators.nearest.DirectionalParts", layouts)
+    monkeypatch.setattr("chunkwell.operators.directions.TRIAL_RECORDS", 200)
+    vectors = clustered(1_600, seed=20, subjects=5)
+    vectors[:: len(scopes)] = np.random.default_rng(21).standard_normal((1_600 // len(scopes), WIDTH))
+    columns = sides(*np.split(vectors, 2), lambda number: scopes[number % len(scopes)])
+    session = limited(spark, TILE_VECTORS=5)
+    found = search(*(frame(session, side) for side in columns), scope=["scope"], may_broadcast=False)
+    assert found == brute_force(*columns)
+    assert {name for call in layouts.call_args_list for (name,) in tuples_of(call.args[0], "scope")} == {*scopes[1:]}
+
+
 def crowded_sides(count):
     """A third of the records are one vector, and a third of the queries lie near it."""
     asked, stored = clustered(count, seed=17), clustered(count, seed=18)
