@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1C-\x1F]+"
 
 ELLIPSIS = "..."
 
+# Work on a text takes many times its size, so a task goes through about this many bytes of them at a time.
+SLICE_BYTES = 2 << 20
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -61,6 +65,13 @@ def tokens(text: Column | str) -> Column:
     return split(text)
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """All texts or files in order, in runs that exceed ``SLICE_BYTES`` by their last one at most."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)[1]
+    return (texts[first:end] for first, end in pairwise([*starts, len(texts)]))
+
+
 def split_tokens(texts: pa.Array) -> pa.ListArray:
     pieces, occurrences, offsets = distinct_pieces(texts)
     return expand_pieces(pa.array(map(letter_runs, pieces), pa.list_(pa.string())), occurrences, offsets)

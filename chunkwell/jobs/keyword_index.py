@@ -9,9 +9,12 @@ from chunkwell.runtime import cut_lineage
 from chunkwell.settings import TOP_K
 from chunkwell.sources.bucketed import BucketedTable
 
+# Postings are stored in lists of up to this many, so that each costs a few bytes and not a row.
+POSTINGS_PER_ROW = 4_096
+
 
 class KeywordIndex:
-    """Weighted postings, bucketed and sorted by token, and each token's best weights.
+    """Posting lists, bucketed and sorted by token, and each token's best weights.
 
     A weight depends on its whole collection, so the index is a snapshot: build it again after loads.
     """
@@ -21,7 +24,7 @@ class KeywordIndex:
 
     def build(self, records: DataFrame) -> KeywordIndex:
         """Index the ``text_chunk`` of every record, whatever its vector. A null text has no token."""
-        self._postings.replace(weigh_postings(records), leading_weights)
+        self._postings.replace(weigh_postings(records, POSTINGS_PER_ROW), leading_weights)
         return self
 
     def search(self, searches: DataFrame, k: int = TOP_K) -> DataFrame:

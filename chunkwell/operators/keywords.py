@@ -1,5 +1,8 @@
 """Rank records by the words that they share with a question: BM25 (Robertson and Zaragoza, 2009).
 
+A collection is cut into bounded segments, each with posting lists of its own. A search goes to the segments
+and each sends back its best few, so no pair of a search and a posting ever becomes a row.
+
 The ranking is exact, but a search does not walk the postings of its common words. As in MaxScore (Turtle
 and Flood, 1995), tokens whose best weights together cannot reach its k-th hit bring no candidates; they
 are only looked up for the candidates of the other tokens that can still make it.
@@ -7,18 +10,34 @@ are only looked up for the candidates of the other tokens that can still make it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkwell.functions.text import split_tokens, tokens
+from chunkwell.functions.matrices import as_array, run_starts
+from chunkwell.functions.text import split_tokens, text_slices, tokens
 from chunkwell.operators.skew import lookup
-from chunkwell.runtime import cut_lineage, scratch_table
+from chunkwell.runtime import Limit, cut_lineage, fits_broadcast
 from chunkwell.settings import RECORD_KEY, TOP_K
 
 TERM = ["collection_name", "token"]
+SEGMENT = ["collection_name", "segment"]
+
+# A segment has about as many records as this many tiles of vectors, or fewer if their text would exceed these bytes.
+SEGMENT_TILES = 4
+SEGMENT_BYTES = 64 << 20
+
+# No text has this token. Under it a segment lists the ``ids`` and ``lengths`` of all its records.
+ROSTER = ""
+
+POSTING_COLUMNS = (
+    "collection_name string, segment bigint, token string, "
+    "places array<int>, uses array<int>, lengths array<int>, ids array<string>"
+)
 
 # BM25's k1 and b: how soon repeats of a token stop counting, and how much a record's length counts against it.
 SATURATION = 1.2
@@ -35,64 +54,111 @@ LEADING_WEIGHTS = 32
 RANK_OFFSET = 60
 
 
-def weigh_postings(records: DataFrame) -> DataFrame:
-    """One row per record and distinct ``token`` of its text, with the ``weight`` that it has in its collection."""
-
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            listed = split_tokens(batch["text_chunk"])
-            uses = pa.table({"row": listed.value_parent_indices(), "token": listed.flatten()})
-            counts = uses.group_by(["row", "token"], use_threads=False).aggregate([([], "count_all")])
-            owners = pa.table(batch.select(RECORD_KEY)).append_column("length", listed.value_lengths())
-            counted = owners.take(counts["row"]).append_column("token", counts["token"])
-            yield from counted.append_column("uses", counts["count_all"]).to_batches()
-
-    columns = "collection_name string, id string, length int, token string, uses long"
-    counts = scratch_table(records.select(*RECORD_KEY, "text_chunk").mapInArrow(count_tokens, columns), "tokens")
-    terms = counts.groupBy(*TERM).agg(F.count("*").alias("holders"), F.sum("uses").alias("uses"))
-    sizes = records.groupBy("collection_name").count().join(terms.groupBy("collection_name").sum("uses"), TERM[0])
-    size = F.col("count")
-    rarity, usual_length = F.log((size + 1) / (F.col("holders") + 0.5)), F.col("sum(uses)") / size
-    facts = terms.join(sizes, "collection_name").select(*TERM, rarity.alias("rarity"), usual_length.alias("usual"))
-    uses, relative_length = F.col("uses"), F.col("length") / F.col("usual")
-    damping = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * relative_length)
-    weight = F.rint(F.col("rarity") * (SATURATION + 1) * uses / (uses + damping) * WEIGHT_UNIT).cast("long")
-    return lookup(counts, cut_lineage(facts), TERM, spread_by=["id"]).select(*TERM, "id", weight.alias("weight"))
+def weigh_postings(records: DataFrame, per_row: int = 1) -> DataFrame:
+    """One posting per record and distinct ``token`` of its text, up to ``per_row`` of a ``segment`` to a row.
+
+    Records are named by their ``places`` on the segment's roster, which is in order of id. Their weights
+    follow from their ``uses`` of the token and their ``lengths``, which take far less room.
+    """
+
+    def list_segment(rows: pa.Table) -> pa.Table:
+        rows = rows.append_column("named", pc.is_valid(rows["id"]))
+        rows = rows.sort_by([("named", "ascending"), ("id", "ascending")])
+        ids = as_array(rows["id"]).cast(pa.string()).dictionary_encode(null_encoding="encode")
+        token, row, uses, lengths = _count_tokens(as_array(rows["text_chunk"]))
+        starts = np.flatnonzero(_place_in_run(token.indices.to_numpy()) % per_row == 0)
+        offsets = np.append(starts, len(row))
+        values = {"places": ids.indices.take(row), "uses": uses, "lengths": lengths[row]}
+        lists = {name: pa.ListArray.from_arrays(offsets, column) for name, column in values.items()}
+        whole = {"lengths": lengths, "ids": ids.dictionary}
+        roster = {name: pa.ListArray.from_arrays([0, len(column)], column) for name, column in whole.items()}
+        parts = [{"token": token.take(starts).dictionary_decode()} | lists, {"token": [ROSTER]} | roster]
+        listed = pa.concat_tables(map(pa.table, parts), promote_options="default")
+        for position, name in enumerate(SEGMENT):
+            listed = listed.add_column(position, name, pa.repeat(rows[name][0].as_py(), len(listed)))
+        return listed
+
+    most_records = SEGMENT_TILES * Limit.TILE_VECTORS.of(records.sparkSession)
+    needed = F.greatest(F.count("*") / most_records, F.sum(F.octet_length("text_chunk")) / SEGMENT_BYTES)
+    counts = cut_lineage(records.groupBy("collection_name").agg(F.ceil(needed).alias("segments")))
+    texts = lookup(records.select(*RECORD_KEY, "text_chunk"), counts, ["collection_name"], spread_by=["id"])
+    dealt = texts.withColumn("segment", F.pmod(F.xxhash64("id"), "segments")).drop("segments")
+    return dealt.groupBy(*SEGMENT).applyInArrow(list_segment, POSTING_COLUMNS)
 
 
 def leading_weights(postings: DataFrame) -> DataFrame:
-    """Per token the array of its ``leading`` weights, best first. A common token sends few rows to the shuffle."""
-    place = F.row_number().over(Window.partitionBy(*TERM).orderBy(F.desc("weight")))
-    best = postings.select(*TERM, "weight", place.alias("place")).where(F.col("place") <= LEADING_WEIGHTS)
-    return best.groupBy(*TERM).agg(F.sort_array(F.collect_list("weight"), asc=False).alias("leading"))
+    """Per token its ``rarity`` and the array of its ``leading`` weights, best first.
+
+    Each row also has the ``usual`` length and the number of ``segments`` of its collection.
+    """
+
+    @F.arrow_udf("array<double>")
+    def best_gains(uses: pa.Array, lengths: pa.Array, usual: pa.Array) -> pa.Array:
+        row = uses.value_parent_indices().to_numpy()
+        gains = _gains(uses, lengths, usual.to_numpy()[row])
+        best = np.lexsort((-gains, row))[_place_in_run(row) < LEADING_WEIGHTS]
+        return pa.ListArray.from_arrays(np.searchsorted(row[best], np.arange(len(uses) + 1)), gains[best])
+
+    is_roster, size = F.col("token") == ROSTER, F.sum(F.size("lengths"))
+    usual = F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)) / size
+    totals = size.alias("size"), usual.alias("usual"), (F.max("segment") + 1).alias("segments")
+    facts = cut_lineage(postings.where(is_roster).groupBy("collection_name").agg(*totals))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("gains")), asc=False), 1, LEADING_WEIGHTS)
+    leading = F.transform("gains", lambda gain: F.rint(F.col("rarity") * gain).cast("long"))
+    return (
+        lookup(postings.where(~is_roster), facts, ["collection_name"], spread_by=["token"])
+        .withColumn("gains", best_gains("uses", "lengths", "usual"))
+        .groupBy(*facts.columns, "token")
+        .agg(size.alias("holders"), best.alias("gains"))
+        .withColumn("rarity", F.log((F.col("size") + 1) / (F.col("holders") + 0.5)))
+        .select(*TERM, "segments", "usual", "rarity", leading.alias("leading"))
+    )
 
 
 def plan_tokens(searches: DataFrame, leaders: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each search's known tokens, whether they are ``minor``, and the ``rest`` that all its minor ones can add."""
+    """Each search's known tokens, whether they are ``minor``, and the ``rest`` that all its minor ones can add.
+
+    The search's ``k``-th hit is known to reach its ``bar``.
+    """
     asked = searches.select("search_id", "collection_name", F.explode_outer(F.array_distinct(tokens("query_text"))))
-    bounds = leaders.select(*TERM, F.get("leading", 0).alias("best"), F.get("leading", k - 1).alias("kth"))
+    bounds = leaders.withColumns({"best": F.get("leading", 0), "kth": F.get("leading", k - 1)}).drop("leading")
     known = lookup(asked.withColumnRenamed("col", "token"), bounds, TERM, spread_by=["search_id"])
     own = Window.partitionBy("search_id")
-    minor = F.sum("best").over(own.orderBy("best", "token")) + MILLIONTH < F.coalesce(F.max("kth").over(own), F.lit(0))
+    bar = F.coalesce(F.max("kth").over(own), F.lit(0))
+    minor = F.sum("best").over(own.orderBy("best", "token")) + MILLIONTH < bar
     rest = F.sum(F.when(F.col("minor"), F.col("best")).otherwise(0)).over(own)
-    return known.withColumn("minor", minor).select("search_id", *TERM, "minor", rest.alias("rest"))
+    return known.withColumns({"bar": bar, "minor": minor}).withColumn("rest", rest).drop("best", "kth")
 
 
 def keyword_hits(planned: DataFrame, read_postings: Callable[[DataFrame], DataFrame], k: int = TOP_K) -> DataFrame:
     """Each planned search's ``k`` best records, with ``rank`` from 1 and ``bm25`` to 6 decimals. Ties go by id.
 
-    ``read_postings`` gives at least the postings of the tokens that it is shown.
+    ``read_postings`` gives at least the postings of the tokens that it is shown. A task holds one segment
+    and a bounded strip of its collection's searches.
     """
-    major, minor, hit = planned.where(~F.col("minor")), planned.where("minor"), ["search_id", "id"]
-    met = lookup(read_postings(major), major, TERM, spread_by=["id"])
-    partial = cut_lineage(met.groupBy(*hit, "rest").agg(F.sum("weight").alias("weight")))
-    bars = _ranked(partial, F.col("weight"), k).where(F.col("rank") == k).select("search_id", "weight")
-    barred = lookup(partial, cut_lineage(bars.toDF("search_id", "bar")), ["search_id"], "left", spread_by=["id"])
-    hopeful = barred.where(F.col("weight") + F.col("rest") + MILLIONTH >= F.coalesce("bar", F.lit(0)))
-    hopeful = cut_lineage(hopeful.select(*hit, "weight"))
-    added = hopeful.select(*hit).join(minor, "search_id").join(read_postings(minor), [*TERM, "id"])
-    total = F.expr(f"(sum(weight) + {MILLIONTH // 2}) DIV {MILLIONTH}") / 10**6
-    return _ranked(hopeful.union(added.select(*hit, "weight")).groupBy(*hit).agg(total.alias("bm25")), F.col("bm25"), k)
+    terms = F.collect_list(F.struct("token", "rarity", "minor")).alias("terms")
+    searches = planned.groupBy("search_id", "collection_name", "segments", "usual", "bar", "rest").agg(terms)
+    needed = F.ceil(F.count("*") / Limit.TASK_ROWS.of(planned.sparkSession)).alias("strips")
+    strips = cut_lineage(searches.groupBy("collection_name").agg(needed))
+    visits = (
+        lookup(searches, strips, ["collection_name"], spread_by=["search_id"])
+        .withColumn("strip", F.pmod(F.xxhash64("search_id"), "strips"))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.col("segments") - 1)))
+        .drop("strips", "segments")
+    )
+    wanted = planned.select(*TERM).union(strips.select("collection_name", F.lit(ROSTER)))
+    postings, hashes = read_postings(wanted), wanted.select(F.xxhash64(*TERM).alias("_wanted")).distinct()
+    if fits_broadcast(hashes):
+        postings = postings.join(F.broadcast(hashes), F.xxhash64(*TERM) == F.col("_wanted"), "semi")
+    postings = lookup(postings, strips, ["collection_name"], spread_by=["token", "segment"])
+    postings = postings.withColumn("strip", F.explode(F.sequence(F.lit(0), F.col("strips") - 1))).drop("strips")
+    met = visits.groupBy(*SEGMENT, "strip").cogroup(postings.groupBy(*SEGMENT, "strip"))
+
+    def search_segment(asking: pa.Table, lists: pa.Table) -> pa.Table:
+        return _segment_hits(asking, lists, k)
+
+    columns = planned.select("search_id").schema.toNullable().add("id", "string").add("bm25", "double")
+    return _ranked(met.applyInArrow(search_segment, columns), F.col("bm25"), k)
 
 
 def fuse_ranks(by_keyword: DataFrame, by_vector: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -107,3 +173,77 @@ def fuse_ranks(by_keyword: DataFrame, by_vector: DataFrame, k: int = TOP_K) -> D
 def _ranked(hits: DataFrame, value: Column, k: int) -> DataFrame:
     ranked = hits.withColumn("rank", F.row_number().over(Window.partitionBy("search_id").orderBy(value.desc(), "id")))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
+
+
+def _count_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The token, text and uses of each posting, ordered by the first two, and the length of each text."""
+    counted, lengths = [], []
+    for listed in map(split_tokens, text_slices(texts)):
+        row = listed.value_parent_indices().to_numpy() + sum(map(len, lengths))
+        uses = pa.table({"row": row.astype(np.int32), "token": listed.flatten()})
+        counted.append(uses.group_by(["row", "token"], use_threads=False).aggregate([([], "count_all")]))
+        lengths.append(listed.value_lengths().to_numpy())
+    counts = pa.concat_tables(counted)
+    token, row = as_array(counts["token"]).dictionary_encode(), counts["row"].to_numpy()
+    order = np.lexsort((row, token.indices.to_numpy()))
+    uses = counts["count_all"].to_numpy().astype(np.int32)
+    return token.take(order), row[order], uses[order], np.concatenate(lengths)
+
+
+def _gains(uses: pa.ListArray, lengths: pa.ListArray, usual: np.ndarray | float) -> np.ndarray:
+    """What each posting weighs per unit of its token's rarity."""
+    count, relative_length = uses.flatten().to_numpy(), lengths.flatten().to_numpy() / usual
+    damping = SATURATION * (1 - LENGTH_SHARE + LENGTH_SHARE * relative_length)
+    return (SATURATION + 1) * count / (count + damping) * WEIGHT_UNIT
+
+
+def _place_in_run(codes: np.ndarray) -> np.ndarray:
+    starts = run_starts(codes)
+    return np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
+
+
+def _segment_hits(searches: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    """Each search's ``k`` best records of one segment, as far as they can reach its bar."""
+    owners, hits, values, ids = [], [], [], pa.array([], pa.string())
+    if len(searches) and len(lists) > 1:
+        ids, lists = as_array(lists["ids"]).flatten().cast(pa.string()), lists.filter(pc.field("token") != ROSTER)
+        lists = lists.append_column("first", pc.list_element(lists["places"], 0))
+        lists = lists.sort_by([("token", "ascending"), ("first", "ascending")])
+        known, listed = as_array(lists["token"]).dictionary_encode(), as_array(lists["places"])
+        cuts = listed.offsets.to_numpy()[run_starts(known.indices.to_numpy())[1:]]
+        places = np.split(listed.flatten().to_numpy(), cuts)
+        gains = _gains(as_array(lists["uses"]), as_array(lists["lengths"]), searches["usual"][0].as_py())
+        postings = dict(zip(known.dictionary.to_pylist(), zip(places, np.split(gains, cuts))))
+        for number, search in enumerate(zip(searches["terms"], searches["bar"], searches["rest"])):
+            best, millionths = _best_places(postings, len(ids), *(value.as_py() for value in search), k)
+            owners += [number] * len(best)
+            hits += best.tolist()
+            values += millionths.tolist()
+    found = {"search_id": searches["search_id"].take(np.array(owners, int)), "id": ids.take(np.array(hits, int))}
+    return pa.table(found | {"bm25": np.array(values) / 10**6})
+
+
+def _best_places(
+    postings: dict[str, tuple[np.ndarray, np.ndarray]], size: int, terms: list[dict], bar: int, rest: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One search's best places among ``size``, and their values in millionths."""
+    totals, minor = np.zeros(size, np.int64), []
+    for term in terms:
+        if term["token"] in postings:
+            places, gains = postings[term["token"]]
+            if term["minor"]:
+                minor.append((places, gains, term["rarity"]))
+            else:
+                np.add.at(totals, places, np.rint(term["rarity"] * gains).astype(np.int64))
+    met = np.flatnonzero(totals)
+    bar = max(bar, np.partition(totals[met], -k)[-k]) if len(met) >= k > 0 else bar
+    hopeful = met[totals[met] + rest + MILLIONTH >= bar].astype(np.int32)
+    for places, gains, rarity in minor:
+        # Records that share an id share a place, and their postings follow one another.
+        at, end = places.searchsorted(hopeful), places.searchsorted(hopeful, "right")
+        while len(found := at[at < end]):
+            totals[places[found]] += np.rint(rarity * gains[found]).astype(np.int64)
+            at += 1
+    millionths = (totals[hopeful] + MILLIONTH // 2) // MILLIONTH
+    best = np.argsort(-millionths, kind="stable")[:k]
+    return hopeful[best], millionths[best]

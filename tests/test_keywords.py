@@ -10,7 +10,8 @@ import pytest
 
 from chunkwell.jobs.keyword_index import KeywordIndex
 from chunkwell.operators.keywords import LEADING_WEIGHTS, leading_weights, plan_tokens, weigh_postings
-from tests.comparing import limited, tuples_of
+from chunkwell.runtime import cut_lineage
+from tests.comparing import limited, task_totals, tuples_of
 
 WORDS = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=2)]
 
@@ -59,3 +60,23 @@ def test_under_half_of_the_postings_bring_candidates(spark):
     planned = plan_tokens(searches, leading_weights(postings))
     (_, walked), (_, skipped) = tuples_of(planned.join(postings, "token").groupBy("minor").count())
     assert walked < skipped
+
+
+def test_many_segments_strips_and_rows_per_list_rank_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("chunkwell.jobs.keyword_index.POSTINGS_PER_ROW", 7)
+    session = limited(spark, TILE_VECTORS=20, TASK_ROWS=15)
+    records, searches = tables(session)
+    hits = KeywordIndex(session, str(tmp_path)).build(records).search(searches)
+    rankings = enumerate(brute_force(question, 10) for question in QUESTIONS)
+    expected = [(search, rank, *hit) for search, best in rankings for rank, hit in enumerate(best, 1)]
+    assert tuples_of(hits, "search_id", "rank", "id", "bm25") == expected
+
+
+def test_the_pairs_of_a_search_and_a_record_are_not_shuffled(spark, tmp_path):
+    rows = spark.range(1_000).selectExpr("'c' collection_name", "id search_id", "lpad(id, 4, '0') id", "'aa ab' text")
+    rows = cut_lineage(rows)
+    index = KeywordIndex(spark, str(tmp_path)).build(rows.withColumnRenamed("text", "text_chunk"))
+    searches = rows.withColumnRenamed("text", "query_text")
+    found, totals = task_totals(spark, lambda: tuples_of(index.search(searches), "search_id", "id"))
+    assert found == [(search, f"{record:04}") for search in range(1_000) for record in range(10)]
+    assert totals["shuffled"] < 1_000 * 1_000
