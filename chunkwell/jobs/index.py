@@ -276,11 +276,14 @@ class ExactIndex(VectorIndex):
         scope, queries = self._scope(), cut_lineage(queries)
         last_hits = super().search(queries, query_key, k, margin=margin).where(F.col("rank") == k)
         limits, cones = cut_lineage(last_hits.select(*query_key, "distance")), shell_cones(self.cells(), scope)
-        routed = cut_lineage(parts_in_reach(queries, limits, cones, scope, query_key, self.dimension))
+        routed = parts_in_reach(queries, limits, cones, scope, query_key, self.dimension)
+        reaches = limits.withColumnRenamed("distance", "_reach")
+        routed = cut_lineage(lookup(routed, reaches, query_key, "left", spread_by=query_key))
         visited = cut_lineage(named_shells(routed, PART, scope))
         entries = self._table(scope).read(near=visited).where(may_lie_in(visited))
         by_shell = entries.withColumn("cell", shell_number()).drop("distance", "shell")
-        return self._score(routed.withColumnRenamed(PART, "cell"), by_shell, query_key, k, details=details)
+        asking = routed.withColumnRenamed(PART, "cell")
+        return self._score(asking, by_shell, query_key, k, reach="_reach", details=details).drop("_reach")
 
 
 def _vectors(records: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 No pair ever becomes a row unless a kernel decides to keep it. A small left side is broadcast and
 the right side is scored where it lies, without a shuffle. Otherwise each scope (a collection, or
 a cell of an index) is cut into a grid of bounded tiles, so that a hot scope fills many tasks.
+Where a left row lists many small scopes, neighbouring ones share a tile, so that it is sent there only once.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +31,9 @@ VECTOR = "embedding"
 TILES_PER_CORE = 16
 TILE_GROWTH = 8
 
+# Listed scopes are gathered into about this many packs per core, each filling half of the widest tile at most.
+PACKS_PER_CORE = 2
+
 # A side whose rows are copied more often than this is first spread over the whole cluster.
 FEW_COPIES = 16
 
@@ -69,6 +73,7 @@ class Grid(NamedTuple):
     """Per scope the ``strips`` that its sides are cut into, as ``_lefts`` and ``_rights``, of about ``side`` rows.
 
     A scope's breadth is the lesser of the two. The grid's ``breadth`` is the greatest of all scopes.
+    With ``pack_rows``, neighbouring scopes are tiled together, in packs of about that many right rows.
     """
 
     strips: DataFrame
@@ -76,6 +81,7 @@ class Grid(NamedTuple):
     most_lefts: int
     most_rights: int
     breadth: int
+    pack_rows: int | None = None
 
 
 Kernel = Callable[[Block, Block], Iterator[Pairs]]
@@ -88,7 +94,7 @@ class BlockJoin:
 
     Both sides have an ``embedding`` column, the ``scope`` columns, and further columns of their
     own that tell their rows apart. Rows whose vector is unusable take no part. On the left, the
-    last scope column may be an array, which puts a row into several scopes but broadcasts it once.
+    last scope column may be an array of integers, which puts a row into several scopes without a copy for each.
     """
 
     def __init__(
@@ -113,6 +119,7 @@ class BlockJoin:
         self.broadcast_rows = None if held is None else held.num_rows
         lists_scopes = bool(scope) and isinstance(left.schema[scope[-1]].dataType, T.ArrayType)
         self.left = left.withColumn(scope[-1], F.explode(scope[-1])) if lists_scopes else left
+        self._listing = left if lists_scopes else None
         if held is not None:
             rows, vectors = _block(held, VECTOR, self._read)
             members = dict((_listed_members if lists_scopes else _members)(rows.select(self.scope)))
@@ -132,7 +139,7 @@ class BlockJoin:
 
         The result has the columns of both sides without their vectors, then the kernel's own,
         which ``values`` declares in DDL. ``read_right`` decodes vectors stored in another form.
-        ``thin_out`` drops the pairs that later blocks of the same partition have made needless.
+        ``thin_out`` drops the pairs that later blocks of the same partition or tile have made needless.
         A ``grid`` from ``plan_grid`` saves planning the tiles again; scopes that it lacks are left out.
         """
         right_names = [name for name in _plain_columns(right) if name not in self.scope]
@@ -149,16 +156,20 @@ class BlockJoin:
         both = both.union(right.select(*self.scope, F.lit(False)))
         sides = F.count_if("_is_left").alias("_lefts"), F.count_if(~F.col("_is_left")).alias("_rights")
         counts, lefts, rights = cut_lineage(both.groupBy(*self.scope).agg(*sides)), F.col("_lefts"), F.col("_rights")
+        totals = F.sum(lefts.cast("double") * rights), F.sum(rights)
         extremes = F.max(lefts), F.max(rights), F.max(F.least(lefts, rights))
-        pairs, *sizes = (value or 0 for value in counts.agg(F.sum(lefts.cast("double") * rights), *extremes).first())
+        pairs, stored, *sizes = (value or 0 for value in counts.agg(*totals, *extremes).first())
+        pack_rows = None
         if side is None:
-            least = Limit.TILE_VECTORS.of(spark)
-            even = math.ceil(math.sqrt(pairs / (spark.sparkContext.defaultParallelism * TILES_PER_CORE)))
+            least, cores = Limit.TILE_VECTORS.of(spark), spark.sparkContext.defaultParallelism
+            even = math.ceil(math.sqrt(pairs / (cores * TILES_PER_CORE)))
             side = min(max(even, least), least * TILE_GROWTH)
+            if self._listing is not None and self._may_split:
+                pack_rows = min(max(stored // (cores * PACKS_PER_CORE), least), least * TILE_GROWTH // 2)
         left_strips = F.ceil(lefts / side) if self._may_split else F.least(lefts, F.lit(1))
         strips = counts.withColumns({"_lefts": left_strips, "_rights": F.ceil(rights / side)})
         most_lefts, most_rights, breadth = (math.ceil(size / side) for size in sizes)
-        return Grid(strips, side, most_lefts if self._may_split else 1, most_rights, breadth)
+        return Grid(strips, side, most_lefts if self._may_split else 1, most_rights, breadth, pack_rows)
 
     def _run(
         self,
@@ -188,7 +199,7 @@ class BlockJoin:
                 yield from with_plain_strings(pa.table([*columns, *pairs.values], names=names)).to_batches()
 
         if self.broadcast_rows is None:
-            return self._in_tiles(right, meet, schema, read, grid or self.plan_grid(right))
+            return self._in_tiles(right, meet, schema, read, thin_out, grid)
         return self._by_broadcast(right, meet, schema, read, thin_out)
 
     def _by_broadcast(
@@ -205,31 +216,77 @@ class BlockJoin:
                         yield from meet(Block(rows, vectors).part(wanted[key]), block.part(members))
 
         def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held, n_kept, n_new = [], 0, 0
-            for pairs in filter(len, score_partition(batches)):
-                held.append(pairs)
-                n_new += len(pairs)
-                if n_new > max(n_kept, THINNING_ROWS):
-                    held = thin_out(pa.Table.from_batches(held)).to_batches()
-                    n_kept, n_new = sum(map(len, held)), 0
-            yield from thin_out(pa.Table.from_batches(held)).to_batches(THINNING_ROWS) if held else []
+            yield from _thinned(score_partition(batches), thin_out, THINNING_ROWS)
 
         return _prune(right, scope, self._scopes).mapInArrow(keep_best if thin_out else score_partition, schema)
 
     def _in_tiles(
-        self, right: DataFrame, meet: Callable, schema: T.StructType, read: VectorReader, grid: Grid
+        self,
+        right: DataFrame,
+        meet: Callable,
+        schema: T.StructType,
+        read: VectorReader,
+        thin_out: Thinner | None,
+        grid: Grid | None,
     ) -> DataFrame:
-        scope, read_left = self.scope, self._read
+        scope, read_left, grid = self.scope, self._read, grid or self.plan_grid(right)
 
-        def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sides(batches: Iterator[pa.RecordBatch]) -> tuple[Block, Block]:
             rows = pa.Table.from_batches(list(batches))
             left_block = _block(rows.drop_columns(VECTOR), "_left_vector", read_left)
-            right_block = _block(rows.drop_columns("_left_vector"), VECTOR, read)
+            return left_block, _block(rows.drop_columns("_left_vector"), VECTOR, read)
+
+        def score_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            left_block, right_block = sides(batches)
             if len(left_block.vectors) and len(right_block.vectors):
                 yield from meet(left_block, right_block)
 
-        tiles = _deal_into_tiles(self.left, right, scope, grid)
-        return tiles.groupBy(*scope, "_tile").applyInArrow(score_tile, schema)
+        def score_scopes(listing: Block, right_block: Block) -> Iterator[pa.RecordBatch]:
+            wanted = dict(_listed_members(listing.rows.select(["_listed"])))
+            left_block = Block(listing.rows.drop_columns("_listed"), listing.vectors)
+            for key, members in _members(right_block.rows.select(scope[-1:])):
+                if key in wanted:
+                    yield from meet(left_block.part(wanted[key]), right_block.part(members))
+
+        def score_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = score_scopes(*sides(batches))
+            yield from _thinned(pairs, thin_out, THINNING_ROWS) if thin_out else pairs
+
+        if grid.pack_rows is None:
+            tiles = _deal_into_tiles(self.left, right, scope, grid)
+            return tiles.groupBy(*scope, "_tile").applyInArrow(score_tile, schema)
+        pack, widest = [*scope[:-1], "_pack"], Limit.TILE_VECTORS.of(right.sparkSession) * TILE_GROWTH
+        lefts, rights = _gather_into_packs(self._listing, right, scope, grid)
+        packs = BlockJoin(lefts, pack, may_broadcast=False).plan_grid(rights, widest)
+        return _deal_into_tiles(lefts, rights, pack, packs).groupBy(*pack, "_tile").applyInArrow(score_pack, schema)
+
+
+def _thinned(found: Iterator[pa.RecordBatch], thin_out: Thinner, step: int) -> Iterator[pa.RecordBatch]:
+    held, n_kept, n_new = [], 0, 0
+    for pairs in filter(len, found):
+        held.append(pairs)
+        n_new += len(pairs)
+        if n_new > max(n_kept, step):
+            held = thin_out(pa.Table.from_batches(held)).to_batches()
+            n_kept, n_new = sum(map(len, held)), 0
+    yield from thin_out(pa.Table.from_batches(held)).to_batches(step) if held else []
+
+
+def _gather_into_packs(left: DataFrame, right: DataFrame, scope: list[str], grid: Grid) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_pack``, a range of the last scope column. A left row has the part ``_listed`` of each."""
+    *outer, last = scope
+    met = grid.strips.where(F.col("_lefts") * F.col("_rights") > 0).select(*scope)
+    right = lookup(right, met, scope, "semi", spread_by=_plain_columns(right))
+    width = F.ceil((F.max(last) + 1) / F.ceil(F.greatest(F.count("*"), F.lit(1)) / grid.pack_rows))
+    widths = cut_lineage(right.groupBy(*outer).agg(F.greatest(width, F.lit(1)).alias("_width")))
+    left, right = (lookup(side, widths, outer, spread_by=_plain_columns(side)) for side in (left, right))
+
+    def pack_of(number: Column) -> Column:
+        return F.floor(number / F.col("_width"))
+
+    left = left.withColumn("_pack", F.explode(F.array_distinct(F.transform(last, pack_of))))
+    left = left.withColumn("_listed", F.filter(last, lambda number: pack_of(number) == F.col("_pack")))
+    return left.drop(last, "_width"), right.withColumn("_pack", pack_of(F.col(last))).drop("_width")
 
 
 def _plain_columns(frame: DataFrame) -> list[str]:

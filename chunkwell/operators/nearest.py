@@ -46,6 +46,9 @@ from chunkwell.settings import DIMENSION, TOP_K
 
 DISTANCES = "distance double, raw_distance double"
 
+# More than rounding can take from a distance.
+REACH_SLACK = 2e-6
+
 # Gives the pairs that queries find in the parts that they name.
 Visit = Callable[[DataFrame], DataFrame]
 
@@ -64,6 +67,7 @@ def nearest(
     one_per: str | None = None,
     unlike: tuple[str, str] | None = None,
     during: tuple[str, str, str] | None = None,
+    reach: str | None = None,
     details: DataFrame | None = None,
     dimension: int = DIMENSION,
     may_broadcast: bool = True,
@@ -81,6 +85,7 @@ def nearest(
         one_per: a record column of which each value counts once, through its nearest record.
         unlike: a query column and a record column; pairs in which they are equal are left out.
         during: a query's moment, and the record columns from which and before which it can be found.
+        reach: a query column with a distance that its hits are known to lie within, or null if none is known.
         details: wide record columns with the record's key, joined to the final hits only.
         by_direction: whether a scope with many tiles on both sides may be laid out by direction first.
 
@@ -91,7 +96,7 @@ def nearest(
         raise ValueError(f"k must be at least 1, got {k}")
     tie_break = [one_per, *record_key] if one_per else list(record_key)
     join = BlockJoin(queries, scope, dimension, may_broadcast=may_broadcast)
-    kernel = _nearest_kernel(k, tie_break, one_per, unlike, during)
+    kernel = _nearest_kernel(k, tie_break, one_per, unlike, during, reach)
 
     def best_so_far(pairs: pa.Table) -> pa.Table:
         pairs = pairs.combine_chunks().sort_by([(name, "ascending") for name in ["distance", *tie_break]])
@@ -115,7 +120,7 @@ def nearest(
             if (fewer := thin_crowds(stored, scope, tie_break, k, grid.side, **rules)) is not None:
                 stored, grid = fewer, join.plan_grid(fewer)
         if not by_direction:
-            return join.apply(stored, kernel, DISTANCES, grid=grid)
+            return join.apply(stored, kernel, DISTANCES, thin_out=best_so_far, grid=grid)
         layouts = partial(layouts_by_trial, stored, record_key, scope, dimension)
         return _tiled_candidates(join, stored, grid, layouts, kernel, home_first, query_key, record_key, dimension)
 
@@ -225,7 +230,12 @@ def _first_rows(rows: pa.Table, keys: Sequence[str], count: int) -> pa.Table:
 
 
 def _nearest_kernel(
-    k: int, tie_break: list[str], one_per: str | None, unlike: tuple[str, str] | None, during: tuple[str, ...] | None
+    k: int,
+    tie_break: list[str],
+    one_per: str | None,
+    unlike: tuple[str, str] | None,
+    during: tuple[str, ...] | None,
+    reach: str | None,
 ) -> Kernel:
     def kernel(queries: Block, records: Block) -> Iterator[Pairs]:
         order = pc.sort_indices(records.rows, [(name, "ascending") for name in tie_break]).to_numpy()
@@ -260,7 +270,10 @@ def _nearest_kernel(
             spans = slabs(len(asking), len(among))
             return Hits.joined(best(asking[span], among, directions[span] @ columns) for span in spans)
 
-        for query, record, similarity in search_cones(queries.vectors, units, k, score, groups):
-            yield Pairs(query, order[record], _distances(similarity))
+        for hits in search_cones(queries.vectors, units, k, score, groups):
+            if reach:
+                limits = queries.rows[reach].fill_null(np.inf).to_numpy()[hits.query]
+                hits = hits.take(1 - hits.similarity <= limits + REACH_SLACK)
+            yield Pairs(hits.query, order[hits.record], _distances(hits.similarity))
 
     return kernel
