@@ -1,8 +1,12 @@
 """How much large searches and retraining move between tasks, and to the driver. All vectors are made up."""
 
+from unittest.mock import Mock
+
 import numpy as np
 
 from chunkwell.jobs.index import ExactIndex
+from chunkwell.operators.clustering import settled_cells
+from chunkwell.runtime import collect_if_small
 from tests.comparing import limited, task_totals
 from tests.test_bounds import WIDTH
 from tests.test_exact_index import brute_force, named, records, search
@@ -22,3 +26,13 @@ def test_an_exact_search_does_not_copy_a_query_to_each_shell(spark, tmp_path):
     found, totals = task_totals(spark, lambda: search(index, asked))
     assert found == brute_force(stored, asked)
     assert totals["shuffled"] < 4 * 3_000 * VECTOR_BYTES
+
+
+def test_the_passes_over_many_collections_fetch_no_centres_and_deal_the_records_once(spark, monkeypatch):
+    fetch = Mock(wraps=collect_if_small)
+    monkeypatch.setattr("chunkwell.operators.blocks.collect_if_small", fetch)
+    stored = records(spark, named(scattered(3_000, 3)))
+    stored = stored.selectExpr("string(pmod(hash(id), 2)) collection_name", "id", "embedding")
+    count, totals = task_totals(spark, lambda: settled_cells(stored, ["collection_name"], WIDTH)[0].count())
+    assert count == 3_000 and not fetch.called
+    assert totals["shuffled"] < 4 * 3_000 * VECTOR_BYTES
