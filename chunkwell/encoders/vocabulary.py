@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +14,17 @@ from pyspark.sql import functions as F
 
 from chunkwell.encoders.base import check_batch_size
 from chunkwell.functions.matrices import to_lists, unit_rows, usable_rows
-from chunkwell.functions.text import distinct_pieces, expand_pieces, letter_runs, or_empty, tokens
+from chunkwell.functions.text import distinct_pieces, expand_pieces, letter_runs, or_empty, text_slices, tokens
 from chunkwell.functions.vectors import is_usable, l2_normalize, zero_vector
 from chunkwell.operators.skew import salted_join
 from chunkwell.operators.vector_sums import add_up
 from chunkwell.runtime import collect_if_small, cut_lineage
 from chunkwell.settings import BATCH_SIZE, DIMENSION
 
+# A task remembers the tokens of this many pieces of text, if they are no longer than a word.
+REMEMBERED_PIECES = 1 << 16
+LONGEST_WORD = 64
+
 
 class VocabularyEncoder:
     """A text's vector is the sum of the weights of its tokens, scaled to unit length.
@@ -75,18 +81,8 @@ class VocabularyEncoder:
         model = self._shared_model
 
         @F.arrow_udf("known_tokens bigint, embedding array<float>")
-        def sum_weights(texts: pa.Array) -> pa.Array:
-            rows, weights = model.value
-            pieces, occurrences, offsets = distinct_pieces(texts)
-            features = [[rows[token] for token in letter_runs(piece) if token in rows] for piece in pieces]
-            known = expand_pieces(pa.array(features, pa.list_(pa.int32())), occurrences, offsets)
-            by_text = np.split(known.flatten().to_numpy(), known.offsets.to_numpy()[1:-1])
-            vectors = np.empty((len(texts), weights.shape[1]), dtype=np.float32)
-            for first in range(0, len(texts), batch_size):
-                batch = slice(first, first + batch_size)
-                vectors[batch] = unit_rows([_sum_rows(weights, used) for used in by_text[batch]])
-            columns = [known.value_lengths().cast(pa.int64()), to_lists(vectors)]
-            return pa.StructArray.from_arrays(columns, ["known_tokens", "embedding"])
+        def sum_weights(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return encode_texts(batches, *model.value, batch_size)
 
         return sum_weights(text)
 
@@ -114,6 +110,28 @@ class VocabularyEncoder:
         )
 
 
+def encode_texts(
+    batches: Iterator[pa.Array], rows: dict[str, int], weights: np.ndarray, batch_size: int
+) -> Iterator[pa.StructArray]:
+    """Each text's ``known_tokens`` and ``embedding``, a slice at a time, however much text a batch brings."""
+
+    def known_rows(piece: str) -> tuple[int, ...]:
+        return tuple(rows[token] for token in letter_runs(piece) if token in rows)
+
+    remembered = lru_cache(REMEMBERED_PIECES)(known_rows)
+    for texts in chain.from_iterable(map(text_slices, batches)):
+        pieces, occurrences, offsets = distinct_pieces(texts)
+        features = [remembered(piece) if len(piece) <= LONGEST_WORD else known_rows(piece) for piece in pieces]
+        known = expand_pieces(pa.array(features, pa.list_(pa.int32())), occurrences, offsets)
+        by_text = np.split(known.flatten().to_numpy(), known.offsets.to_numpy()[1:-1])
+        vectors = np.empty((len(texts), weights.shape[1]), dtype=np.float32)
+        for first in range(0, len(texts), batch_size):
+            batch = slice(first, first + batch_size)
+            vectors[batch] = unit_rows([_sum_rows(weights, used) for used in by_text[batch]])
+        columns = [known.value_lengths().cast(pa.int64()), to_lists(vectors)]
+        yield pa.StructArray.from_arrays(columns, ["known_tokens", "embedding"])
+
+
 def _entry_hash() -> Column:
     return F.xxhash64("token", "weights")
 

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chunkwell.functions.matrices import paired_similarity, rounded_distance, usable_rows
+from chunkwell.functions.matrices import TICKS_PER_UNIT
 from chunkwell.settings import DIMENSION
 
 
@@ -46,26 +44,21 @@ def l2_normalize(vector: Column | str) -> Column:
 
 
 def cosine_distance(left: Column | str, right: Column | str, dimension: int = DIMENSION) -> Column:
-    """One minus cosine similarity, to 6 decimals: 1 if either vector is zero, null if either is unusable."""
+    """One minus cosine similarity, to 6 decimals: 1 if either vector is zero, null if either is unusable.
 
-    # Spark interprets array lambdas one element at a time, and this would take four of them.
-    @F.arrow_udf("double")
-    def pair_distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        left_rows, a = usable_rows(lefts, dimension)
-        right_rows, b = usable_rows(rights, dimension)
-        rows, in_a, in_b = np.intersect1d(left_rows, right_rows, assume_unique=True, return_indices=True)
-        distance = np.full(len(lefts), np.nan)
-        distance[rows] = rounded_distance(paired_similarity(a[in_a], b[in_b]))
-        return pa.array(distance, mask=np.isnan(distance))
+    One side mostly comes straight from an encoder, so a Python function here would give each task a second worker.
+    """
+    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
+    dot = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    similarity = F.coalesce(F.try_divide(dot, F.sqrt(_squares(left) * _squares(right))), F.lit(0.0))
+    ticks = F.floor(TICKS_PER_UNIT + 0.5 - similarity * TICKS_PER_UNIT)
+    return F.when(is_usable(left, dimension) & is_usable(right, dimension), ticks / TICKS_PER_UNIT)
 
-    return pair_distance(left, right)
+
+def _squares(vector: Column | str, finish: Callable[[Column], Column] | None = None) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda total, element: total + element.cast("double") * element, finish)
 
 
 def _from_length(vector: Column | str, result: Callable[[Column], Column]) -> Column:
     """Sum the squares once, and make ``result`` of the length if it is finite."""
-    return F.aggregate(
-        vector,
-        F.lit(0.0),
-        lambda total, element: total + element.cast("double") * element,
-        lambda total: F.when(total < float("inf"), result(F.sqrt(total))),
-    )
+    return _squares(vector, lambda total: F.when(total < float("inf"), result(F.sqrt(total))))
