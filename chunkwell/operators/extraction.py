@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from bisect import bisect
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwell.functions.text import normalize, word_count
+from chunkwell.functions.text import normalize, text_slices, word_count
 from chunkwell.operators.chunking import STANDARD_CHUNKING, Chunking, chunk_count, chunk_texts
 from chunkwell.sources.pdf_folder import is_ingested
 from chunkwell.sources.pdf_pages import PageReader, read_plain_pdf
@@ -38,6 +38,18 @@ def read_pages(content: bytes | None, readers: Sequence[PageReader]) -> tuple[li
     return [], None, errors[0]
 
 
+def read_files(batches: Iterator[pa.Array], readers: Sequence[PageReader]) -> Iterator[pa.StructArray]:
+    """What ``extract_text`` adds for each file. Texts are handed on a slice at a time, and not held for the batch."""
+
+    def read_file(content: bytes | None) -> tuple:
+        pages, reader, error = read_pages(content, readers)
+        return "\n".join(pages).encode(errors="replace"), None if error else len(pages), reader, error
+
+    fields = dict(raw_text=pa.string(), page_count=pa.int64(), reader=pa.string(), extract_error=pa.string())
+    for contents in chain.from_iterable(map(text_slices, batches)):
+        yield pa.array([read_file(content.as_py()) for content in contents], pa.struct(fields))
+
+
 def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None) -> DataFrame:
     """Replace ``content`` by ``raw_text``, the pages joined by newlines, and ``page_count``.
 
@@ -48,17 +60,12 @@ def extract_text(files: DataFrame, readers: Sequence[PageReader] | None = None)
     """
     readers = list(readers or [read_plain_pdf])
 
-    def read_file(content: bytes | None) -> tuple:
-        pages, reader, error = read_pages(content, readers)
-        return "\n".join(pages).encode(errors="replace"), None if error else len(pages), reader, error
-
     @F.arrow_udf("raw_text string, page_count bigint, reader string, extract_error string")
-    def read_files(contents: pa.Array) -> pa.Array:
-        fields = dict(raw_text=pa.string(), page_count=pa.int64(), reader=pa.string(), extract_error=pa.string())
-        return pa.array([read_file(content.as_py()) for content in contents], pa.struct(fields))
+    def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return read_files(batches, readers)
 
     others = [name for name in files.columns if name != "content"]
-    return files.withColumn("_extracted", read_files("content")).select(*others, "_extracted.*")
+    return files.withColumn("_extracted", extract("content")).select(*others, "_extracted.*")
 
 
 def chunk_pdfs(

@@ -1,8 +1,10 @@
 """Python workers are few, and what they hold does not grow with a batch. All texts and files are made up."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 from chunkwell.jobs.maintenance import reembed_collections
+from chunkwell.operators import extraction
 from chunkwell.plans.inputs import folder_encoder, stored_records
 from tests.test_physical_plans import nodes
 
@@ -15,3 +17,18 @@ def python_steps(frame, capsys):
 def test_embedding_again_and_measuring_the_drift_take_one_worker(spark, awkward_dir, capsys):
     store = SimpleNamespace(records=lambda: stored_records(spark, awkward_dir), switch_encoder=lambda rows, name: rows)
     assert python_steps(reembed_collections(store, folder_encoder(spark, awkward_dir)), capsys) == 1
+
+
+def test_extraction_does_not_hold_the_texts_of_a_whole_batch(spark):
+    def reader(content):
+        if content.startswith(b"000"):
+            tracemalloc.start()
+        if not content.startswith(b"299"):
+            return [content.decode()]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return [str(peak)]
+
+    files = spark.range(300, numPartitions=1).selectExpr("binary(rpad(lpad(id, 3, '0'), 100000, 'x')) content")
+    *_, (peak,) = extraction.extract_text(files, [reader]).selectExpr("left(raw_text, 20)").collect()
+    assert 0 < int(peak) < 300 * 100_000 / 4
