@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from chunkwell.jobs.maintenance import reembed_collections
 from chunkwell.operators import extraction
 from chunkwell.plans.inputs import folder_encoder, stored_records
+from chunkwell.plans.vectors import cosine_distance
 from tests.test_physical_plans import nodes
 
 
@@ -32,3 +33,7 @@ def test_extraction_does_not_hold_the_texts_of_a_whole_batch(spark):
     files = spark.range(300, numPartitions=1).selectExpr("binary(rpad(lpad(id, 3, '0'), 100000, 'x')) content")
     *_, (peak,) = extraction.extract_text(files, [reader]).selectExpr("left(raw_text, 20)").collect()
     assert 0 < int(peak) < 300 * 100_000 / 4
+
+
+def test_scoring_labelled_pairs_takes_one_worker(spark, awkward_dir, capsys):
+    assert python_steps(cosine_distance(spark, awkward_dir), capsys) == 1
