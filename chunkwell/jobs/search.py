@@ -26,7 +26,7 @@ from chunkwell.operators.search import (
     for_each_question,
 )
 from chunkwell.operators.skew import salted_join
-from chunkwell.runtime import cut_lineage
+from chunkwell.runtime import broadcast_if_small, cut_lineage
 from chunkwell.settings import DEFAULT_COLLECTION, RECORD_KEY, TOP_K
 from chunkwell.sources.answers import answer_document, write_answers
 
@@ -51,7 +51,8 @@ def search(
     searches = _searches(records, questions, collection_name)
     hits = hits_of(searches, records, encoder, k, index, PAYLOAD)
     shown = hits.select("search_id", "rank", *RECORD_KEY, "distance", "raw_distance", *PAYLOAD)
-    return for_each_question(shown, searches)
+    # The hits carry their texts by now, which a shuffle to the questions would move once more.
+    return for_each_question(shown, broadcast_if_small(searches.select("search_id", "query_ids")))
 
 
 def search_for_display(

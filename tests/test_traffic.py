@@ -1,11 +1,13 @@
 """How much large searches and retraining move between tasks, and to the driver. All vectors are made up."""
 
+import re
 from unittest.mock import Mock
 
 import numpy as np
 
 from chunkwell.jobs.index import ExactIndex
 from chunkwell.operators.clustering import settled_cells
+from chunkwell.plans.approximate import ann_semantic_search
 from chunkwell.runtime import collect_if_small
 from tests.comparing import limited, task_totals
 from tests.test_bounds import WIDTH
@@ -36,3 +38,11 @@ def test_the_passes_over_many_collections_fetch_no_centres_and_deal_the_records_
     count, totals = task_totals(spark, lambda: settled_cells(stored, ["collection_name"], WIDTH)[0].count())
     assert count == 3_000 and not fetch.called
     assert totals["shuffled"] < 4 * 3_000 * VECTOR_BYTES
+
+
+def test_the_texts_of_hits_are_not_shuffled_to_their_questions(spark, awkward_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ann_semantic_search(session, awkward_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("text_chunk" in columns for columns in shuffled)
