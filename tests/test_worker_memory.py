@@ -3,6 +3,10 @@
 import tracemalloc
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+
+from chunkwell.encoders import vocabulary
 from chunkwell.jobs.maintenance import reembed_collections
 from chunkwell.operators import extraction
 from chunkwell.plans.inputs import folder_encoder, stored_records
@@ -37,3 +41,13 @@ def test_extraction_does_not_hold_the_texts_of_a_whole_batch(spark):
 
 def test_scoring_labelled_pairs_takes_one_worker(spark, awkward_dir, capsys):
     assert python_steps(cosine_distance(spark, awkward_dir), capsys) == 1
+
+
+def test_a_large_batch_of_chunks_is_embedded_in_slices_that_change_no_vector():
+    texts = [None, *("a " * n + "B, " * 2_000 for n in range(1_000)), "", "a " * 2_000_000 + "b", "b"]
+    parts = list(vocabulary.encode_texts([pa.array(texts)], {"a": 0, "b": 1}, np.eye(2, dtype=np.float32), 100))
+    counts = np.array([[0, 0], *([n, 2_000] for n in range(1_000)), [0, 0], [2_000_000, 1], [0, 1]])
+    encoded = pa.concat_arrays(parts)
+    assert max(map(len, parts)) < 400 and encoded.field("known_tokens").to_pylist() == counts.sum(axis=1).tolist()
+    lengths = np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
+    assert np.allclose(encoded.field("embedding").to_pylist(), counts / lengths)
