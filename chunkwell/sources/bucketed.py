@@ -23,7 +23,8 @@ from chunkwell.sources.files import Location, literal_path
 BUCKET = "_bucket"
 
 # Vector elements hardly ever repeat, so trying to build a dictionary of them only costs time.
-PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+# Every upsert rewrites its buckets and leaves the old ones behind, so a tight codec pays many times over.
+PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false", "compression": "zstd"}
 
 # Derives a small table from the new rows. It is published together with them, and lasts until the next write.
 Companion = Callable[[DataFrame], DataFrame]

@@ -9,9 +9,11 @@ from chunkwell.jobs.index import ExactIndex
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.plans.approximate import ann_semantic_search
 from chunkwell.runtime import collect_if_small
-from tests.comparing import limited, task_totals
+from chunkwell.sources.bucketed import BucketedTable
+from tests.comparing import limited, task_totals, tuples_of
 from tests.test_bounds import WIDTH
 from tests.test_exact_index import brute_force, named, records, search
+from tests.test_keywords import sentence
 
 VECTOR_BYTES = 4 * WIDTH
 
@@ -46,3 +48,11 @@ def test_the_texts_of_hits_are_not_shuffled_to_their_questions(spark, awkward_di
     ann_semantic_search(session, awkward_dir).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert shuffled and not any("text_chunk" in columns for columns in shuffled)
+
+
+def test_a_table_of_texts_takes_less_room_than_default_parquet(spark, tmp_path):
+    rows = spark.createDataFrame([(n, sentence(n, 500)) for n in range(300)], "id long, text string").coalesce(1)
+    rows.write.parquet(str(tmp_path / "plain"))
+    assert tuples_of(BucketedTable(spark, str(tmp_path / "table"), ["id"]).replace(rows)) == tuples_of(rows)
+    plain, table = ((tmp_path / name).rglob("*.parquet") for name in ("plain", "table"))
+    assert sum(file.stat().st_size for file in table) < 0.8 * sum(file.stat().st_size for file in plain)
