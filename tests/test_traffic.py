@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import numpy as np
 
-from chunkwell.jobs.index import ExactIndex
+from chunkwell.jobs.index import ExactIndex, VectorIndex
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.plans.approximate import ann_semantic_search
 from chunkwell.runtime import collect_if_small
@@ -56,3 +56,12 @@ def test_a_table_of_texts_takes_less_room_than_default_parquet(spark, tmp_path):
     assert tuples_of(BucketedTable(spark, str(tmp_path / "table"), ["id"]).replace(rows)) == tuples_of(rows)
     plain, table = ((tmp_path / name).rglob("*.parquet") for name in ("plain", "table"))
     assert sum(file.stat().st_size for file in table) < 0.8 * sum(file.stat().st_size for file in plain)
+
+
+def test_the_neighbour_graph_does_not_copy_a_record_to_each_cell(spark, tmp_path):
+    stored = records(spark, named(scattered(3_000, 6)))
+    stored = stored.selectExpr("collection_name", "id", "struct(id doc_id) metadata", "embedding")
+    index = VectorIndex(spark, str(tmp_path), WIDTH).build(stored, per_collection=True)
+    found, totals = task_totals(spark, lambda: tuples_of(index.neighbours(), "id", "neighbour_id"))
+    assert len(set(found)) == 3_000 * 10 and all(own != other for own, other in found)
+    assert totals["shuffled"] < 4 * 3_000 * VECTOR_BYTES
