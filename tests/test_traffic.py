@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 
 from chunkwell.jobs.index import ExactIndex, VectorIndex
+from chunkwell.jobs.indexed_store import IndexedStore
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.plans.approximate import ann_semantic_search
 from chunkwell.runtime import collect_if_small
@@ -42,6 +43,15 @@ def test_the_passes_over_many_collections_fetch_no_centres_and_deal_the_records_
     assert totals["shuffled"] < 4 * 3_000 * VECTOR_BYTES
 
 
+def test_a_backlog_of_questions_leaves_its_tile_with_only_its_best_candidates(spark, tmp_path, monkeypatch):
+    session = limited(spark, BROADCAST_BYTES=50_000)
+    store = IndexedStore(session, str(tmp_path), WIDTH)
+    store.upsert(records(session, named(scattered(1_000, 4))))
+    monkeypatch.setattr("chunkwell.operators.nearest.rank_hits", lambda candidates, *arguments: candidates)
+    asked = records(session, named(scattered(200, 5))).selectExpr("collection_name", "id search_id", "embedding")
+    assert store.index().search(asked, ["search_id"], 10).count() == 200 * 10
+
+
 def test_the_texts_of_hits_are_not_shuffled_to_their_questions(spark, awkward_dir, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

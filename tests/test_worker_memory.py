@@ -51,3 +51,10 @@ def test_a_large_batch_of_chunks_is_embedded_in_slices_that_change_no_vector():
     assert max(map(len, parts)) < 400 and encoded.field("known_tokens").to_pylist() == counts.sum(axis=1).tolist()
     lengths = np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
     assert np.allclose(encoded.field("embedding").to_pylist(), counts / lengths)
+
+
+def test_huge_empty_and_missing_files_keep_their_places_across_slices():
+    contents = [None, b"a" * 5_000_000, b"", None, b"b" * 3_000_000, b"c"]
+    parts = list(extraction.read_files([pa.array(contents)] * 2, [lambda content: [content.decode()]]))
+    assert list(map(len, parts)) == [2, 3, 1] * 2
+    assert pa.concat_arrays(parts).field("raw_text").to_pylist() == [(file or b"").decode() for file in contents] * 2
