@@ -141,18 +141,21 @@ def _summarize(members: DataFrame, region: list[str], dimension: int) -> DataFra
                 yield from summary(rows.slice(own[0]), unit_rows(vectors[own]), np.ones(len(own))).to_batches()
 
     def merge(rows: pa.Table) -> pa.Table:
-        return summary(rows, *_in_fixed_order(rows, dimension))
+        merged = summary(rows, *_in_fixed_order(rows, dimension))
+        return merged.append_column("_shares", pa.repeat(rows["_shares"][0], len(merged)))
 
-    points = members.mapInArrow(summarize_batches, schema)
+    points, finished = cut_lineage(members.mapInArrow(summarize_batches, schema)), []
     while True:
-        points = cut_lineage(points)
         shares = points.groupBy(*region).agg(F.ceil(F.count("*") / (size * MERGED_SUMMARIES)).alias("_shares"))
         if shares.where("_shares > 1").isEmpty():
-            return points
+            return reduce(DataFrame.union, finished, points)
         numbered = points.withColumn("_row", F.monotonically_increasing_id())
         dealt = lookup(numbered, cut_lineage(shares), region, spread_by=["_row"])
         dealt = dealt.withColumn("_row", F.pmod(F.xxhash64("_row"), "_shares"))
-        points = dealt.groupBy(*region, "_row").applyInArrow(merge, schema)
+        merged = cut_lineage(dealt.groupBy(*region, "_row").applyInArrow(merge, f"{schema.toDDL()}, _shares bigint"))
+        # A region that one task has merged is a single summary, and need not travel on with the larger ones.
+        finished.append(merged.where("_shares = 1").drop("_shares"))
+        points = merged.where("_shares > 1").drop("_shares")
 
 
 def _split(points: DataFrame, region: list[str], dimension: int, cells: Callable[[int], int]) -> DataFrame:

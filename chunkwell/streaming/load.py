@@ -48,7 +48,8 @@ def start_loading(
         if not batch.where(is_bad).isEmpty():
             _quarantine(store).upsert(batch.where(is_bad).dropDuplicates(["row_no"]))
         winners = winning_records(to_records(batch.where(~is_bad)))
-        store.upsert(encoder.embed(newer_than_stored(winners, store.records(), RECORD_KEY, VERSION)), encoder.name)
+        newer = newer_than_stored(winners, store.records(), RECORD_KEY, VERSION, drawn_from=batch.where(~is_bad))
+        store.upsert(encoder.embed(newer), encoder.name)
 
     return for_each_batch(rows.withColumn("reason", row_problem(rows.columns)), apply_batch, checkpoint_dir, every)
 

@@ -7,6 +7,7 @@ import numpy as np
 
 from chunkwell.jobs.index import ExactIndex, VectorIndex
 from chunkwell.jobs.indexed_store import IndexedStore
+from chunkwell.operators.centres import train_centres
 from chunkwell.operators.clustering import settled_cells
 from chunkwell.plans.approximate import ann_semantic_search
 from chunkwell.runtime import collect_if_small
@@ -75,3 +76,17 @@ def test_the_neighbour_graph_does_not_copy_a_record_to_each_cell(spark, tmp_path
     found, totals = task_totals(spark, lambda: tuples_of(index.neighbours(), "id", "neighbour_id"))
     assert len(set(found)) == 3_000 * 10 and all(own != other for own, other in found)
     assert totals["shuffled"] < 4 * 3_000 * VECTOR_BYTES
+
+
+def test_small_collections_do_not_travel_through_every_merge_of_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr("chunkwell.operators.centres.SUMMARY_POINTS", 50)
+    monkeypatch.setattr("chunkwell.operators.centres.MERGED_SUMMARIES", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rows = [(max(n // 50 - 15, 0), vector.tolist()) for n, vector in enumerate(scattered(4_000, 7))]
+    stored = session.createDataFrame(rows, "collection long, embedding array<float>")
+    cells, totals = task_totals(
+        session, lambda: tuples_of(train_centres(stored, ["collection"], WIDTH), "collection", "cell")
+    )
+    assert sorted(cells) == [(name, cell) for name in range(65) for cell in range(4 if name else 15)]
+    assert totals["shuffled"] < 3.5 * 4_000 * VECTOR_BYTES
