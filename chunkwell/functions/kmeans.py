@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from chunkwell.functions.matrices import distance_ticks, to_packed, unit_rows, value_codes
+from chunkwell.functions.matrices import distance_ticks, slabs, to_packed, unit_rows, value_codes
 
 FITTING_PASSES = 12
 SEED_TRIALS = 4
 
+# Points are added up this many of their dimensions at a time, as each number needs an index of its own size.
+SUMMED_DIMENSIONS = 32
+
 
 def fit_centres(points: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` centres and their weights: greedy k-means++ seeds (Arthur and Vassilvitskii, 2007), refined."""
@@ -39,10 +42,16 @@ def boil_down(points: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.nd
     if len(points) <= size:
         return points, weights
     seeds = unit_rows(points[np.random.default_rng(0).choice(len(points), size, replace=False)]).astype(np.float32)
-    return _add_up(points, weights, (points.astype(np.float32) @ seeds.T).argmax(axis=1))
+    nearest = [(points[span].astype(np.float32) @ seeds.T).argmax(axis=1) for span in slabs(len(points), size)]
+    return _add_up(points, weights, np.concatenate(nearest))
 
 
 def _add_up(points: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    groups = np.unique(groups, return_inverse=True)[1]
-    sums = np.bincount((groups[:, None] * points.shape[1] + np.arange(points.shape[1])).ravel(), points.ravel())
-    return sums.reshape(-1, points.shape[1]), np.bincount(groups, weights).astype(np.int64)
+    names, groups = np.unique(groups, return_inverse=True)
+    sums = np.empty((len(names), points.shape[1]))
+    for first in range(0, points.shape[1], SUMMED_DIMENSIONS):
+        part = points[:, first : first + SUMMED_DIMENSIONS]
+        width = part.shape[1]
+        slots = groups[:, None] * width + np.arange(width)
+        sums[:, first : first + width] = np.bincount(slots.ravel(), part.ravel()).reshape(-1, width)
+    return sums, np.bincount(groups, weights).astype(np.int64)

@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 from chunkwell.encoders import vocabulary
+from chunkwell.functions.kmeans import boil_down
+from chunkwell.functions.matrices import unit_rows
 from chunkwell.jobs.maintenance import reembed_collections
 from chunkwell.operators import extraction
 from chunkwell.plans.inputs import folder_encoder, stored_records
@@ -58,3 +60,15 @@ def test_huge_empty_and_missing_files_keep_their_places_across_slices():
     parts = list(extraction.read_files([pa.array(contents)] * 2, [lambda content: [content.decode()]]))
     assert list(map(len, parts)) == [2, 3, 1] * 2
     assert pa.concat_arrays(parts).field("raw_text").to_pylist() == [(file or b"").decode() for file in contents] * 2
+
+
+def test_summarizing_a_batch_for_an_index_needs_little_more_than_one_copy_of_it():
+    points = unit_rows(np.random.default_rng(1).standard_normal((10_000, 380)))
+    tracemalloc.start()
+    try:
+        sums, weights = boil_down(points, np.ones(len(points)), 1_024)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sums) == 1_024 and weights.sum() == 10_000 and np.allclose(sums.sum(axis=0), points.sum(axis=0))
+    assert peak < 1.5 * points.nbytes
