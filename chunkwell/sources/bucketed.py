@@ -26,6 +26,9 @@ BUCKET = "_bucket"
 # Every upsert rewrites its buckets and leaves the old ones behind, so a tight codec pays many times over.
 PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false", "compression": "zstd"}
 
+# zstd packs up to about twice as many rows into a byte as the default codec. A bucket must not hold more for that.
+CODEC_GAIN = 2
+
 # Derives a small table from the new rows. It is published together with them, and lasts until the next write.
 Companion = Callable[[DataFrame], DataFrame]
 
@@ -177,7 +180,7 @@ class BucketedTable:
         return _distinct(rows, self._bucket(count)) if count > 1 else {0}
 
     def _buckets_for(self, size: int) -> int:
-        return max(math.ceil(size / Limit.BUCKET_BYTES.of(self.spark)), 1) if self._bucket_by else 1
+        return max(math.ceil(size * CODEC_GAIN / Limit.BUCKET_BYTES.of(self.spark)), 1) if self._bucket_by else 1
 
     def _size(self, folders: Iterable[str | None]) -> int:
         return sum(Location(self.spark, self._resolve(folder)).size() for folder in folders if folder)
