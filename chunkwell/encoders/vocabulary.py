@@ -113,13 +113,13 @@ class VocabularyEncoder:
 def encode_texts(
     batches: Iterator[pa.Array], rows: dict[str, int], weights: np.ndarray, batch_size: int
 ) -> Iterator[pa.StructArray]:
-    """Each text's ``known_tokens`` and ``embedding``, a slice at a time, however much text a batch brings."""
+    """Each text's ``known_tokens`` and ``embedding``, a slice at a time, however long or many the texts are."""
 
     def known_rows(piece: str) -> tuple[int, ...]:
         return tuple(rows[token] for token in letter_runs(piece) if token in rows)
 
-    remembered = lru_cache(REMEMBERED_PIECES)(known_rows)
-    for texts in chain.from_iterable(map(text_slices, batches)):
+    remembered, vector_bytes = lru_cache(REMEMBERED_PIECES)(known_rows), 4 * weights.shape[1]
+    for texts in chain.from_iterable(text_slices(arrived, vector_bytes) for arrived in batches):
         pieces, occurrences, offsets = distinct_pieces(texts)
         features = [remembered(piece) if len(piece) <= LONGEST_WORD else known_rows(piece) for piece in pieces]
         known = expand_pieces(pa.array(features, pa.list_(pa.int32())), occurrences, offsets)

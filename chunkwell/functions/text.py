@@ -65,9 +65,12 @@ def tokens(text: Column | str) -> Column:
     return split(text)
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """All texts or files in order, in runs that exceed ``SLICE_BYTES`` by their last one at most."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+def text_slices(texts: pa.Array, result_bytes: int = 0) -> Iterator[pa.Array]:
+    """All texts or files in order, in runs that exceed ``SLICE_BYTES`` by their last one at most.
+
+    Each counts with the ``result_bytes`` that are made of it however short it is, such as its vector.
+    """
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + result_bytes
     starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)[1]
     return (texts[first:end] for first, end in pairwise([*starts, len(texts)]))
 

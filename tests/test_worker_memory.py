@@ -72,3 +72,14 @@ def test_summarizing_a_batch_for_an_index_needs_little_more_than_one_copy_of_it(
         tracemalloc.stop()
     assert len(sums) == 1_024 and weights.sum() == 10_000 and np.allclose(sums.sum(axis=0), points.sum(axis=0))
     assert peak < 1.5 * points.nbytes
+
+
+def test_the_vectors_of_many_short_questions_are_not_held_at_once():
+    questions, weights = pa.array(["a", None, "B b?", ""] * 5_000), np.eye(2, 384, dtype=np.float32)
+    expected, done = np.array([weights[0], np.zeros(384), weights[1], np.zeros(384)]), 0
+    for part in vocabulary.encode_texts([questions], {"a": 0, "b": 1}, weights, 100):
+        assert part.nbytes < 3 << 20
+        vectors = part.field("embedding").flatten().to_numpy().reshape(-1, 384)
+        assert np.array_equal(vectors, expected[np.arange(done, done + len(part)) % 4])
+        done += len(part)
+    assert done == len(questions)
