@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chunkwell.operators.skew import HOTTEST_KEYS, latest, lookup, unused_name
-from chunkwell.runtime import cut_lineage
+from chunkwell.runtime import BATCH_BYTES, BATCH_BYTES_SETTING, cut_lineage
 
 # A key with more rows than this counts as hot.
 HOT_KEY_ROWS = 128
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
-
 
 def limit_batch_bytes(frame: DataFrame) -> None:
     """Have texts cross to Python in small batches, unless the session names a size of its own.

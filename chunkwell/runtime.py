@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from enum import Enum
 
 import pyarrow as pa
@@ -16,6 +18,9 @@ from chunkwell.sources.files import Location, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -49,6 +54,22 @@ def session_builder(name: str = "chunkwell") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs run inside send Python small batches, unless the session names a size of its own.
+
+    A worker holds a batch several times over, however finely it slices the work on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 

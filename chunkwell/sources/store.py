@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwell.runtime import broadcast_if_small
+from chunkwell.runtime import broadcast_if_small, small_batches
 from chunkwell.settings import METRIC, RECORD_KEY
 from chunkwell.sources.bucketed import BucketedTable
 from chunkwell.sources.tables import RECORD_COLUMNS
@@ -110,7 +110,9 @@ class CollectionStore:
             self.check_encoder(encoder_name)
             properties["encoder"] = encoder_name
         companion = None if counters is None else lambda written: counters
-        return self._records.upsert(records, companion, removed, **properties)
+        # Embedding is lazy, so this write is where the texts cross to the encoder.
+        with small_batches(records.sparkSession):
+            return self._records.upsert(records, companion, removed, **properties)
 
     def revision(self) -> int:
         """How many writes have changed the records."""
@@ -130,7 +132,8 @@ class CollectionStore:
     def switch_encoder(self, records: DataFrame, encoder_name: str) -> DataFrame:
         """Replace all records by their copies from another encoder, in one step."""
         notes = {"encoder": encoder_name, "note": None, "revision": self.revision() + 1}
-        return self._records.replace(records, metric=METRIC, **notes)
+        with small_batches(records.sparkSession):
+            return self._records.replace(records, metric=METRIC, **notes)
 
     def compact(self) -> None:
         """Merge the small files that upserts leave in a bucket, and fit the number of buckets to the size."""

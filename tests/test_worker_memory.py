@@ -5,14 +5,20 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from chunkwell.encoders import vocabulary
 from chunkwell.functions.kmeans import boil_down
 from chunkwell.functions.matrices import unit_rows
+from chunkwell.jobs.load import load_chunk_table
 from chunkwell.jobs.maintenance import reembed_collections
 from chunkwell.operators import extraction
 from chunkwell.plans.inputs import folder_encoder, stored_records
 from chunkwell.plans.vectors import cosine_distance
+from chunkwell.runtime import BATCH_BYTES_SETTING
+from chunkwell.sources.store import CollectionStore
 from tests.test_physical_plans import nodes
 
 
@@ -83,3 +89,34 @@ def test_the_vectors_of_many_short_questions_are_not_held_at_once():
         assert np.array_equal(vectors, expected[np.arange(done, done + len(part)) % 4])
         done += len(part)
     assert done == len(questions)
+
+
+def test_a_stopped_and_a_resumed_load_send_their_encoder_small_batches(spark, tmp_path):
+    @F.arrow_udf("array<float>")
+    def batch_megabytes(texts: pa.Array) -> pa.Array:
+        return pa.array([[texts.nbytes >> 20]] * len(texts), pa.list_(pa.float32()))
+
+    def embed(rows, batch_size):
+        return rows.withColumn("embedding", batch_megabytes("text_chunk"))
+
+    session, chunks, encoder = spark.newSession(), str(tmp_path / "chunks"), SimpleNamespace(name="sizes", embed=embed)
+    rows = session.range(800, numPartitions=1)
+    rows.selectExpr("id row_no", "'paper' doc_id", "rpad(id, 30000, 'x') text_chunk").write.parquet(chunks)
+    for limit in (400, None):
+        store = CollectionStore(session, str(tmp_path / "store"))
+        load_chunk_table(chunks, store, encoder, order_by="row_no", limit=limit)
+        count, megabytes = store.records().selectExpr("count(*)", "max(embedding[0])").first()
+        assert count == (limit or 800) and megabytes <= 4
+
+
+@pytest.mark.parametrize("own_size", [None, "1000000"])
+def test_a_write_leaves_the_batch_size_of_the_session_as_it_was_even_if_it_fails(spark, tmp_path, own_size):
+    session = spark.newSession()
+    if own_size:
+        session.conf.set(BATCH_BYTES_SETTING, own_size)
+    store, rows = CollectionStore(session, str(tmp_path)), session.sql("SELECT 'papers' collection_name, 'a:1' id")
+    store.upsert(rows)
+    assert session.conf.get(BATCH_BYTES_SETTING, None) == own_size
+    with pytest.raises(PySparkException, match="no text"):
+        store.upsert(rows.withColumn("text_chunk", F.raise_error("no text").cast("string")))
+    assert session.conf.get(BATCH_BYTES_SETTING, None) == own_size
