@@ -125,45 +125,49 @@ def _divide(members: DataFrame, scope: Sequence[str], dimension: int, cells: Cal
 
 
 def _summarize(members: DataFrame, region: list[str], dimension: int) -> DataFrame:
-    """Few enough points per region for one task: each the sum of ``_weight`` unit vectors."""
+    """Few enough points per region for one task: each the sum of ``_weight`` unit vectors.
+
+    Those marked ``_unmerged`` leave their last merge to that task, which spares them a shuffle.
+    """
     keys, size = members.drop("embedding").columns, SUMMARY_POINTS
     schema = members.select(*keys).schema.toNullable().add("_weight", "long").add("embedding", "binary")
 
-    def summary(rows: pa.Table, points: np.ndarray, weights: np.ndarray) -> pa.Table:
-        points, weights = boil_down(points, weights, size)
-        return _keyed(rows, keys, {"_weight": weights, "embedding": to_packed(points)})
-
     def summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             positions, vectors = usable_rows(batch["embedding"], dimension)
             rows = pa.table(batch.select(keys)).take(positions)
             for own in np.split(*group_order(rows, region))[1:]:
-                yield from summary(rows.slice(own[0]), unit_rows(vectors[own]), np.ones(len(own))).to_batches()
+                summary = _summary(unit_rows(vectors[own]), np.ones(len(own)), size)
+                yield from _keyed(rows.slice(own[0]), keys, summary).to_batches()
 
     def merge(rows: pa.Table) -> pa.Table:
-        merged = summary(rows, *_in_fixed_order(rows, dimension))
-        return merged.append_column("_shares", pa.repeat(rows["_shares"][0], len(merged)))
+        return _keyed(rows, keys, _summary(*_in_fixed_order(rows, dimension), size))
 
     points, finished = cut_lineage(members.mapInArrow(summarize_batches, schema)), []
     while True:
         shares = points.groupBy(*region).agg(F.ceil(F.count("*") / (size * MERGED_SUMMARIES)).alias("_shares"))
         if shares.where("_shares > 1").isEmpty():
-            return reduce(DataFrame.union, finished, points)
+            return reduce(DataFrame.union, finished, points.withColumn("_unmerged", F.lit(False)))
         numbered = points.withColumn("_row", F.monotonically_increasing_id())
         dealt = lookup(numbered, cut_lineage(shares), region, spread_by=["_row"])
-        dealt = dealt.withColumn("_row", F.pmod(F.xxhash64("_row"), "_shares"))
-        merged = cut_lineage(dealt.groupBy(*region, "_row").applyInArrow(merge, f"{schema.toDDL()}, _shares bigint"))
-        # A region that one task has merged is a single summary, and need not travel on with the larger ones.
-        finished.append(merged.where("_shares = 1").drop("_shares"))
-        points = merged.where("_shares > 1").drop("_shares")
+        finished.append(dealt.where("_shares = 1").select(*points.columns, F.lit(True)))
+        dealt = dealt.where("_shares > 1").withColumn("_row", F.pmod(F.xxhash64("_row"), "_shares"))
+        points = cut_lineage(dealt.groupBy(*region, "_row").applyInArrow(merge, schema))
+
+
+def _summary(points: np.ndarray, weights: np.ndarray, size: int) -> dict:
+    points, weights = boil_down(points, weights, size)
+    return {"_weight": weights, "embedding": to_packed(points)}
 
 
 def _split(points: DataFrame, region: list[str], dimension: int, cells: Callable[[int], int]) -> DataFrame:
     """The nodes below each region. Its parts have a ``cell`` that names them, and the ``_cells`` they are to become."""
-    fan_out, branch_size = FAN_OUT, BRANCH_SIZE
+    fan_out, branch_size, summary_points = FAN_OUT, BRANCH_SIZE, SUMMARY_POINTS
 
     def split(rows: pa.Table) -> pa.Table:
         (points, weights), above = _in_fixed_order(rows, dimension), rows["_region"][0].as_py()
+        if rows["_unmerged"][0].as_py():
+            points, weights = _in_fixed_order(pa.table(_summary(points, weights, summary_points)), dimension)
         wanted = rows["_cells"][0].as_py() if "_cells" in rows.column_names else cells(weights.sum())
         centres, sizes = fit_centres(points, weights, min(wanted, fan_out))
         spare = wanted - len(centres) if len(centres) > 1 and wanted > fan_out else 0

@@ -29,6 +29,9 @@ PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false",
 # zstd packs up to about twice as many rows into a byte as the default codec. A bucket must not hold more for that.
 CODEC_GAIN = 2
 
+# Without a shuffle each task writes a file to every bucket. That is done while the files average this size.
+SMALLEST_FILE_BYTES = 1 << 20
+
 # Derives a small table from the new rows. It is published together with them, and lasts until the next write.
 Companion = Callable[[DataFrame], DataFrame]
 
@@ -105,7 +108,10 @@ class BucketedTable:
         staged = self._write(rows)
         size, folders = self._size([staged]), [staged]
         if (count := self._buckets_for(size)) > 1:
-            folders = self._write_buckets(self._read([], schema), self._read([staged], schema), count)
+            whole, nothing = self._read([staged], schema), self._read([], schema)
+            in_place = size >= SMALLEST_FILE_BYTES * count * whole.rdd.getNumPartitions()
+            kept, new = (whole, nothing) if in_place else (nothing, whole)
+            folders = self._write_buckets(kept, new, count)
             self._folder.child(staged).remove_at_exit()
         written = self._read([staged], rows.schema)
         self._publish(pointer, folders, size, schema, companion and companion(written), properties)

@@ -1,6 +1,7 @@
 """How much large searches and retraining move between tasks, and to the driver. All vectors are made up."""
 
 import re
+from functools import partial
 from unittest.mock import Mock
 
 import numpy as np
@@ -90,3 +91,29 @@ def test_small_collections_do_not_travel_through_every_merge_of_a_large_one(spar
     )
     assert sorted(cells) == [(name, cell) for name in range(65) for cell in range(4 if name else 15)]
     assert totals["shuffled"] < 3.5 * 4_000 * VECTOR_BYTES
+
+
+def test_collections_that_fit_one_task_are_shuffled_once_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr("chunkwell.operators.centres.SUMMARY_POINTS", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rows = [(max(n // 60 - 9, 0), vector.tolist()) for n, vector in enumerate(scattered(3_000, 8))]
+    stored = session.createDataFrame(rows, "collection long, embedding array<float>")
+    cells, totals = task_totals(
+        session, lambda: tuples_of(train_centres(stored, ["collection"], WIDTH), "collection", "cell")
+    )
+    assert cells == [(name, cell) for name in range(41) for cell in range(4 if name else 13)]
+    assert totals["shuffled"] < 1.6 * 3_000 * VECTOR_BYTES
+
+
+def test_a_new_table_is_shuffled_into_its_buckets_only_to_avoid_tiny_files(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=2).selectExpr("id", "transform(sequence(1, 100), n -> xxhash64(id, n)) v")
+    for bucket_bytes, shuffles in ((12 << 20, False), (2 << 20, True)):
+        session = limited(spark, BUCKET_BYTES=bucket_bytes)
+        session.conf.set("spark.sql.files.minPartitionNum", 2)
+        table = BucketedTable(session, str(tmp_path / str(bucket_bytes)), ["id"])
+        totals = task_totals(session, partial(table.replace, rows))[1]
+        assert table.bucket_count() > 1 and (totals["shuffled"] > 100_000) == shuffles
+        assert tuples_of(table.read().selectExpr("id", "hash(v)")) == tuples_of(rows.selectExpr("id", "hash(v)"))
+        bucket = table.read(near=rows.where("id = 7"))
+        assert bucket.count() < 10_000 and bucket.where("id = 7").count() == 1
